@@ -1,0 +1,41 @@
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+
+The number of steps grows with the logarithm of a component's size, not with the length of its
+chains, and no step gathers a component or a node's neighbours in one place.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadmetrics.storage import checkpoint
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """For distinct edges from a ``node`` to a smaller ``root``, each node with its component's smallest node.
+
+    The smallest nodes themselves have no row.
+    """
+    edges = checkpoint(edges)
+    while not _are_stars(edges):
+        edges = checkpoint(_small_star(_large_star(edges)))
+    return edges
+
+
+def _with_least_root(edges: DataFrame, end: str) -> DataFrame:
+    """Add ``least``: the smallest root of one end of each edge, or that end itself if it has none."""
+    least = edges.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("least"))
+    return edges.join(least, end, "left").withColumn("least", F.coalesce("least", end))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    return _with_least_root(edges, "root").selectExpr("node", "least AS root").distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    return _with_least_root(edges, "node").selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a root appears in no other edge."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (id, has_root)")
+    return ends.groupBy("id").agg(F.expr("any(has_root) AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
