@@ -51,10 +51,10 @@ def dashboard_numbers(detail: DataFrame) -> DataFrame:
 
 
 def write_dashboard_feed(detail: DataFrame, folder: str) -> DataFrame:
-    """Replace the JSON feed in ``folder`` and return it as read back."""
-    numbers = dashboard_numbers(detail)
-    write_json(numbers, folder)
-    return read_json(detail.sparkSession, folder, numbers.schema)
+    """Replace the JSON feed in ``<folder>/dashboard_feed`` and return it as read back."""
+    numbers, path = dashboard_numbers(detail), f"{folder}/dashboard_feed"
+    write_json(numbers, path)
+    return read_json(detail.sparkSession, path, numbers.schema)
 
 
 def _long_form(panel: str, rows: DataFrame) -> DataFrame:

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from roadmetrics.analyses import overview
 from roadmetrics.analyses.tallies import roll_up
 from roadmetrics.plans import dashboard, end_to_end, publish, query_pack, report
-from roadmetrics.sources.tables import load_detail, table_path
+from roadmetrics.sources.tables import load_detail, load_readings, table_path
 from roadmetrics.sources.text_files import read_json, write_json
 from roadmetrics.storage import scratch_folder
 from roadmetrics.warehouse.catalog import Warehouse
-from roadmetrics.warehouse.detail import attach_detail
-from roadmetrics.warehouse.queries import scratch_with_detail
+from roadmetrics.warehouse.detail import attach_detail, scratch_with_detail
 
 
 def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +24,7 @@ def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report over the stored detail table, and return one row per written output."""
-    warehouse = scratch_with_detail(spark, data_dir)
+    warehouse = scratch_with_detail(load_readings(spark, data_dir))
     return report.run_report(spark, attach_detail(warehouse), warehouse.path("report")).outputs
 
 
@@ -39,7 +38,8 @@ def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_query_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the twelve standing SQL questions from the stored detail table."""
-    return query_pack.answer_questions(spark, attach_detail(scratch_with_detail(spark, data_dir)))
+    warehouse = scratch_with_detail(load_readings(spark, data_dir))
+    return query_pack.answer_questions(spark, attach_detail(warehouse))
 
 
 def publish_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,4 +51,4 @@ def publish_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every number of the dashboard as JSON, and return them as read back."""
-    return dashboard.write_dashboard_feed(load_detail(spark, data_dir), f"{scratch_folder(spark)}/dashboard")
+    return dashboard.write_dashboard_feed(load_detail(spark, data_dir), scratch_folder(spark))

@@ -11,9 +11,14 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Parquet files at any path, in the declared schema of an input table."""
+    return spark.read.schema(INPUT_TABLES[table]).parquet(path)
+
+
 def load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[table]).parquet(table_path(data_dir, table))
+    """An input table of a data folder."""
+    return read_input(spark, table_path(data_dir, table), table)
 
 
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:

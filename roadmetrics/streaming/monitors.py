@@ -112,20 +112,20 @@ def congestion_alerts(warehouse: Warehouse, feed: DataFrame, max_gap: int = 600,
     return StreamJob(ALERT_TABLE, warehouse, feed, write_batch, lambda: warehouse.read(ALERT_TABLE).drop("dt"))
 
 
-def store_usual_speeds(warehouse: Warehouse, history: DataFrame, min_speeds: int = 10) -> DataFrame:
-    """Store and return each block's mean measured speed by type of day and hour, where there are enough."""
+def store_usual_speeds(warehouse: Warehouse, history: DataFrame, min_speeds: int = 10) -> None:
+    """Store each block's mean measured speed by type of day and hour, where there are enough."""
     usual = (
         with_measured_speed(history)
         .groupBy(BASELINE_GROUP)
         .agg(F.avg("speed").alias("usual_speed"), F.sum("speed").alias("speed_sum"), F.count("*").alias("speeds"))
         .where(F.col("speeds") >= min_speeds)
     )
-    return warehouse.replace(BASELINE_TABLE, usual)
+    warehouse.replace(BASELINE_TABLE, usual)
 
 
-def baseline_deviation(warehouse: Warehouse, feed: DataFrame, usual: DataFrame, below_pct: int = 70) -> StreamJob:
-    """Store, once each, the messages whose measured speed is below a percentage of the usual speed."""
-    lookup = broadcast_if_small(usual)
+def baseline_deviation(warehouse: Warehouse, feed: DataFrame, below_pct: int = 70) -> StreamJob:
+    """Store, once each, the messages whose measured speed is below a percentage of the stored usual speed."""
+    lookup = broadcast_if_small(warehouse.read(BASELINE_TABLE))
 
     def flagged(messages: DataFrame) -> DataFrame:
         return (

@@ -59,8 +59,8 @@ def stream_congestion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages far slower than their block's history for that type of day and hour."""
     warehouse = Warehouse.scratch(spark)
-    usual = monitors.store_usual_speeds(warehouse, load_readings(spark, data_dir))
-    return monitors.baseline_deviation(warehouse, _feed(spark, data_dir), usual).drain()
+    monitors.store_usual_speeds(warehouse, load_readings(spark, data_dir))
+    return monitors.baseline_deviation(warehouse, _feed(spark, data_dir)).drain()
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

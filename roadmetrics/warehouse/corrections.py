@@ -4,6 +4,7 @@ Each merged row remembers its delivery. A delivery therefore never displaces a l
 feed may be merged twice, or in pieces in any order.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from roadmetrics.storage import checkpoint
 from roadmetrics.warehouse.catalog import Warehouse, days_in, on_days
 from roadmetrics.warehouse.detail import BY_DAY
 
+log = logging.getLogger(__name__)
+
 READINGS_TABLE = "current_readings"
 COLUMNS = [*RAW_COLUMNS, "dt", "delivery_id", "arrived_at"]
 SCHEMA = f"{RAW}, dt string, delivery_id bigint, arrived_at timestamp_ntz"
@@ -61,7 +64,9 @@ def merge_deliveries(warehouse: Warehouse, feed: DataFrame) -> MergeCounts:
         unchanged = _filter_by_key(on_days(stored, [day.dt for day in per_day]), changes, "left_anti")
         warehouse.rewrite_partitions(READINGS_TABLE, unchanged.unionByName(changes.select(COLUMNS)), BY_DAY)
     inserted = sum(day.new_keys for day in per_day)
-    return MergeCounts(inserted=inserted, replaced=sum(day.keys for day in per_day) - inserted)
+    counts = MergeCounts(inserted=inserted, replaced=sum(day.keys for day in per_day) - inserted)
+    log.info("inserted %d keys and replaced %d, on %d days", counts.inserted, counts.replaced, len(per_day))
+    return counts
 
 
 def _newer_than_stored(offers: DataFrame, stored: DataFrame) -> DataFrame:

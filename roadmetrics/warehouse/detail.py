@@ -22,6 +22,13 @@ def build_detail(warehouse: Warehouse, raw: DataFrame) -> None:
     warehouse.replace(DETAIL_TABLE, _stored_rows(raw, None), BY_DAY)
 
 
+def scratch_with_detail(raw: DataFrame) -> Warehouse:
+    """A scratch warehouse whose detail table is built from ``raw``."""
+    warehouse = Warehouse.scratch(raw.sparkSession)
+    build_detail(warehouse, raw)
+    return warehouse
+
+
 def attach_detail(warehouse: Warehouse) -> str:
     """Make the stored detail table known to this session's SQL, and return its qualified name."""
     if not storage.exists(warehouse.spark, warehouse.path(DETAIL_TABLE)):

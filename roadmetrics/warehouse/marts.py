@@ -18,7 +18,7 @@ from roadmetrics.session import run_together
 from roadmetrics.sources.text_files import TAB, read_delimited, write_delimited
 from roadmetrics.storage import checkpoint, exists
 from roadmetrics.warehouse.catalog import Warehouse, days_in, on_days
-from roadmetrics.warehouse.detail import BY_DAY, read_detail, reload_days
+from roadmetrics.warehouse.detail import BY_DAY, batches, read_detail, reload_days
 
 TALLY_TABLE = "daily_tallies"
 PREVIEW_ROWS = 20
@@ -111,10 +111,11 @@ def refresh_marts(warehouse: Warehouse, changed_days: Sequence[str]) -> None:
     run_together(warehouse.spark, _mart_writes(warehouse, checkpoint(warehouse.read(TALLY_TABLE))))
 
 
-def reload_and_refresh(warehouse: Warehouse, raw: DataFrame, batch_no: int) -> None:
-    """Load a refetched batch into the detail table and refresh the marts for its days."""
-    reload_days(warehouse, raw, batch_no)
-    refresh_marts(warehouse, days_in(to_detail(raw)))
+def reload_and_refresh(warehouse: Warehouse, refetched: DataFrame) -> None:
+    """Load refetched batches into the detail table in order, refreshing the marts for the days of each."""
+    for batch_no, raw in batches(refetched):
+        reload_days(warehouse, raw, batch_no)
+        refresh_marts(warehouse, days_in(to_detail(raw)))
 
 
 def mart_overview(warehouse: Warehouse) -> DataFrame:

@@ -4,8 +4,6 @@ Each takes a session and a data folder, and returns a DataFrame. What a query st
 scratch folder that lasts as long as the application.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from roadmetrics.analyses import blocks
@@ -14,24 +12,16 @@ from roadmetrics.sources.tables import load_detail, load_readings, load_table
 from roadmetrics.warehouse import corrections, detail, marts, sketches
 from roadmetrics.warehouse.catalog import Warehouse
 
-log = logging.getLogger(__name__)
-
-
-def scratch_with_detail(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse whose detail table is built from the data folder's readings."""
-    warehouse = Warehouse.scratch(spark)
-    detail.build_detail(warehouse, load_readings(spark, data_dir))
-    return warehouse
-
 
 def build_detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the day-partitioned detail table and return it."""
-    return detail.read_detail(scratch_with_detail(spark, data_dir)).select(DETAIL_COLUMNS)
+    warehouse = detail.scratch_with_detail(load_readings(spark, data_dir))
+    return detail.read_detail(warehouse).select(DETAIL_COLUMNS)
 
 
 def reload_detail_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each refetched batch over the detail table, and show what it then holds per day and block."""
-    warehouse = scratch_with_detail(spark, data_dir)
+    warehouse = detail.scratch_with_detail(load_readings(spark, data_dir))
     for batch_no, raw in detail.batches(load_table(spark, data_dir, "refetched_readings")):
         detail.reload_days(warehouse, raw, batch_no)
     return detail.load_audit(warehouse)
@@ -41,22 +31,22 @@ def date_range_report(
     spark: SparkSession, data_dir: str, first_day: str = "2024-02-26", last_day: str = "2024-03-10"
 ) -> DataFrame:
     """Each block's traffic over a range of days, read from just those days of the stored detail table."""
-    return blocks.date_range_report(detail.read_detail(scratch_with_detail(spark, data_dir)), first_day, last_day)
+    warehouse = detail.scratch_with_detail(load_readings(spark, data_dir))
+    return blocks.date_range_report(detail.read_detail(warehouse), first_day, last_day)
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the five core marts from the stored detail table, and return the rows of all of them."""
-    warehouse = scratch_with_detail(spark, data_dir)
+    warehouse = detail.scratch_with_detail(load_readings(spark, data_dir))
     marts.build_marts(warehouse)
     return marts.mart_overview(warehouse)
 
 
 def refresh_marts_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the marts after each refetched batch, and return the final block mart."""
-    warehouse = scratch_with_detail(spark, data_dir)
+    warehouse = detail.scratch_with_detail(load_readings(spark, data_dir))
     marts.build_marts(warehouse)
-    for batch_no, raw in detail.batches(load_table(spark, data_dir, "refetched_readings")):
-        marts.reload_and_refresh(warehouse, raw, batch_no)
+    marts.reload_and_refresh(warehouse, load_table(spark, data_dir, "refetched_readings"))
     return warehouse.read("mart_block_comprehensive")
 
 
@@ -102,8 +92,7 @@ def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings, merge the feed into them and return the final table."""
     warehouse = Warehouse.scratch(spark)
     corrections.store_readings(warehouse, load_readings(spark, data_dir))
-    merged = corrections.merge_deliveries(warehouse, load_table(spark, data_dir, "reading_feed"))
-    log.info("inserted %d keys and replaced %d", merged.inserted, merged.replaced)
+    corrections.merge_deliveries(warehouse, load_table(spark, data_dir, "reading_feed"))
     return corrections.read_readings(warehouse).drop("arrived_at")
 
 

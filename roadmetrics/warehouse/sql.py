@@ -37,6 +37,9 @@ MART_INDEX_DAILY = WITH_DETAIL + INDEX_PER_DAY
 
 MART_BLOCK_COMPREHENSIVE = WITH_DETAIL + _BLOCK_MART
 
+# The dump loses nothing.
+EXPORT_MART_TSV = MART_BLOCK_COMPREHENSIVE
+
 REFRESH_MARTS_AFTER_RELOAD = _WITH_RELOADED_DETAIL + _BLOCK_MART
 
 MART_HOURLY_DETAILED = f"{WITH_DETAIL} SELECT hour, count(*) AS total_records, {_MEANS} FROM detail GROUP BY 1 ORDER BY 1"

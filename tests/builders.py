@@ -24,6 +24,7 @@ EPOCH = datetime(1970, 1, 1)
 MINUTE, SLOT, HOUR, DAY = 60_000, 300_000, 3_600_000, 86_400_000
 
 HEADER = ",".join(RAW_COLUMNS)
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 ODD_IDS = ["", " ", " 7", "07", "７", "N/A", "n/a", "\\N", "未知", 'ramp "C", north\tside', "two\nlines", "9" * 3000]
 
 
@@ -220,12 +221,12 @@ def _odd_lines(rng: random.Random, readings: list[dict]) -> list[dict]:
         return [",".join("" if row[name] is None else str(row[name]) for name in RAW_COLUMNS) for row in rows]
 
     numbers = ["34.", ".5", "+7", " 8 ", "1.25E4", "1e999", "NaN", "12d", "0x1F", "４２", "1_0", "\t5", " ", "-", "2147483648"]
-    damaged = ["", "   ", "\t", HEADER, "﻿" + HEADER, "1;2;3", '"a,b",1,2', "#1,2", ",,,,,,", "1,2,3,4,5,6,7,8", "1,2\r3"]
+    damaged = ["", "   ", "\t", HEADER, BYTE_ORDER_MARK + HEADER, "1;2;3", '"a,b",1,2', "#1,2", ",,,,,,", "1,2,3,4,5,6,7,8", "1,2\r3"]
     damaged += [f"1,{number},1,1709000000000,1,1,1" for number in numbers]
     damaged += [f"1,1,1,{number},{number},1,1" for number in [*numbers, "9223372036854775808"]]
     lines = [
         *file_lines(1, [HEADER, *sound(60), *damaged]),
-        *file_lines(2, ["﻿" + HEADER, *sound(20)]),
+        *file_lines(2, [BYTE_ORDER_MARK + HEADER, *sound(20)]),
         *file_lines(3, sound(5)),
         *file_lines(4, [HEADER]),
         *file_lines(5, ["", *sound(3)]),
