@@ -9,7 +9,8 @@ from roadmetrics.analyses.tallies import Rollups, count, mean, rate, tallied, ta
 from roadmetrics.functions import labels
 from roadmetrics.functions.statistics import correlation
 from roadmetrics.operators.joins import side_by_side
-from roadmetrics.operators.percentiles import has_many_values, with_percentiles
+from roadmetrics.operators.percentiles import with_percentiles
+from roadmetrics.operators.sizes import has_many_values
 
 SPEED_PERCENTILES = {f"p{percent}_speed": percent for percent in (25, 50, 75, 90, 95, 99)}
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from roadmetrics.analyses.tallies import count, mean, rate, speed_and_index, tallied, tally_by
 from roadmetrics.functions import labels
-from roadmetrics.operators.percentiles import has_many_values, with_percentiles
+from roadmetrics.operators.percentiles import with_percentiles
+from roadmetrics.operators.sizes import checkpoint_summary, has_many_values
 
 
 def hourly_means(traffic: DataFrame) -> DataFrame:
@@ -15,11 +16,10 @@ def hourly_means(traffic: DataFrame) -> DataFrame:
 
 def hourly_pattern(traffic: DataFrame) -> DataFrame:
     """The hourly means together with each hour's exact median and extreme speeds, in clock order."""
-    per_speed = with_percentiles(
-        tally_by(traffic, ["hour", "speed"]), "speed", {"p50": 50}, ["hour"], split=has_many_values(traffic, "speed")
-    )
+    per_speed = checkpoint_summary(tally_by(traffic, ["hour", "speed"]))
     return (
-        per_speed.groupBy("hour")
+        with_percentiles(per_speed, "speed", {"p50": 50}, ["hour"], split=has_many_values(per_speed, "speed"))
+        .groupBy("hour")
         .agg(
             *_volume_and_means(),
             F.round(F.min("p50"), 2).alias("median_speed"),

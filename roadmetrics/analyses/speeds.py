@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from roadmetrics.cleaning import with_measured_speed
 from roadmetrics.functions import clock
 from roadmetrics.operators.joins import look_up
-from roadmetrics.operators.percentiles import has_many_values, with_percentiles
+from roadmetrics.operators.percentiles import with_percentiles
+from roadmetrics.operators.sizes import has_many_values
 
 # A block's free-flow speed is the speed that this percentage of its readings do not exceed.
 FREE_FLOW = {"free_speed": 85}

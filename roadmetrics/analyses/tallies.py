@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmetrics.functions import clock, labels
-from roadmetrics.storage import checkpoint
+from roadmetrics.operators.sizes import checkpoint_summary
 
 # Each tally's value for one reading, and the aggregate that merges it.
 TALLIES = {
@@ -47,7 +47,7 @@ class Rollups:
 
 def roll_up(detail: DataFrame) -> Rollups:
     """Scan the detail rows once, so that any number of analyses can follow without reading them."""
-    cells = checkpoint(tally_by(detail, TIME_GRAIN, BLOCK_GRAIN, SPEED_GRAIN))
+    cells = checkpoint_summary(tally_by(detail, TIME_GRAIN, BLOCK_GRAIN, SPEED_GRAIN))
     return Rollups(
         by_time=restore_calendar(cells.where("dt IS NOT NULL").select(*TIME_GRAIN, *TALLIES)),
         by_block=cells.where("block_id IS NOT NULL").select(*BLOCK_GRAIN, *TALLIES),

@@ -6,13 +6,14 @@ jam has followed at this half hour on this type of day.
 
 import math
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmetrics.functions import clock, labels
-from roadmetrics.operators.joins import broadcast_if_small
+from roadmetrics.operators.sizes import broadcast_if_small, checkpoint_summary
 from roadmetrics.storage import checkpoint
 from roadmetrics.timeseries.series import index_series
 from roadmetrics.warehouse.catalog import Warehouse
@@ -34,11 +35,12 @@ FEATURE_STEPS = {"exponent": 0.25, "recent_mean": 0.25, "recent_peak": 1, "habit
 def jam_cases(raw: DataFrame) -> DataFrame:
     """Flowing five-minute slots whose next half hour is observed, with features that only look back."""
     in_order = Window.partitionBy("block_id").orderBy("slot_no")
+    coming_peak = F.max("exponent").over(in_order.rangeBetween(1, HORIZON_SLOTS))
     cases = (
         index_series(raw, "slot_no")
         .withColumns(
             {
-                "jam_followed": F.max("exponent").over(in_order.rangeBetween(1, HORIZON_SLOTS)) > labels.CONGESTED_INDEX,
+                "jam_followed": coming_peak > labels.CONGESTED_INDEX,
                 "recent_mean": F.avg("exponent").over(in_order.rangeBetween(-2, 0)),
                 "recent_peak": F.max("exponent").over(in_order.rangeBetween(-HORIZON_SLOTS, 0)),
             }
@@ -51,17 +53,26 @@ def jam_cases(raw: DataFrame) -> DataFrame:
 
 
 def train_jam_onset(warehouse: Warehouse, raw: DataFrame, before_day: str) -> None:
-    """Learn from the rows before a day and replace the stored model."""
+    """Learn from the rows before a day, in one pass over them, and replace the stored model."""
     cases = jam_cases(raw.where(F.col("time_stamp") < clock.midnight_stamp(before_day)))
-    cases = checkpoint(cases.select(*HABIT_GROUP, "day_no", "exponent", "recent_mean", "recent_peak", "jam_followed"))
     counts = {"cases": F.count("*"), "jams": F.count_if("jam_followed")}
-    warehouse.replace(HABIT_TABLE, cases.groupBy(HABIT_GROUP).agg(*(n.alias(name) for name, n in counts.items())))
 
     # In training a case's habit comes from the other days only; its own would give the answer away.
-    all_days, own_day = Window.partitionBy(HABIT_GROUP), Window.partitionBy(*HABIT_GROUP, "day_no")
+    by_day = Window.partitionBy(HABIT_GROUP).orderBy("day_no")
+    all_days = by_day.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own_day = by_day.rangeBetween(Window.currentRow, Window.currentRow)
     other_days = cases.withColumns({name: n.over(all_days) - n.over(own_day) for name, n in counts.items()})
-    weights = _fit(_with_features(other_days).groupBy(*FEATURE_STEPS, "jam_followed").count())
-    warehouse.replace(WEIGHT_TABLE, warehouse.spark.range(0, 1, 1, 1).select(*(F.lit(w).alias(n) for n, w in weights.items())))
+
+    example = [*FEATURE_STEPS, "label"]
+    tallies = checkpoint(
+        _with_features(other_days)
+        .withColumn("label", F.col("jam_followed").cast("double"))
+        .groupingSets([HABIT_GROUP, example], *HABIT_GROUP, *example)
+        .agg(*(n.alias(name) for name, n in counts.items()))
+    )
+    weights = _fit(checkpoint_summary(tallies.where("label IS NOT NULL").select(*example, "cases")))
+    warehouse.replace(HABIT_TABLE, tallies.where("block_id IS NOT NULL").select(*HABIT_GROUP, *counts))
+    warehouse.replace(WEIGHT_TABLE, warehouse.spark.createDataFrame(pa.Table.from_pylist([weights])))
 
 
 def predict_jam_onset(warehouse: Warehouse, raw: DataFrame, from_day: str) -> DataFrame:
@@ -84,15 +95,12 @@ def _with_features(cases: DataFrame) -> DataFrame:
     )
 
 
-def _fit(counted: DataFrame) -> dict[str, float]:
+def _fit(examples: DataFrame) -> dict[str, float]:
     """The intercept and each feature's weight. Without both outcomes there is only a base rate to learn."""
-    counted = checkpoint(counted)
-    outcomes = dict(counted.groupBy("jam_followed").sum("count").collect())
+    outcomes = dict(examples.groupBy("label").sum("cases").collect())
     if len(outcomes) < 2:
-        odds = (outcomes.get(True, 0) + 1) / (outcomes.get(False, 0) + 1)
+        odds = (outcomes.get(1, 0) + 1) / (outcomes.get(0, 0) + 1)
         return {"intercept": math.log(odds), **dict.fromkeys(FEATURE_STEPS, 0.0)}
-    training = counted.select(
-        array_to_vector(F.array(*FEATURE_STEPS)).alias("features"), F.expr("double(jam_followed) AS label"), "count"
-    )
-    model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(training)
+    training = examples.withColumn("features", array_to_vector(F.array(*FEATURE_STEPS)))
+    model = LogisticRegression(weightCol="cases", regParam=1e-4, tol=1e-4).fit(training)
     return {"intercept": model.intercept, **dict(zip(FEATURE_STEPS, model.coefficients.toArray().tolist()))}

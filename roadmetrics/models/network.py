@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from roadmetrics.operators.components import component_roots
 from roadmetrics.operators.correlation import SERIES_PER_TILE, LinkRule, as_series, link_summaries, linked_pairs
 from roadmetrics.operators.joins import look_up
 from roadmetrics.storage import checkpoint
+from roadmetrics.timeseries.habits import with_excess
 from roadmetrics.timeseries.series import index_series
 
 MOVE_TOGETHER = LinkRule(min_correlation=0.9, min_shared=24)
@@ -18,11 +20,15 @@ SHARE_JAMS = LinkRule(min_correlation=0.3, min_shared=24)
 # A correlation must lie this many standard errors above zero to count as more than chance.
 MIN_STANDARD_ERRORS = 5
 
+# A slot's trend is the mean index over this many slots to either side.
+TREND_SLOTS = 12
+
 
 def co_congestion_groups(raw: DataFrame, rule: LinkRule = MOVE_TOGETHER, tile_size: int = SERIES_PER_TILE) -> DataFrame:
     """Group blocks whose hourly mean index rises and falls together, directly or through other blocks."""
     series = checkpoint(as_series(index_series(raw, "hour_no"), "block_id", "hour_no", "exponent"))
-    linked = checkpoint(link_summaries(series, rule, tile_size).groupBy("id", "root").agg(F.sum("links").alias("links")))
+    summaries = link_summaries(series, rule, tile_size)
+    linked = checkpoint(summaries.groupBy("id", "root").agg(F.sum("links").alias("links")))
     roots = component_roots(linked.where("id != root").selectExpr("id AS node", "root"))
     members = (
         series.select("id")
@@ -41,14 +47,13 @@ def infer_jam_spread(raw: DataFrame, rule: LinkRule = SHARE_JAMS, max_lag_slots:
     Rush hours and network-wide events move all blocks at once, so they are taken out first. Every
     pair whose remaining hourly surprises are correlated is then timed on the five-minute grid:
     the lag with the highest correlation tells which block leads. Pairs without a lead give no row.
-    ``is_direct`` marks each target's strongest source; the others mostly act through that one.
+    ``is_direct`` marks each target's nearest source; the others mostly act through that one.
     """
-    surprises = checkpoint(_surprises(raw))
-    hourly = surprises.groupBy("block_id", clock.interval_number(f"slot_no * {clock.SLOT}", clock.HOUR).alias("hour_no"))
-    series = checkpoint(as_series(hourly.agg(F.avg("surprise").alias("surprise")), "block_id", "hour_no", "surprise"))
-    pairs = linked_pairs(series, rule).where(f"correlation * sqrt(shared) >= {MIN_STANDARD_ERRORS}")
+    series = checkpoint(as_series(_hourly_surprises(raw), "block_id", "hour_no", "surprise"))
+    beyond_chance = f"correlation * sqrt(shared) >= {MIN_STANDARD_ERRORS}"
+    pairs = linked_pairs(series, rule).where(beyond_chance).select("id", "other_id")
 
-    timed = _best_lags(pairs.select("id", "other_id"), surprises, max_lag_slots).where("lag != 0")
+    timed = _best_lags(pairs, index_series(raw, "slot_no"), max_lag_slots).where("lag != 0 AND correlation > 0")
     links = timed.selectExpr(
         "IF(lag > 0, id, other_id) AS source_block",
         "IF(lag > 0, other_id, id) AS target_block",
@@ -56,46 +61,41 @@ def infer_jam_spread(raw: DataFrame, rule: LinkRule = SHARE_JAMS, max_lag_slots:
         "correlation",
         "shared_slots",
     )
-    strongest_first = Window.partitionBy("target_block").orderBy(F.desc("correlation"), "source_block")
-    return links.withColumn("is_direct", F.row_number().over(strongest_first) == 1)
+    nearest_first = Window.partitionBy("target_block").orderBy("lag_minutes", F.desc("correlation"), "source_block")
+    return links.withColumn("is_direct", F.row_number().over(nearest_first) == 1)
 
 
-def _surprises(raw: DataFrame) -> DataFrame:
-    """Each slot's index less the block's habit at that time of day, and less the network's median surprise."""
-    slots = clock.with_calendar(index_series(raw, "slot_no"), F.col("slot_no") * clock.SLOT)
-    same_time = Window.partitionBy("block_id", "is_weekend", "hour", "quarter_hour")
-    own = slots.select("block_id", "slot_no", (F.col("exponent") - F.avg("exponent").over(same_time)).alias("own"))
+def _hourly_surprises(raw: DataFrame) -> DataFrame:
+    """Each hour's index less the block's habit at that time of day, and less the network's median surprise."""
+    own = checkpoint(with_excess(index_series(raw, "hour_no")).select("block_id", "hour_no", "excess"))
     # The median of a handful of blocks would be one of their own jams rather than the network's.
-    common = own.groupBy("slot_no").agg(F.expr("IF(count(*) >= 10, percentile_approx(own, 0.5, 100), 0) AS common"))
-    return look_up(own, common, ["slot_no"]).selectExpr("block_id", "slot_no", "own - common AS surprise")
+    common = own.groupBy("hour_no").agg(F.expr("IF(count(*) >= 10, percentile_approx(excess, 0.5, 100), 0) AS common"))
+    return look_up(own, common, ["hour_no"]).selectExpr("block_id", "hour_no", "excess - common AS surprise")
 
 
-def _best_lags(pairs: DataFrame, surprises: DataFrame, max_lag: int) -> DataFrame:
+def _best_lags(pairs: DataFrame, slots: DataFrame, max_lag: int) -> DataFrame:
     """Per pair, the ``lag`` in slots by which ``other_id`` best follows ``id``. Work is split by pair and day."""
-    by_day = surprises.withColumns(
-        {
-            "block_day": F.struct("block_id", clock.interval_number("slot_no", clock.SLOTS_PER_DAY).alias("day_no")),
-            "slot": F.pmod("slot_no", F.lit(clock.SLOTS_PER_DAY)).cast("short"),
-        }
+    by_day = slots.select(
+        "block_id",
+        clock.interval_number("slot_no", clock.SLOTS_PER_DAY).alias("day_no"),
+        F.pmod("slot_no", F.lit(clock.SLOTS_PER_DAY)).cast("short").alias("slot"),
+        F.col("exponent").cast("float"),
     )
-    days = as_series(by_day, "block_day", "slot", "surprise").select("id.*", "times", "values")
-    lags = range(-max_lag, max_lag + 1)
+    days = checkpoint(as_series(by_day, "block_id", "slot", "exponent", per=["day_no"]))
 
     @F.pandas_udf("xy array<double>, xx array<double>, yy array<double>, n array<double>")
     def lagged_sums(times: pd.Series, values: pd.Series, other_times: pd.Series, others: pd.Series) -> pd.DataFrame:
-        x, has_x = _day_grid(times, values, 0)
-        y, has_y = _day_grid(other_times, others, max_lag)
+        x, has_x = _quick_swings(times, values)
+        y, has_y = _quick_swings(other_times, others)
         factors = {"xy": (x, y), "xx": (x * x, has_y), "yy": (has_x, y * y), "n": (has_x, has_y)}
-        shifts = np.lib.stride_tricks.sliding_window_view
-        return pd.DataFrame(
-            {name: list(np.einsum("ds,dls->dl", a, shifts(b, clock.SLOTS_PER_DAY, 1))) for name, (a, b) in factors.items()}
-        )
+        sums = {name: np.einsum("ds,dsl->dl", a, _around(b, max_lag)) for name, (a, b) in factors.items()}
+        return pd.DataFrame({name: list(per_lag) for name, per_lag in sums.items()})
 
     return (
-        pairs.join(days.toDF("id", "day_no", "times", "values"), "id")
+        pairs.join(days, "id")
         .join(days.toDF("other_id", "day_no", "other_times", "others"), ["other_id", "day_no"])
         .select("id", "other_id", lagged_sums("times", "values", "other_times", "others").alias("sums"))
-        .select("id", "other_id", "sums.*", F.lit(list(lags)).alias("lag"))
+        .selectExpr("id", "other_id", "sums.*", f"sequence({-max_lag}, {max_lag}) AS lag")
         .selectExpr("id", "other_id", "inline(arrays_zip(lag, xy, xx, yy, n))")
         .groupBy("id", "other_id", "lag")
         .agg(
@@ -108,9 +108,18 @@ def _best_lags(pairs: DataFrame, surprises: DataFrame, max_lag: int) -> DataFram
     )
 
 
-def _day_grid(times: pd.Series, values: pd.Series, margin: int) -> tuple[np.ndarray, np.ndarray]:
-    """Days as matrix rows with 0 in gaps and margins, and a matrix with 1 where there is a value."""
-    grid, present = np.zeros((2, len(times), clock.SLOTS_PER_DAY + 2 * margin))
-    at = np.repeat(np.arange(len(times)), times.map(len)), np.concatenate(times.tolist()) + margin
+def _quick_swings(times: pd.Series, values: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Days as matrix rows with 0 in the gaps, and a matrix with 1 where there is a value.
+
+    Each value is taken less the mean around it. Slow waves look alike at any lag and would blur the timing.
+    """
+    grid, present = np.zeros((2, len(times), clock.SLOTS_PER_DAY))
+    at = np.repeat(np.arange(len(times)), times.map(len)), np.concatenate(times.tolist())
     grid[at], present[at] = np.concatenate(values.tolist()), 1
-    return grid, present
+    total, count = (_around(matrix, TREND_SLOTS).sum(axis=2) for matrix in (grid, present))
+    return present * (grid - total / np.maximum(count, 1)), present
+
+
+def _around(days: np.ndarray, reach: int) -> np.ndarray:
+    """For each day and slot, the values from ``reach`` slots before to ``reach`` slots after it."""
+    return sliding_window_view(np.pad(days, [(0, 0), (reach, reach)]), 2 * reach + 1, axis=1)

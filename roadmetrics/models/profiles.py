@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadmetrics.cleaning import with_index
 from roadmetrics.operators.neighbours import nearest_neighbours
 from roadmetrics.operators.ordering import with_rank
-from roadmetrics.storage import checkpoint
+from roadmetrics.operators.sizes import checkpoint_summary
 
 HOURS = 24
 
@@ -54,7 +54,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, max_steps: int = 30
     The search starts from equally large groups cut by mean congestion and only ever improves on
     them, so it needs no seed. A cluster that runs empty restarts at the worst-fitting block.
     """
-    profiles = checkpoint(profiles)
+    profiles = checkpoint_summary(profiles)
     assigned = _equal_groups(profiles, clusters)
     means = _cluster_means(assigned)
     for _ in range(max_steps if means else 0):
@@ -68,10 +68,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, max_steps: int = 30
 
     own_mean = " ".join(f"WHEN cluster_no = {number} THEN {_as_array(mean)}" for number, mean in means.items())
     distance = F.expr(_distance(f"CASE {own_mean} END")) if means else F.lit(0.0)
-    mean_rows = [(number, mean) for number, mean in means.items()]
     return Clustering(
         blocks=assigned.select("block_id", "cluster_no", distance.alias("distance")),
-        means=profiles.sparkSession.createDataFrame(mean_rows, "cluster_no int, profile array<double>"),
+        means=_mean_profiles(assigned),
     )
 
 
@@ -84,9 +83,13 @@ def _equal_groups(profiles: DataFrame, groups: int) -> DataFrame:
     return with_rank(levelled, "rank", ["level", "block_id"]).withColumn("cluster_no", F.expr(group).cast("int"))
 
 
-def _cluster_means(assigned: DataFrame) -> dict[int, list[float]]:
+def _mean_profiles(assigned: DataFrame) -> DataFrame:
     mean = F.expr("array(" + ", ".join(f"avg(profile[{hour}])" for hour in range(HOURS)) + ")")
-    return dict(sorted(assigned.groupBy("cluster_no").agg(mean).collect()))
+    return assigned.groupBy("cluster_no").agg(mean.alias("profile"))
+
+
+def _cluster_means(assigned: DataFrame) -> dict[int, list[float]]:
+    return dict(sorted(_mean_profiles(assigned).collect()))
 
 
 def _worst_fitting(profiles: DataFrame, centres: list[list[float]]) -> list[list[float]]:

@@ -5,13 +5,14 @@ makes the fields of a reading contradict each other, or freeze. There are no lab
 normal for each sign is learned from all block days, by statistics that the bad days hardly move.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmetrics.cleaning import MAX_INDEX, MIN_INDEX, enrich
 from roadmetrics.functions import clock
 from roadmetrics.models.speed_curve import SpeedCurves
 from roadmetrics.storage import checkpoint
+from roadmetrics.timeseries.habits import with_excess
 
 # The signs of a fault, each with the least spread assumed for it: a spotless network should not
 # make a trifle look alarming. The first two are logarithms of ratios, the others shares of a day.
@@ -26,6 +27,9 @@ FAULT_SIGNS = {
 # The sign of an incident: the index points by which the day's worst hour exceeds the block's habit.
 INCIDENT_SIGN, LEAST_INCIDENT_SPREAD = "worst_excess", 0.25
 
+# An hour is frozen if it has at least this many speeds and all are equal.
+FROZEN_READINGS = 4
+
 # A day's mean is diluted by this many unremarkable readings, so that a few cannot condemn it.
 PRIOR_READINGS = 24
 
@@ -44,19 +48,20 @@ def detect_sensor_faults(raw: DataFrame, fault_above: float = 5.0, incident_abov
     least_spreads = {**FAULT_SIGNS, INCIDENT_SIGN: LEAST_INCIDENT_SPREAD}
     quartiles = days.agg(*(F.percentile_approx(sign, [0.25, 0.5, 0.75]).alias(sign) for sign in least_spreads)).first()
 
-    def score(sign: str):
+    def score(sign: str) -> Column:
         low, middle, high = quartiles[sign] or (0.0, 0.0, 0.0)
         return (F.col(sign) - middle) / max((high - low) / NORMAL_QUARTILE_RANGE, least_spreads[sign])
 
-    strongest = F.greatest(*(F.struct(F.abs(score(sign)).alias("score"), F.lit(sign).alias("sign")) for sign in FAULT_SIGNS))
+    scored_signs = [F.struct(F.abs(score(sign)).alias("score"), F.lit(sign).alias("sign")) for sign in FAULT_SIGNS]
     is_faulty = F.col("strongest.score") > fault_above
-    return days.withColumns({"strongest": strongest, "incident_score": score(INCIDENT_SIGN)}).select(
+    is_incident = F.col("incident_score") > incident_above
+    return days.withColumns({"strongest": F.greatest(*scored_signs), "incident_score": score(INCIDENT_SIGN)}).select(
         "block_id",
         clock.day_text("day_no").alias("dt"),
         "record_count",
         F.col("strongest.score").alias("fault_score"),
         "incident_score",
-        F.when(is_faulty, "faulty").when(F.col("incident_score") > incident_above, "incident").otherwise("normal").alias("verdict"),
+        F.when(is_faulty, "faulty").when(is_incident, "incident").otherwise("normal").alias("verdict"),
         F.when(is_faulty, F.col("strongest.sign")).alias("symptom"),
     )
 
@@ -68,31 +73,26 @@ def block_day_signs(readings: DataFrame) -> DataFrame:
         "speed_against_index": (
             f"IF(exponent > {MIN_INDEX} AND exponent < {MAX_INDEX}, log_speed - free_log_speed - slope * exponent, 0)"
         ),
-        "speed_against_travel": "IF(golen > 0 AND go_time > 0, tanh(ln(measured_speed * go_time / (3.6D * golen))), 0)",
+        "speed_against_travel": (
+            "IF(golen > 0 AND go_time > 0, tanh(ln(measured_speed * go_time / (3.6D * golen))), 0)"
+        ),
         "missing_speed": "int(log_speed IS NULL)",
         "wrong_clock": f"int(abs(pmod(slot_no, {clock.SLOTS_PER_DAY}) + 1 - period) > 1)",
     }
-    block = Window.partitionBy("block_id")
-    previous_slot = block.orderBy("slot_no").rangeBetween(-1, -1)
-    slots = (
-        readings.groupBy("block_id", "slot_no")
+    is_frozen = f"count(measured_speed) >= {FROZEN_READINGS} AND min(measured_speed) = max(measured_speed)"
+    hours = readings.groupBy("block_id", "hour_no").agg(
+        F.count("*").alias("record_count"),
+        F.avg("exponent").alias("exponent"),
+        F.expr(f"IF({is_frozen}, count(*), 0)").alias("frozen_speed"),
+        *(F.expr(f"sum({value})").alias(sign) for sign, value in per_reading.items()),
+    )
+    diluted_count = f"(sum(record_count) + {PRIOR_READINGS})"
+    return (
+        with_excess(hours)
+        .groupBy("block_id", "day_no")
         .agg(
-            F.count("*").alias("record_count"),
-            F.avg("measured_speed").alias("speed"),
-            F.avg("exponent").alias("exponent"),
-            *(F.expr(f"sum({value})").alias(sign) for sign, value in per_reading.items()),
+            F.sum("record_count").alias("record_count"),
+            F.expr("coalesce(max(excess), 0)").alias(INCIDENT_SIGN),
+            *(F.expr(f"coalesce(sum({sign}), 0) / {diluted_count}").alias(sign) for sign in FAULT_SIGNS),
         )
-        .withColumn("frozen_speed", F.when(F.col("speed") == F.max("speed").over(previous_slot), F.col("record_count")))
-    )
-    habit = F.avg("exponent").over(Window.partitionBy("block_id", "is_weekend", "hour"))
-    hours = (
-        clock.with_calendar(slots, F.col("slot_no") * clock.SLOT)
-        .groupBy("block_id", "day_no", "is_weekend", "hour")
-        .agg(F.avg("exponent").alias("exponent"), *(F.sum(name).alias(name) for name in ["record_count", *FAULT_SIGNS]))
-        .withColumn("excess", F.col("exponent") - habit)
-    )
-    return hours.groupBy("block_id", "day_no").agg(
-        F.sum("record_count").alias("record_count"),
-        F.expr("coalesce(max(excess), 0)").alias(INCIDENT_SIGN),
-        *(F.expr(f"coalesce(sum({sign}), 0) / (sum(record_count) + {PRIOR_READINGS})").alias(sign) for sign in FAULT_SIGNS),
     )

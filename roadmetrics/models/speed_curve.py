@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadmetrics.cleaning import DEFAULT_SPEED
-from roadmetrics.operators.joins import broadcast_if_small
+from roadmetrics.operators.sizes import broadcast_if_small
 from roadmetrics.storage import checkpoint
 from roadmetrics.warehouse.catalog import Warehouse
 

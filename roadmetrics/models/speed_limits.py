@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmetrics.cleaning import with_measured_speed
-from roadmetrics.operators.joins import broadcast_if_small
-from roadmetrics.operators.percentiles import MAX_VALUES_PER_TASK
+from roadmetrics.operators.sizes import MAX_ROWS_PER_TASK, broadcast_if_small
 from roadmetrics.storage import checkpoint
 
 SCHEMA = (
@@ -23,7 +22,7 @@ SCHEMA = (
 )
 
 
-def block_speed_limits(raw: DataFrame, deviations: float = 3.0, max_values: int = MAX_VALUES_PER_TASK) -> DataFrame:
+def block_speed_limits(raw: DataFrame, deviations: float = 3.0, max_values: int = MAX_ROWS_PER_TASK) -> DataFrame:
     """Per block, the mean and the limits of the speeds that survive repeated clipping."""
     counts = checkpoint(with_measured_speed(raw).groupBy("block_id", "speed").agg(F.count("*").alias("readings")))
     sizes = counts.groupBy("block_id").agg(

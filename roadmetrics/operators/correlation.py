@@ -9,7 +9,7 @@ with the readings behind them, and a task's memory is fixed by the tile size.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,12 +33,12 @@ class LinkRule:
     min_shared: int
 
 
-def as_series(points: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """Gather rows that are unique per key and time into series."""
+def as_series(points: DataFrame, key: str, time: str, value: str, per: Sequence[str] = ()) -> DataFrame:
+    """Gather rows that are unique per key and time into series, cut into pieces by the columns ``per``."""
     return (
-        points.groupBy(F.col(key).alias("id"))
+        points.groupBy(F.col(key).alias("id"), *per)
         .agg(F.collect_list(F.struct(time, value)).alias("points"))
-        .selectExpr("id", f"points.{time} AS times", f"points.{value} AS values")
+        .selectExpr("id", *per, f"points.{time} AS times", f"points.{value} AS values")
     )
 
 
@@ -62,7 +62,8 @@ def link_summaries(series: DataFrame, rule: LinkRule, tile_size: int = SERIES_PE
     def summarise(ids: np.ndarray, links: pd.DataFrame) -> pd.DataFrame:
         one, other = links["one"].to_numpy(), links["other"].to_numpy()
         degree = np.bincount(np.concatenate([one, other]), minlength=len(ids))
-        return pd.DataFrame({"id": ids, "root": ids[_least_connected(len(ids), one, other)], "links": degree})[degree > 0]
+        roots = ids[_least_connected(len(ids), one, other)]
+        return pd.DataFrame({"id": ids, "root": roots, "links": degree})[degree > 0]
 
     return _per_tile_pair(series, rule, tile_size, summarise, "id string, root string, links bigint")
 
@@ -84,8 +85,8 @@ def _per_tile_pair(
         correlation, shared = _correlations(left, right)
         is_link = (shared >= rule.min_shared) & (correlation >= rule.min_correlation)
         at = np.nonzero(np.triu(is_link, 1) if key[0] == key[1] else is_link)
-        links = {"one": left.index[at[0]], "other": right.index[at[1]], "correlation": correlation[at], "shared": shared[at]}
-        return report(rows["id"].to_numpy(), pd.DataFrame(links))
+        links = pd.DataFrame({"one": left.index[at[0]], "other": right.index[at[1]]})
+        return report(rows["id"].to_numpy(), links.assign(correlation=correlation[at], shared=shared[at]))
 
     return (
         series.where(F.size("times") >= rule.min_shared)

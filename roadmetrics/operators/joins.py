@@ -5,22 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadmetrics.operators.sizes import broadcast_if_small
 from roadmetrics.storage import checkpoint
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-
-
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Measure a stored or checkpointed frame of scalar columns and mark it for broadcast if it fits.
-
-    Text is measured too, as block ids can be thousands of characters long. A frame that does not
-    fit is marked for a shuffle join, in which adaptive execution splits hot keys.
-    """
-    fixed_bytes = 8 * (len(frame.columns) + 2)
-    text_bytes = "".join(f" + coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string")
-    size = frame.selectExpr(f"coalesce(sum({fixed_bytes}{text_bytes}), 0)").first()[0]
-    return frame.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
-
 
 def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a computed lookup without shuffling them, if the lookup proves small.

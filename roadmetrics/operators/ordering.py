@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadmetrics.operators.sizes import fits_one_task
 from roadmetrics.storage import checkpoint
 
 
@@ -13,12 +14,17 @@ def with_running_total(
 ) -> DataFrame:
     """Add the sum of ``weight`` over each row and the rows before it in its group.
 
-    A plain window would sort each group in one task. Here the rows are cut into ranges of even
-    size, every range is summed on its own, and only one total per range passes through the
-    group's window. The checkpoint pins the sampled range borders, so that totals and rows agree
-    even when tasks are retried. The ``by`` columns must not be null.
+    A plain window would sort each group in one task, so it serves only a frame that proves small.
+    Otherwise the rows are cut into ranges of even size, every range is summed on its own, and
+    only one total per range passes through the group's window. The ``by`` columns must not be null.
     """
-    ranged = checkpoint(frame.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    rows = checkpoint(frame)
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if fits_one_task(rows):
+        return rows.coalesce(1).withColumn(name, F.sum(weight).over(so_far.partitionBy(*by)))
+
+    # The checkpoint pins the sampled range borders, so totals and rows agree even when tasks are retried.
+    ranged = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
     piece = [*by, "_range"]
     earlier_ranges = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -26,10 +32,9 @@ def with_running_total(
         .agg(F.sum(weight).alias("_total"))
         .select(*piece, F.coalesce(F.sum("_total").over(earlier_ranges), F.lit(0)).alias("_offset"))
     )
-    so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         ranged.join(offsets, piece)
-        .withColumn(name, F.col("_offset") + F.sum(weight).over(so_far))
+        .withColumn(name, F.col("_offset") + F.sum(weight).over(so_far.partitionBy(piece)))
         .select(*frame.columns, name)
     )
 

@@ -12,13 +12,6 @@ from pyspark.sql import functions as F
 
 from roadmetrics.operators.ordering import with_running_total
 
-MAX_VALUES_PER_TASK = 200_000
-
-
-def has_many_values(frame: DataFrame, value: str) -> bool:
-    """Whether a column has more distinct values than one task should sort. Reads that column once."""
-    return frame.agg(F.approx_count_distinct(value, rsd=0.15)).first()[0] > MAX_VALUES_PER_TASK
-
 
 def with_percentiles(
     counts: DataFrame, value: str, percents: Mapping[str, int], by: Sequence[str], *, split: bool

@@ -6,8 +6,8 @@ scratch folder that lasts as long as the application.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadmetrics.quality import clock_repair, profile, sensors, versions
-from roadmetrics.sources.tables import load_readings, load_table
+from roadmetrics.quality import block_ids, clock_repair, profile, sensors, versions
+from roadmetrics.sources.tables import load_detail, load_readings, load_table
 from roadmetrics.warehouse.catalog import Warehouse
 
 
@@ -46,6 +46,11 @@ def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.dedupe_readings(load_readings(spark, data_dir))
 
 
+def block_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Block ids that look like another spelling of a commoner id."""
+    return block_ids.block_id_variants(load_detail(spark, data_dir))
+
+
 def refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each refetched day would add, remove or change."""
     return versions.refetch_changes(load_readings(spark, data_dir), load_table(spark, data_dir, "refetched_readings"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadmetrics.cleaning import enrich, with_measured_speed
 from roadmetrics.functions import clock
+from roadmetrics.operators.joins import look_up
 from roadmetrics.operators.runs import slot_runs
 from roadmetrics.storage import checkpoint
 
@@ -66,12 +67,28 @@ def sensor_outages(raw: DataFrame, longer_than: int = 1800) -> DataFrame:
 
 
 def stuck_sensors(raw: DataFrame, min_slots: int = 12) -> DataFrame:
-    """Runs of adjacent five-minute slots in which a block measured one and the same speed."""
-    steady = (
-        with_measured_speed(raw)
-        .groupBy("block_id", "slot_no")
-        .agg(F.min("speed").alias("speed"), F.max("speed").alias("top_speed"), F.count("*").alias("readings"))
-        .where("speed = top_speed")
+    """Runs of adjacent five-minute slots in which a block measured one and the same speed.
+
+    Cut time into spans of half the shortest run, and every run fills a span. A coarse pass finds
+    the few spans with a single speed, and only those and their neighbours are read slot by slot.
+    """
+    span_slots = (min_slots + 1) // 2
+    span = ["block_id", "span_no"]
+    measured = with_measured_speed(raw).withColumn("span_no", clock.interval_number("slot_no", span_slots))
+    suspects = (
+        _with_one_speed(measured, span)
+        .where(F.col("readings") >= span_slots)
+        .selectExpr("block_id", "explode(sequence(span_no - 1, span_no + 1)) AS span_no")
     )
+    steady = _with_one_speed(look_up(measured, suspects, span, "left_semi"), ["block_id", "slot_no"])
     runs = slot_runs(steady, ["block_id", "speed"], min_slots, F.sum("readings").alias("record_count"))
     return runs.select("block_id", "start_time", "end_time", "speed", "record_count")
+
+
+def _with_one_speed(measured: DataFrame, group: list[str]) -> DataFrame:
+    """The groups whose speeds are all equal, with that ``speed`` and their number of ``readings``."""
+    return (
+        measured.groupBy(group)
+        .agg(F.min("speed").alias("speed"), F.max("speed").alias("top_speed"), F.count("*").alias("readings"))
+        .where("speed = top_speed")
+    )

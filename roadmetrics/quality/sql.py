@@ -63,6 +63,15 @@ QUALIFY row_number() OVER (
     reading ORDER BY list_count([speed, exponent, golen, go_time]) DESC,
         speed DESC NULLS LAST, exponent DESC NULLS LAST, golen DESC NULLS LAST, go_time DESC NULLS LAST) = 1"""
 
+BLOCK_ID_VARIANTS = f"""{WITH_DETAIL},
+spellings AS (
+    SELECT block_id, count(*) AS record_count,
+        lower(trim(translate(block_id, '０１２３４５６７８９', '0123456789'), ' ')) AS tidy,
+        if(regexp_full_match(tidy, '[0-9]+'), coalesce(nullif(ltrim(tidy, '0'), ''), '0'), tidy) AS plain
+    FROM detail GROUP BY 1)
+SELECT block_id, record_count, first(block_id) OVER w AS usual_id, first(record_count) OVER w AS usual_record_count
+FROM spellings WINDOW w AS (PARTITION BY plain ORDER BY record_count DESC, block_id) QUALIFY block_id != usual_id"""
+
 _CONTENT = """strftime(event_time, '%Y-%m-%d') AS dt, (block_id, time_stamp, period) AS reading,
     list_sort(list(DISTINCT [speed, golen, exponent, go_time])) AS content"""
 

@@ -32,7 +32,8 @@ RAW_COLUMNS = list(RAW_TYPES)
 DETAIL_COLUMNS = list(DETAIL_TYPES)
 
 # What identifies a reading, and what it measures. The raw table does not enforce the key.
-READING_KEY = ["block_id", "time_stamp", "period"]
+# The stamp comes first, as Spark sorts fastest when the first column tells most rows apart.
+READING_KEY = ["time_stamp", "block_id", "period"]
 MEASURES = ["speed", "golen", "exponent", "go_time"]
 
 RAW = ", ".join(f"{name} {kind}" for name, kind in RAW_TYPES.items())

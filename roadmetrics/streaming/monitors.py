@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from roadmetrics.cleaning import enrich, with_measured_speed
 from roadmetrics.functions import clock, labels
-from roadmetrics.operators.joins import broadcast_if_small
 from roadmetrics.operators.runs import merge_spans
+from roadmetrics.operators.sizes import broadcast_if_small
 from roadmetrics.storage import checkpoint
 from roadmetrics.streaming.feed import with_delay
 from roadmetrics.streaming.jobs import StreamJob

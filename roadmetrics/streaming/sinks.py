@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadmetrics.operators.joins import broadcast_if_small
+from roadmetrics.operators.sizes import broadcast_if_small
 from roadmetrics.warehouse.catalog import Warehouse, days_in, on_days
 from roadmetrics.warehouse.detail import BY_DAY
 

@@ -1,4 +1,4 @@
-"""Each block's readings as a series in time: resampling, trailing windows and jams.
+"""Each block's readings as a series in time: resampling, trailing windows, jams and habits.
 
 Readings are aggregated to clock intervals before any window orders them. A window therefore
 sees at most one row per interval, and a block with a third of all readings is no larger than any other.

@@ -6,7 +6,7 @@ Each takes a session and a data folder, and returns a DataFrame.
 from pyspark.sql import DataFrame, SparkSession
 
 from roadmetrics.sources.tables import load_readings
-from roadmetrics.timeseries import jams, series
+from roadmetrics.timeseries import habits, jams, series
 
 
 def five_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +32,13 @@ def level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def block_peak_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each block's own worst hour of each day."""
     return jams.block_peak_window(load_readings(spark, data_dir))
+
+
+def recurring_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times of day at which a block is congested on most days."""
+    return habits.recurring_bottlenecks(load_readings(spark, data_dir))
+
+
+def daily_network_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and how widely each day departed from the blocks' habits."""
+    return habits.daily_network_shift(load_readings(spark, data_dir))

@@ -46,3 +46,27 @@ placed AS (
 SELECT block_id, dt, window_start, count(*) AS record_count, avg(exponent) AS avg_exponent, avg(speed) AS avg_speed
 FROM placed GROUP BY 1, 2, 3 HAVING count(DISTINCT back) FILTER (exponent IS NOT NULL) = 4
 QUALIFY row_number() OVER (PARTITION BY block_id, dt ORDER BY avg(exponent) DESC, window_start) = 1"""
+
+RECURRING_BOTTLENECKS = f"""{WITH_DETAIL},
+quarters AS (
+    SELECT block_id, day_type, dt, 4 * hour + quarter_hour AS quarter, avg(exponent) AS mean,
+        strftime(time_bucket(INTERVAL 15 MINUTE, min(event_time)), '%H:%M') AS clock
+    FROM detail WHERE exponent IS NOT NULL GROUP BY 1, 2, 3, 4),
+jam_prone AS (
+    FROM quarters WINDOW w AS (PARTITION BY block_id, day_type, quarter)
+    QUALIFY count(*) OVER w >= 5 AND avg((mean > 6)::INT) OVER w >= 0.5)
+SELECT block_id, day_type, min(clock) AS starts_at, 15 * count(DISTINCT quarter) AS duration_minutes,
+    avg(100 * (mean > 6)::INT) AS jam_pct, avg(mean) AS avg_exponent
+FROM (SELECT *, quarter - dense_rank() OVER (PARTITION BY block_id, day_type ORDER BY quarter) AS run FROM jam_prone)
+GROUP BY block_id, day_type, run"""
+
+DAILY_NETWORK_SHIFT = f"""{WITH_DETAIL},
+hours AS (SELECT block_id, dt, is_weekend, hour, avg(exponent) AS mean FROM detail GROUP BY ALL),
+habits AS (SELECT block_id, is_weekend, hour, avg(mean) AS habit FROM hours GROUP BY ALL),
+block_days AS (
+    SELECT block_id, dt, avg(mean - habit) AS excess
+    FROM hours JOIN habits USING (block_id, is_weekend, hour) WHERE mean IS NOT NULL GROUP BY 1, 2)
+SELECT dt, count(*) AS blocks, avg(excess) AS avg_excess,
+    avg(100 * (round(excess, 9) > 0.25)::INT) AS worse_pct,
+    avg(100 * (round(excess, 9) < -0.25)::INT) AS better_pct
+FROM block_days GROUP BY 1"""

@@ -64,7 +64,7 @@ class Warehouse:
         writer = _balanced(rows, partition_by).write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path(table), mode="overwrite", partitionBy=list(partition_by), compression="snappy")
         self._create(table, rows.schema, partition_by)
-        return self.read(table)
+        return self.spark.table(self.name(table))
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Add rows to a partitioned table."""
@@ -142,7 +142,7 @@ def on_days(rows: DataFrame, days: Sequence[str]) -> DataFrame:
 
 def _balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather each partition's rows into few files of even size. Unlike ``repartition``, this splits a hot day."""
-    return rows.hint("rebalance", *partition_by)
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
 def _checked(identifier: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmetrics.cleaning import enrich
-from roadmetrics.operators.joins import broadcast_if_small
+from roadmetrics.operators.sizes import broadcast_if_small
 from roadmetrics.schemas import MEASURES, RAW, RAW_COLUMNS, READING_KEY
 from roadmetrics.storage import checkpoint
 from roadmetrics.warehouse.catalog import Warehouse, days_in, on_days
@@ -48,7 +48,7 @@ def read_readings(warehouse: Warehouse) -> DataFrame:
 def latest_deliveries(deliveries: DataFrame, values: list[str]) -> DataFrame:
     """Per reading key, the ``values`` of the last delivery to arrive; ties go to the highest id."""
     return (
-        deliveries.groupBy("dt", *READING_KEY)
+        deliveries.groupBy(*READING_KEY, "dt")
         .agg(F.max(F.struct("arrived_at", "delivery_id", *values)).alias("latest"))
         .select("dt", *READING_KEY, "latest.*")
     )

@@ -14,9 +14,10 @@ from roadmetrics.analyses.tallies import count, mean, restore_calendar, speed_an
 from roadmetrics.cleaning import to_detail
 from roadmetrics.functions import clock, labels
 from roadmetrics.operators.ordering import with_rank
+from roadmetrics.operators.sizes import checkpoint_summary
 from roadmetrics.session import run_together
 from roadmetrics.sources.text_files import TAB, read_delimited, write_delimited
-from roadmetrics.storage import checkpoint, exists
+from roadmetrics.storage import exists
 from roadmetrics.warehouse.catalog import Warehouse, days_in, on_days
 from roadmetrics.warehouse.detail import BY_DAY, batches, read_detail, reload_days
 
@@ -92,7 +93,7 @@ CORE_MARTS = {
 
 def build_marts(warehouse: Warehouse) -> None:
     """Drop and rebuild the core marts and the daily tallies in one scan of the stored detail table."""
-    tallies = checkpoint(_daily_tallies(read_detail(warehouse)))
+    tallies = checkpoint_summary(_daily_tallies(read_detail(warehouse)))
     keep_tallies = partial(warehouse.replace, TALLY_TABLE, tallies, BY_DAY)
     run_together(warehouse.spark, [keep_tallies, *_mart_writes(warehouse, tallies)])
 
@@ -108,7 +109,7 @@ def refresh_marts(warehouse: Warehouse, changed_days: Sequence[str]) -> None:
     changed = _daily_tallies(on_days(read_detail(warehouse), changed_days))
     warehouse.declare(TALLY_TABLE, changed.schema, BY_DAY)
     warehouse.overwrite_partitions(TALLY_TABLE, changed, BY_DAY)
-    run_together(warehouse.spark, _mart_writes(warehouse, checkpoint(warehouse.read(TALLY_TABLE))))
+    run_together(warehouse.spark, _mart_writes(warehouse, checkpoint_summary(warehouse.read(TALLY_TABLE))))
 
 
 def reload_and_refresh(warehouse: Warehouse, refetched: DataFrame) -> None:

@@ -1,5 +1,8 @@
-"""Comparing Spark results with DuckDB statements."""
+"""Comparing Spark results with DuckDB statements and with each other, and looking at plans and files."""
 
+import io
+from contextlib import redirect_stdout
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -7,9 +10,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from roadmetrics.registry import ready_queries
 from roadmetrics.schemas import INPUT_TABLES
 
 
+def statement_of(query: str) -> str:
+    """The constant named after a ready query in the ``sql`` module beside it."""
+    package = ready_queries()[query].__module__.rpartition(".")[0]
+    return getattr(import_module(f"{package}.sql"), query.upper())
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run a DuckDB statement over those input tables that a data folder has."""
     with duckdb.connect() as connection:
@@ -21,9 +31,9 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same(actual: DataFrame, expected: pa.Table, ordered: bool = False) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ordered: bool = False) -> None:
     """Both have the same columns, types and rows; doubles may differ in their last digits."""
-    table = actual.toArrow()
+    table, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
     assert table.column_names == expected.column_names
     assert table.num_rows == expected.num_rows
     if not ordered:
@@ -42,6 +52,23 @@ def assert_same(actual: DataFrame, expected: pa.Table, ordered: bool = False) ->
             raise AssertionError(f"{name}: {table.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
 
 
+def rows_of(frame: DataFrame) -> list[tuple]:
+    """A frame's rows as tuples, sorted with nulls first."""
+    return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(frame: DataFrame) -> str:
+    """A frame's physical plan with all details."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def data_files(folder: str | Path) -> list[Path]:
+    """The files that Spark wrote under a local folder."""
+    return sorted(Path(str(folder).removeprefix("file:")).rglob("part-*"))
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
     exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from roadmetrics.operators import sizes
 from roadmetrics.schemas import INPUT_TABLES
 from roadmetrics.session import build_session
 from roadmetrics.warehouse.catalog import Warehouse
@@ -62,7 +63,8 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, []))
 
 
-@pytest.fixture(params=["odd", "sample", "empty"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each of the three data folders in turn."""
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture
+def as_if_huge(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Fail every size check, so that small inputs take the plans meant for huge ones."""
+    monkeypatch.setattr(sizes, "MAX_ROWS_PER_TASK", -1)
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", -1)

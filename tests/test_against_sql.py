@@ -1,11 +1,15 @@
 """Every query that SQL can state returns what its DuckDB statement returns."""
 
-from importlib import import_module
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 
+import pyarrow as pa
 import pytest
 
 from roadmetrics.registry import ready_queries
-from tests.comparing import assert_same, run_sql
+from roadmetrics.session import run_together
+from tests.comparing import assert_same, run_sql, statement_of
 
 QUERIES = ready_queries()
 
@@ -47,17 +51,55 @@ ORDERED = {
     "ultra_slow_blocks",
 }
 
+# Queries that choose their plan by a size check.
+SIZE_CHECKED = [
+    "basic_stats",
+    "hourly_pattern",
+    "weekly_rank_shifts",
+    "travel_time_reliability",
+    "congestion_delay",
+    "speed_outliers",
+    "ingest_resume_ranges",
+    "build_marts",
+    "upsert_corrections",
+    "dashboard_feed",
+    "stuck_sensors",
+    "refetch_changes",
+    "stream_baseline_deviation",
+]
+
+
+@pytest.fixture(scope="class")
+def results(request: pytest.FixtureRequest, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The coming result of each selected case. Small jobs leave cores idle, so several run at once."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.cls is request.cls]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
 
-def statement_of(name: str) -> str:
-    """The constant named after a query in the ``sql`` module beside it."""
-    package = QUERIES[name].__module__.rpartition(".")[0]
-    return getattr(import_module(f"{package}.sql"), name.upper())
+class TestEveryQuery:
+    @pytest.mark.parametrize("folder", ["odd_dir", "sample_dir", "empty_dir"])
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
+    def test_matches_its_statement(self, request, results, name, folder):
+        expected = run_sql(statement_of(name), request.getfixturevalue(folder))
+        assert_same(results[name, folder].result(), expected, ordered=name in ORDERED)
 
+    @pytest.mark.parametrize("folder", ["empty_dir"])
+    @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
+    def test_without_a_statement_has_no_rows_for_no_input(self, results, name, folder):
+        assert results[name, folder].result().num_rows == 0
 
-@pytest.fixture(params=[name for name in QUERIES if name not in WITHOUT_SQL])
-def name(request: pytest.FixtureRequest) -> str:
-    return request.param
 
+def test_plans_for_huge_inputs_give_the_same_results(spark, odd_dir, as_if_huge):
+    def check(name: str) -> None:
+        assert_same(QUERIES[name](spark, odd_dir), run_sql(statement_of(name), odd_dir), ordered=name in ORDERED)
 
-def test_query_matches_its_statement(spark, name, data_dir):
-    assert_same(QUERIES[name](spark, data_dir), run_sql(statement_of(name), data_dir), ordered=name in ORDERED)
+    run_together(spark, [partial(check, name) for name in SIZE_CHECKED])
