@@ -35,7 +35,7 @@ def lay_out_files(lines: DataFrame, folder: str, max_lines: int = MAX_LINES_PER_
 
     A file of more than ``max_lines`` lines continues in further parts, so that no task has to
     write a huge file alone. Each part begins with the standard header in place of line 1, which
-    readers skip whatever it holds.
+    readers skip whatever it holds. Other files in the folder stay as they are.
     """
     # Spark's reader drops lines of tabs or control characters as blank. An added empty field keeps them.
     looks_blank = F.col("line_text").rlike(r"\A *+[\x00-\x20]++\z")
@@ -54,7 +54,7 @@ def lay_out_files(lines: DataFrame, folder: str, max_lines: int = MAX_LINES_PER_
         .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_no"))
         .drop("line_no")
         .write.mode("overwrite")
-        .options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
         .partitionBy("file_id", "part")
         .text(folder)
     )

@@ -57,12 +57,6 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or folder at ``location``."""
-    system, path = _locate(spark, location)
-    return system.exists(path)
-
-
 def make_folder(spark: SparkSession, location: str) -> None:
     """Make a folder and its parents if they are missing."""
     system, path = _locate(spark, location)

@@ -84,7 +84,7 @@ class Warehouse:
         The new rows are saved beside the table first. If the job stops while the partitions are
         being swapped, ``finish_rewrite`` completes the swap from that copy.
         """
-        with storage.folder_kept_on_failure(self.spark, self._staging(table)) as staged:
+        with storage.folder_kept_on_failure(self.spark, self.path(f"_staging/{table}")) as staged:
             rows.write.parquet(f"{staged}/rows")
             storage.write_marker(self.spark, self._pending_marker(table), staged)
             self.finish_rewrite(table, partition_by)
@@ -123,11 +123,9 @@ class Warehouse:
         # A stream writes through a session of its own, which leaves this one's file listing stale.
         self.spark.catalog.refreshTable(self.name(table))
 
-    def _staging(self, table: str) -> str:
-        return self.path(f"_staging/{table}")
-
     def _pending_marker(self, table: str) -> str:
-        return f"{self._staging(table)}/pending"
+        # Inside the table's folder, so that replacing the table also calls off a stopped rewrite.
+        return self.path(f"{table}/_pending_rewrite")
 
 
 def days_in(rows: DataFrame) -> list[str]:

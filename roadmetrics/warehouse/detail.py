@@ -1,5 +1,6 @@
 """The detail table: cleaned readings, partitioned by local day."""
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from roadmetrics.schemas import DETAIL
 from roadmetrics.warehouse.catalog import Warehouse
 
 DETAIL_TABLE = "detail"
+BUILD_MARKER = f"{DETAIL_TABLE}/_build_id"
 BY_DAY = ["dt"]
 
 # source_batch tells which reload last wrote a day. It is null on days from the full build.
@@ -20,6 +22,15 @@ STORED_SCHEMA = f"{DETAIL}, source_batch int"
 def build_detail(warehouse: Warehouse, raw: DataFrame) -> None:
     """Replace the whole detail table by the cleaned ``raw`` rows."""
     warehouse.replace(DETAIL_TABLE, _stored_rows(raw, None), BY_DAY)
+    storage.write_marker(warehouse.spark, warehouse.path(BUILD_MARKER), uuid.uuid4().hex)
+
+
+def build_id(warehouse: Warehouse) -> str:
+    """Tells one full build of the detail table from another. A build that was stopped has none."""
+    marker = storage.read_marker(warehouse.spark, warehouse.path(BUILD_MARKER))
+    if not marker:
+        raise FileNotFoundError(f"no detail table has been fully built under {warehouse.root}")
+    return marker
 
 
 def scratch_with_detail(raw: DataFrame) -> Warehouse:
@@ -30,9 +41,8 @@ def scratch_with_detail(raw: DataFrame) -> Warehouse:
 
 
 def attach_detail(warehouse: Warehouse) -> str:
-    """Make the stored detail table known to this session's SQL, and return its qualified name."""
-    if not storage.exists(warehouse.spark, warehouse.path(DETAIL_TABLE)):
-        raise FileNotFoundError(f"no detail table has been built under {warehouse.root}")
+    """Make the fully built detail table known to this session's SQL, and return its qualified name."""
+    build_id(warehouse)
     warehouse.declare(DETAIL_TABLE, STORED_SCHEMA, BY_DAY)
     return warehouse.name(DETAIL_TABLE)
 

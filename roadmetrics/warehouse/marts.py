@@ -17,13 +17,16 @@ from roadmetrics.operators.ordering import with_rank
 from roadmetrics.operators.sizes import checkpoint_summary
 from roadmetrics.session import run_together
 from roadmetrics.sources.text_files import TAB, read_delimited, write_delimited
-from roadmetrics.storage import exists
+from roadmetrics.storage import read_marker, write_marker
 from roadmetrics.warehouse.catalog import Warehouse, days_in, on_days
-from roadmetrics.warehouse.detail import BY_DAY, batches, read_detail, reload_days
+from roadmetrics.warehouse.detail import BY_DAY, batches, build_id, read_detail, reload_days
 
 TALLY_TABLE = "daily_tallies"
 PREVIEW_ROWS = 20
 
+# Names the build of the detail table that the tallies were made from, once they are whole.
+TALLIED_MARKER = f"{TALLY_TABLE}/_tallied_build"
+
 
 def mart_index_daily(traffic: DataFrame) -> DataFrame:
     """Mean, highest and lowest index of each day."""
@@ -96,14 +99,16 @@ def build_marts(warehouse: Warehouse) -> None:
     tallies = checkpoint_summary(_daily_tallies(read_detail(warehouse)))
     keep_tallies = partial(warehouse.replace, TALLY_TABLE, tallies, BY_DAY)
     run_together(warehouse.spark, [keep_tallies, *_mart_writes(warehouse, tallies)])
+    write_marker(warehouse.spark, warehouse.path(TALLIED_MARKER), build_id(warehouse))
 
 
 def refresh_marts(warehouse: Warehouse, changed_days: Sequence[str]) -> None:
     """Bring the core marts up to date, reading only the changed days of the detail table.
 
     A day's tallies are replaced rather than added to, so a repeated refresh counts nothing twice.
+    Without whole tallies of the present detail table, the marts are rebuilt instead.
     """
-    if not exists(warehouse.spark, warehouse.path(TALLY_TABLE)):
+    if read_marker(warehouse.spark, warehouse.path(TALLIED_MARKER)) != build_id(warehouse):
         build_marts(warehouse)
         return
     changed = _daily_tallies(on_days(read_detail(warehouse), changed_days))

@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import uuid
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadmetrics.schemas import INPUT_TABLES, MEASURES, RAW_COLUMNS
 from roadmetrics.sources.api_pages import ITEM_KEYS
+from roadmetrics.warehouse.catalog import Warehouse
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -28,6 +30,10 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 ODD_IDS = ["", " ", " 7", "07", "７", "N/A", "n/a", "\\N", "未知", 'ramp "C", north\tside', "two\nlines", "9" * 3000]
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
 def stamp(local_time: str) -> int:
     """Epoch milliseconds of a wall time at UTC+8."""
     return (datetime.fromisoformat(local_time) - EPOCH) // timedelta(milliseconds=1) - 8 * HOUR
@@ -84,6 +90,11 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same folder as a later application without a metastore would find it."""
+    return Warehouse(warehouse.spark, f"test_{uuid.uuid4().hex}", warehouse.root)
+
+
 def usual_index(millis: int, rush_hour: float = 8) -> float:
     """A daily wave of congestion that peaks at ``rush_hour``."""
     hour = (millis + 8 * HOUR) % DAY / HOUR
