@@ -1 +1 @@
-"""The report's analyses, as functions from detail rows, or tallies of them, to results."""
+"""The report's analyses, as functions from readings, or tallies of them, to results."""

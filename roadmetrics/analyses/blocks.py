@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmetrics.analyses.tallies import count, mean, rate, speed_and_index, tallied, tally_by
+from roadmetrics.cleaning import enrich, with_index
 from roadmetrics.functions import clock, labels
 from roadmetrics.operators.ordering import with_rank
 
@@ -58,29 +59,30 @@ def date_range_report(detail: DataFrame, first_day: str, last_day: str) -> DataF
     )
 
 
-def daily_worst_blocks(detail: DataFrame, top: int = 10, min_exponents: int = 6) -> DataFrame:
+def daily_worst_blocks(raw: DataFrame, top: int = 10, min_exponents: int = 6) -> DataFrame:
     """The most congested blocks of every day and part of the day.
 
     Spark applies the limit on ``place`` in each task before the shuffle, so a day's window sees
     the leaders of each task rather than every block.
     """
-    worst_first = Window.partitionBy("dt", "time_slot").orderBy(F.desc("avg_exponent"), "block_id")
+    worst_first = Window.partitionBy("day_no", "time_slot").orderBy(F.desc("avg_exponent"), "block_id")
     return (
-        tallied(detail)
-        .groupBy("dt", "time_slot", "block_id")
+        tallied(enrich(raw))
+        .groupBy("day_no", "time_slot", "block_id")
         .agg(count().alias("record_count"), count("exponent_count").alias("exponents"), *speed_and_index(digits=None))
         .where(F.col("exponents") >= min_exponents)
         .withColumn("place", F.row_number().over(worst_first))
         .where(F.col("place") <= top)
+        .withColumn("dt", clock.day_text("day_no"))
         .select("dt", "time_slot", "place", "block_id", "record_count", "avg_exponent", "avg_speed")
     )
 
 
-def weekly_rank_shifts(detail: DataFrame) -> DataFrame:
+def weekly_rank_shifts(raw: DataFrame) -> DataFrame:
     """Each block's congestion rank per week from Monday, and its move since the week just before."""
     weekly = (
-        detail.where("exponent IS NOT NULL")
-        .groupBy(F.expr("trunc(CAST(event_time AS DATE), 'week')").alias("monday"), "block_id")
+        with_index(raw)
+        .groupBy(F.trunc(clock.day_date("day_no"), "week").alias("monday"), "block_id")
         .agg(F.avg("exponent").alias("avg_exponent"))
     )
     ranked = with_rank(weekly, "week_rank", [F.desc("avg_exponent"), "block_id"], by=["monday"])
@@ -100,14 +102,16 @@ def weekly_rank_shifts(detail: DataFrame) -> DataFrame:
     )
 
 
-def traffic_cube(detail: DataFrame) -> DataFrame:
+def traffic_cube(raw: DataFrame) -> DataFrame:
     """The report's measures for every subset of block, month, day type and part of the day.
 
     Readings are tallied at the finest grain first, so the sixteenfold expansion applies to cells.
     """
-    dimensions = ["block_id", "month", "day_type", "time_slot"]
-    cells = tally_by(detail.withColumns({"month": clock.month_text("dt"), "day_type": labels.day_type()}), dimensions)
-    return cells.cube(*dimensions).agg(
+    readings = enrich(raw).withColumn("first_day", F.trunc(clock.day_date("day_no"), "month"))
+    cells = tally_by(readings, ["block_id", "first_day", "is_weekend", "time_slot"]).withColumns(
+        {"month": clock.month_text("first_day"), "day_type": labels.day_type()}
+    )
+    return cells.cube("block_id", "month", "day_type", "time_slot").agg(
         count().alias("record_count"),
         *speed_and_index(digits=None),
         rate("heavy_count", digits=None).alias("heavy_congestion_rate"),

@@ -6,7 +6,7 @@ Each takes a session and a data folder, and returns a DataFrame.
 from pyspark.sql import DataFrame, SparkSession
 
 from roadmetrics.analyses import blocks, distributions, overview, patterns, speeds
-from roadmetrics.analyses.tallies import roll_up
+from roadmetrics.analyses.tallies import roll_up, tally_hours
 from roadmetrics.sources.tables import load_detail, load_readings
 
 
@@ -77,32 +77,32 @@ def quarter_hour_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each hour's volume varies from day to day."""
-    return patterns.hourly_volatility(load_detail(spark, data_dir))
+    return patterns.hourly_volatility(tally_hours(load_readings(spark, data_dir)))
 
 
 def peak_period_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peaks against off-peak, by volume per hour, speed and index."""
-    return patterns.peak_period_table(load_detail(spark, data_dir))
+    return patterns.peak_period_table(tally_hours(load_readings(spark, data_dir)))
 
 
 def weekday_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and heavy congestion by day of the week."""
-    return patterns.weekday_pattern(load_detail(spark, data_dir))
+    return patterns.weekday_pattern(tally_hours(load_readings(spark, data_dir)))
 
 
 def weekend_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekends beside working days."""
-    return patterns.weekend_compare(load_detail(spark, data_dir))
+    return patterns.weekend_compare(tally_hours(load_readings(spark, data_dir)))
 
 
 def weekend_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far weekends differ from working days."""
-    return patterns.weekend_diff(load_detail(spark, data_dir))
+    return patterns.weekend_diff(tally_hours(load_readings(spark, data_dir)))
 
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, speed, index and peak speeds day by day."""
-    return patterns.daily_trend(load_detail(spark, data_dir))
+    return patterns.daily_trend(tally_hours(load_readings(spark, data_dir)))
 
 
 def most_congested_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,17 +122,17 @@ def ultra_slow_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_worst_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most congested blocks of every day and part of the day."""
-    return blocks.daily_worst_blocks(load_detail(spark, data_dir))
+    return blocks.daily_worst_blocks(load_readings(spark, data_dir))
 
 
 def weekly_rank_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each block's weekly congestion rank and its move."""
-    return blocks.weekly_rank_shifts(load_detail(spark, data_dir))
+    return blocks.weekly_rank_shifts(load_readings(spark, data_dir))
 
 
 def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """A drill-down table over block, month, day type and part of the day."""
-    return blocks.traffic_cube(load_detail(spark, data_dir))
+    return blocks.traffic_cube(load_readings(spark, data_dir))
 
 
 def travel_time_reliability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,7 +127,8 @@ ULTRA_SLOW_BLOCKS = f"""{WITH_DETAIL}
 SELECT block_id, count(*) AS slow_count, {_MEANS} FROM detail WHERE speed < 10 GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 5"""
 
 DAILY_WORST_BLOCKS = f"""{WITH_DETAIL}
-SELECT dt, time_slot, row_number() OVER (PARTITION BY dt, time_slot ORDER BY avg(exponent) DESC, block_id)::INT AS place,
+SELECT dt, time_slot,
+    row_number() OVER (PARTITION BY dt, time_slot ORDER BY avg(exponent) DESC, block_id)::INT AS place,
     block_id, count(*) AS record_count, avg(exponent) AS avg_exponent, avg(speed) AS avg_speed
 FROM detail GROUP BY dt, time_slot, block_id HAVING count(exponent) >= 6 QUALIFY place <= 10"""
 

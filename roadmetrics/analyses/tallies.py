@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadmetrics.cleaning import enrich
 from roadmetrics.functions import clock, labels
 from roadmetrics.operators.sizes import checkpoint_summary
 
@@ -74,6 +75,11 @@ def tally_by(traffic: DataFrame, *grains: Sequence[str]) -> DataFrame:
     return groups.agg(*(F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in TALLIES.items()))
 
 
+def tally_hours(raw: DataFrame) -> DataFrame:
+    """Raw readings cleaned and tallied per clock hour. Dates and labels are then made per hour, not per reading."""
+    return clock.with_calendar(tally_by(enrich(raw), ["hour_no"]), F.col("hour_no") * clock.HOUR)
+
+
 def restore_calendar(by_quarter: DataFrame) -> DataFrame:
     """Add the other calendar columns to tallies keyed by ``dt``, ``hour`` and ``quarter_hour``."""
     second = f"unix_date(CAST(dt AS DATE)) * {clock.DAY}L + hour * {clock.HOUR} + quarter_hour * {clock.QUARTER}"

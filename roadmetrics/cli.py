@@ -1,18 +1,17 @@
-"""The command line: ``python -m roadmetrics``, or this file under ``spark-submit``."""
+"""The command line: ``python -m roadmetrics``, or ``__main__.py`` under ``spark-submit``."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from roadmetrics.commands import FEED_JOBS, STEPS
 from roadmetrics.registry import ready_queries
 from roadmetrics.session import build_session
 from roadmetrics.warehouse.catalog import Warehouse
 
-SHOWN_ROWS = 100
 SHOWN_CHARACTERS = 60
 
 # How each parameter of a step appears on the command line.
@@ -39,16 +38,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("roadmetrics").setLevel(logging.INFO)
-    execute = _run_query if options.command == "query" else _run_step
-    result = execute(build_session(options.master), options)
-    if result is not None:
-        result.show(SHOWN_ROWS, truncate=SHOWN_CHARACTERS)
+    results = _run_query(options) if options.command == "query" else _run_step(options)
+    for title, rows in results.items():
+        print(title)
+        rows.show(options.rows, truncate=SHOWN_CHARACTERS)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The commands ``list`` and ``query``, and one command for each warehouse step."""
     parser = argparse.ArgumentParser(prog="roadmetrics", description="Warehouse and analyse road-sensor readings.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or this machine")
+    parser.add_argument("--rows", type=int, default=200, help="rows to show of each result (%(default)s)")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready queries.")
 
@@ -68,17 +68,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+def _run_query(options: argparse.Namespace) -> dict[str, DataFrame]:
+    # A query's scratch tables end with the application, so they have no place in a metastore.
+    spark = build_session(options.master, {"spark.sql.catalogImplementation": "in-memory"})
     result = ready_queries()[options.name](spark, options.data_dir)
     if not options.output:
-        return result
+        return {options.name: result}
     result.write.parquet(options.output)
-    return None
+    return {}
 
 
-def _run_step(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
-    arguments = [getattr(options, parameter.name) for parameter in _parameters(options.step)]
-    return options.step(Warehouse(spark, options.database, options.warehouse), *arguments)
+def _run_step(options: argparse.Namespace) -> dict[str, DataFrame]:
+    warehouse = Warehouse(build_session(options.master), options.database, options.warehouse)
+    result = options.step(warehouse, *(getattr(options, parameter.name) for parameter in _parameters(options.step)))
+    return {options.command: result} if isinstance(result, DataFrame) else result or {}
 
 
 def _parameters(step: Callable) -> list[inspect.Parameter]:
@@ -88,7 +91,3 @@ def _parameters(step: Callable) -> list[inspect.Parameter]:
 
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
-
-
-if __name__ == "__main__":
-    main()

@@ -62,9 +62,10 @@ def reload(warehouse: Warehouse, refetched: str) -> None:
     marts.reload_and_refresh(warehouse, read_input(warehouse.spark, refetched, "refetched_readings"))
 
 
-def report(warehouse: Warehouse, output: str) -> DataFrame:
-    """Run the analyses and write the main ones as Parquet, CSV and JSON."""
-    return run_report(warehouse.spark, detail.attach_detail(warehouse), output).outputs
+def report(warehouse: Warehouse, output: str) -> dict[str, DataFrame]:
+    """Show all analyses and write the main ones as Parquet, CSV and JSON."""
+    result = run_report(warehouse.spark, detail.attach_detail(warehouse), output)
+    return {**result.analyses, "written_outputs": result.outputs}
 
 
 def questions(warehouse: Warehouse) -> DataFrame:

@@ -10,7 +10,7 @@ DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]
 
 def finite(value: str) -> Column:
     """The value, or null for NaN and the infinities."""
-    return F.expr(f"IF(abs({value}) < double('Infinity'), {value}, NULL)")
+    return F.expr(_finite_sql(value))
 
 
 def parse_field(text: str, kind: str) -> Column:
@@ -18,9 +18,18 @@ def parse_field(text: str, kind: str) -> Column:
 
     Spaces around numbers are ignored. Strings are left as they are.
     """
+    return F.expr(parse_field_sql(text, kind))
+
+
+def parse_field_sql(text: str, kind: str) -> str:
+    """``parse_field`` as SQL, for the definition of a view."""
     if kind == "string":
-        return F.expr(f"nullif({text}, '')")
+        return f"nullif({text}, '')"
     number = f"try_cast({text} AS {kind})"
     if kind == "double":
-        return F.when(F.expr(text).rlike(DECIMAL_NUMBER), finite(number))
-    return F.when(F.expr(text).rlike(WHOLE_NUMBER), F.expr(number))
+        return f"IF({text} RLIKE r'{DECIMAL_NUMBER}', {_finite_sql(number)}, NULL)"
+    return f"IF({text} RLIKE r'{WHOLE_NUMBER}', {number}, NULL)"
+
+
+def _finite_sql(value: str) -> str:
+    return f"IF(abs({value}) < double('Infinity'), {value}, NULL)"

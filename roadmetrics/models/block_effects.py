@@ -55,7 +55,8 @@ def adjusted_block_index(raw: DataFrame, tolerance: float = 1e-7) -> DataFrame:
 def _hour_totals(blocks: DataFrame) -> pd.DataFrame:
     """The constants of the linear system, one row per hour in order."""
     totals = (
-        blocks.selectExpr("inline(arrays_zip(times, values)) AS (hour_no, cell)", "total", "1 / (cell_count + 1) AS weight")
+        blocks.withColumn("weight", 1 / (F.col("cell_count") + 1))
+        .selectExpr("inline(arrays_zip(times, values)) AS (hour_no, cell)", "total", "weight")
         .groupBy("hour_no")
         .agg(
             F.count("*").alias("cells"),

@@ -63,7 +63,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, max_steps: int = 30
             centres += _worst_fitting(profiles, centres)
         assigned = profiles.withColumn("cluster_no", _nearest(centres)["cluster_no"])
         means, previous = _cluster_means(assigned), means
-        if means.keys() == previous.keys() and np.allclose(list(means.values()), centres, 0, SAME_PROFILE):
+        same_clusters = len(previous) == len(centres) == len(means)
+        if same_clusters and np.allclose(list(means.values()), centres, rtol=0, atol=SAME_PROFILE):
             break
 
     own_mean = " ".join(f"WHEN cluster_no = {number} THEN {_as_array(mean)}" for number, mean in means.items())

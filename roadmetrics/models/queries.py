@@ -77,8 +77,8 @@ def cluster_block_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_hourly_speed(spark: SparkSession, data_dir: str, first_day: str = FIRST_FORECAST_DAY) -> DataFrame:
     """Store and return a week's hourly speed forecast beside what happened, and log its error."""
-    warehouse = Warehouse.scratch(spark)
-    week = warehouse.replace("speed_forecast", forecast.forecast_hourly_speed(load_readings(spark, data_dir), first_day))
+    warehouse, raw = Warehouse.scratch(spark), load_readings(spark, data_dir)
+    week = warehouse.replace("speed_forecast", forecast.forecast_hourly_speed(raw, first_day))
     log.info("forecast errors: %s", forecast.forecast_errors(week).first().asDict())
     return week.drop("baseline_speed")
 

@@ -10,7 +10,7 @@ with one slope for the network. Imputation, level prediction and fault detection
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmetrics.cleaning import DEFAULT_SPEED
@@ -28,7 +28,7 @@ BLOCK_VALUES = ["free_log_speed", "typical_log_speed", "typical_index"]
 def with_log_speeds(readings: DataFrame) -> DataFrame:
     """Add the logarithms of the measured speed and of length over time to enriched readings, where credible."""
 
-    def credible_log(speed: str):
+    def credible_log(speed: str) -> Column:
         return F.expr("IF({0} BETWEEN {1} AND {2}, ln({0}), NULL)".format(speed, *CREDIBLE_SPEEDS))
 
     implied = "IF(go_time > 0, 3.6D * golen / go_time, NULL)"
@@ -45,6 +45,8 @@ class SpeedCurves:
     @classmethod
     def fit(cls, readings: DataFrame) -> "SpeedCurves":
         """Fit the curves to enriched readings in one pass."""
+        # Capped, so that the odd stuck speed does not discredit length over time.
+        implied_gap = F.expr("IF(abs(log_speed - log_implied) > 0.1, 0.1D, log_speed - log_implied)")
         moments = checkpoint(
             with_log_speeds(readings)
             .groupBy("block_id")
@@ -57,8 +59,7 @@ class SpeedCurves:
                 F.regr_sxx("log_speed", "exponent").alias("xx"),
                 F.regr_sxy("log_speed", "exponent").alias("xy"),
                 F.regr_syy("log_speed", "exponent").alias("yy"),
-                # Capped, so that the odd stuck speed does not discredit length over time.
-                F.expr("avg(IF(abs(log_speed - log_implied) > 0.1, 0.01, pow(log_speed - log_implied, 2))) AS implied_error"),
+                F.avg(implied_gap**2).alias("implied_error"),
             )
         )
         slope = "IF(sum(xx) > 1e-9, sum(xy) / sum(xx), 0)"
@@ -87,8 +88,8 @@ class SpeedCurves:
         warehouse.replace(f"{name}_network", self.network)
 
     def attach(self, readings: DataFrame) -> DataFrame:
-        """Add log speeds, the network's values and the block's to enriched readings; ``has_curve`` if it has its own."""
-        network: Row = self.network.first()
+        """Add log speeds and the block's curve to enriched readings; ``has_curve`` if the block has its own."""
+        network = self.network.first()
         return (
             with_log_speeds(readings)
             .join(broadcast_if_small(self.blocks), "block_id", "left")

@@ -81,8 +81,9 @@ def _fit_kept_speeds(counts: DataFrame, blocks: DataFrame, deviations: float) ->
         .selectExpr(
             "*",
             "centre + shift AS mean_speed",
-            f"{deviations} * sqrt(try_divide(greatest(squares - kept_count * shift * shift, 0), kept_count - 1)) AS reach",
+            "try_divide(greatest(squares - kept_count * shift * shift, 0), kept_count - 1) AS variance",
         )
+        .withColumn("reach", deviations * F.sqrt("variance"))
         .selectExpr("*", "mean_speed - reach AS lower_limit", "mean_speed + reach AS upper_limit")
         .withColumn("has_outliers", F.expr("slowest < fastest AND (slowest < lower_limit OR fastest > upper_limit)"))
     )

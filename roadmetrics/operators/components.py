@@ -32,7 +32,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    return _with_least_root(edges, "node").selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
+    with_least = _with_least_root(edges, "node")
+    return with_least.selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

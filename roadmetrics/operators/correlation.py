@@ -9,7 +9,7 @@ with the readings behind them, and a task's memory is fixed by the tile size.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SERIES_PER_TILE = 512
-POINTS_PER_TILE = 8_000_000
-TIMES_PER_PRODUCT = 4096
+# Every tile is shuffled once for each other tile, so tiles are as large as a task's memory allows.
+SERIES_PER_TILE = 4096
+POINTS_PER_TILE = 4_000_000
+
+# The size of one matrix product.
+SERIES_PER_STRIP = 256
+TIMES_PER_PRODUCT = 1024
 
 # A spread this small next to the sum of squares is the rounding error of a constant series.
 CONSTANT_SPREAD = 1e-12
@@ -34,7 +38,10 @@ class LinkRule:
 
 
 def as_series(points: DataFrame, key: str, time: str, value: str, per: Sequence[str] = ()) -> DataFrame:
-    """Gather rows that are unique per key and time into series, cut into pieces by the columns ``per``."""
+    """Gather rows that are unique per key and time into series, cut into pieces by the columns ``per``.
+
+    The calendar bounds the length of a series: a year of hours takes 140 kB.
+    """
     return (
         points.groupBy(F.col(key).alias("id"), *per)
         .agg(F.collect_list(F.struct(time, value)).alias("points"))
@@ -55,8 +62,8 @@ def linked_pairs(series: DataFrame, rule: LinkRule, tile_size: int = SERIES_PER_
 def link_summaries(series: DataFrame, rule: LinkRule, tile_size: int = SERIES_PER_TILE) -> DataFrame:
     """The links boiled down, for when there may be far more of them than series.
 
-    Each pair of tiles gives one row per linked ``id``: its number of ``links`` there, and as
-    ``root`` the smallest id that those tiles' links connect it to.
+    Each batch of links that a task finds gives one row per linked ``id``: its number of ``links``
+    there, and as ``root`` the smallest id that those links connect it to.
     """
 
     def summarise(ids: np.ndarray, links: pd.DataFrame) -> pd.DataFrame:
@@ -75,18 +82,18 @@ def _per_tile_pair(
     report: Callable[[np.ndarray, pd.DataFrame], pd.DataFrame],
     schema: str,
 ) -> DataFrame:
-    """Call ``report`` with the sorted ids of each pair of tiles and their links, as positions in those ids."""
-    count, points = series.selectExpr("count(*)", "coalesce(sum(size(times)), 0)").first()
-    tiles = max(1, math.ceil(count / tile_size), math.ceil(points / POINTS_PER_TILE))
+    """Call ``report`` with the sorted ids of a pair of tiles and some of their links, as positions in those ids."""
+    tiles = _tile_count(series, tile_size)
 
     def correlate(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id", ignore_index=True)
         left, right = (rows[rows["tile"] == tile] for tile in key)
-        correlation, shared = _correlations(left, right)
-        is_link = (shared >= rule.min_shared) & (correlation >= rule.min_correlation)
-        at = np.nonzero(np.triu(is_link, 1) if key[0] == key[1] else is_link)
-        links = pd.DataFrame({"one": left.index[at[0]], "other": right.index[at[1]]})
-        return report(rows["id"].to_numpy(), links.assign(correlation=correlation[at], shared=shared[at]))
+        if left.empty or right.empty:
+            return pd.DataFrame()
+        return pd.concat(
+            report(rows["id"].to_numpy(), links[links["one"] < links["other"]] if key[0] == key[1] else links)
+            for links in _links(left, right, rule)
+        )
 
     return (
         series.where(F.size("times") >= rule.min_shared)
@@ -98,18 +105,34 @@ def _per_tile_pair(
     )
 
 
-def _correlations(left: pd.DataFrame, right: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _tile_count(series: DataFrame, tile_size: int) -> int:
+    """Enough tiles to keep each within its limits and, unless they get tiny, to give every core a pair."""
+    count, points = series.selectExpr("count(*)", "coalesce(sum(size(times)), 0)").first()
+    for_all_cores = math.sqrt(2 * series.sparkSession.sparkContext.defaultParallelism)
+    return math.ceil(max(1, count / tile_size, points / POINTS_PER_TILE, min(for_all_cores, count / SERIES_PER_STRIP)))
+
+
+def _links(left: pd.DataFrame, right: pd.DataFrame, rule: LinkRule) -> Iterator[pd.DataFrame]:
+    """The links between two tiles by their row labels, for one strip of the left tile at a time."""
+    right_points = _centred_points(right)
+    for start in range(0, len(left), SERIES_PER_STRIP):
+        strip = left.iloc[start : start + SERIES_PER_STRIP]
+        correlation, shared = _correlations(_centred_points(strip), right_points, (len(strip), len(right)))
+        at = np.nonzero((shared >= rule.min_shared) & (correlation >= rule.min_correlation))
+        links = pd.DataFrame({"one": strip.index[at[0]], "other": right.index[at[1]]})
+        yield links.assign(correlation=correlation[at], shared=shared[at])
+
+
+def _correlations(left: pd.DataFrame, right: pd.DataFrame, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
     """Correlation (NaN if undefined) and number of shared times of each left series with each right one."""
-    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums = np.zeros((6, len(left), len(right)))
-    if len(left) and len(right):
-        points = _centred_points(left), _centred_points(right)
-        times = np.intersect1d(points[0]["time"], points[1]["time"])
-        for start in range(0, len(times), TIMES_PER_PRODUCT):
-            span = times[start : start + TIMES_PER_PRODUCT]
-            x, has_x = _dense(points[0], len(left), span)
-            y, has_y = _dense(points[1], len(right), span)
-            factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
-            sums += [a @ b.T for a, b in factors]
+    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums = np.zeros((6, *shape))
+    times = np.unique(left["time"])
+    for start in range(0, len(times), TIMES_PER_PRODUCT):
+        span = times[start : start + TIMES_PER_PRODUCT]
+        x, has_x = _dense(left, shape[0], span)
+        y, has_y = _dense(right, shape[1], span)
+        factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
+        sums += [a @ b.T for a, b in factors]
     spread_x, spread_y = n * sum_xx - sum_x**2, n * sum_yy - sum_y**2
     varies = (spread_x > CONSTANT_SPREAD * n * sum_xx) & (spread_y > CONSTANT_SPREAD * n * sum_yy)
     return (n * sum_xy - sum_x * sum_y) / np.sqrt(np.where(varies, spread_x * spread_y, np.nan)), n.astype(np.int64)

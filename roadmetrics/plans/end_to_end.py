@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from roadmetrics import storage
 from roadmetrics.plans.report import run_report
-from roadmetrics.schemas import INPUT_TABLES
-from roadmetrics.sources.api_pages import land_pages, read_landed_pages
+from roadmetrics.sources.api_pages import define_fetched_table, land_pages
+from roadmetrics.sources.tables import read_input
 from roadmetrics.warehouse.catalog import Warehouse
 from roadmetrics.warehouse.detail import attach_detail, build_detail, read_detail
 from roadmetrics.warehouse.marts import build_marts
@@ -25,11 +25,11 @@ def run_warehouse(spark: SparkSession, responses_path: str, output: str, databas
     Every stage replaces its own output, so stopping anywhere is safe.
     """
     warehouse = Warehouse(spark, database, output)
-    responses = spark.read.schema(INPUT_TABLES["api_pages"]).parquet(responses_path)
+    responses = read_input(spark, responses_path, "api_pages")
     raw_folder = warehouse.path("raw_files")
     stages = {
         "raw_files": lambda: log.info("landed %d raw rows", land_pages(responses, raw_folder)),
-        "detail": lambda: build_detail(warehouse, read_landed_pages(spark, raw_folder)),
+        "detail": lambda: build_detail(warehouse, define_fetched_table(warehouse, raw_folder)),
         "marts": lambda: build_marts(warehouse),
         "report": lambda: run_report(spark, attach_detail(warehouse), warehouse.path("report")),
     }

@@ -39,6 +39,8 @@ SELECT total_records, total_blocks, {{'start': start_date, 'end': end_date}} AS
      FROM ({analyses.BUSIEST_HOURS})) AS peak_hours
 FROM ({analyses.BASIC_STATS})"""
 
+_WORST_BLOCKS = f"{MART_BLOCK_COMPREHENSIVE} ORDER BY avg_exponent DESC NULLS LAST, 1 LIMIT 10"
+
 RUN_QUERY_PACK = " UNION ALL ".join(
     f"SELECT {number} AS query_no, ({label})::VARCHAR AS label, ({value})::DOUBLE AS value FROM ({rows})"
     for number, label, value, rows in [
@@ -49,7 +51,7 @@ RUN_QUERY_PACK = " UNION ALL ".join(
         (4, "hour", "avg_speed", analyses.SLOWEST_HOURS),
         (5, "hour", "traffic_volume", analyses.BUSIEST_HOURS),
         (6, "weekday_name", "traffic_volume", analyses.WEEKDAY_PATTERN),
-        (7, "block_id", "avg_exponent", f"{MART_BLOCK_COMPREHENSIVE} ORDER BY avg_exponent DESC NULLS LAST, 1 LIMIT 10"),
+        (7, "block_id", "avg_exponent", _WORST_BLOCKS),
         (8, "block_id", "record_count", analyses.BUSIEST_BLOCKS),
         (9, "day_type", "avg_speed", analyses.WEEKEND_COMPARE),
         (10, "time_slot", "record_count", analyses.TIME_SLOT_DIST),
@@ -71,11 +73,13 @@ SELECT unnest(['total_records', 'total_blocks', 'avg_speed', 'avg_exponent',
     unnest([total_records, total_blocks, avg_speed, avg_exponent, max_speed, min_speed, p50_speed, p95_speed]) AS value
 FROM ({analyses.BASIC_STATS})"""
 
+_CARDS = "total_records, total_blocks, avg_speed, avg_exponent, max_speed"
+
 DASHBOARD_FEED = " UNION ALL ".join(
     f"""SELECT '{panel}' AS panel, {label}::VARCHAR AS label,
             unnest({series.split(", ")}) AS series, unnest([{series}]::DOUBLE[]) AS value FROM ({rows})"""
     for panel, label, series, rows in [
-        ("basic_stats", "'all'", "total_records, total_blocks, avg_speed, avg_exponent, max_speed", analyses.BASIC_STATS),
+        ("basic_stats", "'all'", _CARDS, analyses.BASIC_STATS),
         ("congestion_dist", "congestion_level", "percentage", analyses.CONGESTION_DIST),
         ("speed_grades", "speed_grade", "percentage", analyses.SPEED_GRADES),
         ("hourly_pattern", "hour", "traffic_volume, avg_speed", analyses.HOURLY_PATTERN),

@@ -32,13 +32,15 @@ SELECT block_id, dt, count(*) AS checked_count,
 FROM detail WHERE measured_speed > 0 AND golen > 0 AND go_time > 0 GROUP BY 1, 2 HAVING mismatch_count > 0"""
 
 BLOCK_DAY_COVERAGE = f"""{WITH_DETAIL},
-expected AS (SELECT block_id, unnest((SELECT list(DISTINCT dt) FROM detail)) AS dt FROM (SELECT DISTINCT block_id FROM detail))
+expected AS (
+    SELECT block_id, unnest((SELECT list(DISTINCT dt) FROM detail)) AS dt FROM (SELECT DISTINCT block_id FROM detail))
 SELECT block_id, dt, count(slot_start) AS record_count, count(DISTINCT slot_start)::INT AS slots_filled,
     slots_filled / 288 * 100 AS coverage_pct
 FROM expected LEFT JOIN detail USING (block_id, dt) GROUP BY 1, 2"""
 
 SENSOR_OUTAGES = f"""{WITH_DETAIL}
-SELECT block_id, event_time AS last_seen, lead(event_time) OVER (PARTITION BY block_id ORDER BY event_time) AS next_seen,
+SELECT block_id, event_time AS last_seen,
+    lead(event_time) OVER (PARTITION BY block_id ORDER BY event_time) AS next_seen,
     date_diff('second', last_seen, next_seen) AS gap_seconds
 FROM detail QUALIFY gap_seconds > 1800"""
 
@@ -87,7 +89,8 @@ FROM fetched f FULL JOIN loaded l USING (batch_no, dt, reading) GROUP BY 1, 2"""
 
 REPAIR_DATE_ONLY_TIMES = f"""{WITH_DETAIL},
 marked AS (
-    SELECT *, coalesce((time_stamp + 28800000) % 86400000 = 0 AND period BETWEEN 2 AND 288, false) AS date_only FROM detail),
+    SELECT *, coalesce((time_stamp + 28800000) % 86400000 = 0 AND period BETWEEN 2 AND 288, false) AS date_only
+    FROM detail),
 earlier AS (SELECT hour, count(*) AS n, avg(speed) AS speed FROM marked GROUP BY 1),
 later AS (
     SELECT if(date_only, (period - 1) // 12, marked.hour) AS hour, count(*) AS n,

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from roadmetrics.functions.numbers import parse_field
 from roadmetrics.operators.ordering import with_running_total
 from roadmetrics.schemas import RAW, RAW_TYPES
-from roadmetrics.sources.text_files import read_delimited, write_delimited
+from roadmetrics.sources.text_files import DIALECT, read_delimited, write_delimited
 from roadmetrics.storage import checkpoint
+from roadmetrics.warehouse.catalog import Warehouse
+
+FETCHED_TABLE = "raw_fetched"
 
 # The service's key for each raw column.
 ITEM_KEYS = {
@@ -74,6 +77,11 @@ def read_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_delimited(spark, folder, RAW)
 
 
+def define_fetched_table(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Define a raw table over the files that ``land_pages`` wrote, and return it."""
+    return warehouse.define_csv(FETCHED_TABLE, folder, RAW, {**DIALECT, "header": True, "multiLine": True})
+
+
 def ingest_completeness(responses: DataFrame) -> DataFrame:
     """Requests, failures and rows of each run, set against the largest total the service announced."""
     return (

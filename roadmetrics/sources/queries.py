@@ -41,7 +41,7 @@ def load_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay landed lines out as files, and return the raw table defined over them."""
     warehouse = Warehouse.scratch(spark)
     raw_csv.lay_out_files(load_table(spark, data_dir, "csv_lines"), warehouse.path("landing"))
-    return raw_csv.define_raw_table(warehouse, warehouse.path("landing"))
+    return raw_csv.define_raw_table(warehouse, warehouse.path("landing"), raw_csv.LAID_OUT_LINE_END)
 
 
 def validate_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:

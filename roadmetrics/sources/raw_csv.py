@@ -6,10 +6,10 @@ first line of each file is its header.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadmetrics.functions.numbers import parse_field
+from roadmetrics.functions.numbers import parse_field, parse_field_sql
 from roadmetrics.schemas import RAW_COLUMNS, RAW_TYPES
 from roadmetrics.session import run_together
 from roadmetrics.warehouse.catalog import Warehouse
@@ -19,8 +19,10 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # The files are read as text fields and typed afterwards, as Spark's CSV reader is lenient with numbers.
 TEXT_FIELDS = ", ".join(f"{name} string" for name in RAW_COLUMNS)
-PLAIN_DIALECT = {"header": "true", "quote": "", "lineSep": "\n", "encoding": "UTF-8"}
+PLAIN_DIALECT = {"header": "true", "quote": "", "encoding": "UTF-8", "recursiveFileLookup": "true"}
 
+# What ends a line in the files of ``lay_out_files``. A carriage return there is part of its line.
+LAID_OUT_LINE_END = "\n"
 MAX_LINES_PER_FILE = 5_000_000
 
 RAW_FIELDS_TABLE = "raw_fields"
@@ -56,7 +58,7 @@ def lay_out_files(lines: DataFrame, folder: str, max_lines: int = MAX_LINES_PER_
         .write.mode("overwrite")
         .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
         .partitionBy("file_id", "part")
-        .text(folder)
+        .text(folder, lineSep=LAID_OUT_LINE_END)
     )
 
 
@@ -65,14 +67,19 @@ def typed(fields: DataFrame) -> DataFrame:
     return fields.withColumns({name: parse_field(name, kind) for name, kind in RAW_TYPES.items()})
 
 
-def define_raw_table(warehouse: Warehouse, folder: str, line_end: str = "\n") -> DataFrame:
-    """Define the raw table over all files under ``folder`` and return its typed rows.
+def reader_options(line_end: str | None = None) -> dict[str, str]:
+    """How to read landed files. Without a ``line_end``, those of Unix and Windows both count."""
+    return {**PLAIN_DIALECT, "lineSep": line_end} if line_end else PLAIN_DIALECT
+
+
+def define_raw_table(warehouse: Warehouse, folder: str, line_end: str | None = None) -> DataFrame:
+    """Define the raw table, a typed view of all files under ``folder``, and return it.
 
     Nothing is copied, and dropping or redefining the table leaves the files alone.
     """
-    options = {**PLAIN_DIALECT, "lineSep": line_end, "recursiveFileLookup": "true"}
-    warehouse.define_csv(RAW_FIELDS_TABLE, folder, TEXT_FIELDS, options)
-    return typed(warehouse.read(RAW_FIELDS_TABLE))
+    warehouse.define_csv(RAW_FIELDS_TABLE, folder, TEXT_FIELDS, reader_options(line_end))
+    columns = ", ".join(f"{parse_field_sql(name, kind)} AS {name}" for name, kind in RAW_TYPES.items())
+    return warehouse.define_view(RAW_TABLE, f"SELECT {columns} FROM {warehouse.name(RAW_FIELDS_TABLE)}")
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -102,10 +109,8 @@ def validate_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     judged = judge_lines(lines)
     accepted = judged.where("reason IS NULL AND line_no != 1").select(RAW_COLUMNS)
     quarantined = judged.where("reason IS NOT NULL").select("file_id", "line_no", "reason", "line_text")
-    run_together(
-        warehouse.spark,
-        [partial(warehouse.replace, ACCEPTED_TABLE, accepted), partial(warehouse.replace, QUARANTINE_TABLE, quarantined)],
-    )
+    tables = {ACCEPTED_TABLE: accepted, QUARANTINE_TABLE: quarantined}
+    run_together(warehouse.spark, [partial(warehouse.replace, table, rows) for table, rows in tables.items()])
     # Whatever follows line 1 and is not in quarantine was accepted, so no line is parsed again.
     offered = lines.selectExpr("file_id", "int(line_no != 1) AS accepted", "0 AS quarantined")
     set_aside = warehouse.read(QUARANTINE_TABLE).selectExpr(

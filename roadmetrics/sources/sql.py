@@ -42,7 +42,8 @@ INGEST_API_PAGES = f"""{_WITH_PAGES}
 SELECT {_ITEM_COLUMNS} FROM (SELECT unnest(json_extract(page, '$.data[*]')) AS item FROM counted)"""
 
 INGEST_COMPLETENESS = f"""{_WITH_PAGES},
-asked AS (SELECT run_id, count(*) AS requests, count(*) FILTER (NOT usable) AS failed_requests FROM responses GROUP BY 1)
+asked AS (
+    SELECT run_id, count(*) AS requests, count(*) FILTER (NOT usable) AS failed_requests FROM responses GROUP BY 1)
 SELECT run_id, requests, failed_requests, count(page) AS pages_received, max(total) AS expected_rows,
     coalesce(sum(json_array_length(page, '$.data')), 0)::BIGINT AS received_rows,
     expected_rows - received_rows AS missing_rows, coalesce(missing_rows <= 0, false) AS is_complete

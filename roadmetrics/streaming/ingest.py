@@ -29,7 +29,7 @@ def detail_ingest(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """Store each message once: cleaned under its day or, lacking a key, in quarantine under its day of arrival."""
 
     def usable(messages: DataFrame) -> DataFrame:
-        return enrich(messages).select("delivery_id", *DETAIL_COLUMNS)
+        return enrich(messages).select("delivery_id", "arrived_at", *DETAIL_COLUMNS)
 
     def unusable(messages: DataFrame) -> DataFrame:
         return messages.where(~has_key()).withColumn("dt", F.expr("string(date(arrived_at))"))
@@ -45,11 +45,13 @@ def detail_ingest(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     )
 
 
-def read_landing_folder(spark: SparkSession, folder: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
+def read_landing_folder(
+    spark: SparkSession, folder: str, line_end: str | None = None, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
+) -> DataFrame:
     """Stream the raw rows of every file that appears under ``folder``, each with its ``source_file``."""
     fields = (
         spark.readStream.schema(raw_csv.TEXT_FIELDS)
-        .options(**raw_csv.PLAIN_DIALECT, recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch)
+        .options(**raw_csv.reader_options(line_end), maxBytesPerTrigger=max_bytes_per_batch)
         .csv(folder)
     )
     return raw_csv.typed(fields.withColumn("source_file", F.col("_metadata.file_path")))
@@ -65,10 +67,8 @@ def csv_landing(warehouse: Warehouse, landed: DataFrame) -> StreamJob:
     warehouse.declare(LOAD_LOG_TABLE, LOAD_LOG_SCHEMA, ["batch_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        detail.add(cleaned(batch), batch_id)
         loaded = (
-            detail.read()
-            .where(F.col("batch_id") == batch_id)
+            detail.add(cleaned(batch), batch_id)
             .groupBy("source_file")
             .agg(
                 F.count("*").alias("loaded_rows"),

@@ -18,10 +18,13 @@ STATUS_TABLE = "block_status"
 STATUS_COLUMNS = ["block_id", "delivery_id", "event_time", "speed", "exponent", "congestion_level"]
 STATUS_SHARDS = 8
 
+STRETCH_TABLE = "heavy_stretches"
 ALERT_TABLE = "congestion_alerts"
+
 BASELINE_TABLE = "usual_speeds"
 BASELINE_GROUP = ["block_id", "is_weekend", "hour"]
 DEVIATION_TABLE = "slow_messages"
+DEVIATION_COLUMNS = ["delivery_id", "block_id", "event_time", "speed", "usual_speed"]
 
 
 def block_status(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
@@ -89,11 +92,11 @@ def congestion_alerts(warehouse: Warehouse, feed: DataFrame, max_gap: int = 600,
             "dt",
         )
 
-    stretches = LiveAggregate(warehouse, "heavy_stretches", feed, heavy_seconds, daily_stretches)
+    stretches = LiveAggregate(warehouse, STRETCH_TABLE, heavy_seconds(no_rows(feed)), daily_stretches)
     warehouse.declare(ALERT_TABLE, alerts_of(stretches.read()).schema, BY_DAY)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        changed_days = stretches.add(batch, batch_id)
+        changed_days = stretches.add(heavy_seconds(batch), batch_id)
         if not changed_days:
             return
         # An alert is filed under its first day. Days are written anew from the start of any stretch
@@ -132,13 +135,15 @@ def baseline_deviation(warehouse: Warehouse, feed: DataFrame, below_pct: int = 7
             with_measured_speed(messages)
             .join(lookup, BASELINE_GROUP)
             .where(f"100 * speeds * speed < {below_pct} * speed_sum")
-            .select("delivery_id", "block_id", "event_time", "speed", "usual_speed", "dt")
+            .select(*DEVIATION_COLUMNS, "arrived_at", "dt")
         )
 
     slow = MessageTable(warehouse, DEVIATION_TABLE, flagged(no_rows(feed)).schema)
-    return StreamJob(
-        DEVIATION_TABLE, warehouse, feed, lambda batch, _: slow.add(flagged(batch)), lambda: slow.read().drop("dt")
-    )
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        slow.add(flagged(batch))
+
+    return StreamJob(DEVIATION_TABLE, warehouse, feed, write_batch, lambda: slow.read().select(DEVIATION_COLUMNS))
 
 
 def _worst_per_second(rows: DataFrame) -> DataFrame:

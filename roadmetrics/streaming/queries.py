@@ -6,7 +6,7 @@ scratch folder that lasts as long as the application.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadmetrics.sources.raw_csv import lay_out_files
+from roadmetrics.sources.raw_csv import LAID_OUT_LINE_END, lay_out_files
 from roadmetrics.sources.tables import load_readings, load_table, table_path
 from roadmetrics.streaming import ingest, monitors, windows
 from roadmetrics.streaming.feed import read_feed
@@ -17,7 +17,7 @@ def stream_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each landed CSV file into the detail table once, and return the load log."""
     warehouse = Warehouse.scratch(spark)
     lay_out_files(load_table(spark, data_dir, "csv_lines"), warehouse.path("landing"))
-    job = ingest.csv_landing(warehouse, ingest.read_landing_folder(spark, warehouse.path("landing")))
+    job = ingest.csv_landing(warehouse, ingest.read_landing_folder(spark, warehouse.path("landing"), LAID_OUT_LINE_END))
     return ingest.loads_per_file_id(job.drain())
 
 

@@ -1,15 +1,20 @@
 """Tables that take the same micro-batch twice without harm."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadmetrics.functions import clock
 from roadmetrics.operators.sizes import broadcast_if_small
+from roadmetrics.storage import checkpoint
+from roadmetrics.streaming.feed import ARRIVAL_MICROS
 from roadmetrics.warehouse.catalog import Warehouse, days_in, on_days
 from roadmetrics.warehouse.detail import BY_DAY
 
+Transform = Callable[[DataFrame], DataFrame]
+
 BY_DAY_AND_BATCH = ["dt", "batch_id"]
 
 
@@ -21,13 +26,13 @@ def no_rows(stream: DataFrame) -> DataFrame:
 class MessageTable:
     """A table partitioned by ``dt`` that holds each ``delivery_id`` once.
 
-    A replayed message is a copy of the first and falls on the same day, so only the days of a
-    batch have to be searched for it.
+    A replayed message is a copy of the first, ``arrived_at`` included. Only the days and arrival
+    hours of a batch are therefore searched, and Parquet skips the files of all other hours.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType):
         self.warehouse, self.name = warehouse, name
-        warehouse.declare(name, schema, BY_DAY)
+        warehouse.declare(name, StructType(list(schema)).add("arrival_hour_no", "long"), BY_DAY)
 
     def read(self) -> DataFrame:
         """The stored messages."""
@@ -35,12 +40,11 @@ class MessageTable:
 
     def add(self, messages: DataFrame) -> None:
         """Append those of the messages that are not stored yet."""
-        days = days_in(messages)
+        messages = messages.withColumn("arrival_hour_no", clock.interval_number(ARRIVAL_MICROS, clock.HOUR * 10**6))
+        days, hours = messages.agg(F.collect_set("dt"), F.collect_set("arrival_hour_no")).first()
         if not days:
             return
-        # Narrowing the stored ids to those of the batch first spares whole days a shuffle.
-        offered = broadcast_if_small(messages.select("delivery_id"))
-        known = on_days(self.read(), days).select("delivery_id").join(offered, "delivery_id", "left_semi")
+        known = on_days(self.read(), days).where(F.col("arrival_hour_no").isin(hours))
         fresh = messages.dropDuplicates(["delivery_id"]).join(known, "delivery_id", "left_anti")
         self.warehouse.append(self.name, fresh, BY_DAY)
 
@@ -56,30 +60,22 @@ class BatchTable:
         """The rows of all batches."""
         return self.warehouse.read(self.name)
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows of one batch and return them as stored."""
         self.warehouse.overwrite_partitions(self.name, rows.withColumn("batch_id", F.lit(batch_id)), BY_DAY)
+        return self.read().where(F.col("batch_id") == batch_id)
 
 
 class LiveAggregate:
     """A result table kept current from partial aggregates of the micro-batches.
 
-    ``reduce_batch`` turns a batch into partial aggregates with a ``dt``, which are stored.
-    ``merge`` turns all partial aggregates of some days into those days' result rows. The result
-    can always be derived again, so a stop while it is being written loses nothing.
+    Partial aggregates have a ``dt`` and the columns of ``sample``. ``merge`` turns all those of
+    some days into these days' result rows. The result can always be derived again, so a stop
+    while it is being written loses nothing.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        stream: DataFrame,
-        reduce_batch: Callable[[DataFrame], DataFrame],
-        merge: Callable[[DataFrame], DataFrame],
-    ):
-        self.warehouse, self.name = warehouse, name
-        self.reduce_batch, self.merge = reduce_batch, merge
-        sample = reduce_batch(no_rows(stream))
+    def __init__(self, warehouse: Warehouse, name: str, sample: DataFrame, merge: Transform):
+        self.warehouse, self.name, self.merge = warehouse, name, merge
         self.partials = BatchTable(warehouse, f"{name}_partials", sample.schema)
         warehouse.declare(name, merge(sample).schema, BY_DAY)
 
@@ -87,11 +83,50 @@ class LiveAggregate:
         """The current result."""
         return self.warehouse.read(self.name)
 
-    def add(self, batch: DataFrame, batch_id: int) -> list[str]:
-        """Take in one batch, and return the days whose result was written anew."""
-        self.partials.add(self.reduce_batch(batch), batch_id)
-        partials = self.partials.read()
-        days = days_in(partials.where(F.col("batch_id") == batch_id))
+    def add(self, partials: DataFrame, batch_id: int) -> list[str]:
+        """Take in the partial aggregates of one batch, and return the days whose result was written anew."""
+        days = days_in(self.partials.add(partials, batch_id))
         if days:
-            self.warehouse.overwrite_partitions(self.name, self.merge(on_days(partials, days)), BY_DAY)
+            self.warehouse.overwrite_partitions(self.name, self.merge(on_days(self.partials.read(), days)), BY_DAY)
         return days
+
+
+class LiveTotals:
+    """Live totals in which each key counts once, however often and however late it comes.
+
+    Nearly every batch brings a few rows for old days, and merging all keys of those days again
+    would cost far more than the batch. Only the earlier rows of the batch's own keys are fetched.
+    ``tally`` turns rows into counts and sums; what the keys added before is entered with ``sign``
+    -1 and what they add now with +1. ``merge`` sums these few entries into result rows.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, name: str, sample: DataFrame, key: Sequence[str], tally: Transform, merge: Transform
+    ):
+        self.name, self.key, self.tally = name, key, tally
+        self.history = BatchTable(warehouse, f"{name}_history", sample.schema)
+        self.totals = LiveAggregate(warehouse, name, self._entries(sample, 1), merge)
+
+    def read(self) -> DataFrame:
+        """The current result."""
+        return self.totals.read()
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Take in the rows of one batch, which have a ``dt`` and the columns of ``sample``."""
+        new = self.history.add(rows, batch_id)
+        if batch_id == 0:
+            entries = self._entries(new, 1)
+        else:
+            earlier = self._earlier_rows(new, batch_id)
+            entries = self._entries(earlier, -1).unionByName(self._entries(earlier.unionByName(new), 1))
+        self.totals.add(entries, batch_id)
+
+    def _earlier_rows(self, new: DataFrame, batch_id: int) -> DataFrame:
+        # A key that merely shares its hash with a new one is entered with both signs and cancels out.
+        key_hash = F.xxhash64(*self.key)
+        wanted = broadcast_if_small(new.select(key_hash.alias("wanted")))
+        stored = on_days(self.history.read(), days_in(new)).where(F.col("batch_id") < batch_id)
+        return checkpoint(stored.join(wanted, key_hash == F.col("wanted"), "left_semi"))
+
+    def _entries(self, rows: DataFrame, sign: int) -> DataFrame:
+        return self.tally(rows).withColumn("sign", F.lit(sign))

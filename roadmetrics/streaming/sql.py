@@ -19,7 +19,8 @@ STREAM_DETAIL_INGEST = f"{_WITH_FEED} SELECT DISTINCT delivery_id, {DETAIL_COLUM
 STREAM_DAILY_MART = f"""{_WITH_FEED},
 latest AS (
     FROM feed
-    QUALIFY row_number() OVER (PARTITION BY block_id, time_stamp, period ORDER BY arrived_at DESC, delivery_id DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY block_id, time_stamp, period ORDER BY arrived_at DESC, delivery_id DESC) = 1)
 SELECT dt AS stat_date, count(*) AS reading_count,
     {mean("exponent")} AS avg_exponent, max(exponent) AS max_exponent, min(exponent) AS min_exponent
 FROM latest GROUP BY 1"""
@@ -31,7 +32,8 @@ FROM feed WHERE delay BETWEEN 0 AND 7200 GROUP BY 1, 2"""
 
 STREAM_NETWORK_HOUR = f"""{_WITH_FEED}
 SELECT {_QUARTER} - to_minutes(back) AS window_start, count(*) AS traffic_volume,
-    count(DISTINCT block_id) AS active_blocks, avg(speed) AS avg_speed, count(*) FILTER (speed < 10) AS ultra_slow_count,
+    count(DISTINCT block_id) AS active_blocks, avg(speed) AS avg_speed,
+    count(*) FILTER (speed < 10) AS ultra_slow_count,
     count(*) FILTER (speed > 90) AS ultra_fast_count, count(*) FILTER (exponent > 9) AS extreme_congestion_count
 FROM (SELECT *, unnest([0, 15, 30, 45]) AS back FROM feed) GROUP BY 1"""
 
@@ -40,8 +42,10 @@ WITH messages AS (
     SELECT delivery_id, date_trunc('hour', arrived_at) AS arrival_hour, {_DELAY},
         block_id IS NOT NULL AND time_stamp IS NOT NULL AS has_key, count(*) AS copies
     FROM reading_feed GROUP BY ALL)
-SELECT arrival_hour, sum(copies)::BIGINT AS received, count(*) AS messages, count(*) FILTER (NOT has_key) AS missing_key,
-    count(*) FILTER (has_key AND delay < 0) AS from_future, count(*) FILTER (has_key AND delay BETWEEN 0 AND 7200) AS timely,
+SELECT arrival_hour, sum(copies)::BIGINT AS received, count(*) AS messages,
+    count(*) FILTER (NOT has_key) AS missing_key,
+    count(*) FILTER (has_key AND delay < 0) AS from_future,
+    count(*) FILTER (has_key AND delay BETWEEN 0 AND 7200) AS timely,
     count(*) FILTER (has_key AND delay > 7200) AS late,
     avg(delay) FILTER (has_key AND delay BETWEEN 0 AND 7200) AS avg_delay_seconds
 FROM messages GROUP BY 1"""

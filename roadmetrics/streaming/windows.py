@@ -2,30 +2,46 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmetrics.analyses.overview import ANOMALY_TALLIES
-from roadmetrics.analyses.tallies import count, mean, speed_and_index, tally_by
+from roadmetrics.analyses.tallies import count, speed_and_index, tally_by
 from roadmetrics.cleaning import enrich
 from roadmetrics.functions import clock
+from roadmetrics.schemas import READING_KEY
 from roadmetrics.session import run_together
 from roadmetrics.streaming.feed import with_delay
 from roadmetrics.streaming.jobs import StreamJob
-from roadmetrics.streaming.sinks import BatchTable, LiveAggregate
+from roadmetrics.streaming.sinks import BatchTable, LiveAggregate, LiveTotals, no_rows
 from roadmetrics.warehouse.catalog import Warehouse
 from roadmetrics.warehouse.corrections import latest_deliveries
 
+QUARTER_HOUR_TABLE = "quarter_hour_windows"
 UNTIMELY_TABLE = "untimely_readings"
+NETWORK_HOUR_TABLE = "network_hours"
+DAILY_MART_TABLE = "live_index_daily"
+FEED_HEALTH_TABLE = "feed_health"
+
+# A message falls in the first class whose condition holds.
+MESSAGE_CLASSES = {
+    "missing_key": "block_id IS NULL OR time_stamp IS NULL",
+    "from_future": "delay_millis < 0",
+    "timely": "is_timely",
+    "late": "true",
+}
 
 
 def quarter_hour_windows(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """Volume and means per block and quarter hour from timely rows. The others go to a side table."""
 
-    def reduce_batch(batch: DataFrame) -> DataFrame:
+    def timely_quarters(batch: DataFrame) -> DataFrame:
         tallies = tally_by(with_delay(enrich(batch)).where("is_timely"), ["block_id", "day_no", "quarter_no"])
         return tallies.withColumn("dt", clock.day_text("day_no"))
 
+    def untimely(batch: DataFrame) -> DataFrame:
+        return with_delay(enrich(batch)).where("NOT is_timely").select(*batch.columns, "delay_millis", "dt")
+
     def merge(partials: DataFrame) -> DataFrame:
         window_start = clock.start_time("quarter_no", clock.QUARTER).alias("window_start")
         return (
@@ -34,110 +50,137 @@ def quarter_hour_windows(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
             .drop("quarter_no")
         )
 
-    def untimely(batch: DataFrame) -> DataFrame:
-        return with_delay(enrich(batch)).where("NOT is_timely").select(*batch.columns, "delay_millis", "dt")
-
-    windows = LiveAggregate(warehouse, "quarter_hour_windows", feed, reduce_batch, merge)
+    windows = LiveAggregate(warehouse, QUARTER_HOUR_TABLE, timely_quarters(no_rows(feed)), merge)
     set_aside = BatchTable(warehouse, UNTIMELY_TABLE, untimely(feed).schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         run_together(
             batch.sparkSession,
-            [partial(windows.add, batch, batch_id), partial(set_aside.add, untimely(batch), batch_id)],
+            [partial(windows.add, timely_quarters(batch), batch_id), partial(set_aside.add, untimely(batch), batch_id)],
         )
 
-    return StreamJob(windows.name, warehouse, feed, write_batch, lambda: windows.read().drop("dt"))
+    return StreamJob(QUARTER_HOUR_TABLE, warehouse, feed, write_batch, lambda: windows.read().drop("dt"))
 
 
 def network_hour(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """Volume, active blocks, speed and anomalies of the whole network in hours that start every quarter."""
+    sums = ["readings", "speed_sum", *ANOMALY_TALLIES.values()]
     latest_start = f"quarter_no * {clock.QUARTER}"
     earliest_start = f"{latest_start} - {clock.HOUR - clock.QUARTER}"
 
-    def reduce_batch(batch: DataFrame) -> DataFrame:
+    def block_quarters(batch: DataFrame) -> DataFrame:
         # A quarter just after midnight is filed under both days whose windows it lies in.
         days = F.sequence(*(clock.interval_number(start, clock.DAY) for start in (earliest_start, latest_start)))
         return (
             tally_by(enrich(batch), ["block_id", "quarter_no"])
-            .withColumn("day_no", F.explode(days))
+            .select("block_id", "quarter_no", *sums, F.explode(days).alias("day_no"))
             .withColumn("dt", clock.day_text("day_no"))
         )
 
-    def merge(partials: DataFrame) -> DataFrame:
+    def tally(quarters: DataFrame) -> DataFrame:
+        starts = F.expr(f"sequence({earliest_start}, {latest_start}, {clock.QUARTER})")
         return (
-            partials.withColumn("start", F.expr(f"explode(sequence({earliest_start}, {latest_start}, {clock.QUARTER}))"))
+            quarters.withColumn("start", F.explode(starts))
             .where(clock.interval_number("start", clock.DAY) == F.col("day_no"))
             .groupBy("dt", "start")
-            .agg(
-                clock.start_time("start").alias("window_start"),
-                count().alias("traffic_volume"),
-                F.count_distinct("block_id").alias("active_blocks"),
-                mean("speed", digits=None).alias("avg_speed"),
-                *(count(tally).alias(f"{name}_count") for name, tally in ANOMALY_TALLIES.items()),
-            )
-            .drop("start")
+            .agg(F.count_distinct("block_id").alias("blocks"), *(F.sum(name).alias(name) for name in sums))
+        )
+
+    def merge(entries: DataFrame) -> DataFrame:
+        return entries.groupBy("dt", clock.start_time("start").alias("window_start")).agg(
+            _net("readings").alias("traffic_volume"),
+            _net("blocks").alias("active_blocks"),
+            (_net("speed_sum") / _net("readings")).alias("avg_speed"),
+            *(_net(column).alias(f"{name}_count") for name, column in ANOMALY_TALLIES.items()),
         )
 
-    windows = LiveAggregate(warehouse, "network_hours", feed, reduce_batch, merge)
-    return StreamJob(windows.name, warehouse, feed, windows.add, lambda: windows.read().drop("dt"))
+    hours = LiveTotals(warehouse, NETWORK_HOUR_TABLE, block_quarters(no_rows(feed)), ["block_id", "dt"], tally, merge)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        hours.add(block_quarters(batch), batch_id)
+
+    return StreamJob(NETWORK_HOUR_TABLE, warehouse, feed, write_batch, lambda: hours.read().drop("dt"))
 
 
 def daily_mart(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """The daily index mart over the latest delivery of each reading, so a correction replaces its forerunner."""
 
-    def reduce_batch(batch: DataFrame) -> DataFrame:
+    def deliveries(batch: DataFrame) -> DataFrame:
         return latest_deliveries(enrich(batch), ["exponent"])
 
-    def merge(partials: DataFrame) -> DataFrame:
+    def tally(rows: DataFrame) -> DataFrame:
+        # Counts per value, as a day's highest index cannot be taken back from a plain maximum.
+        return latest_deliveries(rows, ["exponent"]).groupBy("dt", "exponent").agg(F.count("*").alias("readings"))
+
+    def merge(entries: DataFrame) -> DataFrame:
+        mean = F.expr("sum(readings * exponent) / sum(IF(exponent IS NULL, NULL, readings))")
         return (
-            latest_deliveries(partials, ["exponent"])
+            entries.groupBy("dt", "exponent")
+            .agg(_net("readings").alias("readings"))
+            .where("readings > 0")
             .groupBy("dt")
             .agg(
-                F.count("*").alias("reading_count"),
-                F.round(F.avg("exponent"), 2).alias("avg_exponent"),
+                F.sum("readings").alias("reading_count"),
+                F.round(mean, 2).alias("avg_exponent"),
                 F.max("exponent").alias("max_exponent"),
                 F.min("exponent").alias("min_exponent"),
             )
         )
 
-    mart = LiveAggregate(warehouse, "live_index_daily", feed, reduce_batch, merge)
-    return StreamJob(
-        mart.name, warehouse, feed, mart.add, lambda: mart.read().selectExpr("dt AS stat_date", "* EXCEPT (dt)")
-    )
+    mart = LiveTotals(warehouse, DAILY_MART_TABLE, deliveries(no_rows(feed)), READING_KEY, tally, merge)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        mart.add(deliveries(batch), batch_id)
+
+    def result() -> DataFrame:
+        return mart.read().selectExpr("dt AS stat_date", "* EXCEPT (dt)")
+
+    return StreamJob(DAILY_MART_TABLE, warehouse, feed, write_batch, result)
 
 
 def feed_health(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """Rows, distinct messages, missing keys and delays per hour of arrival, before any cleaning."""
     # Replays are copies, so the further columns never split a message.
-    message = ["arrival_hour", "delivery_id", "outcome", "delay_millis"]
-    outcomes = ["missing_key", "from_future", "timely", "late"]
-
-    def reduce_batch(batch: DataFrame) -> DataFrame:
-        outcome = """CASE WHEN block_id IS NULL OR time_stamp IS NULL THEN 'missing_key'
-                          WHEN delay_millis < 0 THEN 'from_future'
-                          WHEN is_timely THEN 'timely'
-                          ELSE 'late' END"""
+    message = ["delivery_id", "arrival_hour", "outcome", "delay_millis"]
+
+    def messages(batch: DataFrame) -> DataFrame:
+        cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in MESSAGE_CLASSES.items())
         # date_trunc would pass through the session's time zone.
         arrival_hour = "timestampadd(HOUR, hour(arrived_at), CAST(date(arrived_at) AS TIMESTAMP_NTZ))"
         return (
             with_delay(batch)
-            .withColumns({"arrival_hour": F.expr(arrival_hour), "outcome": F.expr(outcome)})
+            .withColumns({"arrival_hour": F.expr(arrival_hour), "outcome": F.expr(f"CASE {cases} END")})
             .groupBy(message)
             .agg(F.count("*").alias("copies"), F.expr("string(date(arrival_hour))").alias("dt"))
         )
 
-    def merge(partials: DataFrame) -> DataFrame:
+    def tally(rows: DataFrame) -> DataFrame:
         return (
-            partials.groupBy("dt", *message)
+            rows.groupBy("dt", *message)
             .agg(F.sum("copies").alias("copies"))
             .groupBy("dt", "arrival_hour")
             .agg(
                 F.sum("copies").alias("received"),
                 F.count("*").alias("messages"),
-                *(F.expr(f"count_if(outcome = '{outcome}')").alias(outcome) for outcome in outcomes),
-                F.expr("avg(IF(outcome = 'timely', delay_millis, NULL)) / 1000").alias("avg_delay_seconds"),
+                *(F.count_if(F.col("outcome") == name).alias(name) for name in MESSAGE_CLASSES),
+                F.expr("sum(IF(outcome = 'timely', delay_millis, 0))").alias("timely_millis"),
             )
         )
 
-    health = LiveAggregate(warehouse, "feed_health", feed, reduce_batch, merge)
-    return StreamJob(health.name, warehouse, feed, health.add, lambda: health.read().drop("dt"))
+    def merge(entries: DataFrame) -> DataFrame:
+        return entries.groupBy("dt", "arrival_hour").agg(
+            *(_net(name).alias(name) for name in ["received", "messages", *MESSAGE_CLASSES]),
+            (F.try_divide(_net("timely_millis"), _net("timely")) / 1000).alias("avg_delay_seconds"),
+        )
+
+    health = LiveTotals(warehouse, FEED_HEALTH_TABLE, messages(no_rows(feed)), ["delivery_id"], tally, merge)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        health.add(messages(batch), batch_id)
+
+    return StreamJob(FEED_HEALTH_TABLE, warehouse, feed, write_batch, lambda: health.read().drop("dt"))
+
+
+def _net(column: str) -> Column:
+    """The sum of a column over signed entries."""
+    return F.sum(F.col("sign") * F.col(column))

@@ -19,10 +19,8 @@ def congestion_episodes(raw: DataFrame, above: float = labels.CONGESTED_INDEX, m
         .withColumn("exponent", F.try_divide("exponent_sum", "exponent_count"))
         .where(F.col("exponent") > above)
     )
-    runs = slot_runs(
-        congested, ["block_id"], min_slots, F.max("exponent").alias("peak_exponent"), mean("speed", digits=None).alias("avg_speed")
-    )
-    return runs.selectExpr(
+    severity = F.max("exponent").alias("peak_exponent"), mean("speed", digits=None).alias("avg_speed")
+    return slot_runs(congested, ["block_id"], min_slots, *severity).selectExpr(
         "block_id",
         "start_time",
         "end_time",

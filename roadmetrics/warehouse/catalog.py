@@ -51,12 +51,18 @@ class Warehouse:
             storage.make_folder(self.spark, self.path(table))
             self._create(table, schema, partition_by)
 
-    def define_csv(self, table: str, folder: str, schema: str, options: Mapping[str, object]) -> None:
-        """Define a table anew over delimited files that stay where they are."""
+    def define_csv(self, table: str, folder: str, schema: str, options: Mapping[str, object]) -> DataFrame:
+        """Define a table anew over delimited files that stay where they are, and return it."""
         settings = ", ".join(f"{key} {_quoted(str(value))}" for key, value in options.items())
         location = _quoted(storage.qualified(self.spark, folder))
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         self.spark.sql(f"CREATE TABLE {self.name(table)} ({schema}) USING csv OPTIONS ({settings}) LOCATION {location}")
+        return self.spark.table(self.name(table))
+
+    def define_view(self, view: str, query: str) -> DataFrame:
+        """Define a view anew and return it."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
+        return self.spark.table(self.name(view))
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Drop a table, build it again from ``rows`` and return it. It reappears in the catalog once it is whole."""

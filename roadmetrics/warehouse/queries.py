@@ -7,6 +7,7 @@ scratch folder that lasts as long as the application.
 from pyspark.sql import DataFrame, SparkSession
 
 from roadmetrics.analyses import blocks
+from roadmetrics.analyses.tallies import tally_hours
 from roadmetrics.schemas import DETAIL_COLUMNS
 from roadmetrics.sources.tables import load_detail, load_readings, load_table
 from roadmetrics.warehouse import corrections, detail, marts, sketches
@@ -52,7 +53,8 @@ def refresh_marts_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_index_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the daily mart of the congestion index."""
-    return marts.store_mart(Warehouse.scratch(spark), marts.mart_index_daily, load_detail(spark, data_dir))
+    hours = tally_hours(load_readings(spark, data_dir))
+    return marts.store_mart(Warehouse.scratch(spark), marts.mart_index_daily, hours)
 
 
 def mart_block_comprehensive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,8 @@ def mart_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the monthly mart."""
-    return marts.store_mart(Warehouse.scratch(spark), marts.mart_monthly_trend, load_detail(spark, data_dir))
+    hours = tally_hours(load_readings(spark, data_dir))
+    return marts.store_mart(Warehouse.scratch(spark), marts.mart_monthly_trend, hours)
 
 
 def export_mart_tsv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ EXPORT_MART_TSV = MART_BLOCK_COMPREHENSIVE
 
 REFRESH_MARTS_AFTER_RELOAD = _WITH_RELOADED_DETAIL + _BLOCK_MART
 
-MART_HOURLY_DETAILED = f"{WITH_DETAIL} SELECT hour, count(*) AS total_records, {_MEANS} FROM detail GROUP BY 1 ORDER BY 1"
+MART_HOURLY_DETAILED = f"""{WITH_DETAIL}
+SELECT hour, count(*) AS total_records, {_MEANS} FROM detail GROUP BY 1 ORDER BY 1"""
 
 MART_WEEKDAY_WEEKEND = f"{WITH_DETAIL} SELECT day_type, count(*) AS total_records, {_MEANS} FROM detail GROUP BY 1"
 
@@ -54,15 +55,20 @@ SELECT '早高峰' AS peak_type, '7:00-9:00' AS hour_range, {_MEANS} FROM detail
 BUILD_MARTS = f"""
 SELECT mart, row_key, total_records, avg_speed, avg_exponent FROM (
     SELECT 'mart_index_daily' AS mart, stat_date AS row_key, * FROM ({MART_INDEX_DAILY})
-    UNION ALL BY NAME SELECT 'mart_block_comprehensive' AS mart, block_id AS row_key, * FROM ({MART_BLOCK_COMPREHENSIVE})
-    UNION ALL BY NAME SELECT 'mart_hourly_detailed' AS mart, hour::VARCHAR AS row_key, * FROM ({MART_HOURLY_DETAILED})
-    UNION ALL BY NAME SELECT 'mart_weekday_weekend' AS mart, day_type AS row_key, * FROM ({MART_WEEKDAY_WEEKEND})
-    UNION ALL BY NAME SELECT 'mart_peak_hour' AS mart, peak_type AS row_key, * FROM ({MART_PEAK_HOUR}))"""
+    UNION ALL BY NAME
+    SELECT 'mart_block_comprehensive' AS mart, block_id AS row_key, * FROM ({MART_BLOCK_COMPREHENSIVE})
+    UNION ALL BY NAME
+    SELECT 'mart_hourly_detailed' AS mart, hour::VARCHAR AS row_key, * FROM ({MART_HOURLY_DETAILED})
+    UNION ALL BY NAME
+    SELECT 'mart_weekday_weekend' AS mart, day_type AS row_key, * FROM ({MART_WEEKDAY_WEEKEND})
+    UNION ALL BY NAME
+    SELECT 'mart_peak_hour' AS mart, peak_type AS row_key, * FROM ({MART_PEAK_HOUR}))"""
 
 UPSERT_CORRECTIONS = f"""{WITH_DETAIL},
 winners AS (
     FROM ({cleaned("reading_feed")})
-    QUALIFY row_number() OVER (PARTITION BY block_id, time_stamp, period ORDER BY arrived_at DESC, delivery_id DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY block_id, time_stamp, period ORDER BY arrived_at DESC, delivery_id DESC) = 1),
 untouched AS (
     FROM detail d ANTI JOIN winners w
     ON d.block_id = w.block_id AND d.time_stamp = w.time_stamp AND d.period IS NOT DISTINCT FROM w.period)

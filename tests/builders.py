@@ -158,7 +158,8 @@ def _odd_readings(rng: random.Random) -> list[dict]:
 
     rows += [reading(dense - HOUR + slot * SLOT, block_id="stuck", speed=33.3) for slot in range(30) if slot != 18]
     rows += [reading("2024-03-05", block_id="dated", period=period) for period in (None, 0, 1, 2, 13, 100, 288, 289)]
-    rows += [reading(stamp("2024-03-05") + 1, block_id="dated", period=100), reading(block_id="no index", exponent=None)]
+    rows += [reading(stamp("2024-03-05") + 1, block_id="dated", period=100)]
+    rows += [reading(block_id="no index", exponent=None)]
     rows += [reading(block_id="edges", speed=float(v), exponent=v / 10) for v in (10, 20, 35, 40, 50, 60, 70, 80, 90)]
     rows += [reading(block_id="limit", golen=golen) for golen in (799.0, 800.0, 1200.0, 1201.0)]
     rows += [reading(dense + gap * 1000, block_id="gaps") for gap in (0, 1800, 3600, 5401, 7500, 9900)]
@@ -231,8 +232,10 @@ def _odd_lines(rng: random.Random, readings: list[dict]) -> list[dict]:
         rows = rng.sample([row for row in readings if "\n" not in (row["block_id"] or "")], count)
         return [",".join("" if row[name] is None else str(row[name]) for name in RAW_COLUMNS) for row in rows]
 
-    numbers = ["34.", ".5", "+7", " 8 ", "1.25E4", "1e999", "NaN", "12d", "0x1F", "４２", "1_0", "\t5", " ", "-", "2147483648"]
-    damaged = ["", "   ", "\t", HEADER, BYTE_ORDER_MARK + HEADER, "1;2;3", '"a,b",1,2', "#1,2", ",,,,,,", "1,2,3,4,5,6,7,8", "1,2\r3"]
+    numbers = ["34.", ".5", "+7", " 8 ", "1.25E4", "1e999", "NaN"]
+    numbers += ["12d", "0x1F", "４２", "1_0", "\t5", " ", "-", "2147483648"]
+    damaged = ["", "   ", "\t", HEADER, BYTE_ORDER_MARK + HEADER]
+    damaged += ["1;2;3", '"a,b",1,2', "#1,2", ",,,,,,", "1,2,3,4,5,6,7,8", "1,2\r3"]
     damaged += [f"1,{number},1,1709000000000,1,1,1" for number in numbers]
     damaged += [f"1,1,1,{number},{number},1,1" for number in [*numbers, "9223372036854775808"]]
     lines = [

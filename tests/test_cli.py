@@ -68,7 +68,8 @@ def test_loading_from_parquet_and_from_landed_files(step, data, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     (landing / "a.csv").write_text(f"{HEADER}\n7,40,1,{stamp('2024-01-02')},1,2,3\n")
-    for command, source, day in [("load", data / "readings.parquet", "2024-03-05"), ("load-csv", landing, "2024-01-02")]:
+    loads = [("load", data / "readings.parquet", "2024-03-05"), ("load-csv", landing, "2024-01-02")]
+    for command, source, day in loads:
         step(command, source)
         step("build-marts")
         assert day in step("preview", "mart_index_daily")

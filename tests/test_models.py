@@ -190,10 +190,8 @@ class TestProfiles:
 
 class TestForecasts:
     def test_the_speed_forecast_beats_the_block_mean(self, sample, sample_dir):
-        means = ask(
-            f"SELECT block_id, avg(speed) AS mean FROM detail WHERE measured_speed > 0 AND dt < '{SPLIT_DAY}' GROUP BY 1",
-            sample_dir,
-        )
+        training = f"FROM detail WHERE measured_speed > 0 AND dt < '{SPLIT_DAY}'"
+        means = ask(f"SELECT block_id, avg(speed) AS mean {training} GROUP BY 1", sample_dir)
         result = forecast.forecast_hourly_speed(sample, SPLIT_DAY)
         week = local(result).merge(means, on="block_id")
         assert len(week) == 168 * len(means)

@@ -111,6 +111,14 @@ def test_links_are_those_of_pairwise_correlation(table, tile_size):
     assert dict(degrees.collect()) == pd.Series(np.ravel(list(expected))).value_counts().to_dict()
 
 
+def test_a_large_clique_is_summarised_in_far_fewer_rows_than_links(table):
+    size = 700
+    points = table("key time value", [(f"{key:03}", time, float(time)) for key in range(size) for time in range(5)])
+    summaries = link_summaries(as_series(points, "key", "time", "value"), LinkRule(0.9, 5)).toArrow().to_pandas()
+    assert len(summaries) < 10 * size
+    assert summaries.groupby("id")["links"].sum().tolist() == [size - 1] * size
+
+
 @pytest.mark.parametrize(("size", "cell_size", "slack"), [(3, 100, 1), (150, 1000, 1), (150, 12, 1), (150, 12, 1.3)])
 def test_nearest_neighbours_when_a_third_of_the_vectors_are_equal(table, size, cell_size, slack):
     vectors = np.random.default_rng(5).normal(size=(size, 4))

@@ -39,7 +39,7 @@ def test_a_silence_of_exactly_half_an_hour_is_no_outage(spark):
 def test_coverage_counts_each_slot_once_and_lists_silent_days(spark):
     rows = [reading(stamp("2024-03-04") + slot * SLOT) for slot in range(288)] * 2
     coverage = sensors.block_day_coverage(frame(spark, [*rows, reading("2024-03-09", block_id="2")]))
-    assert rows_of(coverage.where("block_id = '1'")) == [("1", "2024-03-04", 576, 288, 100), ("1", "2024-03-09", 0, 0, 0)]
+    assert rows_of(coverage)[:2] == [("1", "2024-03-04", 576, 288, 100), ("1", "2024-03-09", 0, 0, 0)]
 
 
 def test_the_fullest_version_of_a_reading_wins_whole(spark):

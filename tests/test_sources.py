@@ -71,7 +71,17 @@ def test_a_long_file_is_split_without_losing_a_line(spark, warehouse, odd_dir, t
     landing = tmp_path / "landing"
     raw_csv.lay_out_files(load_table(spark, odd_dir, "csv_lines"), str(landing), max_lines=25)
     assert len(data_files(landing / "file_id=1")) > 3
-    assert_same(raw_csv.define_raw_table(warehouse, str(landing)), run_sql(statement_of("load_raw_csv"), odd_dir))
+    raw = raw_csv.define_raw_table(warehouse, str(landing), raw_csv.LAID_OUT_LINE_END)
+    assert_same(raw, run_sql(statement_of("load_raw_csv"), odd_dir))
+
+
+def test_sql_reads_the_raw_table_typed_whatever_ends_the_lines(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, line_end in [("unix.csv", "\n"), ("windows.csv", "\r\n")]:
+        (landing / name).write_text(f"{HEADER}\n7,1,1,1,1,1,2.5\n", newline=line_end)
+    raw_csv.define_raw_table(warehouse, str(landing))
+    assert rows_of(spark.sql(f"SELECT go_time FROM {warehouse.name(raw_csv.RAW_TABLE)}")) == [(2.5,), (2.5,)]
 
 
 def test_dropping_and_redefining_the_raw_table_leaves_its_files(spark, warehouse, tmp_path):
