@@ -35,9 +35,9 @@ def basic_stats(rollups: Rollups) -> DataFrame:
     return side_by_side(measures, blocks, span).select(total_records, *blocks.columns, *span.columns, *others)
 
 
-def summary_report(rollups: Rollups) -> DataFrame:
-    """The headline figures, the share of each level and the busiest hours as one nested row."""
-    headline = basic_stats(rollups).selectExpr(
+def summary_report(stats: DataFrame, traffic: DataFrame) -> DataFrame:
+    """The headlines of ``basic_stats``, the share of each level and the busiest hours as one nested row."""
+    headline = stats.selectExpr(
         "total_records",
         "total_blocks",
         "named_struct('start', start_date, 'end', end_date) AS date_range",
@@ -50,8 +50,8 @@ def summary_report(rollups: Rollups) -> DataFrame:
     hours = _ordered_list("hour, traffic_volume AS volume", order="-traffic_volume, hour")
     return side_by_side(
         headline,
-        congestion_dist(rollups.by_time).agg(levels.alias("congestion_distribution")),
-        busiest_hours(rollups.by_time).agg(hours.alias("peak_hours")),
+        congestion_dist(traffic).agg(levels.alias("congestion_distribution")),
+        busiest_hours(traffic).agg(hours.alias("peak_hours")),
     )
 
 

@@ -3,22 +3,19 @@
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmetrics.functions import clock
-from roadmetrics.operators.components import component_roots
-from roadmetrics.operators.correlation import SERIES_PER_TILE, LinkRule, as_series, link_summaries, linked_pairs
+from roadmetrics.operators.correlation import SERIES_PER_TILE, LinkRule, as_series, link_summaries, strongest_links
+from roadmetrics.operators.graphs import component_roots
 from roadmetrics.operators.joins import look_up
 from roadmetrics.storage import checkpoint
 from roadmetrics.timeseries.habits import with_excess
 from roadmetrics.timeseries.series import index_series
 
 MOVE_TOGETHER = LinkRule(min_correlation=0.9, min_shared=24)
-SHARE_JAMS = LinkRule(min_correlation=0.3, min_shared=24)
-
-# A correlation must lie this many standard errors above zero to count as more than chance.
-MIN_STANDARD_ERRORS = 5
+SHARE_JAMS = LinkRule(min_correlation=0.3, min_shared=24, min_standard_errors=5)
 
 # A slot's trend is the mean index over this many slots to either side.
 TREND_SLOTS = 12
@@ -44,25 +41,24 @@ def co_congestion_groups(raw: DataFrame, rule: LinkRule = MOVE_TOGETHER, tile_si
 def infer_jam_spread(raw: DataFrame, rule: LinkRule = SHARE_JAMS, max_lag_slots: int = 12) -> DataFrame:
     """Which blocks pass jams on to which, and after how many minutes.
 
-    Rush hours and network-wide events move all blocks at once, so they are taken out first. Every
-    pair whose remaining hourly surprises are correlated is then timed on the five-minute grid:
-    the lag with the highest correlation tells which block leads. Pairs without a lead give no row.
-    ``is_direct`` marks each target's nearest source; the others mostly act through that one.
+    Rush hours and network-wide events move all blocks at once, so they are taken out first. Blocks
+    whose remaining hourly surprises are correlated, and not just through blocks between them, are
+    neighbours. These are timed on the five-minute grid: the lag with the highest correlation
+    tells which block leads. Neighbours without a lead give no row.
     """
     series = checkpoint(as_series(_hourly_surprises(raw), "block_id", "hour_no", "surprise"))
-    beyond_chance = f"correlation * sqrt(shared) >= {MIN_STANDARD_ERRORS}"
-    pairs = linked_pairs(series, rule).where(beyond_chance).select("id", "other_id")
-
-    timed = _best_lags(pairs, index_series(raw, "slot_no"), max_lag_slots).where("lag != 0 AND correlation > 0")
-    links = timed.selectExpr(
-        "IF(lag > 0, id, other_id) AS source_block",
-        "IF(lag > 0, other_id, id) AS target_block",
-        f"abs(lag) * {clock.SLOT // 60} AS lag_minutes",
-        "correlation",
-        "shared_slots",
+    neighbours = strongest_links(series, rule).select("id", "other_id")
+    return (
+        _best_lags(neighbours, index_series(raw, "slot_no"), max_lag_slots)
+        .where("lag != 0 AND correlation > 0")
+        .selectExpr(
+            "IF(lag > 0, id, other_id) AS source_block",
+            "IF(lag > 0, other_id, id) AS target_block",
+            f"abs(lag) * {clock.SLOT // 60} AS lag_minutes",
+            "correlation",
+            "shared_slots",
+        )
     )
-    nearest_first = Window.partitionBy("target_block").orderBy("lag_minutes", F.desc("correlation"), "source_block")
-    return links.withColumn("is_direct", F.row_number().over(nearest_first) == 1)
 
 
 def _hourly_surprises(raw: DataFrame) -> DataFrame:

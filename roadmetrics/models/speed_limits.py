@@ -6,9 +6,10 @@ aggregations, one for each pass.
 """
 
 import math
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,9 @@ from roadmetrics.cleaning import with_measured_speed
 from roadmetrics.operators.sizes import MAX_ROWS_PER_TASK, broadcast_if_small
 from roadmetrics.storage import checkpoint
 
+# Blocks reach Python in buckets of about this many counts, as a call per block costs more than its work.
+ROWS_PER_BUCKET = 50_000
+
 SCHEMA = (
     "block_id string, measured_count bigint, kept_count bigint, rounds int, "
     "mean_speed double, lower_limit double, upper_limit double"
@@ -32,10 +36,16 @@ def block_speed_limits(raw: DataFrame, deviations: float = 3.0, max_values: int
         {"lowest": F.lit(-math.inf), "highest": F.lit(math.inf), "rounds": F.lit(0)}
     )
 
-    def clip(block: pd.DataFrame) -> pd.DataFrame:
-        return _clip_in_task(block, deviations)
+    def clip(bucket: pa.Table) -> pa.Table:
+        return _clip_in_task(bucket, deviations)
 
-    limits = counts.join(unfinished, "block_id", "left_anti").groupBy("block_id").applyInPandas(clip, SCHEMA)
+    buckets = counts.count() // ROWS_PER_BUCKET + 1
+    limits = (
+        counts.join(broadcast_if_small(unfinished), "block_id", "left_anti")
+        .withColumn("bucket", F.pmod(F.xxhash64("block_id"), F.lit(buckets)))
+        .groupBy("bucket")
+        .applyInArrow(clip, SCHEMA)
+    )
     while not unfinished.isEmpty():
         fitted = checkpoint(_fit_kept_speeds(counts, unfinished, deviations))
         limits = limits.unionByName(fitted.where("NOT has_outliers").select(limits.columns))
@@ -50,19 +60,33 @@ def block_speed_limits(raw: DataFrame, deviations: float = 3.0, max_values: int
     return limits
 
 
-def _clip_in_task(block: pd.DataFrame, deviations: float) -> pd.DataFrame:
-    block = block.sort_values("speed")
-    speeds, weights = block["speed"].to_numpy(), block["readings"].to_numpy()
-    passes = 0
+def _clip_in_task(counts: pa.Table, deviations: float) -> pa.Table:
+    """Clip many whole blocks at once."""
+    ids = counts["block_id"].combine_chunks().dictionary_encode()
+    block, speeds, weights = ids.indices.to_numpy(), counts["speed"].to_numpy(), counts["readings"].to_numpy()
+    sum_per_block = partial(np.bincount, minlength=len(ids.dictionary))
+    measured, passes = sum_per_block(block, weights), np.zeros(len(ids.dictionary), np.int32)
     while True:
-        kept = weights.sum()
-        mean = weights @ speeds / kept
-        reach = deviations * np.sqrt(weights @ (speeds - mean) ** 2 / (kept - 1)) if kept > 1 else np.nan
-        outside = np.abs(speeds - mean) > reach
+        kept = sum_per_block(block, weights)
+        mean = sum_per_block(block, weights * speeds) / kept
+        gap = np.abs(speeds - mean[block])
+        reach = deviations * np.sqrt(sum_per_block(block, weights * gap**2) / np.where(kept > 1, kept - 1, np.nan))
+        outside = gap > reach[block]
         if not outside.any():
-            row = (block["block_id"].iloc[0], block["readings"].sum(), kept, passes, mean, mean - reach, mean + reach)
-            return pd.DataFrame([row])
-        speeds, weights, passes = speeds[~outside], weights[~outside], passes + 1
+            break
+        passes[np.unique(block[outside])] += 1
+        block, speeds, weights = block[~outside], speeds[~outside], weights[~outside]
+    return pa.table(
+        {
+            "block_id": ids.dictionary,
+            "measured_count": measured.astype(np.int64),
+            "kept_count": kept.astype(np.int64),
+            "rounds": passes,
+            "mean_speed": mean,
+            "lower_limit": pa.array(mean - reach, mask=kept < 2),
+            "upper_limit": pa.array(mean + reach, mask=kept < 2),
+        }
+    )
 
 
 def _fit_kept_speeds(counts: DataFrame, blocks: DataFrame, deviations: float) -> DataFrame:

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadmetrics.operators.graphs import maximum_spanning_forest
+
 # Every tile is shuffled once for each other tile, so tiles are as large as a task's memory allows.
 SERIES_PER_TILE = 4096
 POINTS_PER_TILE = 4_000_000
@@ -31,10 +33,19 @@ CONSTANT_SPREAD = 1e-12
 
 @dataclass(frozen=True)
 class LinkRule:
-    """Two series are linked if they share enough times and their Pearson correlation there is high enough."""
+    """Two series are linked if they share enough times and their Pearson correlation there is high enough.
+
+    ``min_standard_errors`` asks more of short series, which correlate by chance more easily.
+    """
 
     min_correlation: float
     min_shared: int
+    min_standard_errors: float = 0
+
+    def holds(self, correlation: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        """Which pairs are linked. An undefined correlation is no link."""
+        beyond_chance = correlation * np.sqrt(shared) >= self.min_standard_errors
+        return (shared >= self.min_shared) & (correlation >= self.min_correlation) & beyond_chance
 
 
 def as_series(points: DataFrame, key: str, time: str, value: str, per: Sequence[str] = ()) -> DataFrame:
@@ -49,14 +60,21 @@ def as_series(points: DataFrame, key: str, time: str, value: str, per: Sequence[
     )
 
 
-def linked_pairs(series: DataFrame, rule: LinkRule, tile_size: int = SERIES_PER_TILE) -> DataFrame:
-    """Every link once: ``id``, ``other_id``, ``correlation`` and the number of ``shared`` times."""
+def strongest_links(series: DataFrame, rule: LinkRule, tile_size: int = SERIES_PER_TILE) -> DataFrame:
+    """The links that no chain of stronger links explains: ``id``, a greater ``other_id`` and ``correlation``.
 
-    def list_links(ids: np.ndarray, links: pd.DataFrame) -> pd.DataFrame:
-        return links.assign(id=ids[links["one"]], other_id=ids[links["other"]]).drop(columns=["one", "other"])
+    They form the maximum spanning forest (Chow and Liu, 1968), so there are fewer than there are
+    series. A link that is the weakest of a cycle within one task never leaves that task.
+    """
+
+    def thin_out(ids: np.ndarray, links: pd.DataFrame) -> pd.DataFrame:
+        one, other = np.sort(links[["one", "other"]], axis=1).T
+        correlation = links["correlation"].to_numpy()
+        kept = _spanning_links(len(ids), one, other, np.lexsort((other, one, correlation))[::-1])
+        return pd.DataFrame({"id": ids[one[kept]], "other_id": ids[other[kept]], "correlation": correlation[kept]})
 
-    schema = "id string, other_id string, correlation double, shared bigint"
-    return _per_tile_pair(series, rule, tile_size, list_links, schema)
+    candidates = _per_tile_pair(series, rule, tile_size, thin_out, "id string, other_id string, correlation double")
+    return maximum_spanning_forest(candidates, "correlation")
 
 
 def link_summaries(series: DataFrame, rule: LinkRule, tile_size: int = SERIES_PER_TILE) -> DataFrame:
@@ -118,9 +136,8 @@ def _links(left: pd.DataFrame, right: pd.DataFrame, rule: LinkRule) -> Iterator[
     for start in range(0, len(left), SERIES_PER_STRIP):
         strip = left.iloc[start : start + SERIES_PER_STRIP]
         correlation, shared = _correlations(_centred_points(strip), right_points, (len(strip), len(right)))
-        at = np.nonzero((shared >= rule.min_shared) & (correlation >= rule.min_correlation))
-        links = pd.DataFrame({"one": strip.index[at[0]], "other": right.index[at[1]]})
-        yield links.assign(correlation=correlation[at], shared=shared[at])
+        at = np.nonzero(rule.holds(correlation, shared))
+        yield pd.DataFrame({"one": strip.index[at[0]], "other": right.index[at[1]], "correlation": correlation[at]})
 
 
 def _correlations(left: pd.DataFrame, right: pd.DataFrame, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -167,3 +184,15 @@ def _least_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarra
         np.minimum.at(least, other, least[one])
         least = least[least]
     return least
+
+
+def _spanning_links(size: int, one: np.ndarray, other: np.ndarray, best_first: np.ndarray) -> np.ndarray:
+    """Which of the links between ``size`` positions make up their best spanning forest."""
+    kept, tree = np.zeros(len(one), bool), np.arange(size)
+    while len(best_first):
+        ends = np.column_stack([tree[one[best_first]], tree[other[best_first]]])
+        _, first_mention = np.unique(ends, return_index=True)
+        kept[best_first[first_mention // 2]] = True
+        tree = _least_connected(size, one[kept], other[kept])
+        best_first = best_first[tree[one[best_first]] != tree[other[best_first]]]
+    return kept

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadmetrics.operators.sizes import fits_one_task
@@ -15,16 +15,24 @@ def with_running_total(
     """Add the sum of ``weight`` over each row and the rows before it in its group.
 
     A plain window would sort each group in one task, so it serves only a frame that proves small.
-    Otherwise the rows are cut into ranges of even size, every range is summed on its own, and
-    only one total per range passes through the group's window. The ``by`` columns must not be null.
+    The ``by`` columns must not be null.
     """
     rows = checkpoint(frame)
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if fits_one_task(rows):
-        return rows.coalesce(1).withColumn(name, F.sum(weight).over(so_far.partitionBy(*by)))
+    if not fits_one_task(rows):
+        return with_running_total_by_ranges(rows, name, weight, order, by)
+    return rows.coalesce(1).withColumn(name, F.sum(weight).over(_so_far(by, order)))
 
+
+def with_running_total_by_ranges(
+    frame: DataFrame, name: str, weight: Column, order: Sequence[Column | str], by: Sequence[str] = ()
+) -> DataFrame:
+    """``with_running_total`` for a frame that is known to be large.
+
+    The rows are cut into ranges of even size, every range is summed on its own, and only one
+    total per range passes through the group's window.
+    """
     # The checkpoint pins the sampled range borders, so totals and rows agree even when tasks are retried.
-    ranged = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = checkpoint(frame.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
     piece = [*by, "_range"]
     earlier_ranges = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -34,7 +42,7 @@ def with_running_total(
     )
     return (
         ranged.join(offsets, piece)
-        .withColumn(name, F.col("_offset") + F.sum(weight).over(so_far.partitionBy(piece)))
+        .withColumn(name, F.col("_offset") + F.sum(weight).over(_so_far(piece, order)))
         .select(*frame.columns, name)
     )
 
@@ -42,3 +50,7 @@ def with_running_total(
 def with_rank(frame: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
     """Number each group's rows from 1. ``order`` must break all ties."""
     return with_running_total(frame, name, F.lit(1), order, by).withColumn(name, F.col(name).cast("int"))
+
+
+def _so_far(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadmetrics.operators.ordering import with_running_total
+from roadmetrics.operators.ordering import with_running_total_by_ranges
 
 
 def with_percentiles(
@@ -39,7 +39,7 @@ def _add_by_window(counts: DataFrame, value: str, reached: Mapping[str, Column],
 
 
 def _add_by_ranges(counts: DataFrame, value: str, reached: Mapping[str, Column], by: list[str]) -> DataFrame:
-    summed = with_running_total(counts, "_up_to", F.col("readings"), [value], by)
+    summed = with_running_total_by_ranges(counts, "_up_to", F.col("readings"), [value], by)
     sized = _add_group_values(summed, summed, {"_size": F.sum("readings")}, by)
     return _add_group_values(summed, sized, reached, by)
 

@@ -30,7 +30,8 @@ def run_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nested JSON summary and return it as read back."""
-    summary = overview.summary_report(roll_up(load_detail(spark, data_dir)))
+    rollups = roll_up(load_detail(spark, data_dir))
+    summary = overview.summary_report(overview.basic_stats(rollups), rollups.by_time)
     folder = f"{scratch_folder(spark)}/summary_report"
     write_json(summary, folder)
     return read_json(spark, folder, summary.schema)

@@ -7,6 +7,8 @@ lists the suspects; whether to merge them is for the source to say.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadmetrics.storage import checkpoint
+
 FULL_WIDTH_DIGITS, ASCII_DIGITS = "０１２３４５６７８９", "0123456789"
 
 
@@ -18,7 +20,8 @@ def plain_id(block_id: str) -> Column:
 
 def block_id_variants(detail: DataFrame) -> DataFrame:
     """Every id that shares its plain form with a commoner spelling; ties go to the smaller id."""
-    spellings = detail.groupBy("block_id").agg(F.count("*").alias("record_count"), plain_id("block_id").alias("plain"))
+    counts = checkpoint(detail.groupBy("block_id").agg(F.count("*").alias("record_count")))
+    spellings = counts.withColumn("plain", plain_id("block_id"))
     commonest = spellings.groupBy("plain").agg(F.expr("min(struct(-record_count AS rarity, block_id)) AS usual"))
     return (
         spellings.join(commonest, "plain")

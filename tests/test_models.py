@@ -121,7 +121,7 @@ def test_planted_jams_are_traced_downstream_and_a_shared_rush_hour_is_not(spark)
         if rng.random() < 0.85
     ]
     links = network.infer_jam_spread(frame(spark, rows)).drop("correlation", "shared_slots")
-    assert rows_of(links) == [("m", "a", 15, True), ("z", "a", 25, False), ("z", "m", 10, True)]
+    assert rows_of(links) == [("m", "a", 15), ("z", "m", 10)]
 
 
 def test_planted_faults_are_told_from_a_planted_incident(spark):

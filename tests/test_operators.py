@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadmetrics.operators import sizes
-from roadmetrics.operators.components import component_roots
-from roadmetrics.operators.correlation import LinkRule, as_series, link_summaries, linked_pairs
+from roadmetrics.operators.correlation import LinkRule, as_series, link_summaries, strongest_links
+from roadmetrics.operators.graphs import component_roots, maximum_spanning_forest
 from roadmetrics.operators.joins import look_up, side_by_side
 from roadmetrics.operators.neighbours import nearest_neighbours
 from roadmetrics.operators.ordering import with_rank, with_running_total
@@ -92,6 +92,25 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(table):
     assert rows_of(roots) == sorted((node, min(part)) for part in (chain, hub, ring) for node in sorted(part)[1:])
 
 
+def greedy_forest(weights: dict[tuple, float]) -> list[tuple]:
+    """Take the links from the heaviest down, skipping any that would close a cycle."""
+    tree, forest = {node: {node} for link in weights for node in link}, []
+    for one, other in sorted(weights, key=lambda link: (weights[link], link), reverse=True):
+        if other not in tree[one]:
+            merged = tree[one] | tree[other]
+            tree.update(dict.fromkeys(merged, merged))
+            forest.append((one, other, weights[one, other]))
+    return sorted(forest)
+
+
+def test_the_spanning_forest_is_the_greedy_one_despite_ties(table):
+    rng = random.Random(6)
+    pairs = rng.sample(list(combinations(range(40), 2)), 90) + list(combinations(range(50, 55), 2))
+    weights = {pair: rng.randrange(4) for pair in pairs}
+    links = table("id other_id weight", [(*pair, weight) for pair, weight in weights.items()])
+    assert rows_of(maximum_spanning_forest(links, "weight")) == greedy_forest(weights)
+
+
 @pytest.mark.parametrize("tile_size", [4, 100])
 def test_links_are_those_of_pairwise_correlation(table, tile_size):
     rng = np.random.default_rng(4)
@@ -104,9 +123,9 @@ def test_links_are_those_of_pairwise_correlation(table, tile_size):
 
     points = table("key time value", [(key, time, value) for (time, key), value in wide.stack().items()])
     series, rule = as_series(points, "key", "time", "value"), LinkRule(min_correlation=0.85, min_shared=24)
-    pairs = linked_pairs(series, rule, tile_size).collect()
-    assert 5 < len(expected) == len(pairs)
-    assert {tuple(sorted(pair[:2])): pair.correlation for pair in pairs} == pytest.approx(expected)
+    forest = greedy_forest(expected)
+    assert 5 < len(forest) < len(expected)
+    assert rows_of(strongest_links(series, rule, tile_size)) == [pytest.approx(link) for link in forest]
     degrees = link_summaries(series, rule, tile_size).groupBy("id").sum("links")
     assert dict(degrees.collect()) == pd.Series(np.ravel(list(expected))).value_counts().to_dict()
 
