@@ -48,49 +48,57 @@ def similar_blocks(profiles: DataFrame, peers: int = 5, slack: float = 1.1) -> D
     return nearest_neighbours(vectors, peers, slack).withColumnRenamed("id", "block_id")
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 5, max_steps: int = 300) -> Clustering:
-    """Sort blocks into types by k-means.
+def cluster_profiles(
+    profiles: DataFrame, clusters: int = 5, max_misplaced: float = 0.005, max_steps: int = 300
+) -> Clustering:
+    """Sort blocks into types by k-means, until no more than a share ``max_misplaced`` lie nearer to another mean.
 
     The search starts from equally large groups cut by mean congestion and only ever improves on
     them, so it needs no seed. A cluster that runs empty restarts at the worst-fitting block.
     """
     profiles = checkpoint_summary(profiles)
-    assigned = _equal_groups(profiles, clusters)
-    means = _cluster_means(assigned)
-    for _ in range(max_steps if means else 0):
+    size = profiles.count()
+    assigned = _equal_groups(profiles, size, clusters)
+    means, _ = _regroup(assigned, F.col("cluster_no"))
+    for _ in range(max_steps if size else 0):
         centres = list(means.values())
-        if len(centres) < clusters:
-            centres += _worst_fitting(profiles, centres)
-        assigned = profiles.withColumn("cluster_no", _nearest(centres)["cluster_no"])
-        means, previous = _cluster_means(assigned), means
-        same_clusters = len(previous) == len(centres) == len(means)
-        if same_clusters and np.allclose(list(means.values()), centres, rtol=0, atol=SAME_PROFILE):
+        restarts = _worst_fitting(profiles, centres) if len(centres) < clusters else []
+        nearest = _nearest(centres + restarts)["cluster_no"]
+        next_means, misplaced = _regroup(assigned, nearest)
+        if not restarts and misplaced <= max_misplaced * size:
             break
+        assigned, means = profiles.withColumn("cluster_no", nearest), next_means
 
     own_mean = " ".join(f"WHEN cluster_no = {number} THEN {_as_array(mean)}" for number, mean in means.items())
-    distance = F.expr(_distance(f"CASE {own_mean} END")) if means else F.lit(0.0)
+    distance = F.expr(_distance(f"CASE {own_mean} END")) if size else F.lit(0.0)
     return Clustering(
         blocks=assigned.select("block_id", "cluster_no", distance.alias("distance")),
-        means=_mean_profiles(assigned),
+        means=assigned.groupBy("cluster_no").agg(_mean_profile()),
     )
 
 
-def _equal_groups(profiles: DataFrame, groups: int) -> DataFrame:
+def _equal_groups(profiles: DataFrame, blocks: int, groups: int) -> DataFrame:
     """Cut the blocks by mean congestion into groups of one size, the lower ones taking the remainder."""
-    size, larger = divmod(profiles.count(), groups)
+    size, larger = divmod(blocks, groups)
     in_larger = larger * (size + 1)
     levelled = profiles.withColumn("level", F.expr("aggregate(profile, 0D, (sum, value) -> sum + value)"))
     group = f"IF(rank <= {in_larger}, ceil(rank / {size + 1}), {larger} + ceil((rank - {in_larger}) / {max(size, 1)}))"
     return with_rank(levelled, "rank", ["level", "block_id"]).withColumn("cluster_no", F.expr(group).cast("int"))
 
 
-def _mean_profiles(assigned: DataFrame) -> DataFrame:
-    mean = F.expr("array(" + ", ".join(f"avg(profile[{hour}])" for hour in range(HOURS)) + ")")
-    return assigned.groupBy("cluster_no").agg(mean.alias("profile"))
+def _regroup(assigned: DataFrame, cluster_no: Column) -> tuple[dict[int, list[float]], int]:
+    """Each cluster's mean profile under a new assignment, and how many blocks that assignment moves."""
+    groups = (
+        assigned.withColumn("new_no", cluster_no)
+        .groupBy("new_no")
+        .agg(_mean_profile(), F.expr("count_if(new_no != cluster_no) AS moved"))
+        .collect()
+    )
+    return {group.new_no: group.profile for group in sorted(groups)}, sum(group.moved for group in groups)
 
 
-def _cluster_means(assigned: DataFrame) -> dict[int, list[float]]:
-    return dict(sorted(_mean_profiles(assigned).collect()))
+def _mean_profile() -> Column:
+    return F.expr("array(" + ", ".join(f"avg(profile[{hour}])" for hour in range(HOURS)) + ") AS profile")
 
 
 def _worst_fitting(profiles: DataFrame, centres: list[list[float]]) -> list[list[float]]:

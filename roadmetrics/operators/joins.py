@@ -15,7 +15,9 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "i
     Spark cannot foresee how far an aggregate shrinks its input, and would shuffle both sides
     before finding out.
     """
-    return rows.join(broadcast_if_small(checkpoint(lookup)), list(on), how)
+    # Naming the columns anew tells them from those of ``rows``, which the lookup may derive from.
+    stored = checkpoint(lookup).toDF(*lookup.columns)
+    return rows.join(broadcast_if_small(stored), list(on), how)
 
 
 def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
@@ -63,6 +64,18 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, []))
 
 
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Change settings of the session for one test."""
+    with ExitStack() as undo:
+
+        def change(key: str, value: object) -> None:
+            undo.callback(spark.conf.set, key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+        yield change
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch: pytest.MonkeyPatch) -> None:
     """Fail every size check, so that small inputs take the plans meant for huge ones."""

@@ -7,6 +7,7 @@ from datetime import datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -180,6 +181,14 @@ class TestProfiles:
         equal_groups = np.array_split(expected.to_numpy()[expected.mean(axis=1).argsort()], 5)
         assert (blocks["distance"] ** 2).sum() <= sum(len(group) * group.var(axis=0).sum() for group in equal_groups)
 
+    def test_many_blocks_without_clear_types_still_settle(self, spark):
+        vectors = np.random.default_rng(3).uniform(0, 10, (2000, 24))
+        table = pa.table({"block_id": [f"{number:04}" for number in range(2000)], "profile": vectors.tolist()})
+        blocks = local(profiles.cluster_profiles(spark.createDataFrame(table)).blocks).sort_values("block_id")
+        means = pd.DataFrame(vectors).groupby(blocks["cluster_no"].to_numpy()).mean().to_numpy()
+        nearest = np.linalg.norm(vectors[:, None] - means, axis=2).argmin(axis=1) + 1
+        assert (nearest == blocks["cluster_no"]).mean() >= 0.995
+
     @pytest.mark.parametrize("levels", [[1] * 12 + [2, 3, 4, 9], [1] * 8 + [2]])
     def test_equal_profiles_share_a_cluster_and_leave_none_unused(self, spark, levels):
         rows = [reading(block_id=f"{number:02}", exponent=level / 3) for number, level in enumerate(levels)]

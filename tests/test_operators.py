@@ -30,12 +30,10 @@ def table(spark):
 
 
 @pytest.fixture(params=["in one task", "in ranges"])
-def either_plan(request, spark):
+def either_plan(request, configure):
     if request.param == "in ranges":
         request.getfixturevalue("as_if_huge")
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
 def test_running_totals(table, either_plan):
@@ -162,6 +160,13 @@ def test_a_lookup_is_broadcast_only_if_its_text_fits_too(table, monkeypatch):
     assert "SortMergeJoin" in plan_of(look_up(rows, table("key value", [("a" * 2000, 1)]), ["key"]))
 
 
+def test_a_lookup_may_derive_from_its_rows_without_adaptive_execution(table, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    rows = table("key at", [("a", 1), ("a", 2), ("a", 5)])
+    following = rows.distinct().selectExpr("key", "explode(array(at + 1)) AS at")
+    assert rows_of(look_up(rows, following, ["key", "at"], "left_semi")) == [("a", 2)]
+
+
 def test_single_rows_are_put_side_by_side_without_a_join(table):
     combined = side_by_side(table("a", [(1,)]), table("b c", [(2, "x")]), table("d", [(4.0,)]))
     assert combined.first().asDict() == {"a": 1, "b": 2, "c": "x", "d": 4.0}
