@@ -11,6 +11,7 @@ from roadmetrics.commands import FEED_JOBS, STEPS
 from roadmetrics.registry import ready_queries
 from roadmetrics.session import build_session
 from roadmetrics.warehouse.catalog import Warehouse
+from roadmetrics.warehouse.marts import ALL_MARTS
 
 SHOWN_CHARACTERS = 60
 
@@ -24,6 +25,8 @@ ARGUMENTS = {
     "output": {"help": "folder under which each result gets a folder of its own"},
     "table": {"help": "name of a stored table, such as mart_index_daily"},
     "day": {"help": "local day as yyyy-MM-dd"},
+    "statement": {"help": "Spark SQL, such as 'SELECT dt, count(*) FROM detail GROUP BY dt'"},
+    "mart": {"choices": list(ALL_MARTS)},
     "job": {"choices": list(FEED_JOBS)},
     "every": {"help": "keep running at this interval, such as '5 minutes'; by default stop once input runs out"},
 }

@@ -17,7 +17,7 @@ from roadmetrics.plans.query_pack import answer_questions
 from roadmetrics.plans.report import run_report
 from roadmetrics.sources.raw_csv import define_raw_table
 from roadmetrics.sources.tables import read_input
-from roadmetrics.streaming import ingest, monitors, windows
+from roadmetrics.streaming import alerts, ingest, monitors, windows
 from roadmetrics.streaming.feed import read_feed
 from roadmetrics.streaming.jobs import StreamJob
 from roadmetrics.warehouse import corrections, detail, marts
@@ -32,7 +32,7 @@ FEED_JOBS = {
     "network-hour": windows.network_hour,
     "health": windows.feed_health,
     "status": monitors.block_status,
-    "alerts": monitors.congestion_alerts,
+    "alerts": alerts.congestion_alerts,
     "deviations": monitors.baseline_deviation,
 }
 
@@ -53,10 +53,15 @@ def load_csv(warehouse: Warehouse, landing: str) -> None:
 
 
 def build_marts(warehouse: Warehouse) -> None:
-    """Rebuild the marts from the detail table."""
+    """Rebuild the five core marts from the detail table."""
     marts.build_marts(warehouse)
 
 
+def build_mart(warehouse: Warehouse, mart: str) -> None:
+    """Rebuild one mart, such as the monthly one, which the other steps leave alone."""
+    marts.store_mart(warehouse, marts.ALL_MARTS[mart], detail.read_detail(warehouse))
+
+
 def reload(warehouse: Warehouse, refetched: str) -> None:
     """Replace the days that were fetched again, batch by batch, and refresh the marts."""
     marts.reload_and_refresh(warehouse, read_input(warehouse.spark, refetched, "refetched_readings"))
@@ -73,6 +78,14 @@ def questions(warehouse: Warehouse) -> DataFrame:
     return answer_questions(warehouse.spark, detail.attach_detail(warehouse))
 
 
+def sql(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Run a statement of your own over the table ``detail`` and the marts."""
+    detail.attach_detail(warehouse)
+    marts.attach_marts(warehouse)
+    warehouse.spark.catalog.setCurrentDatabase(warehouse.database)
+    return warehouse.spark.sql(statement)
+
+
 def publish(warehouse: Warehouse, output: str) -> None:
     """Write the twelve short tab-separated result files."""
     publish_results(detail.read_detail(warehouse), output)
@@ -135,9 +148,11 @@ STEPS = (
     load,
     load_csv,
     build_marts,
+    build_mart,
     reload,
     report,
     questions,
+    sql,
     publish,
     dashboard,
     preview,

@@ -28,9 +28,9 @@ def day_number(day: str) -> int:
     return (date.fromisoformat(day) - ORIGIN).days
 
 
-def day_of(second: int) -> str:
-    """The day that holds a local second, as yyyy-MM-dd."""
-    return (ORIGIN + timedelta(days=second // DAY)).isoformat()
+def day_before(day: str) -> str:
+    """The day before a day, both written as yyyy-MM-dd."""
+    return (date.fromisoformat(day) - timedelta(days=1)).isoformat()
 
 
 def midnight_stamp(day: str) -> int:

@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="roadmetrics-")
+        folder = _folder_until_exit(spark, f"file:{tempfile.gettempdir()}")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -34,11 +34,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared folder. It lasts as long as the application."""
-    folder = qualified(spark, f"{shared_folder(spark)}/roadmetrics-{uuid.uuid4().hex}")
-    system, path = _locate(spark, folder)
-    system.mkdirs(path)
-    system.deleteOnExit(path)
-    return folder
+    return _folder_until_exit(spark, shared_folder(spark))
 
 
 @contextmanager
@@ -57,6 +53,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    system, path = _locate(spark, location)
+    return system.exists(path)
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Make a folder and its parents if they are missing."""
     system, path = _locate(spark, location)
@@ -85,6 +87,14 @@ def read_marker(spark: SparkSession, location: str) -> str | None:
         stream.close()
 
 
+def _folder_until_exit(spark: SparkSession, parent: str) -> str:
+    folder = qualified(spark, f"{parent}/roadmetrics-{uuid.uuid4().hex}")
+    system, path = _locate(spark, folder)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

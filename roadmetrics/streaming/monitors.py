@@ -1,26 +1,20 @@
-"""What a control room watches: each block's latest state, sustained jams and unusually slow traffic."""
+"""What a control room watches: each block's latest state, and unusually slow traffic."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmetrics.cleaning import enrich, with_measured_speed
-from roadmetrics.functions import clock, labels
-from roadmetrics.operators.runs import merge_spans
 from roadmetrics.operators.sizes import broadcast_if_small
 from roadmetrics.storage import checkpoint
 from roadmetrics.streaming.feed import with_delay
 from roadmetrics.streaming.jobs import StreamJob
-from roadmetrics.streaming.sinks import LiveAggregate, MessageTable, no_rows
-from roadmetrics.warehouse.catalog import Warehouse, days_in
-from roadmetrics.warehouse.detail import BY_DAY
+from roadmetrics.streaming.sinks import MessageTable, no_rows
+from roadmetrics.warehouse.catalog import Warehouse
 
 STATUS_TABLE = "block_status"
 STATUS_COLUMNS = ["block_id", "delivery_id", "event_time", "speed", "exponent", "congestion_level"]
 STATUS_SHARDS = 8
 
-STRETCH_TABLE = "heavy_stretches"
-ALERT_TABLE = "congestion_alerts"
-
 BASELINE_TABLE = "usual_speeds"
 BASELINE_GROUP = ["block_id", "is_weekend", "hour"]
 DEVIATION_TABLE = "slow_messages"
@@ -57,64 +51,6 @@ def block_status(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     )
 
 
-def congestion_alerts(warehouse: Warehouse, feed: DataFrame, max_gap: int = 600, min_times: int = 3) -> StreamJob:
-    """Keep one alert for each stretch of heavy congestion, from timely rows at most ``max_gap`` seconds apart.
-
-    An alert appears as soon as its stretch has ``min_times`` distinct times, and its row is
-    extended while the stretch goes on. Stretches are found within each day first and then joined
-    across midnight, so no task orders more than one day of a block's times.
-    """
-    totals = [F.sum("heavy_times").alias("heavy_times"), F.max("max_exponent").alias("max_exponent")]
-
-    def heavy_seconds(batch: DataFrame) -> DataFrame:
-        heavy = with_delay(enrich(batch)).where(f"is_timely AND exponent > {labels.HEAVY_INDEX}")
-        return _worst_per_second(heavy)
-
-    def daily_stretches(partials: DataFrame) -> DataFrame:
-        spans = _worst_per_second(partials).selectExpr(
-            "dt",
-            "block_id",
-            "local_second AS first_second",
-            "local_second AS last_second",
-            "1L AS heavy_times",
-            "exponent AS max_exponent",
-        )
-        return merge_spans(spans, ["dt", "block_id"], max_gap, *totals)
-
-    def alerts_of(pieces: DataFrame) -> DataFrame:
-        sustained = merge_spans(pieces, ["block_id"], max_gap, *totals).where(F.col("heavy_times") >= min_times)
-        return clock.with_calendar(sustained, F.col("first_second")).select(
-            "block_id",
-            F.col("event_time").alias("first_time"),
-            clock.start_time("last_second").alias("last_time"),
-            "heavy_times",
-            "max_exponent",
-            "dt",
-        )
-
-    stretches = LiveAggregate(warehouse, STRETCH_TABLE, heavy_seconds(no_rows(feed)), daily_stretches)
-    warehouse.declare(ALERT_TABLE, alerts_of(stretches.read()).schema, BY_DAY)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        changed_days = stretches.add(heavy_seconds(batch), batch_id)
-        if not changed_days:
-            return
-        # An alert is filed under its first day. Days are written anew from the start of any stretch
-        # that may reach the changed ones: a stored alert, or one still too short to be an alert.
-        stored = warehouse.read(ALERT_TABLE)
-        changed_from = clock.day_number(changed_days[0]) * clock.DAY
-        reaching = stored.where(F.col("last_time") >= clock.start_time(f"{changed_from - max_gap}L"))
-        first_day = min([clock.day_of(changed_from - min_times * max_gap), *days_in(reaching)])
-        lead_in = clock.day_of(clock.day_number(first_day) * clock.DAY - max_gap)
-
-        alerts = alerts_of(stretches.read().where(F.col("dt") >= lead_in)).where(F.col("dt") >= first_day)
-        warehouse.overwrite_partitions(ALERT_TABLE, alerts, BY_DAY)
-        filed_days = days_in(warehouse.read(ALERT_TABLE).where(F.col("dt") >= first_day))
-        warehouse.clear_days(ALERT_TABLE, set(filed_days) - set(days_in(alerts)))
-
-    return StreamJob(ALERT_TABLE, warehouse, feed, write_batch, lambda: warehouse.read(ALERT_TABLE).drop("dt"))
-
-
 def store_usual_speeds(warehouse: Warehouse, history: DataFrame, min_speeds: int = 10) -> None:
     """Store each block's mean measured speed by type of day and hour, where there are enough."""
     usual = (
@@ -144,7 +80,3 @@ def baseline_deviation(warehouse: Warehouse, feed: DataFrame, below_pct: int = 7
         slow.add(flagged(batch))
 
     return StreamJob(DEVIATION_TABLE, warehouse, feed, write_batch, lambda: slow.read().select(DEVIATION_COLUMNS))
-
-
-def _worst_per_second(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("dt", "block_id", "local_second").agg(F.max("exponent").alias("exponent"))

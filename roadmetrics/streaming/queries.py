@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadmetrics.sources.raw_csv import LAID_OUT_LINE_END, lay_out_files
 from roadmetrics.sources.tables import load_readings, load_table, table_path
-from roadmetrics.streaming import ingest, monitors, windows
+from roadmetrics.streaming import alerts, ingest, monitors, windows
 from roadmetrics.streaming.feed import read_feed
 from roadmetrics.warehouse.catalog import Warehouse
 
@@ -53,7 +53,7 @@ def stream_block_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_congestion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each sustained stretch of heavy congestion."""
-    return monitors.congestion_alerts(Warehouse.scratch(spark), _feed(spark, data_dir)).drain()
+    return alerts.congestion_alerts(Warehouse.scratch(spark), _feed(spark, data_dir)).drain()
 
 
 def stream_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:

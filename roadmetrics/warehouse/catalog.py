@@ -40,10 +40,10 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def read(self, table: str) -> DataFrame:
-        """A stored table. A partitioned one that this session has not met must be declared first."""
-        if not self.spark.catalog.tableExists(self.name(table)):
-            self._create(table, self.spark.read.parquet(self.path(table)).schema, ())
-        return self.spark.table(self.name(table))
+        """A stored table: by its name if it is registered, else from its files with the types they suggest."""
+        if self.spark.catalog.tableExists(self.name(table)):
+            return self.spark.table(self.name(table))
+        return self.spark.read.parquet(self.path(table))
 
     def declare(self, table: str, schema: StructType | str, partition_by: Sequence[str] = ()) -> None:
         """Register a table over whatever its folder already holds, unless it is registered."""

@@ -17,7 +17,7 @@ from roadmetrics.operators.ordering import with_rank
 from roadmetrics.operators.sizes import checkpoint_summary
 from roadmetrics.session import run_together
 from roadmetrics.sources.text_files import TAB, read_delimited, write_delimited
-from roadmetrics.storage import read_marker, write_marker
+from roadmetrics.storage import exists, read_marker, write_marker
 from roadmetrics.warehouse.catalog import Warehouse, days_in, on_days
 from roadmetrics.warehouse.detail import BY_DAY, batches, build_id, read_detail, reload_days
 
@@ -92,6 +92,7 @@ CORE_MARTS = {
     mart_weekday_weekend: "day_type",
     mart_peak_hour: "peak_type",
 }
+ALL_MARTS = {mart.__name__: mart for mart in (*CORE_MARTS, mart_monthly_trend)}
 
 
 def build_marts(warehouse: Warehouse) -> None:
@@ -124,6 +125,13 @@ def reload_and_refresh(warehouse: Warehouse, refetched: DataFrame) -> None:
         refresh_marts(warehouse, days_in(to_detail(raw)))
 
 
+def attach_marts(warehouse: Warehouse) -> None:
+    """Make the stored marts known to this session's SQL."""
+    for mart in ALL_MARTS:
+        if exists(warehouse.spark, warehouse.path(mart)):
+            warehouse.declare(mart, warehouse.read(mart).schema)
+
+
 def mart_overview(warehouse: Warehouse) -> DataFrame:
     """The rows of all stored core marts in one layout. Columns that a mart lacks are null."""
     rows = None

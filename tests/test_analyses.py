@@ -60,9 +60,9 @@ def test_a_constant_measure_has_no_correlation(detail):
     assert tuple(overview.measure_correlations(rows.repartition(3)).first()) == (-1, None, None, None)
 
 
-def test_a_rank_is_compared_only_with_the_week_just_before(detail):
-    days = ["2024-03-03", "2024-03-04", "2024-03-18"]
-    shifts = blocks.weekly_rank_shifts(detail([reading(day) for day in days])).select("week_start", "previous_rank")
+def test_a_rank_is_compared_only_with_the_week_just_before(spark):
+    raw = frame(spark, [reading(day) for day in ("2024-03-03", "2024-03-04", "2024-03-18")])
+    shifts = blocks.weekly_rank_shifts(raw).select("week_start", "previous_rank")
     assert rows_of(shifts) == [("2024-02-26", None), ("2024-03-04", 1), ("2024-03-18", None)]
 
 

@@ -73,6 +73,8 @@ def test_loading_from_parquet_and_from_landed_files(step, data, tmp_path):
         step(command, source)
         step("build-marts")
         assert day in step("preview", "mart_index_daily")
+    step("build-mart", "mart_monthly_trend")
+    assert "2024-01-02" in step("sql", "SELECT dt FROM detail JOIN mart_monthly_trend ON month = left(dt, 7)")
     step("watch", landing)
     assert "2024-01-02" in step("preview", "load_log")
 

@@ -11,9 +11,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from roadmetrics.sources.raw_csv import lay_out_files
+from roadmetrics.sources.raw_csv import LAID_OUT_LINE_END, lay_out_files
 from roadmetrics.sources.tables import load_readings, load_table
-from roadmetrics.streaming import ingest, monitors, windows
+from roadmetrics.streaming import alerts, ingest, monitors, windows
 from roadmetrics.streaming.feed import read_feed
 from roadmetrics.streaming.jobs import StreamJob
 from roadmetrics.warehouse.catalog import Warehouse
@@ -27,7 +27,7 @@ JOBS = {
     "stream_network_hour": windows.network_hour,
     "stream_feed_health": windows.feed_health,
     "stream_block_status": monitors.block_status,
-    "stream_congestion_alerts": monitors.congestion_alerts,
+    "stream_congestion_alerts": alerts.congestion_alerts,
     "stream_baseline_deviation": monitors.baseline_deviation,
 }
 
@@ -61,6 +61,23 @@ def kill_before_commit(job: StreamJob) -> None:
         replace(job, write_batch=write_and_die).drain()
 
 
+def kill_while_swapping(job: StreamJob) -> None:
+    """Let a job die when the old partitions of its result are gone and the new ones are not there yet."""
+    overwrite = job.warehouse.overwrite_partitions
+
+    def overwrite_or_die(table: str, rows: DataFrame, partition_by: list[str]) -> None:
+        if table != job.name:
+            return overwrite(table, rows, partition_by)
+        for (value,) in rows.select(partition_by).distinct().collect():
+            for file in data_files(job.warehouse.path(f"{table}/{partition_by[0]}={value}")):
+                file.unlink()
+        raise Stopped
+
+    with patch.object(job.warehouse, "overwrite_partitions", overwrite_or_die):
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            job.drain()
+
+
 def heavy(*times: str | int) -> list[dict]:
     return [message(number, at, exponent=9.0) for number, at in enumerate(times)]
 
@@ -79,7 +96,7 @@ def test_each_landed_file_is_loaded_once(spark, warehouse, odd_dir, tmp_path):
     def land(files: str) -> StreamJob:
         landing = str(tmp_path / "landing")
         lay_out_files(load_table(spark, odd_dir, "csv_lines").where(files), landing, max_lines=40)
-        return ingest.csv_landing(reopened(warehouse), ingest.read_landing_folder(spark, landing))
+        return ingest.csv_landing(reopened(warehouse), ingest.read_landing_folder(spark, landing, LAID_OUT_LINE_END))
 
     land("file_id > 2").drain()
     kill_before_commit(land("file_id = 2"))
@@ -111,32 +128,28 @@ def test_a_correction_leaves_no_trace_of_the_value_it_replaces(feed):
     assert rows_of(corrected) == [("2024-03-04", 1, None, None, None)]
 
 
-def test_the_status_board_survives_a_stop_while_it_is_rewritten(warehouse, feed):
-    def lose_the_table(*_):
-        for file in data_files(warehouse.path(monitors.STATUS_TABLE)):
-            file.unlink()
-        raise Stopped
-
-    with patch.object(monitors, "STATUS_SHARDS", 1):
-        first = [message(1, "2024-03-04 08:00"), message(2, "2024-03-04 08:00", block_id="2")]
-        feed.deliver(first, monitors.block_status).drain()
-        with patch.object(Warehouse, "overwrite_partitions", lose_the_table), pytest.raises(StreamingQueryException):
-            feed.deliver([message(3, "2024-03-04 09:00")], monitors.block_status).drain()
-        board = feed.deliver([message(4, "2024-03-04 07:00", DAY)], monitors.block_status).drain()
+def test_the_status_board_survives_a_stop_while_it_is_rewritten(feed, monkeypatch):
+    monkeypatch.setattr(monitors, "STATUS_SHARDS", 1)
+    first = [message(1, "2024-03-04 08:00"), message(2, "2024-03-04 08:00", block_id="2")]
+    feed.deliver(first, monitors.block_status).drain()
+    kill_while_swapping(feed.deliver([message(3, "2024-03-04 09:00")], monitors.block_status))
+    board = feed.deliver([message(4, "2024-03-04 07:00", DAY)], monitors.block_status).drain()
     assert rows_of(board.select("block_id", "delivery_id")) == [("1", 3), ("2", 2)]
 
 
 def test_a_late_row_joins_two_alerts_across_midnight(feed):
     evening = heavy("2024-03-04 23:40", "2024-03-04 23:45", "2024-03-04 23:50")
     night = heavy("2024-03-05 00:10", "2024-03-05 00:15", "2024-03-05 00:20")
-    assert feed.deliver(evening + night, monitors.congestion_alerts).drain().count() == 2
-    alerts = feed.deliver(heavy("2024-03-05 00:00"), monitors.congestion_alerts).drain()
-    assert rows_of(alerts) == [("1", datetime(2024, 3, 4, 23, 40), datetime(2024, 3, 5, 0, 20), 7, 9)]
+    assert feed.deliver(evening + night, alerts.congestion_alerts).drain().count() == 2
+    raised = feed.deliver(heavy("2024-03-05 00:00"), alerts.congestion_alerts).drain()
+    assert rows_of(raised) == [("1", datetime(2024, 3, 4, 23, 40), datetime(2024, 3, 5, 0, 20), 7, 9)]
 
 
-def test_a_stretch_of_several_days_stays_one_alert(feed):
+def test_a_stretch_of_several_days_stays_one_alert_through_a_stop(feed):
     times = range(stamp("2024-03-04 23:45"), stamp("2024-03-07 01:00"), 10 * MINUTE)
-    assert feed.deliver(heavy(*times[:2]), monitors.congestion_alerts).drain().isEmpty()
-    feed.deliver(heavy(*times[2:-3]), monitors.congestion_alerts).drain()
-    alerts = feed.deliver(heavy(*times[-3:]), monitors.congestion_alerts).drain()
-    assert rows_of(alerts) == [("1", datetime(2024, 3, 4, 23, 45), datetime(2024, 3, 7, 0, 55), len(times), 9)]
+    assert feed.deliver(heavy(*times[:2]), alerts.congestion_alerts).drain().isEmpty()
+    feed.deliver(heavy(*times[2:-3]), alerts.congestion_alerts).drain()
+    job = feed.deliver(heavy(*times[-3:]), alerts.congestion_alerts)
+    kill_while_swapping(job)
+    raised = alerts.congestion_alerts(reopened(job.warehouse), job.rows).drain()
+    assert rows_of(raised) == [("1", datetime(2024, 3, 4, 23, 45), datetime(2024, 3, 7, 0, 55), len(times), 9)]
