@@ -32,7 +32,7 @@ TALLIES = {
     "fast_count": (f"IF(speed > {labels.ULTRA_FAST_SPEED}, 1L, 0L)", "sum"),
 }
 
-TIME_GRAIN = ("dt", "hour", "quarter_hour", "congestion_level")
+TIME_GRAIN = ("quarter_no", "congestion_level")
 BLOCK_GRAIN = ("block_id", "is_slow")
 SPEED_GRAIN = ("hour", "speed")
 
@@ -48,9 +48,11 @@ class Rollups:
 
 def roll_up(detail: DataFrame) -> Rollups:
     """Scan the detail rows once, so that any number of analyses can follow without reading them."""
-    cells = checkpoint_summary(tally_by(detail, TIME_GRAIN, BLOCK_GRAIN, SPEED_GRAIN))
+    numbered = detail if "quarter_no" in detail.columns else restore_calendar(detail)
+    cells = checkpoint_summary(tally_by(numbered, TIME_GRAIN, BLOCK_GRAIN, SPEED_GRAIN))
+    quarters = cells.where("quarter_no IS NOT NULL").select(*TIME_GRAIN, *TALLIES)
     return Rollups(
-        by_time=restore_calendar(cells.where("dt IS NOT NULL").select(*TIME_GRAIN, *TALLIES)),
+        by_time=clock.with_calendar(quarters, F.col("quarter_no") * clock.QUARTER),
         by_block=cells.where("block_id IS NOT NULL").select(*BLOCK_GRAIN, *TALLIES),
         by_speed=cells.where("speed IS NOT NULL").select(*SPEED_GRAIN, *TALLIES),
     )
@@ -81,7 +83,7 @@ def tally_hours(raw: DataFrame) -> DataFrame:
 
 
 def restore_calendar(by_quarter: DataFrame) -> DataFrame:
-    """Add the other calendar columns to tallies keyed by ``dt``, ``hour`` and ``quarter_hour``."""
+    """Add the other calendar columns to rows that have ``dt``, ``hour`` and ``quarter_hour``."""
     second = f"unix_date(CAST(dt AS DATE)) * {clock.DAY}L + hour * {clock.HOUR} + quarter_hour * {clock.QUARTER}"
     return clock.with_calendar(by_quarter, F.expr(second))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadmetrics.cleaning import to_detail
+from roadmetrics.cleaning import enrich
 from roadmetrics.schemas import INPUT_TABLES
 
 
@@ -27,5 +27,5 @@ def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detail rows cleaned on the fly, for one-off questions that need no stored table."""
-    return to_detail(load_readings(spark, data_dir))
+    """Detail rows with all calendar columns, cleaned on the fly for questions that need no stored table."""
+    return enrich(load_readings(spark, data_dir))

@@ -33,6 +33,8 @@ class MessageTable:
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType):
         self.warehouse, self.name = warehouse, name
         warehouse.declare(name, StructType(list(schema)).add("arrival_hour_no", "long"), BY_DAY)
+        # A stop may have come after a new day's files were written but before a metastore heard of them.
+        warehouse.spark.catalog.recoverPartitions(warehouse.name(name))
 
     def read(self) -> DataFrame:
         """The stored messages."""

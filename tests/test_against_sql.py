@@ -1,8 +1,9 @@
-"""Every query that SQL can state returns what its DuckDB statement returns."""
+"""Every query has its documented columns and, where SQL can state it, the rows of its DuckDB statement."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -12,6 +13,7 @@ from roadmetrics.session import run_together
 from tests.comparing import assert_same, run_sql, statement_of
 
 QUERIES = ready_queries()
+CATALOGUE = Path(__file__).parents[1] / "docs" / "queries.md"
 
 # Samples, sketches and fitted models. The tests of their packages check them in other ways.
 WITHOUT_SQL = {
@@ -76,12 +78,10 @@ def results(request: pytest.FixtureRequest, spark) -> Iterator[dict[tuple[str, s
     def run(name: str, data_dir: str) -> pa.Table:
         return QUERIES[name](spark, data_dir).toArrow()
 
-    cases = [test.callspec.params for test in request.session.items if test.cls is request.cls]
+    selected = [test.callspec.params for test in request.session.items if test.cls is request.cls]
+    cases = dict.fromkeys((case["name"], case["folder"]) for case in selected)
     pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
-        for case in cases
-    }
+    yield {(name, folder): pool.submit(run, name, request.getfixturevalue(folder)) for name, folder in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -97,6 +97,12 @@ class TestEveryQuery:
     def test_without_a_statement_has_no_rows_for_no_input(self, results, name, folder):
         assert results[name, folder].result().num_rows == 0
 
+    @pytest.mark.parametrize("folder", ["empty_dir"])
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_has_its_documented_columns(self, results, name, folder):
+        (entry,) = (line for line in CATALOGUE.read_text("utf-8").splitlines() if line.startswith(f"| `{name}` |"))
+        assert entry.endswith(f"| {', '.join(results[name, folder].result().column_names)} |")
+
 
 def test_plans_for_huge_inputs_give_the_same_results(spark, odd_dir, as_if_huge):
     def check(name: str) -> None:

@@ -16,8 +16,9 @@ from roadmetrics.sources.tables import load_readings, load_table
 from roadmetrics.streaming import alerts, ingest, monitors, windows
 from roadmetrics.streaming.feed import read_feed
 from roadmetrics.streaming.jobs import StreamJob
+from roadmetrics.streaming.sinks import MessageTable
 from roadmetrics.warehouse.catalog import Warehouse
-from tests.builders import DAY, HOUR, MINUTE, Stopped, arrow_table, message, reopened, stamp
+from tests.builders import DAY, HOUR, MINUTE, Stopped, arrow_table, frame, message, reopened, stamp
 from tests.comparing import assert_same, data_files, rows_of, run_sql, statement_of
 
 JOBS = {
@@ -115,6 +116,15 @@ def test_messages_without_a_key_are_quarantined_once(feed):
     assert rows_of(job.warehouse.read(ingest.FEED_QUARANTINE_TABLE).select("delivery_id")) == [(2,), (3,)]
 
 
+def test_messages_count_as_stored_even_if_the_catalog_missed_their_day(spark, warehouse):
+    messages = frame(spark, [message(1, "2024-03-04")], "reading_feed").selectExpr("*", "'2024-03-04' AS dt")
+    MessageTable(warehouse, "messages", messages.schema)
+    for catalog in (reopened(warehouse), warehouse):
+        table = MessageTable(catalog, "messages", messages.schema)
+        table.add(messages)
+    assert table.read().count() == 1
+
+
 def test_untimely_rows_go_to_the_side_table(feed):
     delays = [-1, 0, 2 * HOUR, 2 * HOUR + 1]
     job = feed.deliver([message(1, "2024-03-04", delay) for delay in delays], windows.quarter_hour_windows)
@@ -128,6 +138,15 @@ def test_a_correction_leaves_no_trace_of_the_value_it_replaces(feed):
     assert rows_of(corrected) == [("2024-03-04", 1, None, None, None)]
 
 
+def test_a_late_row_does_not_have_its_whole_day_tallied_again(feed):
+    day = [message(number, "2024-03-04", block_id=str(number)) for number in range(100)]
+    feed.deliver(day, windows.daily_mart).drain()
+    job = feed.deliver([message(100, "2024-03-04", DAY, block_id="7", exponent=8.0)], windows.daily_mart)
+    assert rows_of(job.drain()) == [("2024-03-04", 100, 3.05, 8, 3)]
+    entries = job.warehouse.read(f"{windows.DAILY_MART_TABLE}_partials").where("batch_id = 1")
+    assert rows_of(entries.select("sign", "exponent", "readings")) == [(-1, 3, 1), (1, 8, 1)]
+
+
 def test_the_status_board_survives_a_stop_while_it_is_rewritten(feed, monkeypatch):
     monkeypatch.setattr(monitors, "STATUS_SHARDS", 1)
     first = [message(1, "2024-03-04 08:00"), message(2, "2024-03-04 08:00", block_id="2")]
