@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadmetrics.functions.numbers import parse_field, parse_field_sql
+from roadmetrics.functions.numbers import parse_field_sql
 from roadmetrics.schemas import RAW_COLUMNS, RAW_TYPES
 from roadmetrics.session import run_together
 from roadmetrics.warehouse.catalog import Warehouse
@@ -17,15 +17,21 @@ from roadmetrics.warehouse.catalog import Warehouse
 HEADER = ",".join(RAW_COLUMNS)
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# The files are read as text fields and typed afterwards, as Spark's CSV reader is lenient with numbers.
-TEXT_FIELDS = ", ".join(f"{name} string" for name in RAW_COLUMNS)
-PLAIN_DIALECT = {"header": "true", "quote": "", "encoding": "UTF-8", "recursiveFileLookup": "true"}
+# Spark's CSV reader only skips the headers here. It is lenient with numbers and fails on very many
+# fields, so it gets a separator and a quote that no line can hold, and lines are split afterwards.
+LINE_SCHEMA = "line_text string"
+WHOLE_LINES = {"header": "true", "sep": "\n", "quote": "\n", "encoding": "UTF-8", "recursiveFileLookup": "true"}
+
+# Extra fields stay together as one. The generator keeps Spark from splitting again for each later filter.
+FIELDS = f"explode(array(split(line_text, ',', {len(RAW_COLUMNS) + 1})))"
+FIELD_TEXTS = {name: f"get(fields, {position})" for position, name in enumerate(RAW_COLUMNS)}
+TYPED_FIELDS = [f"{parse_field_sql(text, RAW_TYPES[name])} AS {name}" for name, text in FIELD_TEXTS.items()]
 
 # What ends a line in the files of ``lay_out_files``. A carriage return there is part of its line.
 LAID_OUT_LINE_END = "\n"
 MAX_LINES_PER_FILE = 5_000_000
 
-RAW_FIELDS_TABLE = "raw_fields"
+RAW_LINES_TABLE = "raw_lines"
 RAW_TABLE = "raw_readings"
 ACCEPTED_TABLE = "accepted_readings"
 QUARANTINE_TABLE = "quarantined_lines"
@@ -62,14 +68,14 @@ def lay_out_files(lines: DataFrame, folder: str, max_lines: int = MAX_LINES_PER_
     )
 
 
-def typed(fields: DataFrame) -> DataFrame:
-    """Give the seven text fields their raw types. An unreadable field becomes null on its own."""
-    return fields.withColumns({name: parse_field(name, kind) for name, kind in RAW_TYPES.items()})
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the text ``fields`` of each ``line_text`` and the raw columns. An unreadable one is null on its own."""
+    return lines.withColumn("fields", F.expr(FIELDS)).selectExpr("*", *TYPED_FIELDS)
 
 
 def reader_options(line_end: str | None = None) -> dict[str, str]:
     """How to read landed files. Without a ``line_end``, those of Unix and Windows both count."""
-    return {**PLAIN_DIALECT, "lineSep": line_end} if line_end else PLAIN_DIALECT
+    return {**WHOLE_LINES, "lineSep": line_end} if line_end else WHOLE_LINES
 
 
 def define_raw_table(warehouse: Warehouse, folder: str, line_end: str | None = None) -> DataFrame:
@@ -77,16 +83,15 @@ def define_raw_table(warehouse: Warehouse, folder: str, line_end: str | None = N
 
     Nothing is copied, and dropping or redefining the table leaves the files alone.
     """
-    warehouse.define_csv(RAW_FIELDS_TABLE, folder, TEXT_FIELDS, reader_options(line_end))
-    columns = ", ".join(f"{parse_field_sql(name, kind)} AS {name}" for name, kind in RAW_TYPES.items())
-    return warehouse.define_view(RAW_TABLE, f"SELECT {columns} FROM {warehouse.name(RAW_FIELDS_TABLE)}")
+    warehouse.define_csv(RAW_LINES_TABLE, folder, LINE_SCHEMA, reader_options(line_end))
+    split_lines = f"SELECT {FIELDS} AS fields FROM {warehouse.name(RAW_LINES_TABLE)}"
+    return warehouse.define_view(RAW_TABLE, f"SELECT {', '.join(TYPED_FIELDS)} FROM ({split_lines})")
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add each line's typed fields and the first ``reason`` to set it aside, null if there is none."""
-    texts = {name: f"get(fields, {position})" for position, name in enumerate(RAW_COLUMNS)}
     is_header = F.col("line_text").isin(HEADER, BYTE_ORDER_MARK + HEADER)
-    unreadable = " OR ".join(f"({text} != '' AND {name} IS NULL)" for name, text in texts.items())
+    unreadable = " OR ".join(f"({text} != '' AND {name} IS NULL)" for name, text in FIELD_TEXTS.items())
     reason = (
         F.when(F.expr("line_no = 1"), F.when(~is_header, "missing_header"))
         .when(F.expr("trim(line_text) = ''"), "blank_line")
@@ -96,9 +101,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(F.expr("block_id IS NULL OR time_stamp IS NULL"), "missing_key")
     )
     return (
-        lines.withColumn("fields", F.split("line_text", ","))
-        .withColumns({name: parse_field(text, RAW_TYPES[name]) for name, text in texts.items()})
-        # A generator keeps filters on the reason from being rewritten into dozens of splits per line.
+        with_fields(lines)
+        # A generator again, or a filter on the reason would parse every field several times.
         .withColumn("reason", F.explode(F.array(reason)))
         .drop("fields")
     )

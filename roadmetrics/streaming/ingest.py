@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmetrics.cleaning import enrich, has_key
-from roadmetrics.schemas import DETAIL_COLUMNS
+from roadmetrics.schemas import DETAIL_COLUMNS, RAW_COLUMNS
 from roadmetrics.session import run_together
 from roadmetrics.sources import raw_csv
 from roadmetrics.streaming.feed import MAX_BYTES_PER_BATCH
@@ -49,12 +49,13 @@ def read_landing_folder(
     spark: SparkSession, folder: str, line_end: str | None = None, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """Stream the raw rows of every file that appears under ``folder``, each with its ``source_file``."""
-    fields = (
-        spark.readStream.schema(raw_csv.TEXT_FIELDS)
+    lines = (
+        spark.readStream.schema(raw_csv.LINE_SCHEMA)
         .options(**raw_csv.reader_options(line_end), maxBytesPerTrigger=max_bytes_per_batch)
         .csv(folder)
+        .withColumn("source_file", F.col("_metadata.file_path"))
     )
-    return raw_csv.typed(fields.withColumn("source_file", F.col("_metadata.file_path")))
+    return raw_csv.with_fields(lines).select("source_file", *RAW_COLUMNS)
 
 
 def csv_landing(warehouse: Warehouse, landed: DataFrame) -> StreamJob:

@@ -234,7 +234,7 @@ def _odd_lines(rng: random.Random, readings: list[dict]) -> list[dict]:
 
     numbers = ["34.", ".5", "+7", " 8 ", "1.25E4", "1e999", "NaN"]
     numbers += ["12d", "0x1F", "４２", "1_0", "\t5", " ", "-", "2147483648"]
-    damaged = ["", "   ", "\t", HEADER, BYTE_ORDER_MARK + HEADER]
+    damaged = ["", "   ", "\t", HEADER, BYTE_ORDER_MARK + HEADER, "1," * 30_000]
     damaged += ["1;2;3", '"a,b",1,2', "#1,2", ",,,,,,", "1,2,3,4,5,6,7,8", "1,2\r3"]
     damaged += [f"1,{number},1,1709000000000,1,1,1" for number in numbers]
     damaged += [f"1,1,1,{number},{number},1,1" for number in [*numbers, "9223372036854775808"]]

@@ -90,7 +90,7 @@ def test_dropping_and_redefining_the_raw_table_leaves_its_files(spark, warehouse
     file.write_text(f"{HEADER}\n7,41.5,abc,1000,1,2,3,extra\n")
     for _ in range(2):
         assert rows_of(raw_csv.define_raw_table(warehouse, str(file.parent))) == [("7", 41.5, None, 1000, 1, 2, 3)]
-    spark.sql(f"DROP TABLE {warehouse.name(raw_csv.RAW_FIELDS_TABLE)}")
+    spark.sql(f"DROP TABLE {warehouse.name(raw_csv.RAW_LINES_TABLE)}")
     assert list(file.parent.iterdir()) == [file]
 
 
