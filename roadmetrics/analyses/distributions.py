@@ -39,12 +39,15 @@ def index_histogram(traffic: DataFrame) -> DataFrame:
 
 
 def speed_bands(traffic: DataFrame, edges: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Count and share of each named band between rising ``edges``, slowest first."""
+    """Count and share of each named band between rising ``edges``, slowest first.
+
+    On tallies per speed step, the edges must lie between steps, as whole numbers do.
+    """
     if len(names) != len(edges) + 1:
         raise ValueError(f"{len(edges)} edges make {len(edges) + 1} bands, but there are {len(names)} names")
     return (
         tallied(traffic)
-        .groupBy(labels.band_number("speed", edges).alias("band"))
+        .groupBy(labels.band_number("speed_min", edges).alias("band"))
         .agg(count().alias("count"))
         .withColumns({"speed_range": labels.label_at("band", names), "percentage": percentage("count")})
         .orderBy("band")

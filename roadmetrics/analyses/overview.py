@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from roadmetrics.analyses.distributions import congestion_dist
 from roadmetrics.analyses.patterns import busiest_hours
-from roadmetrics.analyses.tallies import Rollups, count, mean, rate, tallied, tally_by
+from roadmetrics.analyses.tallies import Rollups, count, mean, rate, tallied, with_speed_percentiles
 from roadmetrics.functions import labels
 from roadmetrics.functions.statistics import correlation
 from roadmetrics.operators.joins import side_by_side
-from roadmetrics.operators.percentiles import with_percentiles
-from roadmetrics.operators.sizes import has_many_values
 
 SPEED_PERCENTILES = {f"p{percent}_speed": percent for percent in (25, 50, 75, 90, 95, 99)}
 
@@ -26,7 +24,7 @@ ANOMALY_TALLIES = {"ultra_slow": "slow_count", "ultra_fast": "fast_count", "extr
 
 def basic_stats(rollups: Rollups) -> DataFrame:
     """Size and date span of the table, its exact speed percentiles, its means and its travel totals."""
-    measures = _measure_stats(rollups.by_speed)
+    measures = _measure_stats(rollups)
     blocks = rollups.by_block.selectExpr("count(DISTINCT block_id) AS total_blocks")
     span = rollups.by_time.selectExpr(
         "min(dt) AS start_date", "max(dt) AS end_date", "datediff(max(dt), min(dt)) AS date_range_days"
@@ -96,18 +94,14 @@ def key_findings(traffic: DataFrame) -> DataFrame:
     )
 
 
-def _measure_stats(by_speed: DataFrame) -> DataFrame:
-    per_speed = with_percentiles(
-        tally_by(by_speed, ["speed"]), "speed", SPEED_PERCENTILES, [], split=has_many_values(by_speed, "speed")
-    )
-    # Distances from the median keep the sum of squares from cancelling out.
-    scatter = "sum(readings * gap * gap) - pow(sum(readings * gap), 2) / sum(readings)"
-    return per_speed.withColumn("gap", F.expr("speed - p50_speed")).agg(
+def _measure_stats(rollups: Rollups) -> DataFrame:
+    scatter = "greatest(sum(speed_squares) - pow(sum(speed_sum), 2) / sum(readings), 0)"
+    return with_speed_percentiles(rollups.by_speed, rollups.detail, SPEED_PERCENTILES).agg(
         count().alias("total_records"),
         mean("speed").alias("avg_speed"),
         F.expr(f"round(sqrt(try_divide({scatter}, sum(readings) - 1)), 2)").alias("speed_stddev"),
-        F.min("speed").alias("min_speed"),
-        F.max("speed").alias("max_speed"),
+        F.min("speed_min").alias("min_speed"),
+        F.max("speed_max").alias("max_speed"),
         *(F.min(name).alias(name) for name in SPEED_PERCENTILES),
         mean("exponent").alias("avg_exponent"),
         F.min("exponent_min").alias("min_exponent"),

@@ -3,10 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadmetrics.analyses.tallies import count, mean, rate, speed_and_index, tallied, tally_by
+from roadmetrics.analyses.tallies import (
+    SPEED_GRAIN,
+    count,
+    mean,
+    rate,
+    speed_and_index,
+    tallied,
+    tally_by,
+    with_speed_percentiles,
+)
 from roadmetrics.functions import labels
-from roadmetrics.operators.percentiles import with_percentiles
-from roadmetrics.operators.sizes import checkpoint_summary, has_many_values
+from roadmetrics.operators.sizes import checkpoint_summary
 
 
 def hourly_means(traffic: DataFrame) -> DataFrame:
@@ -14,17 +22,21 @@ def hourly_means(traffic: DataFrame) -> DataFrame:
     return tallied(traffic).groupBy("hour").agg(*_volume_and_means())
 
 
-def hourly_pattern(traffic: DataFrame) -> DataFrame:
-    """The hourly means together with each hour's exact median and extreme speeds, in clock order."""
-    per_speed = checkpoint_summary(tally_by(traffic, ["hour", "speed"]))
+def hourly_pattern(detail: DataFrame, by_speed: DataFrame | None = None) -> DataFrame:
+    """The hourly means together with each hour's exact median and extreme speeds, in clock order.
+
+    Pass ``by_speed`` if the detail rows have been rolled up already.
+    """
+    if by_speed is None:
+        by_speed = checkpoint_summary(tally_by(detail, SPEED_GRAIN))
     return (
-        with_percentiles(per_speed, "speed", {"p50": 50}, ["hour"], split=has_many_values(per_speed, "speed"))
+        with_speed_percentiles(by_speed, detail, {"p50": 50}, ["hour"])
         .groupBy("hour")
         .agg(
             *_volume_and_means(),
             F.round(F.min("p50"), 2).alias("median_speed"),
-            F.max("speed").alias("max_speed"),
-            F.min("speed").alias("min_speed"),
+            F.max("speed_max").alias("max_speed"),
+            F.min("speed_min").alias("min_speed"),
         )
         .orderBy("hour")
     )

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadmetrics.analyses import blocks, distributions, overview, patterns, speeds
 from roadmetrics.analyses.tallies import roll_up, tally_hours
+from roadmetrics.cleaning import enrich
+from roadmetrics.functions.labels import ULTRA_SLOW_SPEED
 from roadmetrics.sources.tables import load_detail, load_readings
 
 
@@ -117,7 +119,9 @@ def busiest_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ultra_slow_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five blocks with most readings below 10 km/h."""
-    return blocks.ultra_slow_blocks(load_detail(spark, data_dir))
+    # Unlike a filter on the cleaned speed, this one reaches the Parquet reader.
+    slow = load_readings(spark, data_dir).where(f"speed < {ULTRA_SLOW_SPEED}")
+    return blocks.ultra_slow_blocks(enrich(slow))
 
 
 def daily_worst_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

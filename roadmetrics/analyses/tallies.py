@@ -6,7 +6,7 @@ tallies. Arguments called ``traffic`` take any of these, provided that it has th
 analysis groups by.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 
 from roadmetrics.cleaning import enrich
 from roadmetrics.functions import clock, labels
-from roadmetrics.operators.sizes import checkpoint_summary
+from roadmetrics.operators.joins import look_up
+from roadmetrics.operators.percentiles import with_percentiles
+from roadmetrics.operators.sizes import checkpoint_summary, has_many_values
 
 # Each tally's value for one reading, and the aggregate that merges it.
 TALLIES = {
     "readings": ("1L", "sum"),
     "speed_sum": ("speed", "sum"),
+    "speed_squares": ("speed * speed", "sum"),
+    "speed_min": ("speed", "min"),
+    "speed_max": ("speed", "max"),
     "golen_sum": ("golen", "sum"),
     "go_time_sum": ("go_time", "sum"),
     "exponent_sum": ("exponent", "sum"),
@@ -34,13 +39,17 @@ TALLIES = {
 
 TIME_GRAIN = ("quarter_no", "congestion_level")
 BLOCK_GRAIN = ("block_id", "is_slow")
-SPEED_GRAIN = ("hour", "speed")
+SPEED_GRAIN = ("hour", "speed_step")
+
+# Steps of 1/16 km/h, with one last step from 1,024 km/h on: some 16,000 at most, whatever sensors report.
+SPEED_STEP = "int(least(speed, 1024) * 16)"
 
 
 @dataclass(frozen=True)
 class Rollups:
-    """Tallies of one state of the detail table at the three grains that the analyses need."""
+    """Detail rows, and their tallies at the three grains that the analyses need."""
 
+    detail: DataFrame
     by_time: DataFrame
     by_block: DataFrame
     by_speed: DataFrame
@@ -52,9 +61,10 @@ def roll_up(detail: DataFrame) -> Rollups:
     cells = checkpoint_summary(tally_by(numbered, TIME_GRAIN, BLOCK_GRAIN, SPEED_GRAIN))
     quarters = cells.where("quarter_no IS NOT NULL").select(*TIME_GRAIN, *TALLIES)
     return Rollups(
+        detail=detail,
         by_time=clock.with_calendar(quarters, F.col("quarter_no") * clock.QUARTER),
         by_block=cells.where("block_id IS NOT NULL").select(*BLOCK_GRAIN, *TALLIES),
-        by_speed=cells.where("speed IS NOT NULL").select(*SPEED_GRAIN, *TALLIES),
+        by_speed=cells.where("speed_step IS NOT NULL").select(*SPEED_GRAIN, *TALLIES),
     )
 
 
@@ -65,6 +75,7 @@ def tallied(traffic: DataFrame) -> DataFrame:
     return traffic.selectExpr(
         "*",
         f"speed < {labels.ULTRA_SLOW_SPEED} AS is_slow",
+        f"{SPEED_STEP} AS speed_step",
         *(f"{of_one} AS {name}" for name, (of_one, _) in TALLIES.items()),
     )
 
@@ -88,6 +99,25 @@ def restore_calendar(by_quarter: DataFrame) -> DataFrame:
     return clock.with_calendar(by_quarter, F.expr(second))
 
 
+def with_speed_percentiles(
+    by_speed: DataFrame, detail: DataFrame, percents: Mapping[str, int], by: Sequence[str] = ()
+) -> DataFrame:
+    """Tallies per speed step, each with the exact speed percentiles of its group.
+
+    Where sensors report on a grid, a step holds a single speed and the tallies suffice. If a
+    percentile falls in a step with several speeds, that step alone is read again from ``detail``.
+    """
+    step = [*by, "speed_step"]
+    steps = with_percentiles(tally_by(by_speed, step), "speed_min", percents, by, split=False)
+    is_too_coarse = F.expr(f"speed_min < speed_max AND speed_min IN ({', '.join(percents)})")
+    too_coarse = steps.where(is_too_coarse).select(step)
+    if too_coarse.isEmpty():
+        return steps
+    single_speeds = tally_by(look_up(tallied(detail), too_coarse, step), [*step, "speed"]).drop("speed")
+    finer = checkpoint_summary(steps.where(~is_too_coarse).drop(*percents).unionByName(single_speeds))
+    return with_percentiles(finer, "speed_min", percents, by, split=has_many_values(finer, "speed_min"))
+
+
 def count(tally: str = "readings") -> Column:
     """How many readings a group has, or how many of them another counting tally took in."""
     return F.expr(f"coalesce(sum({tally}), 0)")

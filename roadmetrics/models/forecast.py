@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadmetrics.cleaning import with_measured_speed
 from roadmetrics.functions import clock
+from roadmetrics.models.speed_curve import CREDIBLE_SPEEDS
 from roadmetrics.storage import checkpoint
 
 HOURS_PER_WEEK = 168
@@ -69,11 +70,12 @@ def _habits(history: DataFrame, first_hour: int) -> DataFrame:
     """Weighted and plain sums per block and time of week, with the block's weighted ``level``."""
     block = Window.partitionBy("block_id")
     weight = F.greatest(F.expr(f"pow(0.5, ({first_hour} - hour_no) / {HALF_LIFE_HOURS})"), F.lit(LEAST_WEIGHT))
+    credible = F.expr("least(greatest(speed, {}), {})".format(*CREDIBLE_SPEEDS))
     return (
         history.groupBy("block_id", *TIME_OF_WEEK)
         .agg(
             F.sum(weight).alias("weight"),
-            F.sum(weight * F.col("speed")).alias("total"),
+            F.sum(weight * credible).alias("total"),
             F.sum("readings").alias("readings"),
             F.expr("sum(readings * speed) AS speed_sum"),
         )

@@ -73,9 +73,7 @@ def block_day_signs(readings: DataFrame) -> DataFrame:
         "speed_against_index": (
             f"IF(exponent > {MIN_INDEX} AND exponent < {MAX_INDEX}, log_speed - free_log_speed - slope * exponent, 0)"
         ),
-        "speed_against_travel": (
-            "IF(golen > 0 AND go_time > 0, tanh(ln(measured_speed * go_time / (3.6D * golen))), 0)"
-        ),
+        "speed_against_travel": "tanh(ln(measured_speed) + ln(go_time) - ln(golen) - ln(3.6))",
         "missing_speed": "int(log_speed IS NULL)",
         "wrong_clock": f"int(abs(pmod(slot_no, {clock.SLOTS_PER_DAY}) + 1 - period) > 1)",
     }

@@ -30,7 +30,7 @@ DAY_TYPE_NAMES = {labels.WEEKEND: "Weekend", labels.WORKDAY: "Weekday"}
 
 def publish_results(detail: DataFrame, folder: str) -> list[str]:
     """Replace the numbered results under ``folder`` and return their names."""
-    results = short_results(detail, roll_up(detail))
+    results = short_results(roll_up(detail))
     writes = [partial(write_short_result, rows, f"{folder}/{name}", TAB) for name, rows in results.items()]
     run_together(detail.sparkSession, writes)
     return list(results)
@@ -41,7 +41,7 @@ def read_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return read_short_result(spark, f"{folder}/{METRICS_FILE}", METRICS_SCHEMA)
 
 
-def short_results(detail: DataFrame, rollups: Rollups) -> dict[str, DataFrame]:
+def short_results(rollups: Rollups) -> dict[str, DataFrame]:
     """Each published result by its numbered name, cut down to the published columns."""
     by_time, by_block = rollups.by_time, rollups.by_block
     stats = overview.basic_stats(rollups).withColumnRenamed("p50_speed", "median_speed")
@@ -58,5 +58,5 @@ def short_results(detail: DataFrame, rollups: Rollups) -> dict[str, DataFrame]:
         "09_weekend_compare": day_types.drop("morning_peak_speed", "evening_peak_speed"),
         "10_time_slot_dist": distributions.time_slot_dist(by_time),
         "11_speed_histogram": distributions.speed_histogram(rollups.by_speed, unit=""),
-        "12_measure_correlations": overview.measure_correlations(detail).drop("speed_golen_corr"),
+        "12_measure_correlations": overview.measure_correlations(rollups.detail).drop("speed_golen_corr"),
     }

@@ -48,7 +48,7 @@ def answer_questions(spark: SparkSession, detail_table: str) -> DataFrame:
     """The answers to all questions about a detail table: ``query_no``, ``label`` and ``value``."""
     detail = spark.table(detail_table)
     rollups = roll_up(detail)
-    banded = rollups.by_speed.withColumn("band", labels.band_number("speed", SPEED_RANGE_EDGES))
+    banded = rollups.by_speed.withColumn("band", labels.band_number("speed_min", SPEED_RANGE_EDGES))
     answers = [
         f"SELECT {number} AS query_no, string(label) AS label, double(value) AS value FROM ({question})"
         for number, question in QUESTIONS.items()

@@ -40,13 +40,12 @@ class Report:
 def run_report(spark: SparkSession, detail_table: str, folder: str) -> Report:
     """Analyse a detail table and replace the outputs in ``<folder>/<format>/<analysis>``.
 
-    The table is scanned once for all written outputs, so they describe the same state of it.
+    All written outputs follow from one rollup of the table, so they describe the same state of it.
     """
-    detail = spark.table(detail_table)
-    rollups = roll_up(detail)
+    rollups = roll_up(spark.table(detail_table))
     row_count = rollups.by_time.agg(count()).first()[0]
     log.info("%s holds %d readings", detail_table, row_count)
-    analyses = all_analyses(detail, rollups)
+    analyses = all_analyses(rollups)
     exports = [
         partial(_export, analyses[name], name, counted, file_format, folder)
         for name, (counted, formats) in EXPORTS.items()
@@ -55,9 +54,9 @@ def run_report(spark: SparkSession, detail_table: str, folder: str) -> Report:
     return Report(row_count, analyses, reduce(DataFrame.unionByName, run_together(spark, exports)))
 
 
-def all_analyses(detail: DataFrame, rollups: Rollups) -> dict[str, DataFrame]:
-    """Every analysis by name. Only the correlations go back to the detail rows."""
-    by_time, by_block, by_speed = rollups.by_time, rollups.by_block, rollups.by_speed
+def all_analyses(rollups: Rollups) -> dict[str, DataFrame]:
+    """Every analysis by name."""
+    detail, by_time, by_block, by_speed = rollups.detail, rollups.by_time, rollups.by_block, rollups.by_speed
     stats = overview.basic_stats(rollups)
     return {
         "basic_stats": stats,
@@ -69,7 +68,7 @@ def all_analyses(detail: DataFrame, rollups: Rollups) -> dict[str, DataFrame]:
         "index_histogram": distributions.index_histogram(by_time),
         "speed_histogram": distributions.speed_histogram(by_speed),
         "time_slot_dist": distributions.time_slot_dist(by_time),
-        "hourly_pattern": patterns.hourly_pattern(by_speed),
+        "hourly_pattern": patterns.hourly_pattern(detail, by_speed),
         "busiest_hours": patterns.busiest_hours(by_time),
         "slowest_hours": patterns.slowest_hours(by_time),
         "quarter_hour_pattern": patterns.quarter_hour_pattern(by_time),

@@ -37,7 +37,8 @@ def quarter_hour_windows(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
 
     def timely_quarters(batch: DataFrame) -> DataFrame:
         tallies = tally_by(with_delay(enrich(batch)).where("is_timely"), ["block_id", "day_no", "quarter_no"])
-        return tallies.withColumn("dt", clock.day_text("day_no"))
+        sums = ["readings", "speed_sum", "exponent_sum", "exponent_count"]
+        return tallies.select("block_id", "quarter_no", *sums, clock.day_text("day_no").alias("dt"))
 
     def untimely(batch: DataFrame) -> DataFrame:
         return with_delay(enrich(batch)).where("NOT is_timely").select(*batch.columns, "delay_millis", "dt")

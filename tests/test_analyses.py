@@ -1,5 +1,6 @@
 """Rules of the analyses that are easy to get wrong, against results worked out by hand."""
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -9,8 +10,8 @@ from roadmetrics.analyses.tallies import roll_up
 from roadmetrics.cleaning import to_detail
 from roadmetrics.sources.tables import load_detail
 from roadmetrics.warehouse.marts import mart_block_comprehensive
-from tests.builders import frame, reading
-from tests.comparing import rows_of
+from tests.builders import frame, reading, write_tables
+from tests.comparing import assert_same, rows_of, run_sql, statement_of
 
 
 @pytest.fixture
@@ -39,6 +40,19 @@ def test_means_round_half_up_and_percentiles_are_occurring_speeds(detail):
     assert (stats.avg_speed, stats.speed_stddev, stats.p50_speed, stats.p75_speed) == (15.13, 7.25, 10, 20.25)
 
 
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_speeds_off_any_grid_keep_the_rollup_small_and_the_percentiles_exact(spark, request, tmp_path, is_huge):
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
+    rng = random.Random(1)
+    rows = [reading(f"2024-03-04 0{hour}:00", speed=rng.uniform(39, 41)) for hour in range(3) for _ in range(1000)]
+    rows += [reading(speed=rng.uniform(2000, 9000)) for _ in range(100)]
+    data_dir = write_tables(tmp_path, readings=rows)
+    assert roll_up(load_detail(spark, data_dir)).by_speed.count() < 100
+    for query in (queries.basic_stats, queries.hourly_pattern):
+        assert_same(query(spark, data_dir), run_sql(statement_of(query.__name__), data_dir))
+
+
 def test_top_lists_order_by_the_shown_mean_and_the_mart_by_the_exact_one(detail):
     indexes = {"a": 5.001, "b": 5.004, "10": 7.0, "9": 7.0, "0": None}
     rows = detail([reading(block_id=block_id, exponent=index) for block_id, index in indexes.items()] * 2 + [reading()])

@@ -154,6 +154,14 @@ def test_diagnosis_copes_with_odd_rows(odd, odd_dir):
     assert local(network.infer_jam_spread(odd))["correlation"].between(0, 1).all()
 
 
+def test_absurd_values_leave_forecasts_and_fault_scores_finite(spark):
+    absurd = [reading(block_id=str(value), speed=value, golen=value, go_time=value) for value in (5e-324, 1.7e308)]
+    raw = frame(spark, absurd * 2)
+    speeds = local(forecast.forecast_hourly_speed(raw, SPLIT_DAY))["predicted_speed"]
+    assert speeds.between(0, math.inf, "neither").all()
+    assert np.isfinite(local(detect_sensor_faults(raw))["fault_score"]).all()
+
+
 class TestProfiles:
     @pytest.fixture
     def expected(self, sample_dir) -> pd.DataFrame:

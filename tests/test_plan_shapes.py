@@ -55,6 +55,10 @@ def test_one_pruned_scan_is_aggregated_before_any_shuffle(spark, sample_dir, nam
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan)
 
 
+def test_the_filter_for_slow_readings_reaches_the_reader(spark, sample_dir):
+    assert "LessThan(speed,10.0)" in plan_of(QUERIES["ultra_slow_blocks"](spark, sample_dir))
+
+
 def test_top_lists_are_cut_before_they_are_gathered(spark, sample_dir):
     assert "TakeOrderedAndProject" in plan_of(QUERIES["busiest_blocks"](spark, sample_dir))
     assert "row_number(), 10, Partial" in plan_of(QUERIES["daily_worst_blocks"](spark, sample_dir))
