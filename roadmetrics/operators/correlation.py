@@ -2,8 +2,8 @@
 
 A correlation over only the times that two series share obeys no triangle inequality, so no index
 can rule a pair out. The series are instead hashed into tiles, and one task correlates two tiles
-with a few matrix products. Arithmetic grows with the square of the number of series, but not
-with the readings behind them, and a task's memory is fixed by the tile size.
+with a few matrix products. Arithmetic and shuffle grow with the square of the number of series,
+but not with the readings behind them, and a task's memory is fixed by the tile size.
 
 ``series`` has one row per ``id`` with the arrays ``times`` (whole numbers) and ``values``.
 """

@@ -1,7 +1,7 @@
 """Exact percentiles from counts per value.
 
-Sensors report on a fixed grid, so counting rows per value shrinks any number of readings to a
-few thousand rows per group before the shuffle. That is both faster than a sketch and exact.
+Sensors usually report on a fixed grid, so counting rows per value shrinks any number of readings
+to a few thousand rows per group before the shuffle. That costs about as much as a sketch.
 ``has_many_values`` checks the premise; where it fails, each group is split over many tasks.
 """
 

@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from roadmetrics.functions import clock
 from roadmetrics.schemas import INPUT_TABLES
@@ -15,12 +16,16 @@ TIMELY_MILLIS = 2 * clock.HOUR * 1000
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
 
+def stream_reader(spark: SparkSession, schema: str, max_bytes_per_batch: int) -> DataStreamReader:
+    """A reader of every new file. By default Spark skips files a week older than the newest it has seen."""
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
+
+
 def read_feed(spark: SparkSession, path: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """Stream the messages in a folder of Parquet files, or in a single file."""
     # The file source takes a folder or a pattern. As a pattern, the path may name a file too.
     pattern = re.sub(r"(\w)/?$", r"[\1]", path)
-    reader = spark.readStream.schema(INPUT_TABLES["reading_feed"])
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+    return stream_reader(spark, INPUT_TABLES["reading_feed"], max_bytes_per_batch).parquet(pattern)
 
 
 def with_delay(messages: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from roadmetrics.cleaning import enrich, has_key
 from roadmetrics.schemas import DETAIL_COLUMNS, RAW_COLUMNS
 from roadmetrics.session import run_together
 from roadmetrics.sources import raw_csv
-from roadmetrics.streaming.feed import MAX_BYTES_PER_BATCH
+from roadmetrics.streaming.feed import MAX_BYTES_PER_BATCH, stream_reader
 from roadmetrics.streaming.jobs import StreamJob
 from roadmetrics.streaming.sinks import BatchTable, MessageTable
 from roadmetrics.warehouse.catalog import Warehouse
@@ -50,8 +50,8 @@ def read_landing_folder(
 ) -> DataFrame:
     """Stream the raw rows of every file that appears under ``folder``, each with its ``source_file``."""
     lines = (
-        spark.readStream.schema(raw_csv.LINE_SCHEMA)
-        .options(**raw_csv.reader_options(line_end), maxBytesPerTrigger=max_bytes_per_batch)
+        stream_reader(spark, raw_csv.LINE_SCHEMA, max_bytes_per_batch)
+        .options(**raw_csv.reader_options(line_end))
         .csv(folder)
         .withColumn("source_file", F.col("_metadata.file_path"))
     )

@@ -1,5 +1,6 @@
 """Streams fed in pieces, out of order, and killed at the worst moments."""
 
+import os
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
@@ -18,7 +19,7 @@ from roadmetrics.streaming.feed import read_feed
 from roadmetrics.streaming.jobs import StreamJob
 from roadmetrics.streaming.sinks import MessageTable
 from roadmetrics.warehouse.catalog import Warehouse
-from tests.builders import DAY, HOUR, MINUTE, Stopped, arrow_table, frame, message, reopened, stamp
+from tests.builders import DAY, HEADER, HOUR, MINUTE, Stopped, arrow_table, frame, message, reopened, stamp
 from tests.comparing import assert_same, data_files, rows_of, run_sql, statement_of
 
 JOBS = {
@@ -107,6 +108,16 @@ def test_each_landed_file_is_loaded_once(spark, warehouse, odd_dir, tmp_path):
     assert job.warehouse.read(ingest.LANDED_DETAIL_TABLE).count() == sum(expected["loaded_rows"].to_pylist())
 
 
+def test_a_file_moved_in_long_after_it_was_written_is_still_loaded(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, written_on in [("recent.csv", "2024-03-04"), ("old.csv", "2023-03-04")]:
+        (landing / name).write_text(f"{HEADER}\n7,40,1,1000,1,2,3\n")
+        os.utime(landing / name, (stamp(written_on) / 1000,) * 2)
+        load_log = ingest.csv_landing(warehouse, ingest.read_landing_folder(spark, str(landing))).drain()
+    assert rows_of(load_log.select("batch_id", "loaded_rows")) == [(0, 1), (1, 1)]
+
+
 def test_messages_without_a_key_are_quarantined_once(feed):
     messages = [message(1, "2024-03-04"), message(2, "2024-03-04", block_id=None)]
     messages.append(message(3, "2024-03-04", time_stamp=None))
