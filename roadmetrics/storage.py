@@ -65,6 +65,15 @@ def make_folder(spark: SparkSession, location: str) -> None:
     system.mkdirs(path)
 
 
+def rename_parts(spark: SparkSession, folder: str, suffix: str, new_suffix: str) -> None:
+    """Give the part files that Spark has just written into ``folder`` the ending that their format calls for."""
+    system, pattern = _locate(spark, f"{folder}/part-*{suffix}")
+    for status in system.globStatus(pattern):
+        renamed = status.getPath().toString().removesuffix(suffix) + new_suffix
+        if not system.rename(status.getPath(), _locate(spark, renamed)[1]):
+            raise OSError(f"could not create {renamed}")
+
+
 def write_marker(spark: SparkSession, location: str, text: str = "") -> None:
     """Write a one-line file that records progress."""
     system, path = _locate(spark, location)
