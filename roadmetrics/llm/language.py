@@ -118,13 +118,13 @@ def identify_language(documents: DataFrame, model: LanguageModel, name: str = "l
     first language by name. A text that is null or has no letter gets ``und`` and 0, as does every
     text if the model knows no language. Every row is judged on its own.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(column: pa.Array) -> pa.Array:
         texts, languages, scores = texts_of(column), [], []
         while batch := list(islice(texts, _TEXTS_AT_ONCE)):
-            best, score = shared.value.predict(batch)
+            best, score = LanguageModel(**shared.value).predict(batch)
             languages += best
             scores += score.tolist()
         fields = [pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
@@ -196,16 +196,15 @@ class _Landmarks:
 
 def _moments(examples: DataFrame, landmarks: _Landmarks, languages: Sequence[str], max_gram: int) -> np.ndarray:
     """Kᵀ · [K, Y], where K is the kernel of examples and landmarks and Y marks each example's language."""
-    shared = examples.sparkSession.sparkContext.broadcast(landmarks)
+    shared = examples.sparkSession.sparkContext.broadcast(landmarks.packed)
     shape = (len(landmarks.packed), len(landmarks.packed) + len(languages))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
+        total, known = np.zeros(shape), _Landmarks(shared.value)
         for batch in batches:
             for start in range(0, len(batch), 4 * _TEXTS_AT_ONCE):
                 rows = batch.slice(start, 4 * _TEXTS_AT_ONCE)
-                unit_rows = shared.value.unit_rows([spectrum(text, max_gram) for text in texts_of(rows["text"])])
-                kernel = shared.value.kernel(unit_rows)
+                kernel = known.kernel(known.unit_rows([spectrum(text, max_gram) for text in texts_of(rows["text"])]))
                 marks = [[label == language for language in languages] for label in rows["lang"].to_pylist()]
                 total += kernel.T @ np.hstack([kernel, marks])
         yield pa.record_batch({"total": [total.tobytes()]})

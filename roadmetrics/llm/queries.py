@@ -3,10 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmetrics.llm import language, near_duplicates, packing, substrings
+from roadmetrics.llm import bpe, language, near_duplicates, packing, pivot_search, style_tree, substrings
 from roadmetrics.llm.tables import load_corpus_table, tokenizer_file
+from roadmetrics.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without its site's template."""
+    return style_tree.extract_main_text(load_corpus_table(spark, data_dir, "pages"))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +52,27 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return substrings.remove_repeated_passages(documents, min_words=13).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of byte-level tokens, with digests of their ids and of the bytes they decode to."""
+    ranks = bpe.load_ranks(tokenizer_file(BYTE_RANKS))
+    encoded = bpe.encode_texts(load_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    return bpe.decode_ids(encoded, ranks).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by a rule or else by the words in it."""
+    judged = judge_urls(load_corpus_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "strict_hits", "soft_hits")
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 50, the five others with the highest inner product."""
+    vectors = pivot_search.quantize(load_corpus_table(spark, data_dir, "embeddings"))
+    return pivot_search.search(pivot_search.build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
