@@ -39,9 +39,10 @@ def adjusted_block_index(raw: DataFrame, tolerance: float = 1e-7) -> DataFrame:
         tolerance=tolerance,
     )
 
-    @F.pandas_udf("double")
-    def expected_total(times: pd.Series) -> pd.Series:
-        return times.map(lambda own: (overall_mean + hour_effects[np.searchsorted(hour_numbers, own)]).sum())
+    @F.arrow_udf("double")
+    def expected_total(times: pa.Array) -> pa.Array:
+        expected = overall_mean + hour_effects[np.searchsorted(hour_numbers, times.flatten().to_numpy())]
+        return pa.array(np.bincount(times.value_parent_indices().to_numpy(), expected, len(times)))
 
     effects = blocks.withColumn("effect", (F.col("total") - expected_total("times")) / (F.col("cell_count") + 1))
     return effects.select(

@@ -1,24 +1,14 @@
 """How blocks hang together, learned from their congestion alone, as no table says where they lie."""
 
-import numpy as np
-import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadmetrics.functions import clock
-from roadmetrics.operators.correlation import SERIES_PER_TILE, LinkRule, as_series, link_summaries, strongest_links
+from roadmetrics.operators.correlation import SERIES_PER_TILE, LinkRule, as_series, link_summaries
 from roadmetrics.operators.graphs import component_roots
-from roadmetrics.operators.joins import look_up
 from roadmetrics.storage import checkpoint
-from roadmetrics.timeseries.habits import with_excess
 from roadmetrics.timeseries.series import index_series
 
 MOVE_TOGETHER = LinkRule(min_correlation=0.9, min_shared=24)
-SHARE_JAMS = LinkRule(min_correlation=0.3, min_shared=24, min_standard_errors=5)
-
-# A slot's trend is the mean index over this many slots to either side.
-TREND_SLOTS = 12
 
 
 def co_congestion_groups(raw: DataFrame, rule: LinkRule = MOVE_TOGETHER, tile_size: int = SERIES_PER_TILE) -> DataFrame:
@@ -36,86 +26,3 @@ def co_congestion_groups(raw: DataFrame, rule: LinkRule = MOVE_TOGETHER, tile_si
     )
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return members.join(sizes, "group_id").selectExpr("id AS block_id", "group_id", "group_size", "link_count")
-
-
-def infer_jam_spread(raw: DataFrame, rule: LinkRule = SHARE_JAMS, max_lag_slots: int = 12) -> DataFrame:
-    """Which blocks pass jams on to which, and after how many minutes.
-
-    Rush hours and network-wide events move all blocks at once, so they are taken out first. Blocks
-    whose remaining hourly surprises are correlated, and not just through blocks between them, are
-    neighbours. These are timed on the five-minute grid: the lag with the highest correlation
-    tells which block leads. Neighbours without a lead give no row.
-    """
-    series = checkpoint(as_series(_hourly_surprises(raw), "block_id", "hour_no", "surprise"))
-    neighbours = strongest_links(series, rule).select("id", "other_id")
-    return (
-        _best_lags(neighbours, index_series(raw, "slot_no"), max_lag_slots)
-        .where("lag != 0 AND correlation > 0")
-        .selectExpr(
-            "IF(lag > 0, id, other_id) AS source_block",
-            "IF(lag > 0, other_id, id) AS target_block",
-            f"abs(lag) * {clock.SLOT // 60} AS lag_minutes",
-            "correlation",
-            "shared_slots",
-        )
-    )
-
-
-def _hourly_surprises(raw: DataFrame) -> DataFrame:
-    """Each hour's index less the block's habit at that time of day, and less the network's median surprise."""
-    own = checkpoint(with_excess(index_series(raw, "hour_no")).select("block_id", "hour_no", "excess"))
-    # The median of a handful of blocks would be one of their own jams rather than the network's.
-    common = own.groupBy("hour_no").agg(F.expr("IF(count(*) >= 10, percentile_approx(excess, 0.5, 100), 0) AS common"))
-    return look_up(own, common, ["hour_no"]).selectExpr("block_id", "hour_no", "excess - common AS surprise")
-
-
-def _best_lags(pairs: DataFrame, slots: DataFrame, max_lag: int) -> DataFrame:
-    """Per pair, the ``lag`` in slots by which ``other_id`` best follows ``id``. Work is split by pair and day."""
-    by_day = slots.select(
-        "block_id",
-        clock.interval_number("slot_no", clock.SLOTS_PER_DAY).alias("day_no"),
-        F.pmod("slot_no", F.lit(clock.SLOTS_PER_DAY)).cast("short").alias("slot"),
-        F.col("exponent").cast("float"),
-    )
-    days = checkpoint(as_series(by_day, "block_id", "slot", "exponent", per=["day_no"]))
-
-    @F.pandas_udf("xy array<double>, xx array<double>, yy array<double>, n array<double>")
-    def lagged_sums(times: pd.Series, values: pd.Series, other_times: pd.Series, others: pd.Series) -> pd.DataFrame:
-        x, has_x = _quick_swings(times, values)
-        y, has_y = _quick_swings(other_times, others)
-        factors = {"xy": (x, y), "xx": (x * x, has_y), "yy": (has_x, y * y), "n": (has_x, has_y)}
-        sums = {name: np.einsum("ds,dsl->dl", a, _around(b, max_lag)) for name, (a, b) in factors.items()}
-        return pd.DataFrame({name: list(per_lag) for name, per_lag in sums.items()})
-
-    return (
-        pairs.join(days, "id")
-        .join(days.toDF("other_id", "day_no", "other_times", "others"), ["other_id", "day_no"])
-        .select("id", "other_id", lagged_sums("times", "values", "other_times", "others").alias("sums"))
-        .selectExpr("id", "other_id", "sums.*", f"sequence({-max_lag}, {max_lag}) AS lag")
-        .selectExpr("id", "other_id", "inline(arrays_zip(lag, xy, xx, yy, n))")
-        .groupBy("id", "other_id", "lag")
-        .agg(
-            F.expr("try_divide(sum(xy), sqrt(sum(xx) * sum(yy))) AS correlation"),
-            F.expr("bigint(sum(n)) AS shared_slots"),
-        )
-        .groupBy("id", "other_id")
-        .agg(F.expr("max(struct(correlation, -abs(lag) AS nearness, lag, shared_slots)) AS best"))
-        .select("id", "other_id", "best.*")
-    )
-
-
-def _quick_swings(times: pd.Series, values: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """Days as matrix rows with 0 in the gaps, and a matrix with 1 where there is a value.
-
-    Each value is taken less the mean around it. Slow waves look alike at any lag and would blur the timing.
-    """
-    grid, present = np.zeros((2, len(times), clock.SLOTS_PER_DAY))
-    at = np.repeat(np.arange(len(times)), times.map(len)), np.concatenate(times.tolist())
-    grid[at], present[at] = np.concatenate(values.tolist()), 1
-    total, count = (_around(matrix, TREND_SLOTS).sum(axis=2) for matrix in (grid, present))
-    return present * (grid - total / np.maximum(count, 1)), present
-
-
-def _around(days: np.ndarray, reach: int) -> np.ndarray:
-    """For each day and slot, the values from ``reach`` slots before to ``reach`` slots after it."""
-    return sliding_window_view(np.pad(days, [(0, 0), (reach, reach)]), 2 * reach + 1, axis=1)

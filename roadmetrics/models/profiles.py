@@ -47,19 +47,21 @@ def similar_blocks(profiles: DataFrame, peers: int = 5, slack: float = 1.1) -> D
     return nearest_neighbours(vectors, peers, slack).withColumnRenamed("id", "block_id")
 
 
-def cluster_profiles(
-    profiles: DataFrame, clusters: int = 5, max_misplaced: float = 0.005, max_steps: int = 300
-) -> Clustering:
+def cluster_profiles(profiles: DataFrame, clusters: int = 5, max_misplaced: float = 0.005) -> Clustering:
     """Sort blocks into types by k-means, until no more than a share ``max_misplaced`` lie nearer to another mean.
 
     The search starts from equally large groups cut by mean congestion and only ever improves on
-    them, so it needs no seed. A cluster that runs empty restarts at the worst-fitting block.
+    them, so it needs no seed and no limit on its steps. A cluster that runs empty restarts at the
+    worst-fitting block.
     """
     profiles = checkpoint_summary(profiles)
     size = profiles.count()
     assigned = _equal_groups(profiles, size, clusters)
     means, _ = _regroup(assigned, F.col("cluster_no"))
-    for _ in range(max_steps if size else 0):
+    # Means can come round again only where blocks swap between clusters that rounding alone tells apart.
+    visited = []
+    while size and means not in visited[:-1]:
+        visited.append(means)
         centres = list(means.values())
         restarts = _worst_fitting(profiles, centres) if len(centres) < clusters else []
         nearest = _nearest(centres + restarts)["cluster_no"]

@@ -14,6 +14,7 @@ from roadmetrics.models import (
     forecast,
     imputation,
     jam_onset,
+    jam_spread,
     network,
     profiles,
     sensor_faults,
@@ -55,7 +56,7 @@ def co_congestion_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_jam_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which blocks pass jams on to which, and how fast."""
-    return network.infer_jam_spread(load_readings(spark, data_dir))
+    return jam_spread.infer_jam_spread(load_readings(spark, data_dir))
 
 
 def detect_sensor_faults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,20 +3,25 @@
 A real incident moves speed, index and travel time together, away from the block's habit. A fault
 makes the fields of a reading contradict each other, or freeze. There are no labels, so what is
 normal for each sign is learned from all block days, by statistics that the bad days hardly move.
+
+A drifting sensor can spoil most of its block's days, so the speed that a block reports for its
+index is not measured against all of them. It is anchored to the block's first well-observed days.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmetrics.cleaning import MAX_INDEX, MIN_INDEX, enrich
 from roadmetrics.functions import clock
 from roadmetrics.models.speed_curve import SpeedCurves
+from roadmetrics.operators.joins import look_up
 from roadmetrics.storage import checkpoint
 from roadmetrics.timeseries.habits import with_excess
 
 # The signs of a fault, each with the least spread assumed for it: a spotless network should not
-# make a trifle look alarming. The first two are logarithms of ratios, the others shares of a day.
+# make a trifle look alarming. The first three are logarithms of ratios, the others shares of a day.
 FAULT_SIGNS = {
+    "drifting_speed": 0.012,
     "speed_against_index": 0.02,
     "speed_against_travel": 0.01,
     "frozen_speed": 0.02,
@@ -24,6 +29,16 @@ FAULT_SIGNS = {
     "wrong_clock": 0.03,
 }
 
+# The signs that are measured from a block's anchor, the median of its first days with so many readings.
+ANCHORED_SIGNS = ("drifting_speed", "speed_against_index")
+ANCHOR_DAYS, ANCHOR_READINGS = 7, 12
+
+# An offset is a drift once it has lasted for this many days with readings.
+DRIFT_DAYS = 3
+
+# A day's offset of the whole network is a mean of clipped offsets, with this many sound blocks added.
+SOUND_BLOCKS, CLIPPED_OFFSET = 20, 0.1
+
 # The sign of an incident: the index points by which the day's worst hour exceeds the block's habit.
 INCIDENT_SIGN, LEAST_INCIDENT_SPREAD = "worst_excess", 0.25
 
@@ -44,13 +59,16 @@ def detect_sensor_faults(raw: DataFrame, fault_above: float = 5.0, incident_abov
     strongest sign on a faulty day.
     """
     readings = enrich(raw)
-    days = checkpoint(block_day_signs(SpeedCurves.fit(readings).attach(readings)))
+    days = checkpoint(_anchored(block_day_signs(SpeedCurves.fit(readings).attach(readings))))
     least_spreads = {**FAULT_SIGNS, INCIDENT_SIGN: LEAST_INCIDENT_SPREAD}
-    quartiles = days.agg(*(F.percentile_approx(sign, [0.25, 0.5, 0.75]).alias(sign) for sign in least_spreads)).first()
+    # Drift would widen the spread of the anchored signs itself, but hardly that of their daily steps.
+    usual = {sign: F.expr("daily_step / sqrt(2)" if sign in ANCHORED_SIGNS else sign) for sign in least_spreads}
+    quartiles = days.agg(*(F.percentile_approx(usual[sign], [0.25, 0.5, 0.75]).alias(sign) for sign in usual)).first()
 
     def score(sign: str) -> Column:
         low, middle, high = quartiles[sign] or (0.0, 0.0, 0.0)
-        return (F.col(sign) - middle) / max((high - low) / NORMAL_QUARTILE_RANGE, least_spreads[sign])
+        offset = F.col(sign) - (0 if sign in ANCHORED_SIGNS else middle)
+        return offset / max((high - low) / NORMAL_QUARTILE_RANGE, least_spreads[sign])
 
     scored_signs = [F.struct(F.abs(score(sign)).alias("score"), F.lit(sign).alias("sign")) for sign in FAULT_SIGNS]
     is_faulty = F.col("strongest.score") > fault_above
@@ -67,12 +85,10 @@ def detect_sensor_faults(raw: DataFrame, fault_above: float = 5.0, incident_abov
 
 
 def block_day_signs(readings: DataFrame) -> DataFrame:
-    """The signs of each block day, from enriched readings with their speed curves attached."""
+    """Each block day's ``level`` of speed for its index and its other signs, from readings with their curves."""
+    # At either end of its scale the index no longer follows the speed.
+    level = f"IF(exponent > {MIN_INDEX} AND exponent < {MAX_INDEX}, log_speed - slope * exponent, NULL)"
     per_reading = {
-        # At either end of its scale the index no longer follows the speed.
-        "speed_against_index": (
-            f"IF(exponent > {MIN_INDEX} AND exponent < {MAX_INDEX}, log_speed - free_log_speed - slope * exponent, 0)"
-        ),
         "speed_against_travel": "tanh(ln(measured_speed) + ln(go_time) - ln(golen) - ln(3.6))",
         "missing_speed": "int(log_speed IS NULL)",
         "wrong_clock": f"int(abs(pmod(slot_no, {clock.SLOTS_PER_DAY}) + 1 - period) > 1)",
@@ -81,16 +97,42 @@ def block_day_signs(readings: DataFrame) -> DataFrame:
     hours = readings.groupBy("block_id", "hour_no").agg(
         F.count("*").alias("record_count"),
         F.avg("exponent").alias("exponent"),
+        F.expr(f"sum({level})").alias("level_sum"),
+        F.expr(f"count({level})").alias("levels"),
         F.expr(f"IF({is_frozen}, count(*), 0)").alias("frozen_speed"),
         *(F.expr(f"sum({value})").alias(sign) for sign, value in per_reading.items()),
     )
-    diluted_count = f"(sum(record_count) + {PRIOR_READINGS})"
+    summed, diluted_count = ["frozen_speed", *per_reading], f"(sum(record_count) + {PRIOR_READINGS})"
     return (
         with_excess(hours)
         .groupBy("block_id", "day_no")
         .agg(
             F.sum("record_count").alias("record_count"),
             F.expr("coalesce(max(excess), 0)").alias(INCIDENT_SIGN),
-            *(F.expr(f"coalesce(sum({sign}), 0) / {diluted_count}").alias(sign) for sign in FAULT_SIGNS),
+            F.sum("levels").alias("levels"),
+            F.expr("try_divide(sum(level_sum), sum(levels))").alias("level"),
+            *(F.expr(f"coalesce(sum({sign}), 0) / {diluted_count} AS {sign}") for sign in summed),
+        )
+    )
+
+
+def _anchored(days: DataFrame) -> DataFrame:
+    """Add the anchored signs: the day's offset from the block's anchor and the network, and the part that lasts."""
+    block = Window.partitionBy("block_id")
+    seniority = F.row_number().over(block.orderBy(F.desc(F.least("levels", F.lit(ANCHOR_READINGS))), "day_no"))
+    offsets = checkpoint(
+        days.withColumn("early_level", F.when(seniority <= ANCHOR_DAYS, F.col("level"))).withColumn(
+            "offset", F.col("level") - F.median("early_level").over(block)
         )
     )
+    clipped = f"IF(abs(offset) > {CLIPPED_OFFSET}, sign(offset) * {CLIPPED_OFFSET}, offset)"
+    network = offsets.groupBy("day_no").agg(F.expr(f"sum({clipped}) / (count(offset) + {SOUND_BLOCKS}) AS common"))
+    own = F.expr(f"coalesce((offset - common) * levels / (levels + {PRIOR_READINGS}), 0)")
+    in_order = Window.partitionBy("block_id", F.isnull("level")).orderBy("day_no")
+    recent = [F.lag("speed_against_index", back, 0.0).over(in_order) for back in range(DRIFT_DAYS)]
+    lasting = F.greatest(F.least(*recent), F.lit(0.0)) + F.least(F.greatest(*recent), F.lit(0.0))
+    return (
+        look_up(offsets, network, ["day_no"])
+        .withColumn("speed_against_index", own)
+        .withColumns({"drifting_speed": lasting, "daily_step": recent[0] - recent[1]})
+    )

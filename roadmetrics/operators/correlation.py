@@ -1,15 +1,16 @@
 """Finding exactly which of many gappy series are correlated, without a row for each pair.
 
-A correlation over only the times that two series share obeys no triangle inequality, so no index
-can rule a pair out. The series are instead hashed into tiles, and one task correlates two tiles
-with a few matrix products. Arithmetic and shuffle grow with the square of the number of series,
-but not with the readings behind them, and a task's memory is fixed by the tile size.
+A correlation over only the times that two series share obeys no triangle inequality, but the
+cosine of the series with zeros in their gaps does, and it bounds the correlation. Series are
+therefore grouped into tiles of like coverage and shape. Pairs of tiles that share too few times,
+or whose cosines the bound rules out, are never fetched. One task correlates each other pair with a
+few matrix products. Where nearly all series are alike, or very gappy, the work stays quadratic.
 
 ``series`` has one row per ``id`` with the arrays ``times`` (whole numbers) and ``values``.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +18,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadmetrics.operators.graphs import maximum_spanning_forest
+from roadmetrics.operators.joins import look_up
+from roadmetrics.operators.ordering import with_running_total
+from roadmetrics.storage import checkpoint
 
-# Every tile is shuffled once for each other tile, so tiles are as large as a task's memory allows.
-SERIES_PER_TILE = 4096
+SERIES_PER_TILE = 2048
 POINTS_PER_TILE = 4_000_000
 
+# Shapes are told apart by typical series from a sample. How many there are affects only how much is skipped.
+MIN_SHAPES, MAX_SHAPES, SHAPE_SAMPLE = 4, 32, 128
+
 # The size of one matrix product.
 SERIES_PER_STRIP = 256
 TIMES_PER_PRODUCT = 1024
@@ -30,22 +35,23 @@ TIMES_PER_PRODUCT = 1024
 # A spread this small next to the sum of squares is the rounding error of a constant series.
 CONSTANT_SPREAD = 1e-12
 
+_ROUNDING = 1e-6
+_OUTLINE = (
+    "tile bigint, times array<bigint>, centre array<double>, radius double, "
+    "shortest bigint, top_energy array<double>"
+)
+
 
 @dataclass(frozen=True)
 class LinkRule:
-    """Two series are linked if they share enough times and their Pearson correlation there is high enough.
-
-    ``min_standard_errors`` asks more of short series, which correlate by chance more easily.
-    """
+    """Two series are linked if they share enough times and their Pearson correlation there is high enough."""
 
     min_correlation: float
     min_shared: int
-    min_standard_errors: float = 0
 
-    def holds(self, correlation: np.ndarray, shared: np.ndarray) -> np.ndarray:
-        """Which pairs are linked. An undefined correlation is no link."""
-        beyond_chance = correlation * np.sqrt(shared) >= self.min_standard_errors
-        return (shared >= self.min_shared) & (correlation >= self.min_correlation) & beyond_chance
+    def __post_init__(self) -> None:
+        if self.min_correlation <= 0 or self.min_shared < 2:
+            raise ValueError("a link needs a positive correlation over at least two times")
 
 
 def as_series(points: DataFrame, key: str, time: str, value: str, per: Sequence[str] = ()) -> DataFrame:
@@ -60,21 +66,44 @@ def as_series(points: DataFrame, key: str, time: str, value: str, per: Sequence[
     )
 
 
-def strongest_links(series: DataFrame, rule: LinkRule, tile_size: int = SERIES_PER_TILE) -> DataFrame:
-    """The links that no chain of stronger links explains: ``id``, a greater ``other_id`` and ``correlation``.
+def into_tiles(series: DataFrame, rule: LinkRule, tile_size: int = SERIES_PER_TILE) -> DataFrame:
+    """The series that can have a link at all, each with its ``tile``.
 
-    They form the maximum spanning forest (Chow and Liu, 1968), so there are fewer than there are
-    series. A link that is the weakest of a cycle within one task never leaves that task.
+    A series goes with the typical one that it is most like. Each such shape is cut into tiles in
+    the order of when, and then how long, its series run.
     """
+    usable = series.where(f"size(times) >= {rule.min_shared} AND array_max(values) - array_min(values) > 1e-12")
+    sample = usable.orderBy(F.xxhash64("id")).limit(SHAPE_SAMPLE).toArrow().to_pandas()
+    typical = _typical(sample, min(max(2 * usable.count() // tile_size, MIN_SHAPES), MAX_SHAPES))
+
+    @F.pandas_udf("int")
+    def shape(times: pd.Series, values: pd.Series) -> pd.Series:
+        rows = pd.DataFrame({"times": times, "values": values})
+        return pd.Series(np.concatenate([_Points(part).cosines(typical).argmax(axis=1) for part in _strips(rows)]))
+
+    room = F.greatest(F.size("times"), F.lit(POINTS_PER_TILE // tile_size))
+    order = [F.expr(f"sort_array(times)[int(size(times) / 2)] DIV {TIMES_PER_PRODUCT}"), F.size("times"), "id"]
+    filled = with_running_total(usable.withColumn("shape", shape("times", "values")), "filled", room, order, ["shape"])
+    return checkpoint(filled.selectExpr("id", "times", "values", f"xxhash64(shape, filled DIV {POINTS_PER_TILE}) tile"))
+
 
-    def thin_out(ids: np.ndarray, links: pd.DataFrame) -> pd.DataFrame:
-        one, other = np.sort(links[["one", "other"]], axis=1).T
-        correlation = links["correlation"].to_numpy()
-        kept = _spanning_links(len(ids), one, other, np.lexsort((other, one, correlation))[::-1])
-        return pd.DataFrame({"id": ids[one[kept]], "other_id": ids[other[kept]], "correlation": correlation[kept]})
+def tile_pairs(tiled: DataFrame, rule: LinkRule) -> DataFrame:
+    """The ``left_tile`` and ``right_tile`` between which a link is possible, and the least cosine it would need."""
 
-    candidates = _per_tile_pair(series, rule, tile_size, thin_out, "id string, other_id string, correlation double")
-    return maximum_spanning_forest(candidates, "correlation")
+    @F.pandas_udf("double")
+    def needed(left: pd.DataFrame, right: pd.DataFrame) -> pd.Series:
+        pairs = zip(left.to_dict("records"), right.to_dict("records"))
+        return pd.Series([_needed_cosine(one, other, rule) for one, other in pairs], dtype=float)
+
+    outlines = checkpoint(tiled.groupBy("tile").applyInPandas(_outline, _OUTLINE)).select(F.struct("*"))
+    overlapping = "one.times[0] <= element_at(other.times, -1) AND other.times[0] <= element_at(one.times, -1)"
+    return (
+        outlines.toDF("one")
+        .join(outlines.toDF("other"), F.expr(f"one.tile <= other.tile AND {overlapping}"))
+        .select("one.tile", "other.tile", needed.asNondeterministic()("one", "other"))
+        .toDF("left_tile", "right_tile", "needed")
+        .where("needed IS NOT NULL")
+    )
 
 
 def link_summaries(series: DataFrame, rule: LinkRule, tile_size: int = SERIES_PER_TILE) -> DataFrame:
@@ -84,96 +113,129 @@ def link_summaries(series: DataFrame, rule: LinkRule, tile_size: int = SERIES_PE
     there, and as ``root`` the smallest id that those links connect it to.
     """
 
-    def summarise(ids: np.ndarray, links: pd.DataFrame) -> pd.DataFrame:
-        one, other = links["one"].to_numpy(), links["other"].to_numpy()
-        degree = np.bincount(np.concatenate([one, other]), minlength=len(ids))
-        roots = ids[_least_connected(len(ids), one, other)]
-        return pd.DataFrame({"id": ids, "root": roots, "links": degree})[degree > 0]
-
-    return _per_tile_pair(series, rule, tile_size, summarise, "id string, root string, links bigint")
-
-
-def _per_tile_pair(
-    series: DataFrame,
-    rule: LinkRule,
-    tile_size: int,
-    report: Callable[[np.ndarray, pd.DataFrame], pd.DataFrame],
-    schema: str,
-) -> DataFrame:
-    """Call ``report`` with the sorted ids of a pair of tiles and some of their links, as positions in those ids."""
-    tiles = _tile_count(series, tile_size)
-
-    def correlate(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def summarise(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id", ignore_index=True)
-        left, right = (rows[rows["tile"] == tile] for tile in key)
-        if left.empty or right.empty:
-            return pd.DataFrame()
-        return pd.concat(
-            report(rows["id"].to_numpy(), links[links["one"] < links["other"]] if key[0] == key[1] else links)
-            for links in _links(left, right, rule)
-        )
-
-    return (
-        series.where(F.size("times") >= rule.min_shared)
-        .withColumn("tile", F.expr(f"pmod(xxhash64(id), {tiles})"))
-        .withColumn("partner", F.expr(f"explode(sequence(0L, {tiles - 1}L))"))
-        .selectExpr("*", "least(tile, partner) AS left_tile", "greatest(tile, partner) AS right_tile")
-        .groupBy("left_tile", "right_tile")
-        .applyInPandas(correlate, schema)
-    )
-
-
-def _tile_count(series: DataFrame, tile_size: int) -> int:
-    """Enough tiles to keep each within its limits and, unless they get tiny, to give every core a pair."""
-    count, points = series.selectExpr("count(*)", "coalesce(sum(size(times)), 0)").first()
-    for_all_cores = math.sqrt(2 * series.sparkSession.sparkContext.defaultParallelism)
-    return math.ceil(max(1, count / tile_size, points / POINTS_PER_TILE, min(for_all_cores, count / SERIES_PER_STRIP)))
-
-
-def _links(left: pd.DataFrame, right: pd.DataFrame, rule: LinkRule) -> Iterator[pd.DataFrame]:
-    """The links between two tiles by their row labels, for one strip of the left tile at a time."""
-    right_points = _centred_points(right)
-    for start in range(0, len(left), SERIES_PER_STRIP):
-        strip = left.iloc[start : start + SERIES_PER_STRIP]
-        correlation, shared = _correlations(_centred_points(strip), right_points, (len(strip), len(right)))
-        at = np.nonzero(rule.holds(correlation, shared))
-        yield pd.DataFrame({"one": strip.index[at[0]], "other": right.index[at[1]], "correlation": correlation[at]})
-
-
-def _correlations(left: pd.DataFrame, right: pd.DataFrame, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Correlation (NaN if undefined) and number of shared times of each left series with each right one."""
-    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums = np.zeros((6, *shape))
-    times = np.unique(left["time"])
-    for start in range(0, len(times), TIMES_PER_PRODUCT):
-        span = times[start : start + TIMES_PER_PRODUCT]
-        x, has_x = _dense(left, shape[0], span)
-        y, has_y = _dense(right, shape[1], span)
-        factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
-        sums += [a @ b.T for a, b in factors]
+        left, right = (rows[rows["tile"] == tile] for tile in key[:2])
+        ids, summaries = rows["id"].to_numpy(), [pd.DataFrame()]
+        for one, other in _links(left, right, rule, needed=key[2]):
+            degree = np.bincount(np.concatenate([one, other]), minlength=len(ids))
+            roots = ids[_least_connected(len(ids), one, other)]
+            summaries.append(pd.DataFrame({"id": ids, "root": roots, "links": degree})[degree > 0])
+        return pd.concat(summaries)
+
+    tiled = into_tiles(series, rule, tile_size)
+    sides = tile_pairs(tiled, rule).withColumn("tile", F.expr("explode(array_distinct(array(left_tile, right_tile)))"))
+    dealt = look_up(tiled, sides, ["tile"]).groupBy("left_tile", "right_tile", "needed")
+    return dealt.applyInPandas(summarise, "id string, root string, links bigint")
+
+
+class _Points:
+    """Series less their means and scaled to length 1, as one list of points in time order."""
+
+    def __init__(self, series: pd.DataFrame):
+        lengths, times = series["times"].map(len).to_numpy(), np.concatenate(series["times"].tolist())
+        rows, values = np.repeat(np.arange(len(series)), lengths), np.concatenate(series["values"].tolist())
+        values = values - (np.bincount(rows, values) / lengths)[rows]
+        values /= np.sqrt(np.bincount(rows, values**2))[rows]
+        order = np.argsort(times)
+        self.count, self.rows, self.times, self.values = len(series), rows[order], times[order], values[order]
+        self.distinct_times = self.times[np.flatnonzero(np.diff(self.times, prepend=self.times[0] - 1))]
+
+    def beside(self, other: "_Points") -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Both as matrices over a span of their common times: values with 0 in the gaps, and 1 where there is one."""
+        common = np.intersect1d(self.distinct_times, other.distinct_times, assume_unique=True)
+        for start in range(0, len(common), TIMES_PER_PRODUCT):
+            span = common[start : start + TIMES_PER_PRODUCT]
+            yield self._dense(span), other._dense(span)
+
+    def cosines(self, other: "_Points") -> np.ndarray:
+        return sum((x @ y.T for (x, _), (y, _) in self.beside(other)), np.zeros((self.count, other.count)))
+
+    def _dense(self, span: np.ndarray) -> np.ndarray:
+        starts, ends = (np.searchsorted(self.times, span, side) for side in ("left", "right"))
+        columns = np.repeat(np.arange(len(span)), ends - starts)
+        inside = np.arange(len(columns)) + (ends - np.cumsum(ends - starts))[columns]
+        dense = np.zeros((2, len(span), self.count))
+        dense[0, columns, self.rows[inside]], dense[1, columns, self.rows[inside]] = self.values[inside], 1
+        return dense.transpose(0, 2, 1)
+
+
+def _strips(series: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    return (series.iloc[start : start + SERIES_PER_STRIP] for start in range(0, len(series), SERIES_PER_STRIP))
+
+
+def _typical(sample: pd.DataFrame, count: int) -> _Points | None:
+    """Series that are each as unlike the ones before as possible."""
+    if sample.empty:
+        return None
+    cosines, chosen = _Points(sample).cosines(_Points(sample)), [0]
+    while len(chosen) < min(count, len(sample)):
+        chosen.append(cosines[chosen].max(axis=0).argmin())
+    return _Points(sample.iloc[chosen])
+
+
+def _outline(tile: pd.DataFrame) -> pd.DataFrame:
+    """A tile's times, a cone that holds its series, and the most of a series' energy that any n points have."""
+    points = _Points(tile)
+    column = np.searchsorted(points.distinct_times, points.times)
+    centre = np.bincount(column, points.values)
+    centre /= max(np.linalg.norm(centre), CONSTANT_SPREAD)
+    nearest = np.bincount(points.rows, points.values * centre[column]).min()
+    lengths = np.bincount(points.rows)
+    top_energy = np.zeros(lengths.max() + 1)
+    for energy in np.split(points.values[np.argsort(points.rows)] ** 2, np.cumsum(lengths)[:-1]):
+        top_energy[1 : len(energy) + 1] = np.maximum(top_energy[1 : len(energy) + 1], np.cumsum(np.sort(energy)[::-1]))
+    radius = math.acos(min(nearest, 1)) if nearest > _ROUNDING else math.pi
+    top_energy = np.maximum.accumulate(top_energy)
+    return pd.DataFrame([(tile["tile"].iloc[0], points.distinct_times, centre, radius, lengths.min(), top_energy)])
+
+
+def _needed_cosine(one: Mapping, other: Mapping, rule: LinkRule) -> float | None:
+    """The cosine that a link between two tiles needs, or None if no two of their series can have it.
+
+    Leaving out the times that the other series lacks takes at most ``top_energy`` of a series'
+    energy and, by Cauchy and Schwarz, moves its mean only so far. That limits how much the
+    correlation over the shared times can exceed the cosine.
+    """
+    common, at_one, at_other = np.intersect1d(one["times"], other["times"], assume_unique=True, return_indices=True)
+    if len(common) < rule.min_shared:
+        return None
+    either = len(one["times"]) + len(other["times"]) - len(common)
+    shared = max(one["shortest"] + other["shortest"] - either, rule.min_shared)
+    variances = offsets = 1.0
+    for own, partner in ((one, other), (other, one)):
+        lost = max(min(either - partner["shortest"], len(own["top_energy"]) - 1 - shared), 0)
+        variances *= max(1 - own["top_energy"][lost] * (1 + lost / shared), 0)
+        offsets *= own["top_energy"][lost] * lost / shared
+    needed = rule.min_correlation * math.sqrt(variances) - math.sqrt(offsets) - _ROUNDING
+    between = math.acos(np.clip(one["centre"][at_one] @ other["centre"][at_other], -1, 1))
+    return needed if math.cos(max(between - one["radius"] - other["radius"], 0)) >= needed else None
+
+
+def _links(left: pd.DataFrame, right: pd.DataFrame, rule: LinkRule, needed: float) -> Iterator[np.ndarray]:
+    """The links between two tiles as their row labels, for one strip of the left tile at a time."""
+    right_points, is_one_tile = _Points(right), left.index.equals(right.index)
+    for strip in _strips(left):
+        possible = _Points(strip).cosines(right_points) >= needed
+        if is_one_tile:
+            possible &= strip.index.to_numpy()[:, None] < right.index.to_numpy()
+        rows, columns = possible.any(axis=1), possible.any(axis=0)
+        if rows.any():
+            partners = right_points if columns.all() else _Points(right[columns])
+            one, other = np.nonzero(_are_linked(_Points(strip[rows]), partners, rule) & possible[rows][:, columns])
+            yield np.stack([strip.index[rows][one], right.index[columns][other]])
+
+
+def _are_linked(left: _Points, right: _Points, rule: LinkRule) -> np.ndarray:
+    """Which left series are linked with which right ones. An undefined correlation is no link."""
+    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums = np.zeros((6, left.count, right.count))
+    for (x, has_x), (y, has_y) in left.beside(right):
+        for total, a, b in zip(sums, [has_x, x, has_x, x * x, has_x, x], [has_y, has_y, y, has_y, y * y, y]):
+            total += a @ b.T
     spread_x, spread_y = n * sum_xx - sum_x**2, n * sum_yy - sum_y**2
     varies = (spread_x > CONSTANT_SPREAD * n * sum_xx) & (spread_y > CONSTANT_SPREAD * n * sum_yy)
-    return (n * sum_xy - sum_x * sum_y) / np.sqrt(np.where(varies, spread_x * spread_y, np.nan)), n.astype(np.int64)
-
-
-def _centred_points(tile: pd.DataFrame) -> pd.DataFrame:
-    """A tile as (row, time, value), each series less its mean so that sums of squares stay accurate."""
-    return pd.DataFrame(
-        {
-            "row": np.repeat(np.arange(len(tile)), tile["times"].map(len)),
-            "time": np.concatenate(tile["times"].tolist()),
-            "value": np.concatenate([values - values.mean() for values in tile["values"]]),
-        }
-    )
-
-
-def _dense(points: pd.DataFrame, rows: int, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The values at ``times`` as a matrix with 0 in the gaps, and a matrix with 1 where there is a value."""
-    column = pd.Index(times).get_indexer(points["time"])
-    inside = points[column >= 0]
-    values, present = np.zeros((2, rows, len(times)))
-    values[inside["row"], column[column >= 0]] = inside["value"]
-    present[inside["row"], column[column >= 0]] = 1
-    return values, present
+    correlation = (n * sum_xy - sum_x * sum_y) / np.sqrt(np.where(varies, spread_x * spread_y, np.nan))
+    return (n >= rule.min_shared) & (correlation >= rule.min_correlation)
 
 
 def _least_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -184,15 +246,3 @@ def _least_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarra
         np.minimum.at(least, other, least[one])
         least = least[least]
     return least
-
-
-def _spanning_links(size: int, one: np.ndarray, other: np.ndarray, best_first: np.ndarray) -> np.ndarray:
-    """Which of the links between ``size`` positions make up their best spanning forest."""
-    kept, tree = np.zeros(len(one), bool), np.arange(size)
-    while len(best_first):
-        ends = np.column_stack([tree[one[best_first]], tree[other[best_first]]])
-        _, first_mention = np.unique(ends, return_index=True)
-        kept[best_first[first_mention // 2]] = True
-        tree = _least_connected(size, one[kept], other[kept])
-        best_first = best_first[tree[one[best_first]] != tree[other[best_first]]]
-    return kept

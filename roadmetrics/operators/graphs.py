@@ -1,4 +1,4 @@
-"""Connected components and spanning forests, by joins and aggregations alone.
+"""Connected components, by joins and aggregations alone.
 
 The number of steps grows with the logarithm of a component's size, not with the length of its
 chains, and no step gathers a component or a node's neighbours in one place.
@@ -21,31 +21,6 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return edges
 
 
-def maximum_spanning_forest(links: DataFrame, weight: str) -> DataFrame:
-    """Of the links between ``id`` and ``other_id``, the heaviest set that connects the same nodes without a cycle.
-
-    In each step every tree takes the heaviest link that leaves it (Borůvka, 1926). Ties go to the greater ids.
-    """
-    ends = ["tree", "other_tree"]
-    between_trees = checkpoint(links.select(F.struct(weight, "id", "other_id"), "id", "other_id").toDF("link", *ends))
-    forest = between_trees.limit(0)
-    while not between_trees.isEmpty():
-        taken = checkpoint(
-            between_trees.withColumn("end", F.explode(F.array(*ends)))
-            .groupBy("end")
-            .agg(F.max(F.struct("link", *ends)).alias("heaviest"))
-            .select("heaviest.*")
-            .distinct()
-        )
-        forest = forest.unionByName(taken)
-        roots = component_roots(taken.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")))
-        for end in ends:
-            joined = between_trees.join(roots.select(F.col("node").alias(end), "root"), end, "left")
-            between_trees = joined.withColumn(end, F.coalesce("root", end)).drop("root")
-        between_trees = checkpoint(between_trees.where("tree != other_tree"))
-    return forest.select("link.id", "link.other_id", f"link.{weight}")
-
-
 def _with_least_root(edges: DataFrame, end: str) -> DataFrame:
     """Add ``least``: the smallest root of one end of each edge, or that end itself if it has none."""
     least = edges.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("least"))

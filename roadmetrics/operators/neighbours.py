@@ -1,119 +1,139 @@
-"""Nearest neighbours of every vector, by cells around pivots (after Lu et al., 2012).
+"""Nearest neighbours of every vector, by a tree of cells around pivots (after Lu et al., 2012).
 
-Each vector first searches the cell of its nearest pivot. It then visits only those other cells
-whose border lies closer than the last neighbour it found, which is enough to miss none.
+A cell is split among a few of its own vectors, and the parts again until all are small, so there
+is one path at every size. Each vector first searches its own leaf. It then descends the tree once
+more, into only those cells whose border lies closer than the last neighbour it found, which is
+enough to miss none.
 """
 
-import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmetrics.storage import checkpoint
 
-VECTORS_PER_CELL = 2000
+VECTORS_PER_CELL = 1024
+PIVOTS_PER_CELL = 12
 
-# Pivots travel to every task. Past this many, cells grow instead and are searched tile by tile.
-MAX_PIVOTS = 2048
+_ROUNDING = 1e-9
+_MOVED = "id string, vector array<double>, cell bigint, radius double, bound double, part bigint"
 
 
-def nearest_neighbours(
-    vectors: DataFrame, k: int, slack: float = 1.0, cell_size: int = VECTORS_PER_CELL
-) -> DataFrame:
+@dataclass(frozen=True)
+class _Tree:
+    """Level by level the ``pivots`` of each ``cell`` that was split, and the vectors of the leaves."""
+
+    levels: list[DataFrame]
+    members: DataFrame
+
+
+def nearest_neighbours(vectors: DataFrame, k: int, slack: float = 1.0, cell_size: int = VECTORS_PER_CELL) -> DataFrame:
     """For rows of ``id`` and ``vector``, up to ``k`` rows each of ``place``, ``peer_id`` and Euclidean ``distance``.
 
     With a ``slack`` of 1 the neighbours are exact. A larger one visits fewer cells, and every
     distance is then at most ``slack`` times that of the true neighbour at its place.
     """
-    vectors = checkpoint(vectors)
-    cells = min(MAX_PIVOTS, math.ceil(vectors.count() / cell_size))
-    if cells <= 1:
-        homes = vectors.withColumn("cell", F.lit(0))
-        return _closest(_search(homes, homes, k, cell_size), k)
-
-    drawn = vectors.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(cells)
-    pivots = np.array([row.vector for row in drawn.collect()])
-    homes = checkpoint(vectors.withColumn("cell", _home_cell(pivots)("vector")))
+    at_root = checkpoint(vectors.selectExpr("id", "vector", "0L AS cell", "double('inf') AS bound"))
     # Of any number of identical vectors, only the k + 1 smallest ids can be anybody's neighbours.
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    members = homes.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no")
-
-    at_home = checkpoint(_closest(_search(homes, members, k, cell_size), k))
-    radii = at_home.where(F.col("place") == k).select("id", (F.col("distance") / slack).alias("radius"))
-    visits = (
-        homes.join(radii, "id", "left")
-        .fillna(math.inf, ["radius"])
-        .select("id", "vector", F.explode(_cells_within(pivots)("vector", "cell", "radius")).alias("cell"))
+    tree = _grow(at_root.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}"), k, max(cell_size, k + 1))
+
+    homes = checkpoint(_descend(tree, at_root.withColumn("radius", F.lit(None).cast("double")), k))
+    last_at_home = _closest(_search(homes, tree.members, k, cell_size), k).where(F.col("place") == k)
+    bounded = homes.join(last_at_home, "id", "left").selectExpr(
+        "id", "vector", "0L AS cell", "bound", f"least(distance / {slack}, bound) AS radius"
     )
-    return _closest(at_home.drop("place").unionByName(_search(visits, members, k, cell_size)), k)
+    return _closest(_search(checkpoint(_descend(tree, bounded, k)), tree.members, k, cell_size), k)
 
 
-def _closest(found: DataFrame, k: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "peer_id"))
-    return found.select("id", place.alias("place"), "peer_id", "distance").where(F.col("place") <= k)
+def _grow(rows: DataFrame, k: int, cell_size: int) -> _Tree:
+    levels, leaves = [], []
+    drawn = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("cell", "vector"), "vector"))
+    while not levels or not rows.isEmpty():
+        chosen = rows.select("cell", "vector").distinct().withColumn("drawn", drawn)
+        chosen = chosen.where(F.col("drawn") <= max(PIVOTS_PER_CELL, k + 1))
+        pivots = F.flatten(F.sort_array(F.collect_list("vector"))).alias("pivots")
+        levels.append(checkpoint(chosen.groupBy("cell").agg(pivots)))
+        placed = checkpoint(_step(rows.withColumn("radius", F.lit(None).cast("double")), levels[-1], k))
+        sized = placed.join(placed.groupBy("cell").count(), "cell")
+        leaves.append(sized.where(F.col("count") <= cell_size).select("cell", "id", "vector"))
+        rows = sized.where(F.col("count") > cell_size)
+    return _Tree(levels, checkpoint(reduce(DataFrame.union, leaves)))
 
 
-def _search(seekers: DataFrame, members: DataFrame, k: int, tile_size: int) -> DataFrame:
-    """Each seeker's closest members in its ``cell``, from tasks of about ``tile_size`` of either at most."""
+def _descend(tree: _Tree, seekers: DataFrame, k: int) -> DataFrame:
+    return reduce(lambda rows, level: _step(rows, level, k), tree.levels, seekers)
 
-    def search_tile(rows: pd.DataFrame) -> pd.DataFrame:
-        return _closest_in_tile(rows[~rows["is_member"]], rows[rows["is_member"]].sort_values("id"), k)
 
-    rows = members.withColumn("is_member", F.lit(True)).unionByName(seekers.withColumn("is_member", F.lit(False)))
-    tiling = rows.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(is_member) / {tile_size}) AS member_tiles"),
-        F.expr(f"ceil(count_if(NOT is_member) / {tile_size}) AS seeker_tiles"),
-    )
-    return (
-        rows.join(tiling.where("member_tiles > 0 AND seeker_tiles > 0"), "cell")
-        .withColumn("own", F.expr("pmod(xxhash64(id), IF(is_member, member_tiles, seeker_tiles))"))
-        .withColumn("met", F.expr("explode(sequence(0L, IF(is_member, seeker_tiles, member_tiles) - 1))"))
-        .selectExpr(*rows.columns, "IF(is_member, own, met) AS member_tile", "IF(is_member, met, own) AS seeker_tile")
-        .groupBy("cell", "member_tile", "seeker_tile")
-        .applyInPandas(search_tile, "id string, peer_id string, distance double")
-    )
+def _step(rows: DataFrame, level: DataFrame, k: int) -> DataFrame:
+    """Move rows whose cell was split into its nearest part and, if they have a ``radius``, all parts within it.
+
+    The pivots are vectors too, so they also lower a row's ``bound`` on the distance to its k-th neighbour.
+    """
+
+    def parts(batch: pa.RecordBatch, count: int) -> pa.RecordBatch:
+        here = _matrix(batch["vector"])
+        pivots = _matrix(batch["pivots"]).reshape(len(batch), count, -1)
+        squares = ((pivots - here[:, None]) ** 2).sum(axis=2)
+        nearest = squares.argmin(axis=1)
+        # Another part begins beyond the plane halfway between its pivot and the nearest one.
+        apart = np.linalg.norm(pivots - pivots[np.arange(len(batch)), nearest, None], axis=2)
+        radius = batch["radius"].to_numpy(zero_copy_only=False)[:, None] + _ROUNDING
+        within = (squares - squares.min(axis=1, keepdims=True)) / np.maximum(2 * apart, 1e-300) <= radius
+        row, part = np.nonzero(within | (np.arange(count) == nearest[:, None]))
+        bound = np.minimum(batch["bound"], np.sqrt(np.sort(squares)[:, k]) if count > k else np.inf)
+        moved = batch.drop_columns(["pivots", "bound"]).take(row)
+        return moved.append_column("bound", bound[row]).append_column("part", part)
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pc.divide(batch["pivots"].value_lengths(), batch["vector"].value_lengths()).fill_null(0).to_numpy()
+            for count in np.unique(counts):
+                alike = batch.filter(counts == count)
+                unsplit = alike.drop_columns("pivots").append_column("part", pa.nulls(len(alike), pa.int64()))
+                yield parts(alike, count) if count else unsplit
+
+    joined = rows.join(level, "cell", "left").select("id", "vector", "cell", "radius", "bound", "pivots")
+    moved = joined.mapInArrow(step, _MOVED)
+    return moved.withColumn("cell", F.expr("nvl2(part, xxhash64(cell, part), cell)")).drop("part")
 
 
-def _closest_in_tile(seekers: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.DataFrame:
-    if seekers.empty or members.empty:
-        return pd.DataFrame()
-    here, there = np.stack(seekers["vector"]), np.stack(members["vector"])
-    ids, peer_ids = seekers["id"].to_numpy(), members["id"].to_numpy()
-    gaps = _squared_distances(here, there)
-    found = []
-    # One more than k, because a seeker may find itself.
-    for _ in range(min(k + 1, len(members))):
-        best = gaps.argmin(axis=1)
-        gaps[np.arange(len(here)), best] = np.inf
-        distance = np.linalg.norm(here - there[best], axis=1)
-        found.append(pd.DataFrame({"id": ids, "peer_id": peer_ids[best], "distance": distance})[ids != peer_ids[best]])
-    return pd.concat(found)
+def _closest(found: DataFrame, k: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "peer_id"))
+    return found.select("id", place.alias("place"), "peer_id", "distance").where(F.col("place") <= k)
 
 
-def _home_cell(pivots: np.ndarray):
-    @F.pandas_udf("int")
-    def home_cell(vectors: pd.Series) -> pd.Series:
-        return pd.Series(_squared_distances(np.stack(vectors), pivots).argmin(axis=1))
+def _search(seekers: DataFrame, members: DataFrame, k: int, tile_size: int) -> DataFrame:
+    """Each seeker's closest members in its ``cell``. A leaf with many seekers is copied, once per tile of them."""
+    schema = pa.schema({"id": pa.string(), "peer_id": pa.string(), "distance": pa.float64()})
 
-    return home_cell
+    def closest(asking: pa.Table, leaf: pa.Table) -> pa.Table:
+        if not len(asking) or not len(leaf):
+            return schema.empty_table()
+        leaf = leaf.sort_by("id")
+        here, there = _matrix(asking["vector"]), _matrix(leaf["vector"])
+        gaps = (there * there).sum(axis=1) - 2 * here @ there.T
+        # One more than k, because a seeker may find itself.
+        best = np.argsort(gaps.round(11), axis=1, kind="stable")[:, : k + 1]
+        seeker, peer = np.repeat(np.arange(len(here)), best.shape[1]), best.ravel()
+        distance = np.linalg.norm(here[seeker] - there[peer], axis=1)
+        return pa.table([asking["id"].take(seeker), leaf["id"].take(peer), distance], schema=schema)
 
+    tiles = seekers.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
 
-def _cells_within(pivots: np.ndarray):
-    @F.pandas_udf("array<int>")
-    def cells_within(vectors: pd.Series, homes: pd.Series, radii: pd.Series) -> pd.Series:
-        gaps = _squared_distances(np.stack(vectors), pivots)
-        cells = []
-        for gap, home, radius in zip(gaps, homes, radii):
-            # Another cell begins beyond the plane halfway between its pivot and the home pivot.
-            apart = np.linalg.norm(pivots - pivots[home], axis=1)
-            to_border = np.divide(gap - gap[home], 2 * apart, out=np.full(len(pivots), np.inf), where=apart > 0)
-            cells.append(np.flatnonzero(to_border < radius))
-        return pd.Series(cells)
+    def side(rows: DataFrame, tile: str) -> DataFrame:
+        return rows.join(tiles, "cell").selectExpr("cell", tile, "id", "vector").toDF("cell", "tile", "id", "vector")
 
-    return cells_within
+    asking, copies = side(seekers, "pmod(xxhash64(id), tiles)"), side(members, "explode(sequence(0L, tiles - 1))")
+    pairs = asking.groupBy("cell", "tile").cogroup(copies.groupBy("cell", "tile"))
+    return pairs.applyInArrow(closest, "id string, peer_id string, distance double").where("id != peer_id")
 
 
-def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return (a * a).sum(axis=1)[:, None] - 2 * a @ b.T + (b * b).sum(axis=1)
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roadmetrics.functions.labels import LEVELS
 from roadmetrics.models import block_fits, forecast, imputation, jam_onset, network, profiles
 from roadmetrics.models.block_effects import adjusted_block_index
+from roadmetrics.models.jam_spread import infer_jam_spread
 from roadmetrics.models.sensor_faults import detect_sensor_faults
 from roadmetrics.models.speed_limits import block_speed_limits
 from roadmetrics.sources.tables import load_readings
@@ -106,25 +107,6 @@ def test_a_chain_of_links_makes_one_group_across_tiles(spark, tmp_path):
     assert_same(groups, run_sql(statement_of("co_congestion_groups"), data_dir))
 
 
-def test_planted_jams_are_traced_downstream_and_a_shared_rush_hour_is_not(spark):
-    rng, slots = random.Random(1), 10 * DAY // SLOT
-
-    def jammed_slots() -> set[int]:
-        return {start + step for start in rng.sample(range(slots), 40) for step in range(10)}
-
-    corridor = jammed_slots()
-    jams = {name: {slot + lag for slot in corridor} for name, lag in [("z", 0), ("m", 2), ("a", 5)]}
-    jams["elsewhere"] = jammed_slots()
-    rows = [
-        reading(at, block_id=name, exponent=usual_index(at) + 3 * (slot in own) + rng.gauss(0, 0.4))
-        for name, own in jams.items()
-        for slot, at in enumerate(range(MONDAY, MONDAY + slots * SLOT, SLOT))
-        if rng.random() < 0.85
-    ]
-    links = network.infer_jam_spread(frame(spark, rows)).drop("correlation", "shared_slots")
-    assert rows_of(links) == [("m", "a", 15), ("z", "m", 10)]
-
-
 def test_planted_faults_are_told_from_a_planted_incident(spark):
     faults = {
         "frozen_speed": lambda row: {"speed": 43.25, "golen": 12 * row["go_time"]},
@@ -147,11 +129,30 @@ def test_planted_faults_are_told_from_a_planted_incident(spark):
     ]
 
 
+@pytest.mark.parametrize("sound_blocks", [0, 6])
+def test_a_drifting_sensor_is_faulty_only_once_it_drifts_and_road_works_are_not(spark, sound_blocks):
+    drifts = {"slower": -0.04, "faster": 0.04}
+    rng, rows = random.Random(3), []
+    for name in [*drifts, "works", *map(str, range(sound_blocks))]:
+        for at in range(MONDAY, MONDAY + 28 * DAY, 3 * SLOT):
+            days_on = min(max((at - MONDAY) // DAY - 9, 0), 10)
+            works = 2 * (name == "works" and days_on > 0)
+            row = sound_reading(rng, name, at, usual_index(at) + works + rng.gauss(0, 0.3))
+            factor = 1 + drifts.get(name, 0) * days_on
+            rows.append(row | {"speed": factor * row["speed"], "golen": factor * row["golen"]})
+    days = local(detect_sensor_faults(frame(spark, rows)))
+    drifting = days["block_id"].isin(list(drifts))
+    assert set(days[drifting & (days["dt"] < "2024-03-14")]["verdict"]) == {"normal"}
+    assert set(days[drifting & (days["dt"] >= "2024-03-17")]["verdict"]) == {"faulty"}
+    assert set(days[drifting & (days["dt"] >= "2024-03-22")]["symptom"]) == {"drifting_speed"}
+    assert "faulty" not in set(days[~drifting]["verdict"])
+
+
 def test_diagnosis_copes_with_odd_rows(odd, odd_dir):
     days = local(detect_sensor_faults(odd))
     assert len(days) == len(ask("SELECT DISTINCT block_id, dt FROM detail", odd_dir))
     assert np.isfinite(days[["fault_score", "incident_score"]]).all(axis=None)
-    assert local(network.infer_jam_spread(odd))["correlation"].between(0, 1).all()
+    assert local(infer_jam_spread(odd))["correlation"].between(0, 1).all()
 
 
 def test_absurd_values_leave_forecasts_and_fault_scores_finite(spark):

@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadmetrics.operators import sizes
-from roadmetrics.operators.correlation import LinkRule, as_series, link_summaries, strongest_links
-from roadmetrics.operators.graphs import component_roots, maximum_spanning_forest
+from roadmetrics.operators.correlation import LinkRule, as_series, into_tiles, link_summaries, tile_pairs
+from roadmetrics.operators.graphs import component_roots
 from roadmetrics.operators.joins import look_up, side_by_side
 from roadmetrics.operators.neighbours import nearest_neighbours
 from roadmetrics.operators.ordering import with_rank, with_running_total
@@ -90,25 +90,6 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(table):
     assert rows_of(roots) == sorted((node, min(part)) for part in (chain, hub, ring) for node in sorted(part)[1:])
 
 
-def greedy_forest(weights: dict[tuple, float]) -> list[tuple]:
-    """Take the links from the heaviest down, skipping any that would close a cycle."""
-    tree, forest = {node: {node} for link in weights for node in link}, []
-    for one, other in sorted(weights, key=lambda link: (weights[link], link), reverse=True):
-        if other not in tree[one]:
-            merged = tree[one] | tree[other]
-            tree.update(dict.fromkeys(merged, merged))
-            forest.append((one, other, weights[one, other]))
-    return sorted(forest)
-
-
-def test_the_spanning_forest_is_the_greedy_one_despite_ties(table):
-    rng = random.Random(6)
-    pairs = rng.sample(list(combinations(range(40), 2)), 90) + list(combinations(range(50, 55), 2))
-    weights = {pair: rng.randrange(4) for pair in pairs}
-    links = table("id other_id weight", [(*pair, weight) for pair, weight in weights.items()])
-    assert rows_of(maximum_spanning_forest(links, "weight")) == greedy_forest(weights)
-
-
 @pytest.mark.parametrize("tile_size", [4, 100])
 def test_links_are_those_of_pairwise_correlation(table, tile_size):
     rng = np.random.default_rng(4)
@@ -121,13 +102,27 @@ def test_links_are_those_of_pairwise_correlation(table, tile_size):
 
     points = table("key time value", [(key, time, value) for (time, key), value in wide.stack().items()])
     series, rule = as_series(points, "key", "time", "value"), LinkRule(min_correlation=0.85, min_shared=24)
-    forest = greedy_forest(expected)
-    assert 5 < len(forest) < len(expected)
-    assert rows_of(strongest_links(series, rule, tile_size)) == [pytest.approx(link) for link in forest]
+    assert len(expected) > 5
     degrees = link_summaries(series, rule, tile_size).groupBy("id").sum("links")
     assert dict(degrees.collect()) == pd.Series(np.ravel(list(expected))).value_counts().to_dict()
 
 
+def test_tiles_of_other_shapes_or_times_are_skipped_without_losing_a_link(table):
+    rng = np.random.default_rng(7)
+    values = np.repeat(rng.uniform(-1, 1, (4, 400)), 30, axis=0) + rng.normal(0, 0.02, (120, 400))
+    values[:30] += rng.normal(0, 0.18, (30, 400))
+    values[rng.random(values.shape) < 0.03] = np.nan
+    values[:90, 300:] = values[90:, :280] = np.nan
+    wide = pd.DataFrame(values.T, columns=[f"s{number:03}" for number in range(120)])
+    expected = (wide.corr(min_periods=24) >= 0.9).sum() - 1
+
+    points = table("key time value", [(key, time, value) for (time, key), value in wide.stack().items()])
+    series, rule = as_series(points, "key", "time", "value"), LinkRule(min_correlation=0.9, min_shared=24)
+    tiled = into_tiles(series, rule)
+    assert tiled.select("tile").distinct().count() == tile_pairs(tiled, rule).count() == 4
+    assert dict(link_summaries(series, rule).groupBy("id").sum("links").collect()) == expected[expected > 0].to_dict()
+
+
 def test_a_large_clique_is_summarised_in_far_fewer_rows_than_links(table):
     size = 700
     points = table("key time value", [(f"{key:03}", time, float(time)) for key in range(size) for time in range(5)])
@@ -136,15 +131,16 @@ def test_a_large_clique_is_summarised_in_far_fewer_rows_than_links(table):
     assert summaries.groupby("id")["links"].sum().tolist() == [size - 1] * size
 
 
-@pytest.mark.parametrize(("size", "cell_size", "slack"), [(3, 100, 1), (150, 1000, 1), (150, 12, 1), (150, 12, 1.3)])
+@pytest.mark.parametrize(("size", "cell_size", "slack"), [(3, 99, 1), (150, 999, 1), (150, 12, 1), (2300, 200, 1.1)])
 def test_nearest_neighbours_when_a_third_of_the_vectors_are_equal(table, size, cell_size, slack):
     vectors = np.random.default_rng(5).normal(size=(size, 4))
     vectors[: size // 3] = 0.5
-    rows = [(f"{number:03}", vector.tolist()) for number, vector in enumerate(vectors)]
+    rows = [(f"{number:04}", vector.tolist()) for number, vector in enumerate(vectors)]
     found = rows_of(nearest_neighbours(table("id vector", rows), 5, slack, cell_size))
     expected = []
     for own_id, own in rows:
-        others = sorted((math.dist(own, other), other_id) for other_id, other in rows if other_id != own_id)
+        distances = np.linalg.norm(vectors - own, axis=1)
+        others = [(distances[at], rows[at][0]) for at in np.argsort(distances, kind="stable")[:6] if at != int(own_id)]
         expected += [(own_id, place, peer, distance) for place, (distance, peer) in enumerate(others[:5], 1)]
 
     assert [row[:2] for row in found] == [row[:2] for row in expected]
