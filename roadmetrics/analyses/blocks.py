@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadmetrics.analyses.tallies import count, mean, rate, speed_and_index, tallied, tally_by
 from roadmetrics.cleaning import enrich, with_index
 from roadmetrics.functions import clock, labels
+from roadmetrics.functions.numbers import for_ranking
 from roadmetrics.operators.ordering import with_rank
 
 
@@ -65,7 +66,7 @@ def daily_worst_blocks(raw: DataFrame, top: int = 10, min_exponents: int = 6) ->
     Spark applies the limit on ``place`` in each task before the shuffle, so a day's window sees
     the leaders of each task rather than every block.
     """
-    worst_first = Window.partitionBy("day_no", "time_slot").orderBy(F.desc("avg_exponent"), "block_id")
+    worst_first = Window.partitionBy("day_no", "time_slot").orderBy(for_ranking("avg_exponent").desc(), "block_id")
     return (
         tallied(enrich(raw))
         .groupBy("day_no", "time_slot", "block_id")
@@ -85,7 +86,7 @@ def weekly_rank_shifts(raw: DataFrame) -> DataFrame:
         .groupBy(F.trunc(clock.day_date("day_no"), "week").alias("monday"), "block_id")
         .agg(F.avg("exponent").alias("avg_exponent"))
     )
-    ranked = with_rank(weekly, "week_rank", [F.desc("avg_exponent"), "block_id"], by=["monday"])
+    ranked = with_rank(weekly, "week_rank", [for_ranking("avg_exponent").desc(), "block_id"], by=["monday"])
     by_week = Window.partitionBy("block_id").orderBy("monday")
     return (
         ranked.withColumn("earlier", F.lag(F.struct("monday", "avg_exponent", "week_rank")).over(by_week))

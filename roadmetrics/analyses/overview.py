@@ -1,40 +1,80 @@
 """One-row views of the whole detail table."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmetrics.analyses.distributions import congestion_dist
 from roadmetrics.analyses.patterns import busiest_hours
-from roadmetrics.analyses.tallies import Rollups, count, mean, rate, tallied, with_speed_percentiles
+from roadmetrics.analyses.tallies import (
+    CORRELATED_MEASURES,
+    Rollups,
+    count,
+    mean,
+    rate,
+    speed_and_index,
+    tallied,
+    with_speed_percentiles,
+)
 from roadmetrics.functions import labels
-from roadmetrics.functions.statistics import correlation
+from roadmetrics.functions.numbers import for_ranking
+from roadmetrics.functions.statistics import correlation, merged_correlation
 from roadmetrics.operators.joins import side_by_side
 
 SPEED_PERCENTILES = {f"p{percent}_speed": percent for percent in (25, 50, 75, 90, 95, 99)}
 
-CORRELATED_MEASURES = {
-    "speed_exponent_corr": ("speed", "exponent"),
-    "speed_gotime_corr": ("speed", "go_time"),
-    "exponent_gotime_corr": ("exponent", "go_time"),
-    "speed_golen_corr": ("speed", "golen"),
-}
+# A percentile of ``basic_stats`` is an occurring speed, off by at most the readings divided by this many places.
+PERCENTILE_ACCURACY = 20_000
 
 ANOMALY_TALLIES = {"ultra_slow": "slow_count", "ultra_fast": "fast_count", "extreme_congestion": "extreme_count"}
 
 
-def basic_stats(rollups: Rollups) -> DataFrame:
-    """Size and date span of the table, its exact speed percentiles, its means and its travel totals."""
-    measures = _measure_stats(rollups)
-    blocks = rollups.by_block.selectExpr("count(DISTINCT block_id) AS total_blocks")
-    span = rollups.by_time.selectExpr(
-        "min(dt) AS start_date", "max(dt) AS end_date", "datediff(max(dt), min(dt)) AS date_range_days"
+def basic_stats(detail: DataFrame) -> DataFrame:
+    """Size and date span of the table, its speed percentiles, its means and its travel totals."""
+    shares = ", ".join(str(percent / 100) for percent in SPEED_PERCENTILES.values())
+    percentiles = f"percentile_approx(speed, array({shares}), {PERCENTILE_ACCURACY})"
+    day = "date_from_unix_date(int({}(day_no)))" if "day_no" in detail.columns else "date({}(dt))"
+    first, last = day.format("min"), day.format("max")
+    measures = detail.selectExpr(
+        "count(*) AS total_records",
+        f"string({first}) AS start_date",
+        f"string({last}) AS end_date",
+        f"datediff({last}, {first}) AS date_range_days",
+        "round(avg(speed), 2) AS avg_speed",
+        "round(stddev_samp(speed), 2) AS speed_stddev",
+        "min(speed) AS min_speed",
+        "max(speed) AS max_speed",
+        *(f"{percentiles}[{place}] AS {name}" for place, name in enumerate(SPEED_PERCENTILES)),
+        "round(avg(exponent), 2) AS avg_exponent",
+        "min(exponent) AS min_exponent",
+        "max(exponent) AS max_exponent",
+        "round(avg(go_time), 2) AS avg_go_time",
+        "round(sum(go_time) / 3600, 2) AS total_go_time_hours",
+        "round(sum(golen) / 1000, 2) AS total_distance_km",
     )
-    total_records, *others = measures.columns
-    return side_by_side(measures, blocks, span).select(total_records, *blocks.columns, *span.columns, *others)
+    # Counted apart, or Spark would keep one percentile sketch for every block.
+    blocks = detail.selectExpr("count(DISTINCT block_id) AS total_blocks")
+    return side_by_side(measures, blocks).select("total_records", "total_blocks", *measures.columns[1:])
+
+
+def headline_stats(rollups: Rollups, percentiles: Sequence[str] = ("p50_speed", "p95_speed")) -> DataFrame:
+    """The leading columns of ``basic_stats`` from rollups, with exact values for the percentiles asked for."""
+    percents = {name: SPEED_PERCENTILES[name] for name in percentiles}
+    speeds = with_speed_percentiles(rollups.by_speed, rollups.detail, percents) if percents else rollups.by_speed
+    measures = speeds.agg(
+        count().alias("total_records"),
+        *speed_and_index(),
+        F.min("speed_min").alias("min_speed"),
+        F.max("speed_max").alias("max_speed"),
+        *(F.min(name).alias(name) for name in percents),
+    )
+    blocks = rollups.by_block.selectExpr("count(DISTINCT block_id) AS total_blocks")
+    return side_by_side(measures, blocks, rollups.by_time.selectExpr("min(dt) AS start_date", "max(dt) AS end_date"))
 
 
 def summary_report(stats: DataFrame, traffic: DataFrame) -> DataFrame:
-    """The headlines of ``basic_stats``, the share of each level and the busiest hours as one nested row."""
+    """``headline_stats``, the share of each level and the busiest hours as one nested row."""
     headline = stats.selectExpr(
         "total_records",
         "total_blocks",
@@ -58,6 +98,15 @@ def measure_correlations(detail: DataFrame) -> DataFrame:
     return detail.agg(*(F.round(correlation(x, y), 4).alias(name) for name, (x, y) in CORRELATED_MEASURES.items()))
 
 
+def rolled_up_correlations(rollups: Rollups) -> DataFrame:
+    """Those of ``measure_correlations`` that the rollups were made with, without another scan."""
+    names = [name for name in CORRELATED_MEASURES if name in rollups.by_speed.columns]
+    # The speed steps bound the rows of this window.
+    origins = {f"{name}_origin": F.max(name).over(Window.partitionBy()) for name in names}
+    merged = (F.round(merged_correlation(name, f"{name}_origin"), 4).alias(name) for name in names)
+    return rollups.by_speed.withColumns(origins).agg(*merged)
+
+
 def anomaly_rates(traffic: DataFrame) -> DataFrame:
     """Count and percentage of very slow, very fast and extremely congested readings."""
     columns = []
@@ -79,6 +128,7 @@ def key_findings(traffic: DataFrame) -> DataFrame:
             count(f"IF(congestion_level = '{jammed}', readings, 0)").alias("jam_count"),
             mean("exponent", digits=None).alias("mean_index"),
         )
+        .withColumn("mean_index", for_ranking("mean_index"))
     )
 
     def first_weekday(order: str) -> Column:
@@ -94,24 +144,6 @@ def key_findings(traffic: DataFrame) -> DataFrame:
     )
 
 
-def _measure_stats(rollups: Rollups) -> DataFrame:
-    scatter = "greatest(sum(speed_squares) - pow(sum(speed_sum), 2) / sum(readings), 0)"
-    return with_speed_percentiles(rollups.by_speed, rollups.detail, SPEED_PERCENTILES).agg(
-        count().alias("total_records"),
-        mean("speed").alias("avg_speed"),
-        F.expr(f"round(sqrt(try_divide({scatter}, sum(readings) - 1)), 2)").alias("speed_stddev"),
-        F.min("speed_min").alias("min_speed"),
-        F.max("speed_max").alias("max_speed"),
-        *(F.min(name).alias(name) for name in SPEED_PERCENTILES),
-        mean("exponent").alias("avg_exponent"),
-        F.min("exponent_min").alias("min_exponent"),
-        F.max("exponent_max").alias("max_exponent"),
-        mean("go_time").alias("avg_go_time"),
-        F.expr("round(sum(go_time_sum) / 3600, 2)").alias("total_go_time_hours"),
-        F.expr("round(sum(golen_sum) / 1000, 2)").alias("total_distance_km"),
-    )
-
-
 def _ordered_list(fields: str, order: str) -> Column:
     """The rows of a five-row result as an array of structs, by rising ``order``."""
     return F.expr(f"sort_array(collect_list(struct({order}, struct({fields}) AS item))).item")

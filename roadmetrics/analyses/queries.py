@@ -6,7 +6,7 @@ Each takes a session and a data folder, and returns a DataFrame.
 from pyspark.sql import DataFrame, SparkSession
 
 from roadmetrics.analyses import blocks, distributions, overview, patterns, speeds
-from roadmetrics.analyses.tallies import roll_up, tally_hours
+from roadmetrics.analyses.tallies import tally_hours
 from roadmetrics.cleaning import enrich
 from roadmetrics.functions.labels import ULTRA_SLOW_SPEED
 from roadmetrics.sources.tables import load_detail, load_readings
@@ -14,7 +14,7 @@ from roadmetrics.sources.tables import load_detail, load_readings
 
 def basic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall statistics, with speed percentiles and travel totals."""
-    return overview.basic_stats(roll_up(load_detail(spark, data_dir)))
+    return overview.basic_stats(load_detail(spark, data_dir))
 
 
 def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadmetrics.cleaning import enrich
 from roadmetrics.functions import clock, labels
+from roadmetrics.functions.statistics import co_moments
 from roadmetrics.operators.joins import look_up
 from roadmetrics.operators.percentiles import with_percentiles
 from roadmetrics.operators.sizes import checkpoint_summary, has_many_values
@@ -22,7 +23,6 @@ from roadmetrics.operators.sizes import checkpoint_summary, has_many_values
 TALLIES = {
     "readings": ("1L", "sum"),
     "speed_sum": ("speed", "sum"),
-    "speed_squares": ("speed * speed", "sum"),
     "speed_min": ("speed", "min"),
     "speed_max": ("speed", "max"),
     "golen_sum": ("golen", "sum"),
@@ -37,6 +37,13 @@ TALLIES = {
     "fast_count": (f"IF(speed > {labels.ULTRA_FAST_SPEED}, 1L, 0L)", "sum"),
 }
 
+CORRELATED_MEASURES = {
+    "speed_exponent_corr": ("speed", "exponent"),
+    "speed_gotime_corr": ("speed", "go_time"),
+    "exponent_gotime_corr": ("exponent", "go_time"),
+    "speed_golen_corr": ("speed", "golen"),
+}
+
 TIME_GRAIN = ("quarter_no", "congestion_level")
 BLOCK_GRAIN = ("block_id", "is_slow")
 SPEED_GRAIN = ("hour", "speed_step")
@@ -47,7 +54,10 @@ SPEED_STEP = "int(least(speed, 1024) * 16)"
 
 @dataclass(frozen=True)
 class Rollups:
-    """Detail rows, and their tallies at the three grains that the analyses need."""
+    """Detail rows, and their tallies at the three grains that the analyses need.
+
+    ``by_speed`` also has a column of co-moments for each correlation that was asked for.
+    """
 
     detail: DataFrame
     by_time: DataFrame
@@ -55,16 +65,17 @@ class Rollups:
     by_speed: DataFrame
 
 
-def roll_up(detail: DataFrame) -> Rollups:
+def roll_up(detail: DataFrame, correlations: Sequence[str] = ()) -> Rollups:
     """Scan the detail rows once, so that any number of analyses can follow without reading them."""
     numbered = detail if "quarter_no" in detail.columns else restore_calendar(detail)
-    cells = checkpoint_summary(tally_by(numbered, TIME_GRAIN, BLOCK_GRAIN, SPEED_GRAIN))
+    moments = [co_moments(*CORRELATED_MEASURES[name]).alias(name) for name in correlations]
+    cells = checkpoint_summary(tally_by(numbered, TIME_GRAIN, BLOCK_GRAIN, SPEED_GRAIN, also=moments))
     quarters = cells.where("quarter_no IS NOT NULL").select(*TIME_GRAIN, *TALLIES)
     return Rollups(
         detail=detail,
         by_time=clock.with_calendar(quarters, F.col("quarter_no") * clock.QUARTER),
         by_block=cells.where("block_id IS NOT NULL").select(*BLOCK_GRAIN, *TALLIES),
-        by_speed=cells.where("speed_step IS NOT NULL").select(*SPEED_GRAIN, *TALLIES),
+        by_speed=cells.where("speed_step IS NOT NULL").select(*SPEED_GRAIN, *TALLIES, *correlations),
     )
 
 
@@ -80,12 +91,12 @@ def tallied(traffic: DataFrame) -> DataFrame:
     )
 
 
-def tally_by(traffic: DataFrame, *grains: Sequence[str]) -> DataFrame:
-    """Merge tallies per grain in one pass. Columns outside a row's grain are null."""
+def tally_by(traffic: DataFrame, *grains: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
+    """Merge tallies, and any further aggregates, per grain in one pass. Columns outside a row's grain are null."""
     keys = list(dict.fromkeys(key for grain in grains for key in grain))
     rows = tallied(traffic)
     groups = rows.groupBy(keys) if len(grains) == 1 else rows.groupingSets([list(grain) for grain in grains], *keys)
-    return groups.agg(*(F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in TALLIES.items()))
+    return groups.agg(*(F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in TALLIES.items()), *also)
 
 
 def tally_hours(raw: DataFrame) -> DataFrame:

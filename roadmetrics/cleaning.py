@@ -15,26 +15,30 @@ FIRST_STAMP = clock.midnight_stamp("1900-01-01") - 999
 LAST_STAMP = clock.midnight_stamp("9999-12-31") + clock.DAY * 1000 - 1
 
 
-def has_key() -> Column:
+def has_key(zone: str | None = None) -> Column:
     """Whether a raw row says where and when it was measured. Never null."""
+    if zone:
+        first, last = clock.day_number("1900-01-01") * clock.DAY, (clock.day_number("9999-12-31") + 1) * clock.DAY - 1
+        in_range = clock.local_second("time_stamp", zone).between(first, last)
+        return F.expr("block_id IS NOT NULL AND time_stamp IS NOT NULL") & in_range
     return F.expr(
         f"block_id IS NOT NULL AND time_stamp IS NOT NULL AND time_stamp BETWEEN {FIRST_STAMP} AND {LAST_STAMP}"
     )
 
 
-def keyed(raw: DataFrame) -> DataFrame:
+def keyed(raw: DataFrame, zone: str | None = None) -> DataFrame:
     """The rows that cleaning keeps, unchanged except that non-finite measures are null."""
-    return raw.where(has_key()).withColumns({name: finite(name) for name in MEASURES})
+    return raw.where(has_key(zone)).withColumns({name: finite(name) for name in MEASURES})
 
 
-def enrich(raw: DataFrame, default_speed: float = DEFAULT_SPEED) -> DataFrame:
+def enrich(raw: DataFrame, default_speed: float = DEFAULT_SPEED, zone: str | None = None) -> DataFrame:
     """Cleaned readings with their level, all calendar columns and any other input columns.
 
     ``speed`` is filled with ``default_speed`` where it is missing or not positive, and
     ``measured_speed`` is null there. Missing lengths and times become 0. The index is clamped to
-    its scale; a missing index stays missing.
+    its scale; a missing index stays missing. Times are those of ``zone``, by default UTC+8.
     """
-    cleaned = keyed(raw).withColumns(
+    cleaned = keyed(raw, zone).withColumns(
         {
             "measured_speed": F.expr("IF(speed > 0, speed, NULL)"),
             "speed": F.expr(f"IF(speed > 0, speed, double({default_speed}))"),
@@ -47,17 +51,17 @@ def enrich(raw: DataFrame, default_speed: float = DEFAULT_SPEED) -> DataFrame:
             "congestion_level": labels.congestion_level("exponent"),
         }
     )
-    return clock.with_calendar(cleaned, clock.local_second("time_stamp"))
+    return clock.with_calendar(cleaned, clock.local_second("time_stamp", zone))
 
 
-def to_detail(raw: DataFrame, default_speed: float = DEFAULT_SPEED) -> DataFrame:
+def to_detail(raw: DataFrame, default_speed: float = DEFAULT_SPEED, zone: str | None = None) -> DataFrame:
     """The rows of the detail table."""
-    return enrich(raw, default_speed).select(DETAIL_COLUMNS)
+    return enrich(raw, default_speed, zone).select(DETAIL_COLUMNS)
 
 
-def with_measured_speed(raw: DataFrame) -> DataFrame:
+def with_measured_speed(raw: DataFrame, zone: str | None = None) -> DataFrame:
     """Enriched readings whose speed came from the sensor rather than from the default."""
-    return enrich(raw.where("speed > 0 AND speed < double('Infinity')"))
+    return enrich(raw.where("speed > 0 AND speed < double('Infinity')"), zone=zone)
 
 
 def with_index(raw: DataFrame) -> DataFrame:

@@ -25,6 +25,9 @@ ARGUMENTS = {
     "output": {"help": "folder under which each result gets a folder of its own"},
     "table": {"help": "name of a stored table, such as mart_index_daily"},
     "day": {"help": "local day as yyyy-MM-dd"},
+    "first_day": {"help": "first local day that a reading may lie on, as yyyy-MM-dd"},
+    "last_day": {"help": "last local day that a reading may lie on, as yyyy-MM-dd"},
+    "zone": {"help": "time zone such as Europe/Paris, kept for later loads; by default the warehouse's, or UTC+8"},
     "statement": {"help": "Spark SQL, such as 'SELECT dt, count(*) FROM detail GROUP BY dt'"},
     "mart": {"choices": list(ALL_MARTS)},
     "job": {"choices": list(FEED_JOBS)},

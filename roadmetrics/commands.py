@@ -10,23 +10,27 @@ import logging
 from pyspark.sql import DataFrame
 
 from roadmetrics.models import imputation, jam_onset
+from roadmetrics.plans import loading
+from roadmetrics.plans.audit import audit_tables
 from roadmetrics.plans.dashboard import write_dashboard_feed
 from roadmetrics.plans.end_to_end import run_warehouse
 from roadmetrics.plans.publish import publish_results
 from roadmetrics.plans.query_pack import answer_questions
 from roadmetrics.plans.report import run_report
+from roadmetrics.quality.repair import store_repaired_readings
 from roadmetrics.sources.raw_csv import define_raw_table
 from roadmetrics.sources.tables import read_input
 from roadmetrics.streaming import alerts, ingest, monitors, windows
 from roadmetrics.streaming.feed import read_feed
 from roadmetrics.streaming.jobs import StreamJob
-from roadmetrics.warehouse import corrections, detail, marts
+from roadmetrics.warehouse import compaction, corrections, detail, marts, retention
 from roadmetrics.warehouse.catalog import Warehouse
 
 log = logging.getLogger(__name__)
 
+LOADING_JOBS = {"detail": ingest.detail_ingest, "corrections": ingest.corrections_ingest}
 FEED_JOBS = {
-    "detail": ingest.detail_ingest,
+    **LOADING_JOBS,
     "daily-mart": windows.daily_mart,
     "quarter-hours": windows.quarter_hour_windows,
     "network-hour": windows.network_hour,
@@ -42,24 +46,36 @@ def run(warehouse: Warehouse, responses: str) -> DataFrame:
     return run_warehouse(warehouse.spark, responses, warehouse.root, warehouse.database).orderBy("stat_date")
 
 
-def load(warehouse: Warehouse, readings: str) -> None:
+def load(warehouse: Warehouse, readings: str, zone: str | None = None) -> None:
     """Build the detail table from Parquet files of raw readings."""
-    detail.build_detail(warehouse, read_input(warehouse.spark, readings, "readings"))
+    detail.build_detail(warehouse, read_input(warehouse.spark, readings, "readings"), zone)
+    loading.keep_marts_current(warehouse)
 
 
-def load_csv(warehouse: Warehouse, landing: str) -> None:
+def load_csv(warehouse: Warehouse, landing: str, zone: str | None = None) -> None:
     """Define the raw table over a folder of CSV files and build the detail table from it."""
-    detail.build_detail(warehouse, define_raw_table(warehouse, landing))
+    detail.build_detail(warehouse, define_raw_table(warehouse, landing), zone)
+    loading.keep_marts_current(warehouse)
+
+
+def append_pages(warehouse: Warehouse, responses: str) -> None:
+    """Add the readings of landed service responses to the detail table, once."""
+    loading.append_pages(warehouse, responses)
+
+
+def repair(warehouse: Warehouse, readings: str, first_day: str, last_day: str) -> DataFrame:
+    """Store mended raw readings as ``repaired_readings``, whose folder ``load`` can then take."""
+    return store_repaired_readings(warehouse, read_input(warehouse.spark, readings, "readings"), first_day, last_day)
 
 
 def build_marts(warehouse: Warehouse) -> None:
-    """Rebuild the five core marts from the detail table."""
+    """Rebuild the five core marts, and the monthly one if it exists."""
     marts.build_marts(warehouse)
 
 
 def build_mart(warehouse: Warehouse, mart: str) -> None:
-    """Rebuild one mart, such as the monthly one, which the other steps leave alone."""
-    marts.store_mart(warehouse, marts.ALL_MARTS[mart], detail.read_detail(warehouse))
+    """Rebuild one mart, such as the monthly one, which all later loads then keep current."""
+    marts.build_mart(warehouse, mart)
 
 
 def reload(warehouse: Warehouse, refetched: str) -> None:
@@ -79,9 +95,8 @@ def questions(warehouse: Warehouse) -> DataFrame:
 
 
 def sql(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Run a statement of your own over the table ``detail`` and the marts."""
-    detail.attach_detail(warehouse)
-    marts.attach_marts(warehouse)
+    """Run a statement of your own over any stored tables, raw, quarantine and live ones included."""
+    warehouse.attach_all()
     warehouse.spark.catalog.setCurrentDatabase(warehouse.database)
     return warehouse.spark.sql(statement)
 
@@ -97,7 +112,7 @@ def dashboard(warehouse: Warehouse, output: str) -> None:
 
 
 def preview(warehouse: Warehouse, table: str) -> DataFrame:
-    """Show twenty rows of a mart."""
+    """Show twenty rows of a stored table."""
     return marts.preview_mart(warehouse, table)
 
 
@@ -106,24 +121,38 @@ def export(warehouse: Warehouse, table: str, output: str) -> None:
     marts.export_mart(warehouse, table, output)
 
 
-def store_readings(warehouse: Warehouse, readings: str) -> None:
-    """Start the table of readings that corrections are merged into."""
-    corrections.store_readings(warehouse, read_input(warehouse.spark, readings, "readings"))
+def audit(warehouse: Warehouse) -> DataFrame:
+    """List every stored table with its size, and set its blocks against the detail table's."""
+    return audit_tables(warehouse).orderBy("table_name")
+
+
+def compact(warehouse: Warehouse, day: str) -> None:
+    """Merge the small files of the detail table's days before a day."""
+    detail.settled_detail(warehouse)
+    log.info("compacted %d days", len(compaction.compact_days(warehouse, detail.DETAIL_TABLE, day)))
+
+
+def expire(warehouse: Warehouse, day: str) -> None:
+    """Replace the detail rows before a day by hourly summaries. This cannot be undone."""
+    log.info("expired %d days", len(retention.expire_days(warehouse, day)))
 
 
 def merge_corrections(warehouse: Warehouse, feed: str) -> None:
-    """Merge late and corrected deliveries into the stored readings."""
+    """Merge late and corrected deliveries into the detail table."""
     corrections.merge_deliveries(warehouse, read_input(warehouse.spark, feed, "reading_feed"))
+    loading.keep_marts_current(warehouse)
 
 
 def stream(warehouse: Warehouse, job: str, feed: str, every: str | None = None) -> None:
     """Run a streaming job over the feed, from where it last stopped."""
-    _run_stream(FEED_JOBS[job](warehouse, read_feed(warehouse.spark, feed)), every)
+    built = FEED_JOBS[job](warehouse, read_feed(warehouse.spark, feed))
+    _run_stream(loading.with_current_marts(built) if job in LOADING_JOBS else built, every)
 
 
 def watch(warehouse: Warehouse, landing: str, every: str | None = None) -> None:
     """Load the CSV files of a landing folder that have not been loaded yet."""
-    _run_stream(ingest.csv_landing(warehouse, ingest.read_landing_folder(warehouse.spark, landing)), every)
+    job = ingest.csv_landing(warehouse, ingest.read_landing_folder(warehouse.spark, landing))
+    _run_stream(loading.with_current_marts(job), every)
 
 
 def train(warehouse: Warehouse, readings: str, day: str) -> None:
@@ -147,6 +176,8 @@ STEPS = (
     run,
     load,
     load_csv,
+    append_pages,
+    repair,
     build_marts,
     build_mart,
     reload,
@@ -157,7 +188,9 @@ STEPS = (
     dashboard,
     preview,
     export,
-    store_readings,
+    audit,
+    compact,
+    expire,
     merge_corrections,
     stream,
     watch,
@@ -167,5 +200,5 @@ STEPS = (
 
 
 def _run_stream(job: StreamJob, every: str | None) -> None:
-    log.info("streaming into %s", job.warehouse.name(job.name))
+    log.info("running the stream %s in %s", job.name, job.warehouse.root)
     job.start(every).awaitTermination()

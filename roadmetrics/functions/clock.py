@@ -22,15 +22,21 @@ SLOTS_PER_DAY = DAY // SLOT
 UTC_OFFSET = 8 * HOUR
 ORIGIN = date(1970, 1, 1)
 
+# From the fields of the stamp, as timestampdiff would pass through the session's time zone.
+ARRIVAL_MICROS = (
+    f"(1000000 * (unix_date(date(arrived_at)) * {DAY}L + hour(arrived_at) * {HOUR} + minute(arrived_at) * 60)"
+    " + bigint(1000000 * extract(SECOND FROM arrived_at)))"
+)
+
 
 def day_number(day: str) -> int:
     """The number of a day written as yyyy-MM-dd."""
     return (date.fromisoformat(day) - ORIGIN).days
 
 
-def day_before(day: str) -> str:
-    """The day before a day, both written as yyyy-MM-dd."""
-    return (date.fromisoformat(day) - timedelta(days=1)).isoformat()
+def day_of_hour(hour_no: int) -> str:
+    """The day that holds a numbered hour, as yyyy-MM-dd."""
+    return (ORIGIN + timedelta(days=hour_no // 24)).isoformat()
 
 
 def midnight_stamp(day: str) -> int:
@@ -38,9 +44,18 @@ def midnight_stamp(day: str) -> int:
     return (day_number(day) * DAY - UTC_OFFSET) * 1000
 
 
-def local_second(epoch_millis: str) -> Column:
-    """Epoch milliseconds, cut toward zero to whole seconds, on the local clock."""
-    return F.expr(f"({epoch_millis}) DIV 1000 + {UTC_OFFSET}")
+def local_second(epoch_millis: str, zone: str | None = None) -> Column:
+    """Epoch milliseconds, cut toward zero to whole seconds, on the clock of a named zone or else of UTC+8."""
+    if zone is None:
+        return F.expr(f"({epoch_millis}) DIV 1000 + {UTC_OFFSET}")
+    # Limited to some 30,000 years either way, so that a wildly wrong clock cannot overflow a timestamp.
+    instant = F.expr(f"timestamp_seconds(least(greatest(({epoch_millis}) DIV 1000, {-(10**12)}), {10**12}))")
+    return F.unix_seconds(F.from_utc_timestamp(instant, zone))
+
+
+def arrival_hour_number() -> Column:
+    """The number of the UTC hour of ``arrived_at``."""
+    return interval_number(ARRIVAL_MICROS, HOUR * 10**6)
 
 
 def interval_number(second: str, length: int) -> Column:
@@ -50,7 +65,12 @@ def interval_number(second: str, length: int) -> Column:
 
 def start_time(number: str, length: int = 1) -> Column:
     """The wall time at which a numbered interval of ``length`` seconds begins."""
-    return F.expr(f"timestampadd(SECOND, ({number}) * {length}L, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+    return F.expr(start_time_sql(number, length))
+
+
+def start_time_sql(number: str, length: int = 1) -> str:
+    """``start_time`` as SQL, for the definition of a view."""
+    return f"timestampadd(SECOND, ({number}) * {length}L, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
 
 
 def day_date(day_no: str) -> Column:

@@ -1,4 +1,4 @@
-"""Strict reading of numbers: whatever is not a plain finite number becomes null."""
+"""Strict reading of numbers, where whatever is not a plain finite number becomes null, and fair ties."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ def finite(value: str) -> Column:
     return F.expr(_finite_sql(value))
 
 
+def for_ranking(mean: str) -> Column:
+    """A mean without its last digits, so that equal means tie in whatever order they were summed."""
+    return F.round(mean, 10)
+
+
 def parse_field(text: str, kind: str) -> Column:
     """A text field as the SQL type ``kind``; null if it is empty or unreadable.
 

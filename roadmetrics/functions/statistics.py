@@ -15,3 +15,25 @@ def correlation(x: str, y: str) -> Column:
         f"IF(min({a}) < max({a}) AND min({b}) < max({b}), "
         f"try_divide(covar_pop({x}, {y}), stddev_pop({a}) * stddev_pop({b})), NULL)"
     )
+
+
+def co_moments(x: str, y: str) -> Column:
+    """What ``merged_correlation`` needs of a group: its pairs, their means and their centred sums."""
+    parts = {"n": "count", "x": "avgx", "y": "avgy", "xx": "sxx", "yy": "syy", "xy": "sxy"}
+    return F.expr(f"struct({', '.join(f'regr_{kind}({y}, {x}) AS {name}' for name, kind in parts.items())})")
+
+
+def merged_correlation(moments: str, origin: str) -> Column:
+    """The correlation over groups with ``co_moments``; null if a side is constant up to rounding.
+
+    ``origin`` holds the moments of one of the groups on every row. Means are taken from there, so
+    that values far from zero lose no digits.
+    """
+
+    def scatter(a: str, b: str) -> str:
+        n, off_a, off_b = f"{moments}.n", f"({moments}.{a} - {origin}.{a})", f"({moments}.{b} - {origin}.{b})"
+        between = f"sum({n} * {off_a} * {off_b}) - try_divide(sum({n} * {off_a}) * sum({n} * {off_b}), sum({n}))"
+        return f"(sum({moments}.{a}{b}) + {between})"
+
+    varies = " AND ".join(f"{scatter(a, a)} > 1e-26 * sum({moments}.n * pow({moments}.{a}, 2))" for a in "xy")
+    return F.expr(f"IF({varies}, {scatter('x', 'y')} / sqrt({scatter('x', 'x')} * {scatter('y', 'y')}), NULL)")

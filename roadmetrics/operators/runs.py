@@ -32,11 +32,11 @@ def slot_runs(slots: DataFrame, by: Sequence[str], min_slots: int, *measures: Co
 def merge_spans(spans: DataFrame, by: Sequence[str], max_gap: int, *measures: Column) -> DataFrame:
     """Join a group's spans, ``first_second`` to ``last_second``, across gaps of ``max_gap`` seconds at most.
 
-    The spans of a group must not overlap. The result is made of spans again, so long histories
-    can be merged day by day first and across midnight afterwards.
+    Spans may overlap. The result is made of spans again, so long histories can be merged day by
+    day first and across midnight afterwards.
     """
     in_order = Window.partitionBy(*by).orderBy("first_second")
-    gap = F.col("first_second") - F.lag("last_second").over(in_order)
+    gap = F.col("first_second") - F.max("last_second").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("opens", F.when(gap <= max_gap, 0).otherwise(1))
         .withColumn("stretch", F.sum("opens").over(in_order))

@@ -30,10 +30,10 @@ PANELS = {
 
 def dashboard_numbers(detail: DataFrame) -> DataFrame:
     """One row per shown number: its panel, the label of its row, its series and its value."""
-    rollups = roll_up(detail)
+    rollups = roll_up(detail, correlations=PANELS["measure_correlations"][1])
     by_time, by_block = rollups.by_time, rollups.by_block
     results = {
-        "basic_stats": overview.basic_stats(rollups),
+        "basic_stats": overview.headline_stats(rollups, percentiles=()),
         "congestion_dist": distributions.congestion_dist(by_time),
         "speed_grades": distributions.speed_grades(rollups.by_speed),
         "hourly_pattern": patterns.hourly_means(by_time),
@@ -45,7 +45,7 @@ def dashboard_numbers(detail: DataFrame) -> DataFrame:
         "busiest_blocks": blocks.busiest_blocks(by_block),
         "weekend_compare": patterns.weekend_compare(by_time),
         "time_slot_dist": distributions.time_slot_dist(by_time),
-        "measure_correlations": overview.measure_correlations(detail),
+        "measure_correlations": overview.rolled_up_correlations(rollups),
     }
     return reduce(DataFrame.unionByName, (_long_form(panel, rows) for panel, rows in results.items()))
 

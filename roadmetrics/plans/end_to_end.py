@@ -34,7 +34,7 @@ def run_warehouse(spark: SparkSession, responses_path: str, output: str, databas
         "report": lambda: run_report(spark, attach_detail(warehouse), warehouse.path("report")),
     }
     markers = {stage: warehouse.path(f"_progress/{stage}") for stage in stages}
-    source = _fingerprint(spark, responses_path)
+    source = storage.fingerprint(spark, responses_path)
     pending = list(dropwhile(lambda stage: storage.read_marker(spark, markers[stage]) == source, stages))
 
     for stage in reversed(pending):
@@ -58,9 +58,3 @@ def daily_overview(warehouse: Warehouse) -> DataFrame:
         )
     )
     return days.join(warehouse.read("mart_index_daily"), "stat_date", "left")
-
-
-def _fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and times of the input files. Their content is not read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.selectExpr("concat_ws(':', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]

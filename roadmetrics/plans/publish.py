@@ -27,10 +27,12 @@ METRICS = [
 ]
 DAY_TYPE_NAMES = {labels.WEEKEND: "Weekend", labels.WORKDAY: "Weekday"}
 
+CORRELATIONS = ["speed_exponent_corr", "speed_gotime_corr", "exponent_gotime_corr"]
+
 
 def publish_results(detail: DataFrame, folder: str) -> list[str]:
     """Replace the numbered results under ``folder`` and return their names."""
-    results = short_results(roll_up(detail))
+    results = short_results(roll_up(detail, CORRELATIONS))
     writes = [partial(write_short_result, rows, f"{folder}/{name}", TAB) for name, rows in results.items()]
     run_together(detail.sparkSession, writes)
     return list(results)
@@ -44,7 +46,7 @@ def read_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def short_results(rollups: Rollups) -> dict[str, DataFrame]:
     """Each published result by its numbered name, cut down to the published columns."""
     by_time, by_block = rollups.by_time, rollups.by_block
-    stats = overview.basic_stats(rollups).withColumnRenamed("p50_speed", "median_speed")
+    stats = overview.headline_stats(rollups).withColumnRenamed("p50_speed", "median_speed")
     day_types = patterns.weekend_compare(by_time).replace(DAY_TYPE_NAMES, subset="day_type")
     return {
         METRICS_FILE: stats.unpivot([], METRICS, "metric", "value"),
@@ -58,5 +60,5 @@ def short_results(rollups: Rollups) -> dict[str, DataFrame]:
         "09_weekend_compare": day_types.drop("morning_peak_speed", "evening_peak_speed"),
         "10_time_slot_dist": distributions.time_slot_dist(by_time),
         "11_speed_histogram": distributions.speed_histogram(rollups.by_speed, unit=""),
-        "12_measure_correlations": overview.measure_correlations(rollups.detail).drop("speed_golen_corr"),
+        "12_measure_correlations": overview.rolled_up_correlations(rollups),
     }

@@ -4,16 +4,23 @@ Each takes a session and a data folder, and returns a DataFrame. What a query st
 scratch folder that lasts as long as the application.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadmetrics.analyses import overview
 from roadmetrics.analyses.tallies import roll_up
-from roadmetrics.plans import dashboard, end_to_end, publish, query_pack, report
-from roadmetrics.sources.tables import load_detail, load_readings, table_path
+from roadmetrics.plans import audit, dashboard, end_to_end, loading, publish, query_pack, report
+from roadmetrics.session import run_together
+from roadmetrics.sources import raw_csv
+from roadmetrics.sources.tables import load_detail, load_readings, load_table, table_path
 from roadmetrics.sources.text_files import read_json, write_json
 from roadmetrics.storage import scratch_folder
+from roadmetrics.streaming import alerts, ingest, monitors
+from roadmetrics.streaming.feed import read_feed
+from roadmetrics.warehouse import marts
 from roadmetrics.warehouse.catalog import Warehouse
-from roadmetrics.warehouse.detail import attach_detail, scratch_with_detail
+from roadmetrics.warehouse.detail import DETAIL_TABLE, attach_detail, build_detail, scratch_with_detail
 
 
 def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +38,7 @@ def run_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nested JSON summary and return it as read back."""
     rollups = roll_up(load_detail(spark, data_dir))
-    summary = overview.summary_report(overview.basic_stats(rollups), rollups.by_time)
+    summary = overview.summary_report(overview.headline_stats(rollups), rollups.by_time)
     folder = f"{scratch_folder(spark)}/summary_report"
     write_json(summary, folder)
     return read_json(spark, folder, summary.schema)
@@ -53,3 +60,39 @@ def publish_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every number of the dashboard as JSON, and return them as read back."""
     return dashboard.write_dashboard_feed(load_detail(spark, data_dir), scratch_folder(spark))
+
+
+def load_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed one detail table from all five sources in turn, keeping the six marts current, and return their rows."""
+    warehouse = scratch_with_detail(load_readings(spark, data_dir))
+    marts.build_marts(warehouse, monthly=True)
+    loading.append_pages(warehouse, table_path(data_dir, "api_pages"))
+    marts.reload_and_refresh(warehouse, load_table(spark, data_dir, "refetched_readings"))
+    raw_csv.lay_out_files(load_table(spark, data_dir, "csv_lines"), warehouse.path("landing"))
+    landed = ingest.read_landing_folder(spark, warehouse.path("landing"), raw_csv.LAID_OUT_LINE_END)
+    loading.with_current_marts(ingest.csv_landing(warehouse, landed)).drain()
+    feed = read_feed(spark, table_path(data_dir, "reading_feed"))
+    loading.with_current_marts(ingest.corrections_ingest(warehouse, feed)).drain()
+    return marts.mart_overview(warehouse, marts.MART_KEYS)
+
+
+def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store raw, quarantine, detail, mart and live tables, reopen the warehouse and check them against each other."""
+    warehouse, lines = Warehouse.scratch(spark), load_table(spark, data_dir, "csv_lines")
+    feed = read_feed(spark, table_path(data_dir, "reading_feed"))
+
+    def from_files_to_marts() -> None:
+        raw_csv.lay_out_files(lines, landing := warehouse.path("landing"))
+        build_detail(warehouse, raw_csv.define_raw_table(warehouse, landing, raw_csv.LAID_OUT_LINE_END))
+        marts.build_marts(warehouse, monthly=True)
+
+    live = [job(warehouse, feed).drain for job in (monitors.block_status, alerts.congestion_alerts)]
+    run_together(spark, [from_files_to_marts, partial(raw_csv.validate_lines, warehouse, lines), *live])
+    labels = {table: table for table in (DETAIL_TABLE, *marts.ALL_MARTS)} | {
+        raw_csv.RAW_TABLE: "raw",
+        raw_csv.QUARANTINE_TABLE: "quarantine",
+        monitors.STATUS_TABLE: "stream_block_status",
+        alerts.ALERT_TABLE: "stream_congestion_alerts",
+    }
+    # Under another database name the catalog knows nothing, as in a later session without a metastore.
+    return audit.audit_tables(Warehouse(spark, f"{warehouse.database}_reopened", warehouse.root), labels)

@@ -1,12 +1,12 @@
 """The twelve standing SQL questions.
 
 Each question yields a label and a value. They ask the rollups ``by_time``, ``by_block`` and
-``by_speed`` where they can, so the whole pack costs two scans of the detail table, not twelve.
+``by_speed``, so the whole pack costs one scan of the detail table, not twelve.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadmetrics.analyses.overview import measure_correlations
+from roadmetrics.analyses.overview import rolled_up_correlations
 from roadmetrics.analyses.tallies import roll_up
 from roadmetrics.functions import labels
 
@@ -46,8 +46,7 @@ QUESTIONS = {
 
 def answer_questions(spark: SparkSession, detail_table: str) -> DataFrame:
     """The answers to all questions about a detail table: ``query_no``, ``label`` and ``value``."""
-    detail = spark.table(detail_table)
-    rollups = roll_up(detail)
+    rollups = roll_up(spark.table(detail_table), correlations=["speed_exponent_corr"])
     banded = rollups.by_speed.withColumn("band", labels.band_number("speed_min", SPEED_RANGE_EDGES))
     answers = [
         f"SELECT {number} AS query_no, string(label) AS label, double(value) AS value FROM ({question})"
@@ -58,5 +57,5 @@ def answer_questions(spark: SparkSession, detail_table: str) -> DataFrame:
         by_time=rollups.by_time.withColumn("day_type", labels.day_type()),
         by_block=rollups.by_block,
         by_speed=banded.withColumn("speed_range", labels.label_at("band", SPEED_RANGES)),
-        correlations=measure_correlations(detail),
+        correlations=rolled_up_correlations(rollups),
     )

@@ -57,10 +57,9 @@ def run_report(spark: SparkSession, detail_table: str, folder: str) -> Report:
 def all_analyses(rollups: Rollups) -> dict[str, DataFrame]:
     """Every analysis by name."""
     detail, by_time, by_block, by_speed = rollups.detail, rollups.by_time, rollups.by_block, rollups.by_speed
-    stats = overview.basic_stats(rollups)
     return {
-        "basic_stats": stats,
-        "summary_report": overview.summary_report(stats, by_time),
+        "basic_stats": overview.basic_stats(detail),
+        "summary_report": overview.summary_report(overview.headline_stats(rollups), by_time),
         "key_findings": overview.key_findings(by_time),
         "anomaly_rates": overview.anomaly_rates(by_time),
         "measure_correlations": overview.measure_correlations(detail),

@@ -1,9 +1,10 @@
 """What the multi-step jobs return, stated in DuckDB SQL over the input tables."""
 
 from roadmetrics.analyses import sql as analyses
-from roadmetrics.sources.sql import INGEST_API_PAGES
+from roadmetrics.sources.sql import INGEST_API_PAGES, LOAD_RAW_CSV, VALIDATE_RAW_CSV
 from roadmetrics.sql import WITH_DETAIL, cleaned, mean
-from roadmetrics.warehouse.sql import INDEX_PER_DAY, MART_BLOCK_COMPREHENSIVE, MART_MONTHLY_TREND
+from roadmetrics.streaming.sql import STREAM_BLOCK_STATUS, STREAM_CONGESTION_ALERTS
+from roadmetrics.warehouse.sql import INDEX_PER_DAY, MART_BLOCK_COMPREHENSIVE, MART_MONTHLY_TREND, corrected, mart_rows
 
 WAREHOUSE_END_TO_END = f"""
 WITH raw AS ({INGEST_API_PAGES}), detail AS ({cleaned("raw")}),
@@ -99,3 +100,37 @@ DASHBOARD_FEED = " UNION ALL ".join(
         ),
     ]
 )
+
+_WITH_ALL_SOURCES = f"""
+WITH loads AS (
+    SELECT NULL::INT AS batch_no, * FROM (FROM readings UNION ALL BY NAME FROM ({INGEST_API_PAGES}))
+    UNION ALL BY NAME FROM refetched_readings),
+landed AS ({LOAD_RAW_CSV}),
+loaded AS (
+    FROM ({cleaned("loads")}) QUALIFY batch_no IS NOT DISTINCT FROM max(batch_no) OVER (PARTITION BY dt)
+    UNION ALL BY NAME FROM ({cleaned("landed")})),
+detail AS ({corrected("loaded")})"""
+
+LOAD_ALL_SOURCES = mart_rows(_WITH_ALL_SOURCES, monthly=True)
+
+_WITH_LANDED_DETAIL = f"WITH raw AS ({LOAD_RAW_CSV}), detail AS ({cleaned('raw')})"
+
+AUDIT_STORED_TABLES = f"""{_WITH_LANDED_DETAIL},
+stored AS (
+    SELECT mart AS table_name, row_key AS block_id FROM ({mart_rows("", monthly=True)})
+    UNION ALL SELECT 'raw', block_id FROM raw
+    UNION ALL SELECT 'detail', block_id FROM detail
+    UNION ALL SELECT 'quarantine', NULL FROM ({VALIDATE_RAW_CSV})
+    UNION ALL SELECT 'stream_block_status', block_id FROM ({STREAM_BLOCK_STATUS})
+    UNION ALL SELECT 'stream_congestion_alerts', block_id FROM ({STREAM_CONGESTION_ALERTS})),
+tables AS (
+    SELECT unnest(['raw', 'detail', 'mart_block_comprehensive', 'stream_block_status', 'stream_congestion_alerts'])
+        AS table_name, 1 AS has_blocks
+    UNION ALL SELECT unnest(['quarantine', 'mart_index_daily', 'mart_hourly_detailed', 'mart_weekday_weekend',
+        'mart_peak_hour', 'mart_monthly_trend']), NULL),
+known AS (SELECT DISTINCT block_id AS known_id FROM detail)
+SELECT table_name, count(stored.table_name) AS row_count, has_blocks * count(DISTINCT block_id) AS block_count,
+    block_count - count(DISTINCT known_id) AS unknown_blocks,
+    has_blocks * (SELECT count(*) FROM known) - count(DISTINCT known_id) AS absent_blocks
+FROM tables LEFT JOIN stored USING (table_name) LEFT JOIN known ON block_id = known_id
+GROUP BY table_name, has_blocks"""

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from roadmetrics.cleaning import enrich
 from roadmetrics.functions import clock
 from roadmetrics.schemas import DETAIL_COLUMNS
-from roadmetrics.warehouse.catalog import Warehouse
-from roadmetrics.warehouse.detail import BY_DAY
+from roadmetrics.warehouse.catalog import BY_DAY, Warehouse
 
 REPAIRED_TABLE = "detail_repaired"
 

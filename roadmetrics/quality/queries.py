@@ -4,12 +4,16 @@ Each takes a session and a data folder, and returns a DataFrame. What a query st
 scratch folder that lasts as long as the application.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roadmetrics.quality import block_ids, clock_repair, profile, sensors, versions
+from roadmetrics.quality import block_ids, clock_repair, profile, repair, sensors, versions
 from roadmetrics.sources.tables import load_detail, load_readings, load_table
 from roadmetrics.warehouse.catalog import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, range and implausible values of every raw column."""
@@ -60,3 +64,13 @@ def repair_date_only_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a detail table with midnight stamps repaired, and show the effect on each hour."""
     repaired = clock_repair.store_repaired_detail(Warehouse.scratch(spark), load_readings(spark, data_dir))
     return clock_repair.repair_effect(repaired)
+
+
+def build_repaired_readings(
+    spark: SparkSession, data_dir: str, first_day: str = "2024-01-01", last_day: str = "2024-12-31"
+) -> DataFrame:
+    """Store readings with unified ids, mended clocks and no repeats, quarantine the rest, and return the former."""
+    warehouse = Warehouse.scratch(spark)
+    counts = repair.store_repaired_readings(warehouse, load_readings(spark, data_dir), first_day, last_day)
+    log.info("rows per kind of repair: %s", dict(counts.collect()))
+    return warehouse.read(repair.REPAIRED_TABLE)

@@ -99,3 +99,22 @@ later AS (
 SELECT hour::INT AS hour, coalesce(earlier.n, 0) AS volume_before, coalesce(later.n, 0) AS volume_after,
     coalesce(repaired, 0) AS repaired_count, earlier.speed AS avg_speed_before, later.speed AS avg_speed_after
 FROM range(24) hours(hour) LEFT JOIN earlier USING (hour) LEFT JOIN later USING (hour) ORDER BY 1"""
+
+BUILD_REPAIRED_READINGS = f"""
+WITH in_millis AS (
+    SELECT *, if(length(time_stamp::VARCHAR) = 10 AND time_stamp > 0, 1000, 1) * time_stamp::HUGEINT AS millis
+    FROM readings LEFT JOIN (SELECT block_id, usual_id FROM ({BLOCK_ID_VARIANTS})) USING (block_id)),
+moved AS (
+    SELECT *, millis + if((millis + 28800000) % 86400000 = 0 AND period BETWEEN 2 AND 288, period - 1, 0) * 300000 AS at
+    FROM in_millis),
+mended AS (
+    SELECT * REPLACE (coalesce(usual_id, block_id) AS block_id, moved.at::BIGINT AS time_stamp),
+        usual_id IS NOT NULL OR moved.at != moved.time_stamp AS changed
+    FROM moved)
+SELECT block_id, speed, golen, time_stamp, period, exponent, go_time,
+    count(*) OVER reading AS copies, count(*) FILTER (changed) OVER reading AS repaired_copies
+FROM ({kept("mended")}) WHERE trim(block_id, ' ') != '' AND year(event_time) = 2024
+WINDOW reading AS (PARTITION BY block_id, time_stamp, period)
+QUALIFY row_number() OVER (
+    reading ORDER BY list_count([speed, exponent, golen, go_time]) DESC,
+        speed DESC NULLS LAST, exponent DESC NULLS LAST, golen DESC NULLS LAST, go_time DESC NULLS LAST) = 1"""

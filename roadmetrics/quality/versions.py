@@ -1,5 +1,7 @@
 """Several rows for one reading: repeats, conflicts, and revisions in refetched days."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,29 +9,28 @@ from roadmetrics.cleaning import keyed
 from roadmetrics.functions import clock
 from roadmetrics.operators.joins import look_up
 from roadmetrics.schemas import MEASURES, RAW_COLUMNS, READING_KEY
+from roadmetrics.storage import checkpoint
 
 # Among equally complete versions the greatest values win, compared in this order.
 TIE_ORDER = ["speed", "exponent", "golen", "go_time"]
 
+# A key with about this many rows is hot, and a sample meets it this often.
+HOT_KEY_ROWS, HOT_KEY_HITS = 200_000, 20
+
 
-def dedupe_readings(raw: DataFrame) -> DataFrame:
-    """The most complete version of each reading, with how many rows and versions there were.
+def dedupe_readings(raw: DataFrame, summed: Sequence[str] = (), hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The most complete version of each reading, its ``copies`` and ``versions``, and the sums of ``summed``.
 
-    Both steps aggregate before their shuffle, so a key with any number of copies is no burden.
+    Nearly every key has one row, so aggregating early would save nothing and rows are shuffled just
+    once. Keys that a sample proves hot go apart, through two steps that aggregate before shuffling.
     """
-    filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in MEASURES)).alias("filled")
-    return (
-        keyed(raw)
-        .groupBy(RAW_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-        .groupBy(READING_KEY)
-        .agg(
-            F.max(F.struct(filled, *TIE_ORDER)).alias("best"),
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("versions"),
-        )
-        .select(*(name if name in READING_KEY else f"best.{name}" for name in RAW_COLUMNS), "copies", "versions")
-    )
+    rows = keyed(raw).select(*RAW_COLUMNS, *summed, F.xxhash64(*READING_KEY).alias("key_hash"))
+    hits = rows.select("key_hash").sample(min(HOT_KEY_HITS / hot_key_rows, 1.0), seed=0).groupBy("key_hash").count()
+    hot = checkpoint(hits.where(F.col("count") >= HOT_KEY_HITS).select("key_hash"))
+    if hot.isEmpty():
+        return _best_versions(rows.repartition(*READING_KEY), summed)
+    ordinary, crowded = (look_up(rows, hot, ["key_hash"], how) for how in ("left_anti", "left_semi"))
+    return _best_versions(ordinary.repartition(*READING_KEY), summed).union(_best_versions(crowded, summed))
 
 
 def refetch_changes(raw: DataFrame, refetched: DataFrame) -> DataFrame:
@@ -64,5 +65,23 @@ def refetch_changes(raw: DataFrame, refetched: DataFrame) -> DataFrame:
     )
 
 
+def _best_versions(rows: DataFrame, summed: Sequence[str]) -> DataFrame:
+    filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in MEASURES)).alias("filled")
+    sums = [F.sum(name).alias(name) for name in summed]
+    values = [name if name in READING_KEY else f"best.{name}" for name in RAW_COLUMNS]
+    return (
+        rows.groupBy(RAW_COLUMNS)
+        .agg(F.count("*").alias("copies"), *sums)
+        .groupBy(READING_KEY)
+        .agg(
+            F.max(F.struct(filled, *TIE_ORDER)).alias("best"),
+            F.sum("copies").alias("copies"),
+            F.count("*").alias("versions"),
+            *sums,
+        )
+        .select(*values, "copies", "versions", *summed)
+    )
+
+
 def _with_day(raw: DataFrame) -> DataFrame:
     return clock.with_calendar(keyed(raw), clock.local_second("time_stamp")).select(*raw.columns, "day_no")

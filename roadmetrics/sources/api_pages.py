@@ -35,12 +35,16 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A block id sent as a JSON number that the parser would respell, such as 1.50, 1E3 or -0.
 RESPELLED_ID = r'("BLOCKID"\s*:\s*)(?!\d+\s*[,}])(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
 
+# The start of a list item that is a JSON string spelling out an object. Taken as text, it would pass for that object.
+QUOTED_OBJECT = r'([\[,]\s*+")(?=(?:\s|\\[nrt]|\\u00(?:20|0[9aAdD]))*+(?:\{|\\u007[bB]))'
+
 
 def decode(responses: DataFrame) -> DataFrame:
     """Add each response's announced ``total`` and its ``items``; both are null if it is unusable."""
     # Spark stops parsing at the end of the first value. Inside an envelope, anything that trails
     # the page breaks the document or lengthens the list.
     body = F.regexp_replace(F.expr("IF(status_code = 200, body, NULL)"), RESPELLED_ID, '$1"$2"')
+    body = F.regexp_replace(body, QUOTED_OBJECT, "$1text ")
     enveloped = F.concat(F.lit('{"pages":['), body, F.lit('],"closed":true}'))
     envelope = F.from_json(enveloped, f"pages array<{PAGE}>, closed boolean", STRICT_JSON)
     # Unpacking through a generator makes Spark parse once, not once for every field that is used.
@@ -79,7 +83,7 @@ def read_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def define_fetched_table(warehouse: Warehouse, folder: str) -> DataFrame:
     """Define a raw table over the files that ``land_pages`` wrote, and return it."""
-    return warehouse.define_csv(FETCHED_TABLE, folder, RAW, {**DIALECT, "header": True, "multiLine": True})
+    return warehouse.define_files(FETCHED_TABLE, folder, RAW, "csv", {**DIALECT, "header": True, "multiLine": True})
 
 
 def ingest_completeness(responses: DataFrame) -> DataFrame:

@@ -9,18 +9,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadmetrics import storage
 from roadmetrics.functions.numbers import parse_field_sql
-from roadmetrics.schemas import RAW_COLUMNS, RAW_TYPES
+from roadmetrics.schemas import INPUT_TABLES, RAW_COLUMNS, RAW_TYPES
 from roadmetrics.session import run_together
 from roadmetrics.warehouse.catalog import Warehouse
 
 HEADER = ",".join(RAW_COLUMNS)
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# Spark's CSV reader only skips the headers here. It is lenient with numbers and fails on very many
-# fields, so it gets a separator and a quote that no line can hold, and lines are split afterwards.
+# Files are read as plain lines. Spark's CSV reader is lenient with numbers, fails on very many fields,
+# drops lines of tabs, and takes the second line for the header if the first is blank.
 LINE_SCHEMA = "line_text string"
-WHOLE_LINES = {"header": "true", "sep": "\n", "quote": "\n", "encoding": "UTF-8", "recursiveFileLookup": "true"}
+LOCATED_LINE = ["line_text", "_metadata.file_path AS source_file", "_metadata.file_block_start AS split_start"]
 
 # Extra fields stay together as one. The generator keeps Spark from splitting again for each later filter.
 FIELDS = f"explode(array(split(line_text, ',', {len(RAW_COLUMNS) + 1})))"
@@ -29,7 +30,7 @@ TYPED_FIELDS = [f"{parse_field_sql(text, RAW_TYPES[name])} AS {name}" for name,
 
 # What ends a line in the files of ``lay_out_files``. A carriage return there is part of its line.
 LAID_OUT_LINE_END = "\n"
-MAX_LINES_PER_FILE = 5_000_000
+LINES_PER_PIECE = 5_000_000
 
 RAW_LINES_TABLE = "raw_lines"
 RAW_TABLE = "raw_readings"
@@ -38,34 +39,32 @@ QUARANTINE_TABLE = "quarantined_lines"
 VALIDATION_TABLE = "file_validation"
 
 
-def lay_out_files(lines: DataFrame, folder: str, max_lines: int = MAX_LINES_PER_FILE) -> None:
-    """Write numbered lines as one text file per ``file_id``, under ``file_id=N/part=0``.
+def lay_out_files(lines: DataFrame, folder: str, piece_lines: int = LINES_PER_PIECE) -> None:
+    """Write numbered lines unchanged as one text file per ``file_id``, under ``file_id=N``.
 
-    A file of more than ``max_lines`` lines continues in further parts, so that no task has to
-    write a huge file alone. Each part begins with the standard header in place of line 1, which
-    readers skip whatever it holds. Other files in the folder stay as they are.
+    A long file is written by several tasks in pieces, which the store then joins. On a store that
+    cannot, each file has one writer. Readers skip a file's first line, so line 1 comes first, and
+    is empty where it is missing. Other files in the folder stay as they are.
     """
-    # Spark's reader drops lines of tabs or control characters as blank. An added empty field keeps them.
-    looks_blank = F.col("line_text").rlike(r"\A *+[\x00-\x20]++\z")
-    body = lines.where("line_no != 1").select(
-        "file_id",
-        F.expr(f"line_no DIV {max_lines}").alias("part"),
-        "line_no",
-        F.when(looks_blank, F.concat("line_text", F.lit(","))).otherwise(F.col("line_text")).alias("value"),
-    )
-    headers = (
-        lines.selectExpr("file_id", f"line_no DIV {max_lines} AS part").distinct().withColumn("value", F.lit(HEADER))
-    )
+    spark = lines.sparkSession
+    traits = [F.expr(f"max(line_no) > {piece_lines} AS is_long"), F.expr("every(line_no != 1) AS lacks_first")]
+    unusual = lines.groupBy("file_id").agg(*traits).where("is_long OR lacks_first").collect()
+    in_pieces = [file.file_id for file in unusual if file.is_long and storage.can_join_parts(spark, folder)]
+    if first_lines := [(file.file_id, 1, "") for file in unusual if file.lacks_first]:
+        lines = lines.unionByName(spark.createDataFrame(first_lines, INPUT_TABLES["csv_lines"]))
+    # Ranges number their part files in line order.
+    piece = F.expr(f"greatest(line_no, 0) DIV {piece_lines + 1}")
+    dealt = lines.repartitionByRange("file_id", piece) if in_pieces else lines.repartition("file_id")
     (
-        body.unionByName(headers, allowMissingColumns=True)
-        .repartition("file_id", "part")
-        .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_no"))
-        .drop("line_no")
+        dealt.sortWithinPartitions("file_id", F.col("line_no") != 1, "line_no")
+        .select("file_id", "line_text")
         .write.mode("overwrite")
         .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
-        .partitionBy("file_id", "part")
+        .partitionBy("file_id")
         .text(folder, lineSep=LAID_OUT_LINE_END)
     )
+    for file_id in in_pieces:
+        storage.join_parts(spark, f"{folder}/file_id={file_id}")
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -75,7 +74,12 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 def reader_options(line_end: str | None = None) -> dict[str, str]:
     """How to read landed files. Without a ``line_end``, those of Unix and Windows both count."""
-    return {**WHOLE_LINES, "lineSep": line_end} if line_end else WHOLE_LINES
+    return {"recursiveFileLookup": "true"} | ({"lineSep": line_end} if line_end else {})
+
+
+def raw_rows(located: DataFrame) -> DataFrame:
+    """The raw columns and ``source_file`` of lines that have the columns ``LOCATED_LINE`` and are in file order."""
+    return located.sparkSession.sql(_raw_rows_sql("{located}", "source_file"), located=located)
 
 
 def define_raw_table(warehouse: Warehouse, folder: str, line_end: str | None = None) -> DataFrame:
@@ -83,9 +87,9 @@ def define_raw_table(warehouse: Warehouse, folder: str, line_end: str | None = N
 
     Nothing is copied, and dropping or redefining the table leaves the files alone.
     """
-    warehouse.define_csv(RAW_LINES_TABLE, folder, LINE_SCHEMA, reader_options(line_end))
-    split_lines = f"SELECT {FIELDS} AS fields FROM {warehouse.name(RAW_LINES_TABLE)}"
-    return warehouse.define_view(RAW_TABLE, f"SELECT {', '.join(TYPED_FIELDS)} FROM ({split_lines})")
+    warehouse.define_files(RAW_LINES_TABLE, folder, LINE_SCHEMA, "text", reader_options(line_end))
+    located = f"(SELECT {', '.join(LOCATED_LINE)} FROM {{source}})"
+    return warehouse.define_view(RAW_TABLE, _raw_rows_sql(located), RAW_LINES_TABLE)
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -126,3 +130,13 @@ def validate_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         .agg(F.sum("accepted").alias("accepted"), F.sum("quarantined").alias("quarantined"))
     )
     return warehouse.replace(VALIDATION_TABLE, counts)
+
+
+def _raw_rows_sql(located: str, *kept: str) -> str:
+    """Type all lines but blank ones and each file's first. Counting per split keeps a long file spread out."""
+    return f"""
+        SELECT {", ".join([*kept, *TYPED_FIELDS])} FROM (
+            SELECT source_file, {FIELDS} AS fields FROM (
+                SELECT *, row_number() OVER (PARTITION BY source_file, split_start ORDER BY position) AS place
+                FROM (SELECT *, monotonically_increasing_id() AS position FROM {located}))
+            WHERE (split_start > 0 OR place > 1) AND trim(line_text) != '')"""

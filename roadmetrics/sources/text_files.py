@@ -5,7 +5,7 @@ Every output is a folder of part files. Writing replaces what an earlier run put
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -46,18 +46,16 @@ def read_delimited(
 
 
 def read_short_result(spark: SparkSession, path: str, schema: StructType, separator: str = TAB) -> DataFrame:
-    """Read the rows below a file's header, even if a command-line client printed a line above it."""
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    lines = read_delimited(spark, path, as_text, separator, header=False).select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_position")
-    )
-    is_header = F.array(*schema.names) == F.lit(schema.names)
-    header_position = F.min(F.when(is_header, F.col("_position"))).over(Window.partitionBy("_file"))
-    return (
-        lines.withColumn("_header_position", header_position)
-        .where("_position > _header_position")
-        .select(*(F.col(field.name).try_cast(field.dataType) for field in schema))
-    )
+    """Read the rows below a file's header, whatever a command-line client printed above it. Fails without a header."""
+    header = rf"(?m)^\Q{separator.join(schema.names)}\E\r?$\n?"
+    files = spark.read.text(path, wholetext=True).select(F.get(F.split("value", header, 2), 1).alias("body"))
+    if not files.where("body IS NULL").isEmpty():
+        raise ValueError(f"a file under {path} lacks the header {', '.join(schema.names)}")
+    records = F.explode(F.regexp_extract_all("body", F.lit(r'(?:"[^"]*+"|[^\r\n])++'), 0)).alias("record")
+    as_text = StructType([StructField(name, StringType()) for name in schema.names]).toDDL()
+    fields = F.from_csv("record", as_text, {"sep": separator, "escape": '"', "nullValue": uuid.uuid4().hex})
+    parsed = files.select(records).select(fields.alias("fields"))
+    return parsed.select(*(F.col("fields")[field.name].try_cast(field.dataType).alias(field.name) for field in schema))
 
 
 def write_json(rows: DataFrame, folder: str) -> None:

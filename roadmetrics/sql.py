@@ -30,20 +30,21 @@ def level(exponent: str) -> str:
     return f"""coalesce(['畅通', '畅通', '基本畅通', '缓行', '较拥堵', '拥堵'][ceil({exponent} / 2)::INT + 1], '拥堵')"""
 
 
-def kept(source: str) -> str:
+def kept(source: str, zone: str | None = None) -> str:
     """Rows of ``source`` with a block and a usable stamp, their local time, and finite measures."""
+    utc = "make_timestamp(if(time_stamp BETWEEN -1e15 AND 1e15, time_stamp, NULL) // 1000 * 1000000)"
+    local = f"timezone('{zone}', timezone('UTC', {utc}))" if zone else f"{utc} + INTERVAL 8 HOUR"
     return f"""
     SELECT * FROM (
         SELECT * REPLACE (
                 if(isfinite(speed), speed, NULL) AS speed, if(isfinite(golen), golen, NULL) AS golen,
                 if(isfinite(exponent), exponent, NULL) AS exponent, if(isfinite(go_time), go_time, NULL) AS go_time),
-            make_timestamp((if(time_stamp BETWEEN -1e15 AND 1e15, time_stamp, NULL) // 1000 + 28800) * 1000000)
-                AS event_time
+            {local} AS event_time
         FROM {source})
     WHERE block_id IS NOT NULL AND year(event_time) BETWEEN 1900 AND 9999"""
 
 
-def cleaned(source: str) -> str:
+def cleaned(source: str, zone: str | None = None) -> str:
     """The detail rows of ``source``, with its other columns, the measured speed and the five-minute slot."""
     return f"""
     SELECT *, {level("exponent")} AS congestion_level,
@@ -62,7 +63,7 @@ def cleaned(source: str) -> str:
             (minute(event_time) // 15)::INT AS quarter_hour,
             (dayofweek(event_time) + 1)::INT AS weekday,
             time_bucket(INTERVAL 5 MINUTE, event_time) AS slot_start
-        FROM ({kept(source)}) k)"""
+        FROM ({kept(source, zone)}) k)"""
 
 
 WITH_DETAIL = f"WITH detail AS ({cleaned('readings')})"

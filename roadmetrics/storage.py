@@ -65,13 +65,54 @@ def make_folder(spark: SparkSession, location: str) -> None:
     system.mkdirs(path)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds; none if it is missing."""
+    system, path = _locate(spark, folder)
+    return sorted(status.getPath().getName() for status in system.listStatus(path)) if system.exists(path) else []
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files at ``path``. Their content is not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.selectExpr("concat_ws('_', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
+def move_parts(spark: SparkSession, folder: str, target: str, prefix: str = "part-") -> None:
+    """Move the part files under ``folder`` into ``target``. Those of a subfolder ``key=value`` are named after it."""
+    make_folder(spark, target)
+    for name in names_in(spark, folder):
+        if name.startswith("part-"):
+            _rename(spark, f"{folder}/{name}", f"{target}/{prefix}{name.removeprefix('part-')}")
+        elif "=" in name:
+            move_parts(spark, f"{folder}/{name}", target, f"{prefix}{name.partition('=')[2]}-")
+
+
+def can_join_parts(spark: SparkSession, folder: str) -> bool:
+    """Whether the store of ``folder`` can join files where they lie, as HDFS and a local disk can."""
+    system, path = _locate(spark, folder)
+    return system.getUri().getScheme() == "file" or system.hasPathCapability(path, "fs.capability.paths.concat")
+
+
+def join_parts(spark: SparkSession, folder: str) -> None:
+    """Join the part files that Spark has just written into ``folder``, in the order of their names."""
+    system, _ = _locate(spark, folder)
+    first, *rest = (_locate(spark, part)[1] for part in _parts(spark, folder))
+    if rest and system.getUri().getScheme() != "file":
+        sources = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(rest))
+        sources[:] = rest
+        system.concat(first, sources)
+        return
+    for part in rest:
+        disk = system.getRawFileSystem()
+        spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(disk.open(part), disk.append(first), 2**20, True)
+        disk.delete(system.getChecksumFile(first), False)
+        system.delete(part, False)
+
+
 def rename_parts(spark: SparkSession, folder: str, suffix: str, new_suffix: str) -> None:
     """Give the part files that Spark has just written into ``folder`` the ending that their format calls for."""
-    system, pattern = _locate(spark, f"{folder}/part-*{suffix}")
-    for status in system.globStatus(pattern):
-        renamed = status.getPath().toString().removesuffix(suffix) + new_suffix
-        if not system.rename(status.getPath(), _locate(spark, renamed)[1]):
-            raise OSError(f"could not create {renamed}")
+    for part in _parts(spark, folder):
+        _rename(spark, part, part.removesuffix(suffix) + new_suffix)
 
 
 def write_marker(spark: SparkSession, location: str, text: str = "") -> None:
@@ -96,6 +137,16 @@ def read_marker(spark: SparkSession, location: str) -> str | None:
         stream.close()
 
 
+def _parts(spark: SparkSession, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in names_in(spark, folder) if name.startswith("part-")]
+
+
+def _rename(spark: SparkSession, location: str, new_location: str) -> None:
+    system, path = _locate(spark, location)
+    if not system.rename(path, _locate(spark, new_location)[1]):
+        raise OSError(f"could not move {location} to {new_location}")
+
+
 def _folder_until_exit(spark: SparkSession, parent: str) -> str:
     folder = qualified(spark, f"{parent}/roadmetrics-{uuid.uuid4().hex}")
     system, path = _locate(spark, folder)
@@ -105,5 +156,6 @@ def _folder_until_exit(spark: SparkSession, parent: str) -> str:
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    # By its full name the class takes one call to the JVM, not one per package.
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,6 +2,6 @@
 
 Readings arrive up to weeks late and none may be lost, so no job drops rows behind a watermark.
 History is kept in day-partitioned tables instead of an ever-growing state store, and a
-micro-batch reads and writes only the days it touches. Every write can be repeated, so results
-do not depend on arrival order, batching or restarts.
+micro-batch reads only the hours it touches and writes only the rows it changes. Every write can be
+repeated, so results do not depend on arrival order, batching or restarts.
 """

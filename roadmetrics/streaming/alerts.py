@@ -1,12 +1,11 @@
 """One alert for each sustained stretch of heavy congestion.
 
-An alert appears as soon as its stretch is long enough, and its row is extended while the stretch
-goes on. Stretches are found within each day first and then joined across midnight, so no task
-orders more than one day of a block's times.
+An alert appears as soon as its stretch is long enough, and is extended while the stretch goes on.
+A batch joins its new times to the stretches that end near or after them, and writes only those
+that change. Times are joined within each day first, so no task orders a block's whole backlog.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +13,19 @@ from pyspark.sql import functions as F
 from roadmetrics.cleaning import enrich
 from roadmetrics.functions import clock, labels
 from roadmetrics.operators.runs import merge_spans
-from roadmetrics.operators.sizes import checkpoint_summary
+from roadmetrics.storage import checkpoint
 from roadmetrics.streaming.feed import with_delay
 from roadmetrics.streaming.jobs import StreamJob
-from roadmetrics.streaming.sinks import LiveAggregate, no_rows
-from roadmetrics.warehouse.catalog import Warehouse, days_in
-from roadmetrics.warehouse.detail import BY_DAY
+from roadmetrics.streaming.sinks import BatchTable, UpsertTable, no_rows
+from roadmetrics.warehouse.catalog import Warehouse
 
-STRETCH_TABLE = "heavy_stretches"
+HEAVY_TIME_TABLE = "heavy_times"
 ALERT_TABLE = "congestion_alerts"
 
+_TIME_KEY = ["block_id", "local_second"]
+_STRETCH_KEY = ["block_id", "last_second"]
+_STRETCH = "block_id string, first_second bigint, last_second bigint, heavy_times bigint, max_exponent double"
+
 
 @dataclass(frozen=True)
 class AlertRule:
@@ -33,80 +35,64 @@ class AlertRule:
     max_gap: int = 600
     min_times: int = 3
 
-    def __post_init__(self) -> None:
-        if self.max_gap >= clock.DAY:
-            raise ValueError("max_gap must be less than a day")
-
 
 HEAVY_THREE_TIMES = AlertRule()
 
 
 def congestion_alerts(warehouse: Warehouse, feed: DataFrame, rule: AlertRule = HEAVY_THREE_TIMES) -> StreamJob:
     """Keep the alert table current from the timely rows of the feed."""
-    sample = _heavy_seconds(no_rows(feed), rule)
-    stretches = LiveAggregate(warehouse, STRETCH_TABLE, sample, partial(_daily_stretches, rule=rule))
-    warehouse.declare(ALERT_TABLE, _alerts(stretches.read(), rule).schema, BY_DAY)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        changed_days = stretches.add(_heavy_seconds(batch, rule), batch_id)
-        if changed_days:
-            _rewrite_alerts(warehouse, stretches.read(), clock.day_before(changed_days[0]), rule)
-
-    return StreamJob(ALERT_TABLE, warehouse, feed, write_batch, lambda: warehouse.read(ALERT_TABLE).drop("dt"))
-
-
-def _rewrite_alerts(warehouse: Warehouse, stretches: DataFrame, from_day: str, rule: AlertRule) -> None:
-    """Write anew the alerts that end on or after a day. They follow from the stretches alone, so a stop is safe."""
-    # A stretch can reach further back than the day before only through days that it fills.
-    filled_days = days_in(stretches.where(f"last_second - first_second >= {clock.DAY - 2 * rule.max_gap}"))
-    earliest = clock.day_before(from_day)
-    while earliest in filled_days:
-        earliest = clock.day_before(earliest)
-
-    is_recent = F.col("dt") >= from_day
-    alerts = checkpoint_summary(_alerts(stretches.where(F.col("dt") >= earliest), rule).where(is_recent))
-    vacated_days = set(days_in(warehouse.read(ALERT_TABLE).where(is_recent))) - set(days_in(alerts))
-    warehouse.overwrite_partitions(ALERT_TABLE, alerts, BY_DAY)
-    warehouse.clear_days(ALERT_TABLE, vacated_days)
-
-
-def _heavy_seconds(messages: DataFrame, rule: AlertRule) -> DataFrame:
-    return _worst_per_second(with_delay(enrich(messages)).where(F.col("is_timely") & (F.col("exponent") > rule.above)))
-
-
-def _worst_per_second(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("dt", "block_id", "local_second").agg(F.max("exponent").alias("exponent"))
 
+    def heavy_seconds(messages: DataFrame) -> DataFrame:
+        timely = with_delay(enrich(messages, zone=warehouse.zone)).where("is_timely")
+        heavy = timely.where(F.col("exponent") > rule.above)
+        return heavy.groupBy(*_TIME_KEY, "hour_no").agg(F.max("exponent").alias("exponent"))
+
+    ends = [f"{clock.start_time_sql(f'{end}_second')} AS {end}_time" for end in ("first", "last")]
+    times = BatchTable(warehouse, HEAVY_TIME_TABLE, heavy_seconds(no_rows(feed)))
+    stretches = UpsertTable(
+        warehouse,
+        ALERT_TABLE,
+        warehouse.spark.createDataFrame([], f"{_STRETCH}, hour_no bigint"),
+        _STRETCH_KEY,
+        shown=["block_id", *ends, "heavy_times", "max_exponent"],
+        where=f"heavy_times >= {max(rule.min_times, 1)}",
+    )
 
-def _daily_stretches(seconds: DataFrame, rule: AlertRule) -> DataFrame:
-    spans = _worst_per_second(seconds).selectExpr(
-        "dt",
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        seconds = checkpoint(heavy_seconds(batch))
+        earliest = seconds.agg(F.min("local_second")).first()[0]
+        if earliest is None:
+            return
+        new = _as_spans(seconds, times.matching(seconds, _TIME_KEY, batch_id), rule)
+        near = checkpoint(stretches.since((earliest - rule.max_gap) // clock.HOUR, batch_id).drop("hour_no"))
+        stretches.add(_changed_stretches(near, new, rule), batch_id)
+        times.add(seconds, batch_id)
+
+    return StreamJob(ALERT_TABLE, warehouse, feed, write_batch, stretches.read, [times, stretches])
+
+
+def _as_spans(seconds: DataFrame, known: DataFrame, rule: AlertRule) -> DataFrame:
+    """A batch's times joined within each day. A time that is known already may raise the index but not the count."""
+    spans = seconds.join(known.selectExpr(*_TIME_KEY, "0L AS counts"), _TIME_KEY, "left").selectExpr(
+        "floor(hour_no / 24) AS day_no",
         "block_id",
         "local_second AS first_second",
         "local_second AS last_second",
-        "1L AS heavy_times",
+        "coalesce(counts, 1) AS heavy_times",
         "exponent AS max_exponent",
+        "true AS changed",
     )
-    return _joined(spans, ["dt", "block_id"], rule)
-
-
-def _alerts(stretches: DataFrame, rule: AlertRule) -> DataFrame:
-    """The long stretches among daily pieces, each filed under its last day."""
-    return (
-        _joined(stretches, ["block_id"], rule)
-        .where(F.col("heavy_times") >= rule.min_times)
-        .withColumn("day_no", clock.interval_number("last_second", clock.DAY))
-        .select(
-            "block_id",
-            clock.start_time("first_second").alias("first_time"),
-            clock.start_time("last_second").alias("last_time"),
-            "heavy_times",
-            "max_exponent",
-            clock.day_text("day_no").alias("dt"),
-        )
-    )
+    return _joined(spans, ["day_no", "block_id"], rule).drop("day_no")
+
+
+def _changed_stretches(stored: DataFrame, new: DataFrame, rule: AlertRule) -> DataFrame:
+    """The stretches that take in new spans, and with no times left those stored ones that now end later."""
+    joined = checkpoint(_joined(new.unionByName(stored.withColumn("changed", F.lit(False))), ["block_id"], rule))
+    absorbed = stored.join(joined, _STRETCH_KEY, "left_anti").withColumn("heavy_times", F.lit(0))
+    versions = joined.where("changed").drop("changed").unionByName(absorbed)
+    return versions.withColumn("hour_no", clock.interval_number("last_second", clock.HOUR))
 
 
 def _joined(spans: DataFrame, by: list[str], rule: AlertRule) -> DataFrame:
-    totals = F.sum("heavy_times").alias("heavy_times"), F.max("max_exponent").alias("max_exponent")
-    return merge_spans(spans, by, rule.max_gap, *totals)
+    totals = ["sum(heavy_times) AS heavy_times", "max(max_exponent) AS max_exponent", "any(changed) AS changed"]
+    return merge_spans(spans, by, rule.max_gap, *map(F.expr, totals))

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamReader
 from roadmetrics.functions import clock
 from roadmetrics.schemas import INPUT_TABLES
 
-ARRIVAL_MICROS = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', arrived_at)"
 TIMELY_MILLIS = 2 * clock.HOUR * 1000
 
 # A backlog is worked off in micro-batches of this size.
@@ -31,6 +30,5 @@ def read_feed(spark: SparkSession, path: str, max_bytes_per_batch: int = MAX_BYT
 def with_delay(messages: DataFrame) -> DataFrame:
     """Add ``delay_millis`` from reading to arrival, and ``is_timely`` for a delay of zero to two hours."""
     # As a double, the stamp of a wildly wrong clock cannot overflow the subtraction.
-    return messages.withColumn("delay_millis", F.expr(f"({ARRIVAL_MICROS} - 1000D * time_stamp) / 1000")).withColumn(
-        "is_timely", F.expr(f"delay_millis BETWEEN 0 AND {TIMELY_MILLIS}")
-    )
+    delay = F.expr(f"({clock.ARRIVAL_MICROS} - 1000D * time_stamp) / 1000")
+    return messages.withColumns({"delay_millis": delay, "is_timely": delay.between(0, TIMELY_MILLIS)})

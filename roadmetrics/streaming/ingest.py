@@ -1,4 +1,4 @@
-"""Loading the feed and newly landed files into day-partitioned detail tables, exactly once."""
+"""Loading the feed and newly landed files into the detail table, exactly once."""
 
 from functools import partial
 
@@ -6,70 +6,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmetrics.cleaning import enrich, has_key
-from roadmetrics.schemas import DETAIL_COLUMNS, RAW_COLUMNS
+from roadmetrics.schemas import DETAIL_COLUMNS
 from roadmetrics.session import run_together
 from roadmetrics.sources import raw_csv
+from roadmetrics.storage import checkpoint
 from roadmetrics.streaming.feed import MAX_BYTES_PER_BATCH, stream_reader
 from roadmetrics.streaming.jobs import StreamJob
-from roadmetrics.streaming.sinks import BatchTable, MessageTable
+from roadmetrics.streaming.sinks import BatchTable, MessageTable, no_rows
+from roadmetrics.warehouse import detail
 from roadmetrics.warehouse.catalog import Warehouse
+from roadmetrics.warehouse.corrections import merge_deliveries
 
-FEED_DETAIL_TABLE = "feed_detail"
 FEED_QUARANTINE_TABLE = "feed_quarantine"
-LANDED_DETAIL_TABLE = "landed_detail"
 LOAD_LOG_TABLE = "load_log"
 
-LOAD_LOG_SCHEMA = (
-    "source_file string, raw_rows bigint, loaded_rows bigint, "
-    "first_dt string, last_dt string, speed_sum double, batch_id bigint"
-)
 
+def detail_ingest(warehouse: Warehouse, feed: DataFrame, hourly_files: bool = False) -> StreamJob:
+    """Store each message once: in the detail table or, lacking a key, in quarantine under its day of arrival.
 
-def detail_ingest(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
-    """Store each message once: cleaned under its day or, lacking a key, in quarantine under its day of arrival."""
-
-    def usable(messages: DataFrame) -> DataFrame:
-        return enrich(messages).select("delivery_id", "arrived_at", *DETAIL_COLUMNS)
+    With ``hourly_files``, a backlog is filed as hourly loads would have filed it.
+    """
 
     def unusable(messages: DataFrame) -> DataFrame:
-        return messages.where(~has_key()).withColumn("dt", F.expr("string(date(arrived_at))"))
+        return messages.where(~has_key(warehouse.zone)).withColumn("dt", F.expr("string(date(arrived_at))"))
 
-    detail = MessageTable(warehouse, FEED_DETAIL_TABLE, usable(feed).schema)
-    quarantine = MessageTable(warehouse, FEED_QUARANTINE_TABLE, unusable(feed).schema)
+    stored = MessageTable(warehouse, detail.DETAIL_TABLE, detail.open_detail(warehouse))
+    quarantine = MessageTable(warehouse, FEED_QUARANTINE_TABLE, unusable(feed))
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        run_together(batch.sparkSession, [partial(detail.add, usable(batch)), partial(quarantine.add, unusable(batch))])
+        keep = partial(stored.add, detail.stored_rows(warehouse, batch), hourly_files)
+        run_together(batch.sparkSession, [keep, partial(quarantine.add, unusable(batch))])
 
-    return StreamJob(
-        FEED_DETAIL_TABLE, warehouse, feed, write_batch, lambda: detail.read().select("delivery_id", *DETAIL_COLUMNS)
-    )
+    def result() -> DataFrame:
+        return stored.read().select("delivery_id", *DETAIL_COLUMNS)
+
+    return StreamJob("feed_detail", warehouse, feed, write_batch, result, [stored, quarantine])
+
+
+def corrections_ingest(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
+    """Merge the feed into the detail table, each reading's latest delivery replacing its rows from any source.
+
+    Every batch rewrites the days that it changes, so this job suits long intervals.
+    """
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        merge_deliveries(warehouse, batch)
+
+    detail.open_detail(warehouse)
+    return StreamJob("feed_corrections", warehouse, feed, write_batch, partial(detail.read_detail, warehouse))
 
 
 def read_landing_folder(
     spark: SparkSession, folder: str, line_end: str | None = None, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
-    """Stream the raw rows of every file that appears under ``folder``, each with its ``source_file``."""
-    lines = (
-        stream_reader(spark, raw_csv.LINE_SCHEMA, max_bytes_per_batch)
-        .options(**raw_csv.reader_options(line_end))
-        .csv(folder)
-        .withColumn("source_file", F.col("_metadata.file_path"))
-    )
-    return raw_csv.with_fields(lines).select("source_file", *RAW_COLUMNS)
+    """Stream the lines of every file that appears under ``folder``, each with the place that it was read from."""
+    reader = stream_reader(spark, raw_csv.LINE_SCHEMA, max_bytes_per_batch).options(**raw_csv.reader_options(line_end))
+    return reader.format("text").load(folder).selectExpr(raw_csv.LOCATED_LINE)
 
 
 def csv_landing(warehouse: Warehouse, landed: DataFrame) -> StreamJob:
-    """Clean the rows of new files into a detail table. The job's result is the load log, one row per file."""
-
-    def cleaned(raw: DataFrame) -> DataFrame:
-        return enrich(raw).select("source_file", *DETAIL_COLUMNS)
-
-    detail = BatchTable(warehouse, LANDED_DETAIL_TABLE, cleaned(landed).schema)
-    warehouse.declare(LOAD_LOG_TABLE, LOAD_LOG_SCHEMA, ["batch_id"])
+    """Clean the rows of new files into the detail table. The job's result is the load log, one row per file."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def log_entries(raw: DataFrame) -> DataFrame:
         loaded = (
-            detail.add(cleaned(batch), batch_id)
+            enrich(raw, zone=warehouse.zone)
             .groupBy("source_file")
             .agg(
                 F.count("*").alias("loaded_rows"),
@@ -78,15 +78,21 @@ def csv_landing(warehouse: Warehouse, landed: DataFrame) -> StreamJob:
                 F.sum("speed").alias("speed_sum"),
             )
         )
-        parsed = batch.groupBy("source_file").agg(F.count("*").alias("raw_rows"), F.lit(batch_id).alias("batch_id"))
-        entries = parsed.join(loaded, "source_file", "left").fillna(0, ["loaded_rows"])
-        warehouse.overwrite_partitions(LOAD_LOG_TABLE, entries, ["batch_id"])
+        parsed = raw.groupBy("source_file").agg(F.count("*").alias("raw_rows"))
+        return parsed.join(loaded, "source_file", "left").fillna(0, ["loaded_rows"])
+
+    load_log = BatchTable(warehouse, LOAD_LOG_TABLE, log_entries(raw_csv.raw_rows(no_rows(landed))))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        raw = checkpoint(raw_csv.raw_rows(batch))
+        detail.append_readings(warehouse, raw, "landing", batch_id)
+        load_log.add(log_entries(raw), batch_id)
 
-    return StreamJob(LANDED_DETAIL_TABLE, warehouse, landed, write_batch, partial(warehouse.read, LOAD_LOG_TABLE))
+    return StreamJob("landing", warehouse, landed, write_batch, load_log.read, [load_log])
 
 
 def loads_per_file_id(load_log: DataFrame) -> DataFrame:
-    """The load log of files that were laid out under ``file_id=N``, summed over each file's parts."""
+    """The load log of files that were laid out under ``file_id=N``, by that number."""
     file_id = F.regexp_extract("source_file", r".*/file_id=(-?\d+)/", 1).try_cast("bigint")
     return load_log.groupBy(file_id.alias("file_id")).agg(
         F.sum("raw_rows").alias("raw_rows"),

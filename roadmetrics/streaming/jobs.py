@@ -1,11 +1,12 @@
 """Starting, draining and reading a streaming job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from roadmetrics.streaming.sinks import BatchTable, MessageTable
 from roadmetrics.warehouse.catalog import Warehouse
 
 
@@ -14,7 +15,8 @@ class StreamJob:
     """A stream, what to do with each of its micro-batches, and how to read what it has stored.
 
     Progress is kept with the warehouse under the job's name, so a job that is built again on the
-    same warehouse resumes where the last one stopped.
+    same warehouse resumes where the last one stopped. Its ``tables`` are tidied only once a batch is
+    in all of them, so a replay never misses a version that compaction has dropped.
     """
 
     name: str
@@ -22,6 +24,7 @@ class StreamJob:
     rows: DataFrame
     write_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
+    tables: Sequence[BatchTable | MessageTable] = ()
     output_mode: str = "append"
 
     def start(self, every: str | None = None) -> StreamingQuery:
@@ -31,7 +34,7 @@ class StreamJob:
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.warehouse.path(f"_streams/{self.name}"))
             .trigger(**trigger)
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._write_and_tidy)
             .start()
         )
 
@@ -43,3 +46,8 @@ class StreamJob:
         finally:
             query.stop()
         return self.result()
+
+    def _write_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        self.write_batch(batch, batch_id)
+        for table in self.tables:
+            table.tidy(batch_id)

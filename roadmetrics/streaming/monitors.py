@@ -8,12 +8,11 @@ from roadmetrics.operators.sizes import broadcast_if_small
 from roadmetrics.storage import checkpoint
 from roadmetrics.streaming.feed import with_delay
 from roadmetrics.streaming.jobs import StreamJob
-from roadmetrics.streaming.sinks import MessageTable, no_rows
+from roadmetrics.streaming.sinks import MessageTable, UpsertTable, no_rows
 from roadmetrics.warehouse.catalog import Warehouse
 
 STATUS_TABLE = "block_status"
 STATUS_COLUMNS = ["block_id", "delivery_id", "event_time", "speed", "exponent", "congestion_level"]
-STATUS_SHARDS = 8
 
 BASELINE_TABLE = "usual_speeds"
 BASELINE_GROUP = ["block_id", "is_weekend", "hour"]
@@ -24,37 +23,30 @@ DEVIATION_COLUMNS = ["delivery_id", "block_id", "event_time", "speed", "usual_sp
 def block_status(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """Keep each block's newest reading, ignoring readings stamped later than their own arrival.
 
-    The stream's state is one row per block. Blocks that a batch touches are upserted into the
-    status table, which is partitioned by a hash of the block.
+    The stream's state is one row per block. Only the blocks that a batch touches are written.
     """
     newest = F.max(F.struct("time_stamp", "arrived_at", *STATUS_COLUMNS[1:]))
     statuses = (
-        with_delay(enrich(feed))
+        with_delay(enrich(feed, zone=warehouse.zone))
         .where("delay_millis >= 0")
         .groupBy("block_id")
         .agg(newest.alias("newest"))
         .select("block_id", "newest.*")
-        .select(*STATUS_COLUMNS, F.pmod(F.hash("block_id"), F.lit(STATUS_SHARDS)).alias("shard"))
-    )
-    warehouse.declare(STATUS_TABLE, statuses.schema, ["shard"])
-
-    def upsert(batch: DataFrame, _: int) -> None:
-        changed = checkpoint(batch)
-        shards = [row.shard for row in changed.select("shard").distinct().collect()]
-        warehouse.finish_rewrite(STATUS_TABLE, ["shard"])
-        stored = warehouse.read(STATUS_TABLE).where(F.col("shard").isin(shards))
-        merged = stored.join(changed, "block_id", "left_anti").unionByName(changed)
-        warehouse.rewrite_partitions(STATUS_TABLE, merged, ["shard"])
-
-    return StreamJob(
-        STATUS_TABLE, warehouse, statuses, upsert, lambda: warehouse.read(STATUS_TABLE).drop("shard"), "update"
+        .select(STATUS_COLUMNS)
     )
+    board = UpsertTable(warehouse, STATUS_TABLE, statuses, ["block_id"], STATUS_COLUMNS, churns=True)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        # Computing the batch is what saves the stream's state, so a replay must do it even if it writes nothing.
+        board.add(checkpoint(batch), batch_id)
+
+    return StreamJob(STATUS_TABLE, warehouse, statuses, upsert, board.read, [board], "update")
 
 
 def store_usual_speeds(warehouse: Warehouse, history: DataFrame, min_speeds: int = 10) -> None:
     """Store each block's mean measured speed by type of day and hour, where there are enough."""
     usual = (
-        with_measured_speed(history)
+        with_measured_speed(history, warehouse.zone)
         .groupBy(BASELINE_GROUP)
         .agg(F.avg("speed").alias("usual_speed"), F.sum("speed").alias("speed_sum"), F.count("*").alias("speeds"))
         .where(F.col("speeds") >= min_speeds)
@@ -68,15 +60,18 @@ def baseline_deviation(warehouse: Warehouse, feed: DataFrame, below_pct: int = 7
 
     def flagged(messages: DataFrame) -> DataFrame:
         return (
-            with_measured_speed(messages)
+            with_measured_speed(messages, warehouse.zone)
             .join(lookup, BASELINE_GROUP)
             .where(f"100 * speeds * speed < {below_pct} * speed_sum")
             .select(*DEVIATION_COLUMNS, "arrived_at", "dt")
         )
 
-    slow = MessageTable(warehouse, DEVIATION_TABLE, flagged(no_rows(feed)).schema)
+    slow = MessageTable(warehouse, DEVIATION_TABLE, flagged(no_rows(feed)))
 
     def write_batch(batch: DataFrame, _: int) -> None:
         slow.add(flagged(batch))
 
-    return StreamJob(DEVIATION_TABLE, warehouse, feed, write_batch, lambda: slow.read().select(DEVIATION_COLUMNS))
+    def result() -> DataFrame:
+        return slow.read().select(DEVIATION_COLUMNS)
+
+    return StreamJob(DEVIATION_TABLE, warehouse, feed, write_batch, result, [slow])

@@ -1,21 +1,26 @@
-"""Tables that take the same micro-batch twice without harm."""
+"""Tables that take the same micro-batch twice without harm, at a cost that follows the batch.
 
+A batch only ever appends: new rows, or new versions of the rows that it changes. What it needs of
+earlier batches it finds by the hours that it touches, and Parquet skips the rest of each day. Now
+and then the days that have gathered small files are compacted.
+"""
+
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from roadmetrics.functions import clock
 from roadmetrics.operators.sizes import broadcast_if_small
 from roadmetrics.storage import checkpoint
-from roadmetrics.streaming.feed import ARRIVAL_MICROS
-from roadmetrics.warehouse.catalog import Warehouse, days_in, on_days
-from roadmetrics.warehouse.detail import BY_DAY
+from roadmetrics.warehouse.catalog import BY_DAY, Warehouse, on_days
+from roadmetrics.warehouse.compaction import compact_days
 
 Transform = Callable[[DataFrame], DataFrame]
 
-BY_DAY_AND_BATCH = ["dt", "batch_id"]
+# Batches between compactions: a day of five-minute triggers, or an hour for tables whose rows change in most batches.
+DAILY, HOURLY = 288, 12
 
 
 def no_rows(stream: DataFrame) -> DataFrame:
@@ -27,108 +32,131 @@ class MessageTable:
     """A table partitioned by ``dt`` that holds each ``delivery_id`` once.
 
     A replayed message is a copy of the first, ``arrived_at`` included. Only the days and arrival
-    hours of a batch are therefore searched, and Parquet skips the files of all other hours.
+    hours of a batch are therefore searched.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType):
+    def __init__(self, warehouse: Warehouse, name: str, sample: DataFrame):
         self.warehouse, self.name = warehouse, name
-        warehouse.declare(name, StructType(list(schema)).add("arrival_hour_no", "long"), BY_DAY)
-        # A stop may have come after a new day's files were written but before a metastore heard of them.
+        warehouse.declare(name, sample.withColumn("arrival_hour_no", clock.arrival_hour_number()).schema, BY_DAY)
+        # Another catalog may have added days since this one registered the table.
         warehouse.spark.catalog.recoverPartitions(warehouse.name(name))
+        warehouse.finish_rewrite(name)
 
     def read(self) -> DataFrame:
         """The stored messages."""
-        return self.warehouse.read(self.name)
+        return self.warehouse.read(self.name).where("delivery_id IS NOT NULL")
 
-    def add(self, messages: DataFrame) -> None:
-        """Append those of the messages that are not stored yet."""
-        messages = messages.withColumn("arrival_hour_no", clock.interval_number(ARRIVAL_MICROS, clock.HOUR * 10**6))
+    def add(self, messages: DataFrame, hourly_files: bool = False) -> None:
+        """Append those of the messages that are not stored yet, if wanted in separate files per hour of arrival."""
+        messages = messages.withColumn("arrival_hour_no", clock.arrival_hour_number())
         days, hours = messages.agg(F.collect_set("dt"), F.collect_set("arrival_hour_no")).first()
         if not days:
             return
         known = on_days(self.read(), days).where(F.col("arrival_hour_no").isin(hours))
         fresh = messages.dropDuplicates(["delivery_id"]).join(known, "delivery_id", "left_anti")
-        self.warehouse.append(self.name, fresh, BY_DAY)
+        # Every call is a new load, as the search above already leaves out what a stopped one has stored.
+        apart = "arrival_hour_no" if hourly_files else None
+        self.warehouse.append_once(self.name, fresh, "messages", uuid.uuid4().int, apart)
+
+    def tidy(self, batch_id: int) -> None:
+        """Compact the table if that is due after this batch."""
+        if (batch_id + 1) % DAILY == 0:
+            compact_days(self.warehouse, self.name)
 
 
 class BatchTable:
-    """A table partitioned by ``dt`` and micro-batch, in which a replayed batch overwrites its own rows."""
+    """The rows of all batches, each with its ``batch_id``, filed under the day of its ``hour_no`` if it has one."""
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType):
-        self.warehouse, self.name = warehouse, name
-        warehouse.declare(name, StructType(list(schema)).add("batch_id", "long"), BY_DAY_AND_BATCH)
+    def __init__(self, warehouse: Warehouse, name: str, sample: DataFrame, churns: bool = False):
+        self.warehouse, self.name, self.churns = warehouse, name, churns
+        warehouse.declare(name, _filed(sample, 0).schema, BY_DAY)
+        warehouse.finish_rewrite(name)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self.warehouse.read(self.name)
-
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of one batch and return them as stored."""
-        self.warehouse.overwrite_partitions(self.name, rows.withColumn("batch_id", F.lit(batch_id)), BY_DAY)
-        return self.read().where(F.col("batch_id") == batch_id)
+        return self.warehouse.read(self.name).drop("dt")
 
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch, unless that has been done."""
+        self.warehouse.append_once(self.name, _filed(rows, batch_id), "stream", batch_id)
 
-class LiveAggregate:
-    """A result table kept current from partial aggregates of the micro-batches.
-
-    Partial aggregates have a ``dt`` and the columns of ``sample``. ``merge`` turns all those of
-    some days into these days' result rows. The result can always be derived again, so a stop
-    while it is being written loses nothing.
-    """
-
-    def __init__(self, warehouse: Warehouse, name: str, sample: DataFrame, merge: Transform):
-        self.warehouse, self.name, self.merge = warehouse, name, merge
-        self.partials = BatchTable(warehouse, f"{name}_partials", sample.schema)
-        warehouse.declare(name, merge(sample).schema, BY_DAY)
+    def matching(self, rows: DataFrame, key: Sequence[str], batch_id: int) -> DataFrame:
+        """What earlier batches stored for the keys of some checkpointed rows. Only those rows' hours are read."""
+        hours = rows.agg(F.collect_set("hour_no")).first()[0]
+        stored = on_days(self.warehouse.read(self.name), set(map(clock.day_of_hour, hours)))
+        wanted = broadcast_if_small(rows.select(*(F.col(name).alias(f"wanted_{name}") for name in key)))
+        same_key = F.expr(" AND ".join(f"{name} <=> wanted_{name}" for name in key))
+        earlier = stored.where(F.col("hour_no").isin(hours) & (F.col("batch_id") < batch_id))
+        return self._needed(earlier.join(wanted, same_key, "left_semi")).drop("dt", "batch_id")
 
-    def read(self) -> DataFrame:
-        """The current result."""
-        return self.warehouse.read(self.name)
+    def tidy(self, batch_id: int) -> None:
+        """Compact the table if that is due after this batch."""
+        if (batch_id + 1) % (HOURLY if self.churns else DAILY) == 0:
+            compact_days(self.warehouse, self.name, reduce=self._needed)
 
-    def add(self, partials: DataFrame, batch_id: int) -> list[str]:
-        """Take in the partial aggregates of one batch, and return the days whose result was written anew."""
-        days = days_in(self.partials.add(partials, batch_id))
-        if days:
-            self.warehouse.overwrite_partitions(self.name, self.merge(on_days(self.partials.read(), days)), BY_DAY)
-        return days
+    def _needed(self, stored: DataFrame) -> DataFrame:
+        return stored
 
 
-class LiveTotals:
-    """Live totals in which each key counts once, however often and however late it comes.
+class UpsertTable(BatchTable):
+    """Rows of which only the latest version per ``key`` counts. A key's versions share their ``hour_no``.
 
-    Nearly every batch brings a few rows for old days, and merging all keys of those days again
-    would cost far more than the batch. Only the earlier rows of the batch's own keys are fetched.
-    ``tally`` turns rows into counts and sums; what the keys added before is entered with ``sign``
-    -1 and what they add now with +1. ``merge`` sums these few entries into result rows.
+    The versions are stored as ``<name>_versions``, and compaction drops the replaced ones. The view
+    ``name`` shows the SQL expressions ``shown`` for the current rows that meet ``where``.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, sample: DataFrame, key: Sequence[str], tally: Transform, merge: Transform
+        self,
+        warehouse: Warehouse,
+        name: str,
+        sample: DataFrame,
+        key: Sequence[str],
+        shown: Sequence[str],
+        where: str = "true",
+        churns: bool = False,
     ):
-        self.name, self.key, self.tally = name, key, tally
-        self.history = BatchTable(warehouse, f"{name}_history", sample.schema)
-        self.totals = LiveAggregate(warehouse, name, self._entries(sample, 1), merge)
+        super().__init__(warehouse, f"{name}_versions", sample, churns)
+        self.view, self.key = name, list(key)
+        self._age = f"row_number() OVER (PARTITION BY dt, {', '.join(key)} ORDER BY batch_id DESC) AS age"
+        query = f"SELECT {', '.join(shown)} FROM (SELECT *, {self._age} FROM {{source}}) WHERE age = 1 AND {where}"
+        warehouse.define_view(name, query, self.name)
 
     def read(self) -> DataFrame:
-        """The current result."""
-        return self.totals.read()
+        """The current rows, as the view shows them."""
+        return self.warehouse.read(self.view)
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Take in the rows of one batch, which have a ``dt`` and the columns of ``sample``."""
-        new = self.history.add(rows, batch_id)
-        if batch_id == 0:
-            entries = self._entries(new, 1)
-        else:
-            earlier = self._earlier_rows(new, batch_id)
-            entries = self._entries(earlier, -1).unionByName(self._entries(earlier.unionByName(new), 1))
-        self.totals.add(entries, batch_id)
-
-    def _earlier_rows(self, new: DataFrame, batch_id: int) -> DataFrame:
-        # A key that merely shares its hash with a new one is entered with both signs and cancels out.
-        key_hash = F.xxhash64(*self.key)
-        wanted = broadcast_if_small(new.select(key_hash.alias("wanted")))
-        stored = on_days(self.history.read(), days_in(new)).where(F.col("batch_id") < batch_id)
-        return checkpoint(stored.join(wanted, key_hash == F.col("wanted"), "left_semi"))
-
-    def _entries(self, rows: DataFrame, sign: int) -> DataFrame:
-        return self.tally(rows).withColumn("sign", F.lit(sign))
+    def since(self, hour_no: int, batch_id: int) -> DataFrame:
+        """The rows from an hour on, as they stood before a batch."""
+        recent = f"dt >= '{clock.day_of_hour(hour_no)}' AND hour_no >= {hour_no} AND batch_id < {batch_id}"
+        return self._needed(self.warehouse.read(self.name).where(recent)).drop("dt", "batch_id")
+
+    def add_up(self, sums: DataFrame, batch_id: int) -> None:
+        """Add rows, one per key, to the stored ones. All columns but the key and ``hour_no`` are sums."""
+        if batch_id:
+            sums, group = checkpoint(sums), list(dict.fromkeys([*self.key, "hour_no"]))
+            both = sums.unionByName(self.matching(sums, self.key, batch_id))
+            sums = both.groupBy(group).agg(*(F.sum(name).alias(name) for name in sums.columns if name not in group))
+        self.add(sums, batch_id)
+
+    def _needed(self, stored: DataFrame) -> DataFrame:
+        return stored.selectExpr("*", self._age).where("age = 1").drop("age")
+
+
+def net_change(history: BatchTable, rows: DataFrame, key: Sequence[str], tally: Transform, batch_id: int) -> DataFrame:
+    """Store a batch's rows, and return how they change totals in which each key counts once.
+
+    Only the earlier rows of the batch's own keys are fetched. ``tally`` turns rows into counts and
+    sums; what those keys added before comes with ``sign`` -1, and what they add now with +1.
+    """
+    rows = checkpoint(rows)
+    history.add(rows, batch_id)
+    if not batch_id:
+        return tally(rows).withColumn("sign", F.lit(1))
+    earlier = checkpoint(history.matching(rows, key, batch_id))
+    now = tally(earlier.unionByName(rows)).withColumn("sign", F.lit(1))
+    return now.unionByName(tally(earlier).withColumn("sign", F.lit(-1)))
+
+
+def _filed(rows: DataFrame, batch_id: int) -> DataFrame:
+    day = clock.day_text("floor(hour_no / 24)") if "hour_no" in rows.columns else F.lit("any")
+    return rows.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "dt": day})

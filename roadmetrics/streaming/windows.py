@@ -1,19 +1,21 @@
 """Live aggregates of the feed by quarter hour, sliding hour, day and hour of arrival."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmetrics.analyses.overview import ANOMALY_TALLIES
-from roadmetrics.analyses.tallies import count, speed_and_index, tally_by
+from roadmetrics.analyses.tallies import tally_by
 from roadmetrics.cleaning import enrich
 from roadmetrics.functions import clock
 from roadmetrics.schemas import READING_KEY
 from roadmetrics.session import run_together
+from roadmetrics.storage import checkpoint
 from roadmetrics.streaming.feed import with_delay
 from roadmetrics.streaming.jobs import StreamJob
-from roadmetrics.streaming.sinks import BatchTable, LiveAggregate, LiveTotals, no_rows
+from roadmetrics.streaming.sinks import BatchTable, UpsertTable, net_change, no_rows
 from roadmetrics.warehouse.catalog import Warehouse
 from roadmetrics.warehouse.corrections import latest_deliveries
 
@@ -31,95 +33,82 @@ MESSAGE_CLASSES = {
     "late": "true",
 }
 
+_WINDOW = [f"{clock.start_time_sql('quarter_no', clock.QUARTER)} AS window_start", "readings AS traffic_volume"]
+_MEAN_SPEED = "speed_sum / readings AS avg_speed"
+
 
 def quarter_hour_windows(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """Volume and means per block and quarter hour from timely rows. The others go to a side table."""
+    readings = with_delay(enrich(feed, zone=warehouse.zone))
+    key, sums = ["block_id", "quarter_no"], ["readings", "speed_sum", "exponent_sum", "exponent_count"]
 
     def timely_quarters(batch: DataFrame) -> DataFrame:
-        tallies = tally_by(with_delay(enrich(batch)).where("is_timely"), ["block_id", "day_no", "quarter_no"])
-        sums = ["readings", "speed_sum", "exponent_sum", "exponent_count"]
-        return tallies.select("block_id", "quarter_no", *sums, clock.day_text("day_no").alias("dt"))
+        return tally_by(batch.where("is_timely"), [*key, "hour_no"]).select(*key, "hour_no", *sums)
 
     def untimely(batch: DataFrame) -> DataFrame:
-        return with_delay(enrich(batch)).where("NOT is_timely").select(*batch.columns, "delay_millis", "dt")
+        return batch.where("NOT is_timely").drop("is_timely", "quarter_no")
 
-    def merge(partials: DataFrame) -> DataFrame:
-        window_start = clock.start_time("quarter_no", clock.QUARTER).alias("window_start")
-        return (
-            partials.groupBy("dt", "block_id", "quarter_no")
-            .agg(window_start, count().alias("traffic_volume"), *speed_and_index(digits=None))
-            .drop("quarter_no")
-        )
-
-    windows = LiveAggregate(warehouse, QUARTER_HOUR_TABLE, timely_quarters(no_rows(feed)), merge)
-    set_aside = BatchTable(warehouse, UNTIMELY_TABLE, untimely(feed).schema)
+    rows = readings.select(*feed.columns, "delay_millis", "is_timely", "quarter_no", "hour_no")
+    shown = ["block_id", *_WINDOW, _MEAN_SPEED, "try_divide(exponent_sum, exponent_count) AS avg_exponent"]
+    windows = UpsertTable(warehouse, QUARTER_HOUR_TABLE, timely_quarters(rows), key, shown)
+    set_aside = BatchTable(warehouse, UNTIMELY_TABLE, untimely(rows))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        run_together(
-            batch.sparkSession,
-            [partial(windows.add, timely_quarters(batch), batch_id), partial(set_aside.add, untimely(batch), batch_id)],
-        )
+        writes = [(windows.add_up, timely_quarters(batch)), (set_aside.add, untimely(batch))]
+        run_together(batch.sparkSession, [partial(write, part, batch_id) for write, part in writes])
 
-    return StreamJob(QUARTER_HOUR_TABLE, warehouse, feed, write_batch, lambda: windows.read().drop("dt"))
+    return StreamJob(QUARTER_HOUR_TABLE, warehouse, rows, write_batch, windows.read, [windows, set_aside])
 
 
 def network_hour(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """Volume, active blocks, speed and anomalies of the whole network in hours that start every quarter."""
-    sums = ["readings", "speed_sum", *ANOMALY_TALLIES.values()]
-    latest_start = f"quarter_no * {clock.QUARTER}"
-    earliest_start = f"{latest_start} - {clock.HOUR - clock.QUARTER}"
-
-    def block_quarters(batch: DataFrame) -> DataFrame:
-        # A quarter just after midnight is filed under both days whose windows it lies in.
-        days = F.sequence(*(clock.interval_number(start, clock.DAY) for start in (earliest_start, latest_start)))
-        return (
-            tally_by(enrich(batch), ["block_id", "quarter_no"])
-            .select("block_id", "quarter_no", *sums, F.explode(days).alias("day_no"))
-            .withColumn("dt", clock.day_text("day_no"))
-        )
-
-    def tally(quarters: DataFrame) -> DataFrame:
-        starts = F.expr(f"sequence({earliest_start}, {latest_start}, {clock.QUARTER})")
-        return (
-            quarters.withColumn("start", F.explode(starts))
-            .where(clock.interval_number("start", clock.DAY) == F.col("day_no"))
-            .groupBy("dt", "start")
-            .agg(F.count_distinct("block_id").alias("blocks"), *(F.sum(name).alias(name) for name in sums))
-        )
-
-    def merge(entries: DataFrame) -> DataFrame:
-        return entries.groupBy("dt", clock.start_time("start").alias("window_start")).agg(
-            _net("readings").alias("traffic_volume"),
-            _net("blocks").alias("active_blocks"),
-            (_net("speed_sum") / _net("readings")).alias("avg_speed"),
-            *(_net(column).alias(f"{name}_count") for name, column in ANOMALY_TALLIES.items()),
-        )
-
-    hours = LiveTotals(warehouse, NETWORK_HOUR_TABLE, block_quarters(no_rows(feed)), ["block_id", "dt"], tally, merge)
+    sums, seen = ["readings", "speed_sum", *ANOMALY_TALLIES.values()], ["block_id", "quarter_no"]
+
+    def block_windows(batch: DataFrame) -> DataFrame:
+        # A window goes by its first quarter.
+        first_quarters = F.expr(f"sequence(quarter_no - {clock.HOUR // clock.QUARTER - 1}, quarter_no)")
+        quarters = tally_by(enrich(batch, zone=warehouse.zone), seen)
+        windows = tally_by(quarters.withColumn("quarter_no", F.explode(first_quarters)), seen)
+        hour_no = clock.interval_number("quarter_no", clock.HOUR // clock.QUARTER)
+        return windows.select(*seen, hour_no.alias("hour_no"), *sums)
+
+    def totals(windows: DataFrame, counted: DataFrame) -> DataFrame:
+        marked = windows.join(counted.selectExpr(*seen, "true AS counted"), seen, "left")
+        new_blocks = F.expr("count_if(counted IS NULL) AS active_blocks")
+        return marked.groupBy("quarter_no", "hour_no").agg(new_blocks, *(F.sum(name).alias(name) for name in sums))
+
+    sample = block_windows(no_rows(feed))
+    shown = [*_WINDOW, "active_blocks", _MEAN_SPEED, *(f"{n} AS {name}_count" for name, n in ANOMALY_TALLIES.items())]
+    active = BatchTable(warehouse, f"{NETWORK_HOUR_TABLE}_blocks", sample.drop(*sums))
+    hours = UpsertTable(warehouse, NETWORK_HOUR_TABLE, totals(sample, sample), ["quarter_no"], shown)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        hours.add(block_quarters(batch), batch_id)
+        windows = checkpoint(block_windows(batch))
+        counted = checkpoint(active.matching(windows, seen, batch_id)) if batch_id else windows.limit(0)
+        writes = [(active.add, windows.join(counted, seen, "left_anti")), (hours.add_up, totals(windows, counted))]
+        run_together(batch.sparkSession, [partial(write, part, batch_id) for write, part in writes])
 
-    return StreamJob(NETWORK_HOUR_TABLE, warehouse, feed, write_batch, lambda: hours.read().drop("dt"))
+    return StreamJob(NETWORK_HOUR_TABLE, warehouse, feed, write_batch, hours.read, [active, hours])
 
 
 def daily_mart(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """The daily index mart over the latest delivery of each reading, so a correction replaces its forerunner."""
+    # Counts per value, as a day's highest index cannot be taken back from a plain maximum.
+    # A day goes by its first hour.
+    value = ["hour_no", "exponent"]
 
     def deliveries(batch: DataFrame) -> DataFrame:
-        return latest_deliveries(enrich(batch), ["exponent"])
+        return latest_deliveries(enrich(batch, zone=warehouse.zone), value)
 
     def tally(rows: DataFrame) -> DataFrame:
-        # Counts per value, as a day's highest index cannot be taken back from a plain maximum.
-        return latest_deliveries(rows, ["exponent"]).groupBy("dt", "exponent").agg(F.count("*").alias("readings"))
+        by_day = latest_deliveries(rows, value).withColumn("hour_no", F.expr("hour_no - pmod(hour_no, 24)"))
+        return by_day.groupBy(value).agg(F.count("*").alias("readings"))
 
-    def merge(entries: DataFrame) -> DataFrame:
+    def days(per_value: DataFrame) -> DataFrame:
         mean = F.expr("sum(readings * exponent) / sum(IF(exponent IS NULL, NULL, readings))")
         return (
-            entries.groupBy("dt", "exponent")
-            .agg(_net("readings").alias("readings"))
-            .where("readings > 0")
-            .groupBy("dt")
+            per_value.where("readings > 0")
+            .groupBy("hour_no")
             .agg(
                 F.sum("readings").alias("reading_count"),
                 F.round(mean, 2).alias("avg_exponent"),
@@ -128,38 +117,43 @@ def daily_mart(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
             )
         )
 
-    mart = LiveTotals(warehouse, DAILY_MART_TABLE, deliveries(no_rows(feed)), READING_KEY, tally, merge)
+    sample = deliveries(no_rows(feed))
+    day = days(tally(sample))
+    history = BatchTable(warehouse, f"{DAILY_MART_TABLE}_history", sample)
+    counts = UpsertTable(
+        warehouse, f"{DAILY_MART_TABLE}_counts", tally(sample), value, ["dt", "exponent", "readings"], churns=True
+    )
+    mart = UpsertTable(
+        warehouse, DAILY_MART_TABLE, day, ["hour_no"], ["dt AS stat_date", *day.columns[1:]], churns=True
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        mart.add(deliveries(batch), batch_id)
-
-    def result() -> DataFrame:
-        return mart.read().selectExpr("dt AS stat_date", "* EXCEPT (dt)")
+        changes = checkpoint(_netted(net_change(history, deliveries(batch), READING_KEY, tally, batch_id), value))
+        counts.add_up(changes, batch_id)
+        mart.add(days(counts.matching(changes, ["hour_no"], batch_id + 1)), batch_id)
 
-    return StreamJob(DAILY_MART_TABLE, warehouse, feed, write_batch, result)
+    return StreamJob(DAILY_MART_TABLE, warehouse, feed, write_batch, mart.read, [history, counts, mart])
 
 
 def feed_health(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """Rows, distinct messages, missing keys and delays per hour of arrival, before any cleaning."""
     # Replays are copies, so the further columns never split a message.
-    message = ["delivery_id", "arrival_hour", "outcome", "delay_millis"]
+    message = ["delivery_id", "hour_no", "outcome", "delay_millis"]
 
     def messages(batch: DataFrame) -> DataFrame:
         cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in MESSAGE_CLASSES.items())
-        # date_trunc would pass through the session's time zone.
-        arrival_hour = "timestampadd(HOUR, hour(arrived_at), CAST(date(arrived_at) AS TIMESTAMP_NTZ))"
         return (
             with_delay(batch)
-            .withColumns({"arrival_hour": F.expr(arrival_hour), "outcome": F.expr(f"CASE {cases} END")})
+            .withColumns({"hour_no": clock.arrival_hour_number(), "outcome": F.expr(f"CASE {cases} END")})
             .groupBy(message)
-            .agg(F.count("*").alias("copies"), F.expr("string(date(arrival_hour))").alias("dt"))
+            .agg(F.count("*").alias("copies"))
         )
 
     def tally(rows: DataFrame) -> DataFrame:
         return (
-            rows.groupBy("dt", *message)
+            rows.groupBy(message)
             .agg(F.sum("copies").alias("copies"))
-            .groupBy("dt", "arrival_hour")
+            .groupBy("hour_no")
             .agg(
                 F.sum("copies").alias("received"),
                 F.count("*").alias("messages"),
@@ -168,20 +162,19 @@ def feed_health(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
             )
         )
 
-    def merge(entries: DataFrame) -> DataFrame:
-        return entries.groupBy("dt", "arrival_hour").agg(
-            *(_net(name).alias(name) for name in ["received", "messages", *MESSAGE_CLASSES]),
-            (F.try_divide(_net("timely_millis"), _net("timely")) / 1000).alias("avg_delay_seconds"),
-        )
-
-    health = LiveTotals(warehouse, FEED_HEALTH_TABLE, messages(no_rows(feed)), ["delivery_id"], tally, merge)
+    shown = [f"{clock.start_time_sql('hour_no', clock.HOUR)} AS arrival_hour", "received", "messages"]
+    shown += [*MESSAGE_CLASSES, "try_divide(timely_millis, timely) / 1000 AS avg_delay_seconds"]
+    history = BatchTable(warehouse, f"{FEED_HEALTH_TABLE}_history", messages(no_rows(feed)))
+    health = UpsertTable(warehouse, FEED_HEALTH_TABLE, tally(messages(no_rows(feed))), ["hour_no"], shown)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        health.add(messages(batch), batch_id)
+        changes = net_change(history, messages(batch), ["delivery_id"], tally, batch_id)
+        health.add_up(_netted(changes, ["hour_no"]), batch_id)
 
-    return StreamJob(FEED_HEALTH_TABLE, warehouse, feed, write_batch, lambda: health.read().drop("dt"))
+    return StreamJob(FEED_HEALTH_TABLE, warehouse, feed, write_batch, health.read, [history, health])
 
 
-def _net(column: str) -> Column:
-    """The sum of a column over signed entries."""
-    return F.sum(F.col("sign") * F.col(column))
+def _netted(entries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The sums of signed entries."""
+    sums = [name for name in entries.columns if name not in (*by, "sign")]
+    return entries.groupBy(*by).agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in sums))

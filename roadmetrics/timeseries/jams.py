@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roadmetrics.analyses.tallies import mean, tally_by
 from roadmetrics.cleaning import enrich
 from roadmetrics.functions import clock, labels
+from roadmetrics.functions.numbers import for_ranking
 from roadmetrics.operators.runs import slot_runs
 from roadmetrics.timeseries.series import index_series
 
@@ -68,7 +69,7 @@ def block_peak_window(raw: DataFrame) -> DataFrame:
     ).where(F.col("quarters") == QUARTERS_PER_HOUR)
     return (
         hours.withColumn("avg_exponent", F.expr("exponent_sum / exponent_count"))
-        .withColumn("place", F.row_number().over(block_day.orderBy(F.desc("avg_exponent"), "quarter_no")))
+        .withColumn("place", F.row_number().over(block_day.orderBy(for_ranking("avg_exponent").desc(), "quarter_no")))
         .where("place = 1")
         .select(
             "block_id",

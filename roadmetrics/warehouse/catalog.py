@@ -1,23 +1,27 @@
 """A database of Snappy Parquet tables under one folder."""
 
+import json
 import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadmetrics import storage
+from roadmetrics.session import run_together
 
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+BY_DAY = ["dt"]
 
 
 class Warehouse:
     """Tables registered as ``<database>.<table>`` and stored in ``<root>/<table>``.
 
-    The tables are external, so their files outlive the catalog: a session without a metastore
-    finds them again under ``root``. One job at a time may write to a table.
+    The tables are external and their definitions are kept under ``root`` too, so a session without
+    a metastore finds all of them again. One job at a time may write to a table.
     """
 
     def __init__(self, spark: SparkSession, database: str, root: str):
@@ -31,6 +35,17 @@ class Warehouse:
         """An empty warehouse in the shared folder that lasts as long as the application."""
         return cls(spark, f"roadmetrics_{uuid.uuid4().hex}", storage.scratch_folder(spark))
 
+    @property
+    def zone(self) -> str | None:
+        """The time zone of the warehouse's days and hours; None stands for the default, UTC+8."""
+        return storage.read_marker(self.spark, self.path("_time_zone")) or None
+
+    @zone.setter
+    def zone(self, zone: str) -> None:
+        # Fails on an unknown zone before anything is changed.
+        self.spark.sql("SELECT from_utc_timestamp(now(), :zone)", {"zone": zone}).first()
+        storage.write_marker(self.spark, self.path("_time_zone"), zone)
+
     def name(self, table: str) -> str:
         """The table's name for use in SQL."""
         return f"{self.database}.{_checked(table)}"
@@ -39,99 +54,163 @@ class Warehouse:
         """The folder of a table, or of other files kept with the warehouse."""
         return f"{self.root}/{name}"
 
+    def has(self, table: str) -> bool:
+        """Whether this or an earlier session has stored a table of that name."""
+        return storage.exists(self.spark, self.path(_checked(table)))
+
     def read(self, table: str) -> DataFrame:
-        """A stored table: by its name if it is registered, else from its files with the types they suggest."""
-        if self.spark.catalog.tableExists(self.name(table)):
+        """A stored table or view. Files that were never defined as one are read with the types they suggest."""
+        if self.attach(table):
             return self.spark.table(self.name(table))
         return self.spark.read.parquet(self.path(table))
 
+    def attach(self, table: str) -> bool:
+        """Make a table or view known to this session's SQL, and tell whether there is one."""
+        if self.spark.catalog.tableExists(self.name(table)):
+            return True
+        if definition := self.recall(f"_catalog/{table}"):
+            self._register(table, definition)
+        return bool(definition)
+
+    def attach_all(self) -> list[str]:
+        """Attach every table and view that was ever defined here, and return their names."""
+        return [table for table in storage.names_in(self.spark, self.path("_catalog")) if self.attach(table)]
+
+    def note(self, name: str, facts: Mapping) -> None:
+        """Keep a few facts in a small file of the warehouse."""
+        storage.write_marker(self.spark, self.path(name), json.dumps(facts))
+
+    def recall(self, name: str) -> dict:
+        """The facts noted under a name; none if the note is missing or its writing was stopped."""
+        try:
+            return json.loads(storage.read_marker(self.spark, self.path(name)) or "{}")
+        except json.JSONDecodeError:
+            return {}
+
     def declare(self, table: str, schema: StructType | str, partition_by: Sequence[str] = ()) -> None:
         """Register a table over whatever its folder already holds, unless it is registered."""
         if not self.spark.catalog.tableExists(self.name(table)):
             storage.make_folder(self.spark, self.path(table))
             self._create(table, schema, partition_by)
 
-    def define_csv(self, table: str, folder: str, schema: str, options: Mapping[str, object]) -> DataFrame:
-        """Define a table anew over delimited files that stay where they are, and return it."""
+    def define_files(self, table: str, folder: str, schema: str, using: str, options: Mapping) -> DataFrame:
+        """Define a table anew over files of some format that stay where they are, and return it."""
         settings = ", ".join(f"{key} {_quoted(str(value))}" for key, value in options.items())
-        location = _quoted(storage.qualified(self.spark, folder))
+        layout = f"({schema}) USING {using} OPTIONS ({settings})"
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"CREATE TABLE {self.name(table)} ({schema}) USING csv OPTIONS ({settings}) LOCATION {location}")
-        return self.spark.table(self.name(table))
+        return self._define(table, {"layout": layout, "location": storage.qualified(self.spark, folder)})
 
-    def define_view(self, view: str, query: str) -> DataFrame:
-        """Define a view anew and return it."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
-        return self.spark.table(self.name(view))
+    def define_view(self, view: str, query: str, source: str) -> DataFrame:
+        """Define a view anew and return it. In the query, ``{source}`` stands for the table ``source``."""
+        return self._define(view, {"query": query, "source": source})
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Drop a table, build it again from ``rows`` and return it. It reappears in the catalog once it is whole."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        if self.has(table):
+            self.note(f"_catalog/{table}", {})
         writer = _balanced(rows, partition_by).write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path(table), mode="overwrite", partitionBy=list(partition_by), compression="snappy")
-        self._create(table, rows.schema, partition_by)
-        return self.spark.table(self.name(table))
+        return self._create(table, rows.schema, partition_by)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Add rows to a partitioned table."""
-        self._insert(table, rows, partition_by, overwrite=False)
+    def append_once(self, table: str, rows: DataFrame, source: str, load_no: int = 0, apart: str | None = None) -> None:
+        """Add rows to a table partitioned by ``dt``, unless this is the latest load of ``source`` over again.
 
-    def overwrite_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        The files are written aside, noted, and then moved in. Each is thus in one place or the
+        other, and repeating a stopped call moves the rest. No file mixes values of the column ``apart``.
+        """
+        record = f"{table}/_loads/{source}"
+        if (latest := self.recall(record)).get("load_no") == load_no:
+            self._move_in(table, latest["staged"])
+            return
+        rows, folders = rows.select(self.read(table).columns), BY_DAY
+        if apart:
+            rows, folders = rows.withColumn("apart", F.col(apart)), [*BY_DAY, "apart"]
+        with storage.folder_kept_on_failure(self.spark, self.path(f"_staging/{table}")) as staged:
+            dealt = _in_time_order(_balanced(rows, folders), folders)
+            dealt.write.parquet(f"{staged}/rows", partitionBy=folders, compression="snappy")
+            self.note(record, {"load_no": load_no, "staged": staged})
+            self._move_in(table, staged)
+
+    def overwrite_partitions(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str], files: Mapping[str, int] | None = None
+    ) -> None:
         """Replace the partitions that ``rows`` has rows for, and touch no other file.
 
         A stop may leave those partitions incomplete until the call is repeated, so ``rows`` must
-        not depend on them. Where it does, use ``rewrite_partitions``.
+        not depend on them. Where it does, use ``rewrite_days``. ``files`` limits each day's files.
         """
-        self._insert(table, rows, partition_by, overwrite=True)
-
-    def rewrite_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Replace partitions by rows computed from those same partitions.
+        rows = rows.select(self.read(table).columns)
+        dealt = _in_time_order(_into_files(rows, files), BY_DAY) if files else _balanced(rows, partition_by)
+        dealt.write.insertInto(self.name(table), overwrite=True)
+        # A stream writes through a session of its own, which leaves this one's file listing stale.
+        self.spark.catalog.refreshTable(self.name(table))
 
-        The new rows are saved beside the table first. If the job stops while the partitions are
-        being swapped, ``finish_rewrite`` completes the swap from that copy.
+    def rewrite_days(
+        self,
+        table: str,
+        rows: DataFrame,
+        files: Mapping[str, int] | None = None,
+        then_clear: Mapping[str, Sequence[str]] | None = None,
+    ) -> None:
+        """Replace days by rows computed from those same days, and then empty some days of the tables named.
+
+        The new rows are saved beside the table first. If the job stops while the days are being
+        swapped or emptied, ``finish_rewrite`` completes both from that copy.
         """
         with storage.folder_kept_on_failure(self.spark, self.path(f"_staging/{table}")) as staged:
             rows.write.parquet(f"{staged}/rows")
-            storage.write_marker(self.spark, self._pending_marker(table), staged)
-            self.finish_rewrite(table, partition_by)
-
-    def finish_rewrite(self, table: str, partition_by: Sequence[str]) -> None:
-        """Complete a stopped ``rewrite_partitions``, if there is one. Call it before reading for the next."""
-        staged = storage.read_marker(self.spark, self._pending_marker(table))
-        if staged:
-            rows = self.spark.read.schema(self.read(table).schema).parquet(f"{staged}/rows")
-            self.overwrite_partitions(table, rows, partition_by)
-            storage.write_marker(self.spark, self._pending_marker(table), "")
+            self.note(_pending(table), {"staged": staged, "files": files, "clear": then_clear or {}})
+            self.finish_rewrite(table)
+
+    def finish_rewrite(self, table: str) -> None:
+        """Complete a stopped ``rewrite_days``, if there is one. Call it before writing to the table again."""
+        if pending := self.recall(_pending(table)):
+            rows = self.spark.read.schema(self.read(table).schema).parquet(f"{pending['staged']}/rows")
+            self.overwrite_partitions(table, rows, BY_DAY, pending["files"])
+            for other, days in pending["clear"].items():
+                self.clear_days(other, days)
+            self.note(_pending(table), {})
 
     def clear_days(self, table: str, days: Iterable[str]) -> None:
         """Empty days of a table partitioned by ``dt``. Overwriting cannot, as no row names such a day."""
-        name = self.name(table)
+        nulls = ", ".join("NULL" for _ in self.read(table).columns[1:])
         for day in days:
-            self.spark.sql(
-                f"INSERT OVERWRITE {name} PARTITION (dt = {_quoted(day)}) SELECT * FROM {{nothing}}",
-                nothing=self.spark.createDataFrame([], self.read(table).drop("dt").schema),
-            )
+            target = f"{self.name(table)} PARTITION (dt = {_quoted(day)})"
+            self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
 
-    def _create(self, table: str, schema: StructType | str, partition_by: Sequence[str]) -> None:
+    def _create(self, table: str, schema: StructType | str, partition_by: Sequence[str]) -> DataFrame:
         columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.name(table)} ({columns}) USING parquet "
-            "OPTIONS (compression 'snappy', partitionOverwriteMode 'dynamic') "
-            f"{partitioning} LOCATION {_quoted(self.path(table))}"
-        )
-        if partition_by:
-            self.spark.catalog.recoverPartitions(self.name(table))
+        layout = f"({columns}) USING parquet OPTIONS (compression 'snappy', partitionOverwriteMode 'dynamic')"
+        return self._define(table, {"layout": f"{layout} {partitioning}", "partitioned": bool(partition_by)})
 
-    def _insert(self, table: str, rows: DataFrame, partition_by: Sequence[str], overwrite: bool) -> None:
-        in_table_order = rows.select(self.read(table).columns)
-        _balanced(in_table_order, partition_by).write.insertInto(self.name(table), overwrite=overwrite)
-        # A stream writes through a session of its own, which leaves this one's file listing stale.
-        self.spark.catalog.refreshTable(self.name(table))
+    def _define(self, table: str, definition: dict) -> DataFrame:
+        self._register(table, definition)
+        if self.recall(f"_catalog/{table}") != definition:
+            self.note(f"_catalog/{table}", definition)
+        return self.spark.table(self.name(table))
+
+    def _register(self, table: str, definition: dict) -> None:
+        if "query" in definition:
+            self.attach(definition["source"])
+            query = definition["query"].replace("{source}", self.name(definition["source"]))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} AS {query}")
+            return
+        location = _quoted(definition.get("location", self.path(table)))
+        self.spark.sql(f"CREATE TABLE {self.name(table)} {definition['layout']} LOCATION {location}")
+        if definition.get("partitioned"):
+            self.spark.catalog.recoverPartitions(self.name(table))
 
-    def _pending_marker(self, table: str) -> str:
-        # Inside the table's folder, so that replacing the table also calls off a stopped rewrite.
-        return self.path(f"{table}/_pending_rewrite")
+    def _move_in(self, table: str, staged: str) -> None:
+        # The catalog hears of new days first, so that a stop cannot leave files in a day that it does not know.
+        if folders := [name for name in storage.names_in(self.spark, f"{staged}/rows") if name.startswith("dt=")]:
+            days = " ".join(f"PARTITION (dt = {_quoted(folder.removeprefix('dt='))})" for folder in folders)
+            self.attach(table)
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {days}")
+            places = [(f"{staged}/rows/{folder}", self.path(f"{table}/{folder}")) for folder in folders]
+            run_together(self.spark, [partial(storage.move_parts, self.spark, *place) for place in places])
+            self.spark.catalog.refreshTable(self.name(table))
 
 
 def days_in(rows: DataFrame) -> list[str]:
@@ -139,16 +218,31 @@ def days_in(rows: DataFrame) -> list[str]:
     return sorted(row.dt for row in rows.select("dt").distinct().collect())
 
 
-def on_days(rows: DataFrame, days: Sequence[str]) -> DataFrame:
+def on_days(rows: DataFrame, days: Iterable[str]) -> DataFrame:
     """Rows of the given days. On a table partitioned by ``dt``, no other day is listed or read."""
     return rows.where(F.col("dt").isin(list(days)))
 
 
+def _pending(table: str) -> str:
+    # Inside the table's folder, so that replacing the table also calls off a stopped rewrite.
+    return f"{table}/_pending_rewrite"
+
+
 def _balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather each partition's rows into few files of even size. Unlike ``repartition``, this splits a hot day."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def _into_files(rows: DataFrame, files: Mapping[str, int]) -> DataFrame:
+    limit = F.from_json(F.lit(json.dumps(files)), "map<string, int>")[F.col("dt")]
+    return rows.repartition("dt", F.pmod(F.xxhash64(*rows.columns), limit))
+
+
+def _in_time_order(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Sort rows that carry an hour number by it, so that Parquet can skip the pages of other hours."""
+    return rows.sortWithinPartitions(*folders, *(name for name in rows.columns if name.endswith("hour_no")))
+
+
 def _checked(identifier: str) -> str:
     if not IDENTIFIER.fullmatch(identifier):
         raise ValueError(f"{identifier!r} is not a valid database or table name")

@@ -1,7 +1,8 @@
-"""Stored readings that late and corrected deliveries are merged into, the latest delivery winning.
+"""Merging late and corrected deliveries into the detail table, the latest delivery winning.
 
 Each merged row remembers its delivery. A delivery therefore never displaces a later one, and the
-feed may be merged twice, or in pieces in any order.
+feed may be merged twice, or in pieces in any order. An expired day has no rows left to replace, so
+a delivery for it counts as a new reading.
 """
 
 import logging
@@ -10,19 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadmetrics.cleaning import enrich
+from roadmetrics.cleaning import has_key
 from roadmetrics.operators.sizes import broadcast_if_small
-from roadmetrics.schemas import MEASURES, RAW, RAW_COLUMNS, READING_KEY
+from roadmetrics.schemas import MEASURES, READING_KEY
 from roadmetrics.storage import checkpoint
 from roadmetrics.warehouse.catalog import Warehouse, days_in, on_days
-from roadmetrics.warehouse.detail import BY_DAY
+from roadmetrics.warehouse.detail import DETAIL_TABLE, open_detail, stored_rows
 
 log = logging.getLogger(__name__)
 
-READINGS_TABLE = "current_readings"
-COLUMNS = [*RAW_COLUMNS, "dt", "delivery_id", "arrived_at"]
-SCHEMA = f"{RAW}, dt string, delivery_id bigint, arrived_at timestamp_ntz"
-
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -32,37 +29,25 @@ class MergeCounts:
     replaced: int
 
 
-def store_readings(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Replace the table by the cleaned ``raw`` rows, repeats included."""
-    undelivered = {"delivery_id": F.lit(None).cast("bigint"), "arrived_at": F.lit(None).cast("timestamp_ntz")}
-    warehouse.replace(READINGS_TABLE, enrich(raw).withColumns(undelivered).select(COLUMNS), BY_DAY)
-
-
-def read_readings(warehouse: Warehouse) -> DataFrame:
-    """The stored readings, after completing any merge that was stopped while it swapped days."""
-    warehouse.declare(READINGS_TABLE, SCHEMA, BY_DAY)
-    warehouse.finish_rewrite(READINGS_TABLE, BY_DAY)
-    return warehouse.read(READINGS_TABLE).select(COLUMNS)
-
-
 def latest_deliveries(deliveries: DataFrame, values: list[str]) -> DataFrame:
     """Per reading key, the ``values`` of the last delivery to arrive; ties go to the highest id."""
     return (
-        deliveries.groupBy(*READING_KEY, "dt")
+        deliveries.groupBy(READING_KEY)
         .agg(F.max(F.struct("arrived_at", "delivery_id", *values)).alias("latest"))
-        .select("dt", *READING_KEY, "latest.*")
+        .select(*READING_KEY, "latest.*")
     )
 
 
 def merge_deliveries(warehouse: Warehouse, feed: DataFrame) -> MergeCounts:
-    """Merge raw feed messages into the stored readings, rewriting only the days that they change."""
-    stored = read_readings(warehouse)
-    offers = checkpoint(latest_deliveries(enrich(feed), MEASURES))
+    """Merge raw feed messages into the detail table, rewriting only the days that they change."""
+    stored = open_detail(warehouse)
+    keyed = feed.where(has_key(warehouse.zone))
+    offers = checkpoint(stored_rows(warehouse, latest_deliveries(keyed, MEASURES)))
     changes = checkpoint(_newer_than_stored(offers, on_days(stored, days_in(offers))))
     per_day = changes.groupBy("dt").agg(F.count("*").alias("keys"), F.count_if("is_new").alias("new_keys")).collect()
     if per_day:
         unchanged = _filter_by_key(on_days(stored, [day.dt for day in per_day]), changes, "left_anti")
-        warehouse.rewrite_partitions(READINGS_TABLE, unchanged.unionByName(changes.select(COLUMNS)), BY_DAY)
+        warehouse.rewrite_days(DETAIL_TABLE, unchanged.unionByName(changes.drop("is_new")))
     inserted = sum(day.new_keys for day in per_day)
     counts = MergeCounts(inserted=inserted, replaced=sum(day.keys for day in per_day) - inserted)
     log.info("inserted %d keys and replaced %d, on %d days", counts.inserted, counts.replaced, len(per_day))
@@ -70,14 +55,14 @@ def merge_deliveries(warehouse: Warehouse, feed: DataFrame) -> MergeCounts:
 
 
 def _newer_than_stored(offers: DataFrame, stored: DataFrame) -> DataFrame:
-    """The offers that beat what is stored for their key. A row from the first load loses to any delivery."""
+    """The offers that beat what is stored for their key. A row from any other load loses to any delivery."""
     version = F.struct("arrived_at", "delivery_id")
     held = _filter_by_key(stored, offers, "left_semi").groupBy(READING_KEY).agg(F.max(version).alias("held"))
     return (
         offers.join(_with_other_key(held), _same_key(), "left")
         .withColumn("is_new", F.isnull("held"))
         .where(F.col("is_new") | (version > F.col("held")))
-        .select(*COLUMNS, "is_new")
+        .select(*offers.columns, "is_new")
     )
 
 

@@ -1,36 +1,50 @@
-"""The detail table: cleaned readings, partitioned by local day."""
+"""The detail table: cleaned readings, partitioned by local day. Every kind of load feeds this one table."""
 
-import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmetrics import storage
-from roadmetrics.cleaning import to_detail
-from roadmetrics.schemas import DETAIL
-from roadmetrics.warehouse.catalog import Warehouse
+from roadmetrics.cleaning import enrich
+from roadmetrics.functions import clock
+from roadmetrics.schemas import DETAIL, DETAIL_COLUMNS, RAW
+from roadmetrics.warehouse.catalog import BY_DAY, Warehouse, days_in
 
 DETAIL_TABLE = "detail"
-BUILD_MARKER = f"{DETAIL_TABLE}/_build_id"
-BY_DAY = ["dt"]
-
-# source_batch tells which reload last wrote a day. It is null on days from the full build.
-STORED_SCHEMA = f"{DETAIL}, source_batch int"
-
-
-def build_detail(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Replace the whole detail table by the cleaned ``raw`` rows."""
-    warehouse.replace(DETAIL_TABLE, _stored_rows(raw, None), BY_DAY)
-    storage.write_marker(warehouse.spark, warehouse.path(BUILD_MARKER), uuid.uuid4().hex)
-
-
-def build_id(warehouse: Warehouse) -> str:
-    """Tells one full build of the detail table from another. A build that was stopped has none."""
-    marker = storage.read_marker(warehouse.spark, warehouse.path(BUILD_MARKER))
-    if not marker:
-        raise FileNotFoundError(f"no detail table has been fully built under {warehouse.root}")
-    return marker
+ARCHIVE_TABLE = "archived_hours"
+BUILD_MARKER = f"{DETAIL_TABLE}/_built"
+
+# What later loads need to know of a row: its exact stamp, and the reload or the feed message that brought it, if any.
+ORIGIN_TYPES = {
+    "time_stamp": "bigint",
+    "source_batch": "int",
+    "delivery_id": "bigint",
+    "arrived_at": "timestamp_ntz",
+    "arrival_hour_no": "bigint",
+}
+STORED_SCHEMA = ", ".join([DETAIL, *(f"{name} {kind}" for name, kind in ORIGIN_TYPES.items())])
+
+
+def build_detail(warehouse: Warehouse, raw: DataFrame, zone: str | None = None) -> None:
+    """Replace the whole history by the cleaned ``raw`` rows. A ``zone`` is kept for all later loads too."""
+    if zone:
+        warehouse.zone = zone
+    warehouse.replace(DETAIL_TABLE, stored_rows(warehouse, raw), BY_DAY)
+    if warehouse.has(ARCHIVE_TABLE):
+        nothing = warehouse.spark.createDataFrame([], warehouse.read(ARCHIVE_TABLE).schema)
+        warehouse.replace(ARCHIVE_TABLE, nothing, BY_DAY)
+    storage.write_marker(warehouse.spark, warehouse.path(BUILD_MARKER))
+
+
+def stored_rows(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """Raw rows or feed messages as the warehouse's detail table stores them."""
+    rows = enrich(raw, zone=warehouse.zone)
+    if "arrived_at" in raw.columns:
+        rows = rows.withColumn("arrival_hour_no", clock.arrival_hour_number())
+    known = rows.columns
+    origin = (name if name in known else f"CAST(NULL AS {kind}) AS {name}" for name, kind in ORIGIN_TYPES.items())
+    return rows.selectExpr(*DETAIL_COLUMNS, *origin)
 
 
 def scratch_with_detail(raw: DataFrame) -> Warehouse:
@@ -42,7 +56,8 @@ def scratch_with_detail(raw: DataFrame) -> Warehouse:
 
 def attach_detail(warehouse: Warehouse) -> str:
     """Make the fully built detail table known to this session's SQL, and return its qualified name."""
-    build_id(warehouse)
+    if not storage.exists(warehouse.spark, warehouse.path(BUILD_MARKER)):
+        raise FileNotFoundError(f"no detail table has been fully built under {warehouse.root}")
     warehouse.declare(DETAIL_TABLE, STORED_SCHEMA, BY_DAY)
     return warehouse.name(DETAIL_TABLE)
 
@@ -52,10 +67,34 @@ def read_detail(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.table(attach_detail(warehouse))
 
 
+def open_detail(warehouse: Warehouse) -> DataFrame:
+    """The detail table, ready for a load: begun empty if there never was one, and with stopped rewrites completed."""
+    if not warehouse.has(DETAIL_TABLE):
+        build_detail(warehouse, warehouse.spark.createDataFrame([], RAW).limit(0))
+    return settled_detail(warehouse)
+
+
+def settled_detail(warehouse: Warehouse) -> DataFrame:
+    """The detail table, after completing any merge, compaction or expiry that was stopped."""
+    attach_detail(warehouse)
+    for table in (DETAIL_TABLE, ARCHIVE_TABLE):
+        warehouse.finish_rewrite(table)
+    return warehouse.read(DETAIL_TABLE)
+
+
+def append_readings(warehouse: Warehouse, raw: DataFrame, source: str, load_no: int = 0) -> None:
+    """Add cleaned rows and touch no stored file. Repeating a source's latest load adds nothing twice."""
+    open_detail(warehouse)
+    warehouse.append_once(DETAIL_TABLE, stored_rows(warehouse, raw), source, load_no)
+
+
 def reload_days(warehouse: Warehouse, raw: DataFrame, batch_no: int) -> None:
     """Replace every day on which ``raw`` has a usable row. Loading a batch again changes nothing."""
-    attach_detail(warehouse)
-    warehouse.overwrite_partitions(DETAIL_TABLE, _stored_rows(raw, batch_no), BY_DAY)
+    settled_detail(warehouse)
+    rows = stored_rows(warehouse, raw.withColumn("source_batch", F.lit(batch_no).cast("int")))
+    warehouse.overwrite_partitions(DETAIL_TABLE, rows, BY_DAY)
+    if warehouse.has(ARCHIVE_TABLE):
+        warehouse.clear_days(ARCHIVE_TABLE, days_in(rows))
 
 
 def batches(refetched: DataFrame) -> Iterator[tuple[int, DataFrame]]:
@@ -75,7 +114,3 @@ def load_audit(warehouse: Warehouse) -> DataFrame:
             F.avg("exponent").alias("avg_exponent"),
         )
     )
-
-
-def _stored_rows(raw: DataFrame, batch_no: int | None) -> DataFrame:
-    return to_detail(raw).withColumn("source_batch", F.lit(batch_no).cast("int"))

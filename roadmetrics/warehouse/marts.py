@@ -1,31 +1,35 @@
 """The marts: small tables that answer the standing questions without touching the detail table.
 
-All marts derive from daily tallies, which hold one row per quarter hour and one per day and
-block. After a reload only the changed days are tallied again.
+All marts derive from daily tallies, which hold one row per hour and one per day and block. The
+tallies remember which files they were made from, so after any load only changed days are read.
 """
 
-from collections.abc import Callable, Sequence
+import hashlib
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmetrics.analyses.tallies import count, mean, restore_calendar, speed_and_index, tallied, tally_by
-from roadmetrics.cleaning import to_detail
 from roadmetrics.functions import clock, labels
+from roadmetrics.functions.numbers import for_ranking
 from roadmetrics.operators.ordering import with_rank
 from roadmetrics.operators.sizes import checkpoint_summary
 from roadmetrics.session import run_together
 from roadmetrics.sources.text_files import TAB, read_delimited, write_delimited
-from roadmetrics.storage import exists, read_marker, write_marker
-from roadmetrics.warehouse.catalog import Warehouse, days_in, on_days
-from roadmetrics.warehouse.detail import BY_DAY, batches, build_id, read_detail, reload_days
+from roadmetrics.warehouse.catalog import BY_DAY, Warehouse, on_days
+from roadmetrics.warehouse.detail import batches, reload_days, settled_detail
+from roadmetrics.warehouse.retention import whole_history
 
 TALLY_TABLE = "daily_tallies"
 PREVIEW_ROWS = 20
 
-# Names the build of the detail table that the tallies were made from, once they are whole.
-TALLIED_MARKER = f"{TALLY_TABLE}/_tallied_build"
+# For each day, a digest of the files that its tallies and the marts were last made from.
+TALLIED_FILES = f"{TALLY_TABLE}/_tallied_files"
+
+Mart = Callable[[DataFrame], DataFrame]
 
 
 def mart_index_daily(traffic: DataFrame) -> DataFrame:
@@ -48,7 +52,8 @@ def mart_block_comprehensive(traffic: DataFrame) -> DataFrame:
         .groupBy("block_id")
         .agg(count().alias("total_records"), *speed_and_index(), mean("exponent", digits=None).alias("exact_index"))
     )
-    return with_rank(blocks, "rank_by_congestion", [F.desc_nulls_last("exact_index"), "block_id"]).drop("exact_index")
+    worst_first = [for_ranking("exact_index").desc_nulls_last(), "block_id"]
+    return with_rank(blocks, "rank_by_congestion", worst_first).drop("exact_index")
 
 
 def mart_hourly_detailed(traffic: DataFrame) -> DataFrame:
@@ -79,7 +84,7 @@ def mart_peak_hour(traffic: DataFrame) -> DataFrame:
     )
 
 
-def store_mart(warehouse: Warehouse, mart: Callable[[DataFrame], DataFrame], traffic: DataFrame) -> DataFrame:
+def store_mart(warehouse: Warehouse, mart: Mart, traffic: DataFrame) -> DataFrame:
     """Replace the table named after a mart function by that function's rows, and return the table."""
     return warehouse.replace(mart.__name__, mart(traffic))
 
@@ -92,50 +97,65 @@ CORE_MARTS = {
     mart_weekday_weekend: "day_type",
     mart_peak_hour: "peak_type",
 }
-ALL_MARTS = {mart.__name__: mart for mart in (*CORE_MARTS, mart_monthly_trend)}
+MART_KEYS = {**CORE_MARTS, mart_monthly_trend: "month"}
+ALL_MARTS = {mart.__name__: mart for mart in MART_KEYS}
+
 
+def build_marts(warehouse: Warehouse, monthly: bool = False) -> None:
+    """Drop and rebuild the marts and the daily tallies in one scan of the stored history.
 
-def build_marts(warehouse: Warehouse) -> None:
-    """Drop and rebuild the core marts and the daily tallies in one scan of the stored detail table."""
-    tallies = checkpoint_summary(_daily_tallies(read_detail(warehouse)))
+    The monthly mart is built if it is asked for or exists already.
+    """
+    settled_detail(warehouse)
+    history = whole_history(warehouse)
+    files = _file_digests(history)
+    tallies = checkpoint_summary(_daily_tallies(history))
     keep_tallies = partial(warehouse.replace, TALLY_TABLE, tallies, BY_DAY)
-    run_together(warehouse.spark, [keep_tallies, *_mart_writes(warehouse, tallies)])
-    write_marker(warehouse.spark, warehouse.path(TALLIED_MARKER), build_id(warehouse))
+    run_together(warehouse.spark, [keep_tallies, *_mart_writes(warehouse, tallies, monthly)])
+    warehouse.note(TALLIED_FILES, files)
 
 
-def refresh_marts(warehouse: Warehouse, changed_days: Sequence[str]) -> None:
-    """Bring the core marts up to date, reading only the changed days of the detail table.
+def build_mart(warehouse: Warehouse, name: str) -> None:
+    """Drop and rebuild one mart from the stored history."""
+    settled_detail(warehouse)
+    store_mart(warehouse, ALL_MARTS[name], _with_calendar(whole_history(warehouse)))
+
+
+def refresh_marts(warehouse: Warehouse) -> None:
+    """Bring all stored marts up to date, reading only the days whose files have changed, by whatever load.
 
     A day's tallies are replaced rather than added to, so a repeated refresh counts nothing twice.
-    Without whole tallies of the present detail table, the marts are rebuilt instead.
+    Without whole tallies, the marts are rebuilt instead.
     """
-    if read_marker(warehouse.spark, warehouse.path(TALLIED_MARKER)) != build_id(warehouse):
+    tallied_files = warehouse.recall(TALLIED_FILES)
+    if not tallied_files:
         build_marts(warehouse)
         return
-    changed = _daily_tallies(on_days(read_detail(warehouse), changed_days))
-    warehouse.declare(TALLY_TABLE, changed.schema, BY_DAY)
-    warehouse.overwrite_partitions(TALLY_TABLE, changed, BY_DAY)
+    settled_detail(warehouse)
+    history = whole_history(warehouse)
+    files = _file_digests(history)
+    if files == tallied_files:
+        return
+    changed = [day for day, digest in files.items() if digest != tallied_files.get(day)]
+    # Noted first, so that after a stop these days are tallied again even if they have changed back or gone.
+    warehouse.note(TALLIED_FILES, tallied_files | dict.fromkeys(changed))
+    warehouse.overwrite_partitions(TALLY_TABLE, _daily_tallies(on_days(history, changed)), BY_DAY)
+    warehouse.clear_days(TALLY_TABLE, tallied_files.keys() - files.keys())
     run_together(warehouse.spark, _mart_writes(warehouse, checkpoint_summary(warehouse.read(TALLY_TABLE))))
+    warehouse.note(TALLIED_FILES, files)
 
 
 def reload_and_refresh(warehouse: Warehouse, refetched: DataFrame) -> None:
-    """Load refetched batches into the detail table in order, refreshing the marts for the days of each."""
+    """Load refetched batches into the detail table in order, refreshing the marts after each."""
     for batch_no, raw in batches(refetched):
         reload_days(warehouse, raw, batch_no)
-        refresh_marts(warehouse, days_in(to_detail(raw)))
+        refresh_marts(warehouse)
 
 
-def attach_marts(warehouse: Warehouse) -> None:
-    """Make the stored marts known to this session's SQL."""
-    for mart in ALL_MARTS:
-        if exists(warehouse.spark, warehouse.path(mart)):
-            warehouse.declare(mart, warehouse.read(mart).schema)
-
-
-def mart_overview(warehouse: Warehouse) -> DataFrame:
-    """The rows of all stored core marts in one layout. Columns that a mart lacks are null."""
+def mart_overview(warehouse: Warehouse, marts: Mapping[Mart, str] = CORE_MARTS) -> DataFrame:
+    """The rows of stored marts in one layout. Columns that a mart lacks are null."""
     rows = None
-    for mart, key in CORE_MARTS.items():
+    for mart, key in marts.items():
         labelled = warehouse.read(mart.__name__).withColumns(
             {"mart": F.lit(mart.__name__), "row_key": F.col(key).cast("string")}
         )
@@ -159,14 +179,27 @@ def _volume_and_means(traffic: DataFrame, key: str) -> DataFrame:
     return tallied(traffic).groupBy(key).agg(count().alias("total_records"), *speed_and_index())
 
 
-def _daily_tallies(detail: DataFrame) -> DataFrame:
-    return tally_by(detail, ["dt", "hour", "quarter_hour"], ["dt", "block_id"])
+def _with_calendar(hourly: DataFrame) -> DataFrame:
+    return restore_calendar(hourly.withColumn("quarter_hour", F.lit(0)))
+
+
+def _daily_tallies(history: DataFrame) -> DataFrame:
+    return tally_by(history, ["dt", "hour"], ["dt", "block_id"])
+
+
+def _file_digests(history: DataFrame) -> dict[str, str]:
+    """A digest of each day's file names. Spark never uses a name twice, so it changes with every write."""
+    names = defaultdict(list)
+    for file in history.inputFiles():
+        _, folder, name = file.rsplit("/", 2)
+        names[folder.removeprefix("dt=")].append(name)
+    return {day: hashlib.sha256(" ".join(sorted(own)).encode()).hexdigest()[:24] for day, own in names.items()}
 
 
-def _mart_writes(warehouse: Warehouse, tallies: DataFrame) -> list[Callable[[], DataFrame]]:
+def _mart_writes(warehouse: Warehouse, tallies: DataFrame, monthly: bool = False) -> list[Callable[[], DataFrame]]:
     by_block = tallies.where("block_id IS NOT NULL")
-    by_time = restore_calendar(tallies.where("hour IS NOT NULL"))
+    by_time = _with_calendar(tallies.where("hour IS NOT NULL"))
+    marts = MART_KEYS if monthly or warehouse.has(mart_monthly_trend.__name__) else CORE_MARTS
     return [
-        partial(store_mart, warehouse, mart, by_block if key == "block_id" else by_time)
-        for mart, key in CORE_MARTS.items()
+        partial(store_mart, warehouse, mart, by_block if key == "block_id" else by_time) for mart, key in marts.items()
     ]

@@ -4,13 +4,17 @@ Each takes a session and a data folder, and returns a DataFrame. What a query st
 scratch folder that lasts as long as the application.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadmetrics.analyses import blocks
-from roadmetrics.analyses.tallies import tally_hours
-from roadmetrics.schemas import DETAIL_COLUMNS
-from roadmetrics.sources.tables import load_detail, load_readings, load_table
-from roadmetrics.warehouse import corrections, detail, marts, sketches
+from roadmetrics.analyses.tallies import count, speed_and_index, tallied, tally_hours
+from roadmetrics.schemas import DETAIL_COLUMNS, RAW_COLUMNS
+from roadmetrics.sources.tables import load_detail, load_readings, load_table, table_path
+from roadmetrics.storage import checkpoint
+from roadmetrics.streaming.feed import read_feed
+from roadmetrics.streaming.ingest import detail_ingest
+from roadmetrics.warehouse import compaction, corrections, detail, marts, retention, sketches
 from roadmetrics.warehouse.catalog import Warehouse
 
 
@@ -93,12 +97,46 @@ def export_mart_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings, merge the feed into them and return the final table."""
-    warehouse = Warehouse.scratch(spark)
-    corrections.store_readings(warehouse, load_readings(spark, data_dir))
+    warehouse = detail.scratch_with_detail(load_readings(spark, data_dir))
     corrections.merge_deliveries(warehouse, load_table(spark, data_dir, "reading_feed"))
-    return corrections.read_readings(warehouse).drop("arrived_at")
+    return detail.read_detail(warehouse).select(*RAW_COLUMNS, "dt", "delivery_id")
 
 
 def approx_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one small summary per day, and answer for each month and overall from those alone."""
     return sketches.monthly_rollup(sketches.store_sketches(Warehouse.scratch(spark), load_detail(spark, data_dir)))
+
+
+def warehouse_in_time_zone(spark: SparkSession, data_dir: str, zone: str | None = "Australia/Adelaide") -> DataFrame:
+    """Build the detail table and marts in a chosen time zone, and return the stored traffic per day and hour."""
+    warehouse = Warehouse.scratch(spark)
+    detail.build_detail(warehouse, load_readings(spark, data_dir), zone)
+    marts.build_marts(warehouse, monthly=True)
+    return _stored_traffic(warehouse, "dt", "hour", "weekday", "time_slot")
+
+
+def compact_detail_table(spark: SparkSession, data_dir: str, open_day: str = "2024-04-09") -> DataFrame:
+    """Store the feed in hourly files, compact the days before the open one, and show each day's rows and files."""
+    warehouse = Warehouse.scratch(spark)
+    detail_ingest(warehouse, read_feed(spark, table_path(data_dir, "reading_feed")), hourly_files=True).drain()
+    before = checkpoint(compaction.files_per_day(warehouse, detail.DETAIL_TABLE))
+    compaction.compact_days(warehouse, detail.DETAIL_TABLE, open_day)
+    after = compaction.files_per_day(warehouse, detail.DETAIL_TABLE)
+    return (
+        _stored_traffic(warehouse, "dt", (F.col("dt") < open_day).alias("is_closed"))
+        .join(before.selectExpr("dt", "files AS files_before"), "dt")
+        .join(after.selectExpr("dt", "files AS files_after"), "dt")
+    )
+
+
+def expire_old_days(spark: SparkSession, data_dir: str, first_kept_day: str = "2024-03-11") -> DataFrame:
+    """Replace old days by hourly summaries, rebuild the marts, and show each block and month over all history."""
+    warehouse = detail.scratch_with_detail(load_readings(spark, data_dir))
+    retention.expire_days(warehouse, first_kept_day)
+    marts.build_marts(warehouse, monthly=True)
+    return retention.monthly_retention(retention.whole_history(warehouse))
+
+
+def _stored_traffic(warehouse: Warehouse, *keys: Column | str) -> DataFrame:
+    groups = tallied(detail.read_detail(warehouse)).groupBy(*keys)
+    return groups.agg(count().alias("record_count"), *speed_and_index(digits=None))

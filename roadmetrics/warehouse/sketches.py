@@ -34,8 +34,11 @@ def store_sketches(warehouse: Warehouse, detail: DataFrame) -> DataFrame:
 
 def monthly_rollup(sketches: DataFrame) -> DataFrame:
     """Readings, active blocks and speed percentiles of each month and of 'all', from summaries alone."""
+    # An empty summary, so that 'all' has its row even if there is no day.
+    nothing = sketches.sparkSession.sql("SELECT 'all' AS month, 0L AS record_count")
     return (
         sketches.withColumn("month", F.explode(F.array(clock.month_text("dt"), F.lit("all"))))
+        .unionByName(nothing, allowMissingColumns=True)
         .groupBy("month")
         .agg(
             F.sum("record_count").alias("record_count"),
@@ -46,7 +49,7 @@ def monthly_rollup(sketches: DataFrame) -> DataFrame:
             "month",
             "record_count",
             "active_blocks",
-            "kll_sketch_get_quantile_double(speeds, 0.5D) AS p50_speed",
-            "kll_sketch_get_quantile_double(speeds, 0.95D) AS p95_speed",
+            "IF(record_count > 0, kll_sketch_get_quantile_double(speeds, 0.5D), NULL) AS p50_speed",
+            "IF(record_count > 0, kll_sketch_get_quantile_double(speeds, 0.95D), NULL) AS p95_speed",
         )
     )

@@ -52,25 +52,46 @@ MART_MONTHLY_TREND = f"{WITH_DETAIL} SELECT month, count(*) AS total_records, {_
 MART_PEAK_HOUR = f"""{WITH_DETAIL}
 SELECT '早高峰' AS peak_type, '7:00-9:00' AS hour_range, {_MEANS} FROM detail WHERE time_slot = '早高峰'"""
 
-BUILD_MARTS = f"""
-SELECT mart, row_key, total_records, avg_speed, avg_exponent FROM (
-    SELECT 'mart_index_daily' AS mart, stat_date AS row_key, * FROM ({MART_INDEX_DAILY})
-    UNION ALL BY NAME
-    SELECT 'mart_block_comprehensive' AS mart, block_id AS row_key, * FROM ({MART_BLOCK_COMPREHENSIVE})
-    UNION ALL BY NAME
-    SELECT 'mart_hourly_detailed' AS mart, hour::VARCHAR AS row_key, * FROM ({MART_HOURLY_DETAILED})
-    UNION ALL BY NAME
-    SELECT 'mart_weekday_weekend' AS mart, day_type AS row_key, * FROM ({MART_WEEKDAY_WEEKEND})
-    UNION ALL BY NAME
-    SELECT 'mart_peak_hour' AS mart, peak_type AS row_key, * FROM ({MART_PEAK_HOUR}))"""
-
-UPSERT_CORRECTIONS = f"""{WITH_DETAIL},
-winners AS (
-    FROM ({cleaned("reading_feed")})
-    QUALIFY row_number() OVER (
-        PARTITION BY block_id, time_stamp, period ORDER BY arrived_at DESC, delivery_id DESC) = 1),
-untouched AS (
-    FROM detail d ANTI JOIN winners w
-    ON d.block_id = w.block_id AND d.time_stamp = w.time_stamp AND d.period IS NOT DISTINCT FROM w.period)
-SELECT block_id, speed, golen, time_stamp, period, exponent, go_time, dt, delivery_id
-FROM (FROM untouched UNION ALL BY NAME FROM winners)"""
+
+def mart_rows(with_detail: str, monthly: bool = False) -> str:
+    """The rows of the marts over any definition of ``detail``, in one layout."""
+    marts = {
+        "mart_index_daily": ("stat_date", MART_INDEX_DAILY),
+        "mart_block_comprehensive": ("block_id", MART_BLOCK_COMPREHENSIVE),
+        "mart_hourly_detailed": ("hour", MART_HOURLY_DETAILED),
+        "mart_weekday_weekend": ("day_type", MART_WEEKDAY_WEEKEND),
+        "mart_peak_hour": ("peak_type", MART_PEAK_HOUR),
+    } | ({"mart_monthly_trend": ("month", MART_MONTHLY_TREND)} if monthly else {})
+    rows = " UNION ALL BY NAME ".join(
+        f"SELECT '{mart}' AS mart, {key}::VARCHAR AS row_key, * FROM ({statement.removeprefix(WITH_DETAIL)})"
+        for mart, (key, statement) in marts.items()
+    )
+    return f"{with_detail} SELECT mart, row_key, total_records, avg_speed, avg_exponent FROM ({rows})"
+
+
+def corrected(stored: str) -> str:
+    """The detail rows ``stored`` after the feed has been merged into them."""
+    return f"""
+    WITH winners AS (
+        FROM ({cleaned("reading_feed")})
+        QUALIFY row_number() OVER (
+            PARTITION BY block_id, time_stamp, period ORDER BY arrived_at DESC, delivery_id DESC) = 1)
+    FROM {stored} d ANTI JOIN winners w
+    ON d.block_id = w.block_id AND d.time_stamp = w.time_stamp AND d.period IS NOT DISTINCT FROM w.period
+    UNION ALL BY NAME FROM winners"""
+
+
+BUILD_MARTS = mart_rows(WITH_DETAIL)
+
+UPSERT_CORRECTIONS = f"""{WITH_DETAIL}
+SELECT block_id, speed, golen, time_stamp, period, exponent, go_time, dt, delivery_id FROM ({corrected("detail")})"""
+
+WAREHOUSE_IN_TIME_ZONE = f"""
+SELECT dt, hour, weekday, time_slot, count(*) AS record_count, avg(speed) AS avg_speed, avg(exponent) AS avg_exponent
+FROM ({cleaned("readings", "Australia/Adelaide")}) GROUP BY ALL"""
+
+EXPIRE_OLD_DAYS = f"""{WITH_DETAIL}
+SELECT block_id, month, count(*) FILTER (dt < '2024-03-11') AS expired_records,
+    count(DISTINCT (dt, hour)) FILTER (dt < '2024-03-11') AS archive_rows, count(*) - expired_records AS kept_records,
+    avg(speed) AS avg_speed, avg(exponent) AS avg_exponent, max(exponent) AS max_exponent
+FROM detail GROUP BY 1, 2"""

@@ -43,6 +43,8 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Eight weeks of realistic input, some 120,000 readings."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

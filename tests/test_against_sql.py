@@ -15,10 +15,11 @@ from tests.comparing import assert_same, run_sql, statement_of
 QUERIES = ready_queries()
 CATALOGUE = Path(__file__).parents[1] / "docs" / "queries.md"
 
-# Samples, sketches and fitted models. The tests of their packages check them in other ways.
+# Samples, sketches, file counts and fitted models. The tests of their packages check them in other ways.
 WITHOUT_SQL = {
     "sample_raw_extract",
     "approx_monthly_rollup",
+    "compact_detail_table",
     "approx_block_speed_percentiles",
     "block_speed_limits",
     "adjusted_block_index",
@@ -55,7 +56,7 @@ ORDERED = {
 
 # Queries that choose their plan by a size check.
 SIZE_CHECKED = [
-    "basic_stats",
+    "summary_report",
     "hourly_pattern",
     "weekly_rank_shifts",
     "travel_time_reliability",
@@ -94,8 +95,9 @@ class TestEveryQuery:
 
     @pytest.mark.parametrize("folder", ["empty_dir"])
     @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
-    def test_without_a_statement_has_no_rows_for_no_input(self, results, name, folder):
-        assert results[name, folder].result().num_rows == 0
+    def test_without_a_statement_has_at_most_a_total_for_no_input(self, results, name, folder):
+        rows = [tuple(row.values()) for row in results[name, folder].result().to_pylist()]
+        assert rows == ([("all", 0, 0, None, None)] if name == "approx_monthly_rollup" else [])
 
     @pytest.mark.parametrize("folder", ["empty_dir"])
     @pytest.mark.parametrize("name", QUERIES)

@@ -36,7 +36,7 @@ def test_bands_need_one_more_name_than_edges(detail):
 
 
 def test_means_round_half_up_and_percentiles_are_occurring_speeds(detail):
-    stats = overview.basic_stats(roll_up(detail([reading(speed=10.0), reading(speed=20.25)]))).first()
+    stats = overview.basic_stats(detail([reading(speed=10.0), reading(speed=20.25)])).first()
     assert (stats.avg_speed, stats.speed_stddev, stats.p50_speed, stats.p75_speed) == (15.13, 7.25, 10, 20.25)
 
 

@@ -80,11 +80,21 @@ def test_loading_from_parquet_and_from_landed_files(step, data, tmp_path):
 
 
 def test_the_feed_is_merged_and_streamed(step, data):
-    step("store-readings", data / "readings.parquet")
+    step("load", data / "readings.parquet")
     step("merge-corrections", data / "reading_feed.parquet")
-    assert "12.5" in step("preview", "current_readings")
+    assert "12.5" in step("preview", "detail")
     step("stream", "status", data / "reading_feed.parquet")
-    assert "12.5" in step("preview", "block_status")
+    assert "12.5" in step("sql", "SELECT s.speed FROM block_status s JOIN detail USING (block_id)")
+
+
+def test_repaired_readings_are_loaded_in_a_zone_compacted_expired_and_audited(step, data, tmp_path):
+    assert "respelled_id" in step("repair", data / "readings.parquet", "2024-01-01", "2024-12-31")
+    step("load", tmp_path / "warehouse" / "repaired_readings", "--zone", "UTC")
+    step("append-pages", data / "api_pages.parquet")
+    for command in ("compact", "expire"):
+        step(command, "2024-03-04")
+    assert "2024-03-03 16 2" in step("sql", "SELECT concat_ws(' ', dt, hour, readings) FROM archived_hours")
+    assert "unplaced_readings" in step("audit")
 
 
 def test_models_are_trained_in_one_step_and_used_in_another(step, data):

@@ -31,7 +31,6 @@ MEASURES_READ = {
     "approx_block_speed_percentiles": "speed",
     "travel_time_reliability": "speed",
     "raw_column_profile": "speed golen period exponent go_time",
-    "dedupe_readings": "speed golen period exponent go_time",
     "sensor_outages": "",
     "five_minute_series": "speed",
     "rolling_hour_speed": "speed exponent",
@@ -62,3 +61,17 @@ def test_the_filter_for_slow_readings_reaches_the_reader(spark, sample_dir):
 def test_top_lists_are_cut_before_they_are_gathered(spark, sample_dir):
     assert "TakeOrderedAndProject" in plan_of(QUERIES["busiest_blocks"](spark, sample_dir))
     assert "row_number(), 10, Partial" in plan_of(QUERIES["daily_worst_blocks"](spark, sample_dir))
+
+
+def test_basic_stats_is_a_plain_aggregate_of_the_table(spark, sample_dir):
+    plan = plan_of(QUERIES["basic_stats"](spark, sample_dir))
+    assert "Scan parquet" in plan and not re.search("Expand|ExistingRDD", plan)
+
+
+def test_ordinary_keys_are_shuffled_and_sorted_once_to_drop_repeats(spark, sample_dir):
+    plan = plan_of(QUERIES["dedupe_readings"](spark, sample_dir))
+    assert re.findall(r"\(\d+\) (Scan|Exchange|Sort)\b", plan) == ["Scan", "Exchange", "Sort"]
+
+
+def test_the_query_pack_reads_nothing_but_its_one_rollup(spark, sample_dir):
+    assert "Scan parquet" not in plan_of(QUERIES["run_query_pack"](spark, sample_dir))

@@ -40,6 +40,13 @@ def test_the_latest_usable_response_of_a_page_counts(spark):
     assert rows_of(readings.select("block_id")) == [("late",), ("other run",)]
 
 
+def test_a_string_that_spells_out_an_item_is_no_reading(spark):
+    spelled = '{"BLOCKID": "7"}'
+    page = {"data": [spelled, f" \n{spelled}", item(reading(block_id=f',"{spelled}'))]}
+    readings = api_pages.page_readings(frame(spark, [response(1, 1, page)], "api_pages"))
+    assert rows_of(readings.select("block_id")) == [(None,), (None,), (f',"{spelled}',)]
+
+
 def test_ids_sent_as_json_numbers_keep_their_spelling(spark):
     spellings = ["-0", "1.50", "108", "1E3", "123456789012345678901234567890"]
     body = '{"data": [' + ", ".join(f'{{"BLOCKID": {text}}}' for text in spellings) + "]}"
@@ -54,9 +61,10 @@ def test_resume_ranges_do_not_list_the_pages_of_an_absurd_total(spark):
 
 
 def test_lines_are_laid_out_in_order_one_file_each(spark, tmp_path):
-    lines = file_lines(1, [HEADER, "c", "a", "b"]) + file_lines(2, [HEADER])
+    files = [["no header", "c", "\t", "a"], [""]]
+    lines = file_lines(1, files[0]) + file_lines(2, files[1])
     raw_csv.lay_out_files(frame(spark, lines[::-1], "csv_lines"), str(tmp_path))
-    assert [file.read_text().splitlines() for file in data_files(tmp_path)] == [[HEADER, "c", "a", "b"], [HEADER]]
+    assert [file.read_text().splitlines() for file in data_files(tmp_path)] == files
 
 
 def test_laying_out_leaves_other_files_of_the_landing_folder(spark, tmp_path):
@@ -67,10 +75,14 @@ def test_laying_out_leaves_other_files_of_the_landing_folder(spark, tmp_path):
     assert len(data_files(tmp_path)) == 2
 
 
-def test_a_long_file_is_split_without_losing_a_line(spark, warehouse, odd_dir, tmp_path):
+def test_a_long_file_is_joined_from_its_pieces(spark, warehouse, odd_rows, odd_dir, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.files.maxPartitionBytes", 2000)
     landing = tmp_path / "landing"
-    raw_csv.lay_out_files(load_table(spark, odd_dir, "csv_lines"), str(landing), max_lines=25)
-    assert len(data_files(landing / "file_id=1")) > 3
+    raw_csv.lay_out_files(load_table(spark, odd_dir, "csv_lines"), str(landing), piece_lines=25)
+    (file,) = data_files(landing / "file_id=1")
+    lines = sorted((row["line_no"], row["line_text"]) for row in odd_rows["csv_lines"] if row["file_id"] == 1)
+    assert file.read_bytes().decode() == "".join(f"{text}\n" for _, text in lines)
     raw = raw_csv.define_raw_table(warehouse, str(landing), raw_csv.LAID_OUT_LINE_END)
     assert_same(raw, run_sql(statement_of("load_raw_csv"), odd_dir))
 
@@ -120,13 +132,21 @@ def test_a_short_result_is_one_file_in_row_order(spark, tmp_path):
     assert file.read_text().split() == ["id", *map(str, range(49, -1, -1))]
 
 
-@pytest.mark.parametrize("stray_line", ["", "OK\n"])
+@pytest.mark.parametrize("stray_line", ["", "OK\n", '"opens a quote\n'])
 def test_a_stray_line_above_the_header_is_skipped(spark, tmp_path, stray_line):
     Path(tmp_path, "result.tsv").write_text(f"{stray_line}metric\tvalue\nblocks\t75\nspeed\t\n")
     schema = StructType().add("metric", "string").add("value", "double")
     assert rows_of(text_files.read_short_result(spark, str(tmp_path), schema)) == [("blocks", 75), ("speed", None)]
 
 
+def test_a_short_result_keeps_awkward_text_and_needs_its_header(spark, tmp_path):
+    rows = frame(spark, [reading(block_id=block_id) for block_id in [*ODD_IDS, None, '"']])
+    text_files.write_short_result(rows, str(tmp_path), text_files.TAB)
+    assert_same(text_files.read_short_result(spark, str(tmp_path), rows.schema), rows)
+    with pytest.raises(ValueError, match="lacks the header"):
+        text_files.read_short_result(spark, str(tmp_path), StructType().add("metric", "string"))
+
+
 def test_the_extract_is_a_fair_sample_of_unchanged_rows(spark, sample_dir):
     raw, extract = load_readings(spark, sample_dir), queries.sample_raw_extract(spark, sample_dir)
     assert extract.count() == 1000

@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
@@ -12,14 +13,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from roadmetrics import storage
+from roadmetrics.session import run_together
 from roadmetrics.sources.raw_csv import LAID_OUT_LINE_END, lay_out_files
 from roadmetrics.sources.tables import load_readings, load_table
-from roadmetrics.streaming import alerts, ingest, monitors, windows
+from roadmetrics.streaming import alerts, ingest, monitors, sinks, windows
 from roadmetrics.streaming.feed import read_feed
 from roadmetrics.streaming.jobs import StreamJob
 from roadmetrics.streaming.sinks import MessageTable
 from roadmetrics.warehouse.catalog import Warehouse
-from tests.builders import DAY, HEADER, HOUR, MINUTE, Stopped, arrow_table, frame, message, reopened, stamp
+from tests.builders import DAY, HEADER, HOUR, MINUTE, SLOT, Stopped, arrow_table, frame, message, reopened, stamp
 from tests.comparing import assert_same, data_files, rows_of, run_sql, statement_of
 
 JOBS = {
@@ -63,21 +66,18 @@ def kill_before_commit(job: StreamJob) -> None:
         replace(job, write_batch=write_and_die).drain()
 
 
-def kill_while_swapping(job: StreamJob) -> None:
-    """Let a job die when the old partitions of its result are gone and the new ones are not there yet."""
-    overwrite = job.warehouse.overwrite_partitions
+def kill_while_moving(job: StreamJob) -> None:
+    """Let a job die when it has moved the files of one day into a table, and no others yet."""
+    move = storage.move_parts
 
-    def overwrite_or_die(table: str, rows: DataFrame, partition_by: list[str]) -> None:
-        if table != job.name:
-            return overwrite(table, rows, partition_by)
-        for (value,) in rows.select(partition_by).distinct().collect():
-            for file in data_files(job.warehouse.path(f"{table}/{partition_by[0]}={value}")):
-                file.unlink()
+    def move_and_die(*arguments: object) -> None:
+        if not moved:
+            moved.append(move(*arguments))
         raise Stopped
 
-    with patch.object(job.warehouse, "overwrite_partitions", overwrite_or_die):
-        with pytest.raises(StreamingQueryException, match="Stopped"):
-            job.drain()
+    moved = []
+    with patch.object(storage, "move_parts", move_and_die), pytest.raises(StreamingQueryException, match="Stopped"):
+        job.drain()
 
 
 def heavy(*times: str | int) -> list[dict]:
@@ -97,7 +97,7 @@ def test_shuffled_batches_and_a_replay_give_the_same_result(spark, warehouse, fe
 def test_each_landed_file_is_loaded_once(spark, warehouse, odd_dir, tmp_path):
     def land(files: str) -> StreamJob:
         landing = str(tmp_path / "landing")
-        lay_out_files(load_table(spark, odd_dir, "csv_lines").where(files), landing, max_lines=40)
+        lay_out_files(load_table(spark, odd_dir, "csv_lines").where(files), landing, piece_lines=40)
         return ingest.csv_landing(reopened(warehouse), ingest.read_landing_folder(spark, landing, LAID_OUT_LINE_END))
 
     land("file_id > 2").drain()
@@ -105,7 +105,7 @@ def test_each_landed_file_is_loaded_once(spark, warehouse, odd_dir, tmp_path):
     job = land("file_id < 2")
     expected = run_sql(statement_of("stream_csv_landing"), odd_dir)
     assert_same(ingest.loads_per_file_id(job.drain()), expected)
-    assert job.warehouse.read(ingest.LANDED_DETAIL_TABLE).count() == sum(expected["loaded_rows"].to_pylist())
+    assert job.warehouse.read("detail").count() == sum(expected["loaded_rows"].to_pylist())
 
 
 def test_a_file_moved_in_long_after_it_was_written_is_still_loaded(spark, warehouse, tmp_path):
@@ -129,9 +129,9 @@ def test_messages_without_a_key_are_quarantined_once(feed):
 
 def test_messages_count_as_stored_even_if_the_catalog_missed_their_day(spark, warehouse):
     messages = frame(spark, [message(1, "2024-03-04")], "reading_feed").selectExpr("*", "'2024-03-04' AS dt")
-    MessageTable(warehouse, "messages", messages.schema)
+    MessageTable(warehouse, "messages", messages)
     for catalog in (reopened(warehouse), warehouse):
-        table = MessageTable(catalog, "messages", messages.schema)
+        table = MessageTable(catalog, "messages", messages)
         table.add(messages)
     assert table.read().count() == 1
 
@@ -149,20 +149,19 @@ def test_a_correction_leaves_no_trace_of_the_value_it_replaces(feed):
     assert rows_of(corrected) == [("2024-03-04", 1, None, None, None)]
 
 
-def test_a_late_row_does_not_have_its_whole_day_tallied_again(feed):
+def test_a_late_row_changes_only_the_counts_of_its_old_and_new_value(feed):
     day = [message(number, "2024-03-04", block_id=str(number)) for number in range(100)]
     feed.deliver(day, windows.daily_mart).drain()
     job = feed.deliver([message(100, "2024-03-04", DAY, block_id="7", exponent=8.0)], windows.daily_mart)
     assert rows_of(job.drain()) == [("2024-03-04", 100, 3.05, 8, 3)]
-    entries = job.warehouse.read(f"{windows.DAILY_MART_TABLE}_partials").where("batch_id = 1")
-    assert rows_of(entries.select("sign", "exponent", "readings")) == [(-1, 3, 1), (1, 8, 1)]
+    entries = job.warehouse.read(f"{windows.DAILY_MART_TABLE}_counts_versions").where("batch_id = 1")
+    assert rows_of(entries.select("exponent", "readings")) == [(3, 99), (8, 1)]
 
 
-def test_the_status_board_survives_a_stop_while_it_is_rewritten(feed, monkeypatch):
-    monkeypatch.setattr(monitors, "STATUS_SHARDS", 1)
+def test_the_status_board_survives_a_stop_while_it_is_written(feed):
     first = [message(1, "2024-03-04 08:00"), message(2, "2024-03-04 08:00", block_id="2")]
     feed.deliver(first, monitors.block_status).drain()
-    kill_while_swapping(feed.deliver([message(3, "2024-03-04 09:00")], monitors.block_status))
+    kill_while_moving(feed.deliver([message(3, "2024-03-04 09:00")], monitors.block_status))
     board = feed.deliver([message(4, "2024-03-04 07:00", DAY)], monitors.block_status).drain()
     assert rows_of(board.select("block_id", "delivery_id")) == [("1", 3), ("2", 2)]
 
@@ -180,6 +179,53 @@ def test_a_stretch_of_several_days_stays_one_alert_through_a_stop(feed):
     assert feed.deliver(heavy(*times[:2]), alerts.congestion_alerts).drain().isEmpty()
     feed.deliver(heavy(*times[2:-3]), alerts.congestion_alerts).drain()
     job = feed.deliver(heavy(*times[-3:]), alerts.congestion_alerts)
-    kill_while_swapping(job)
+    kill_while_moving(job)
     raised = alerts.congestion_alerts(reopened(job.warehouse), job.rows).drain()
     assert rows_of(raised) == [("1", datetime(2024, 3, 4, 23, 45), datetime(2024, 3, 7, 0, 55), len(times), 9)]
+
+
+def test_work_per_batch_stays_level_through_a_day_and_small_files_are_compacted(spark, tmp_path, monkeypatch):
+    batches = 7
+    monkeypatch.setattr(sinks, "DAILY", batches)
+    monkeypatch.setattr(sinks, "HOURLY", batches)
+    folder = tmp_path / "reading_feed.parquet"
+    folder.mkdir()
+    for batch in range(batches):
+        # Each batch runs from half past to half past, so it shares an hour with the one before.
+        times = [stamp("2024-03-04 01:30") + batch * 3 * HOUR + slot * SLOT for slot in range(37)]
+        rows = [message(at + block, at, block_id=str(block), exponent=9.0) for at in times for block in range(5)]
+        pq.write_table(arrow_table(rows, "reading_feed"), folder / f"{batch}.parquet")
+        os.utime(folder / f"{batch}.parquet", (batch, batch))
+
+    def check(name: str) -> None:
+        job = JOBS[name](Warehouse.scratch(spark), read_feed(spark, str(folder), max_bytes_per_batch=1))
+        written = []
+
+        def write_and_count(batch: DataFrame, batch_id: int) -> None:
+            before = set(data_files(job.warehouse.root))
+            job.write_batch(batch, batch_id)
+            new_files = set(data_files(job.warehouse.root)) - before
+            written.append(sum(pq.read_metadata(file).num_rows for file in new_files))
+
+        assert_same(replace(job, write_batch=write_and_count).drain(), run_sql(statement_of(name), tmp_path))
+        assert len(written) == batches and len(set(written[1:])) == 1, (name, written)
+        days = [file.parent for file in data_files(job.warehouse.root)]
+        assert len(days) == len(set(days)), name
+
+    run_together(spark, [partial(check, name) for name in JOBS if name != "stream_baseline_deviation"])
+
+
+def test_a_lookup_reads_only_the_hours_of_its_batch(spark, warehouse, configure):
+    configure("spark.sql.adaptive.enabled", False)
+
+    def rows_of_hour(hour_no: int) -> DataFrame:
+        return spark.range(100).selectExpr("id", f"{hour_no}L AS hour_no")
+
+    table, scanned = sinks.BatchTable(warehouse, "history", rows_of_hour(0)), []
+    for hour_no in range(8):
+        table.add(rows_of_hour(hour_no), hour_no)
+        found = table.matching(rows_of_hour(hour_no).limit(3), ["id"], hour_no + 1)
+        assert len(found.collect()) == 3
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+    assert scanned == [100] * 8

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadmetrics.analyses.blocks import date_range_report
 from roadmetrics.sources.tables import load_detail
-from roadmetrics.warehouse import corrections, detail, marts, queries, sketches
+from roadmetrics.warehouse import detail, marts, queries, sketches
 from roadmetrics.warehouse.catalog import Warehouse
 from roadmetrics.warehouse.corrections import MergeCounts, merge_deliveries
 from tests.builders import HOUR, Stopped, frame, message, reading, reopened
@@ -88,7 +88,7 @@ def test_a_range_report_reads_only_its_days(built):
 
 
 def test_refreshed_marts_equal_rebuilt_ones_without_reading_unchanged_days(spark, built):
-    marts.build_marts(built)
+    marts.build_marts(built, monthly=True)
     batch = [reading(f"{TUESDAY} 08:00", speed=20.0), reading("2024-03-09 18:00", block_id="new", exponent=None)]
     final = detail.read_detail(detail.scratch_with_detail(frame(spark, TWO_DAYS[:2] + batch)))
     make_unreadable(files_of(built, "detail", MONDAY))
@@ -98,20 +98,20 @@ def test_refreshed_marts_equal_rebuilt_ones_without_reading_unchanged_days(spark
     with patch.object(marts, "store_mart", side_effect=Stopped), pytest.raises(Stopped):
         marts.reload_and_refresh(later, refetched)
     marts.reload_and_refresh(later, refetched)
-    for mart in marts.CORE_MARTS:
+    for mart in marts.MART_KEYS:
         assert_same(later.read(mart.__name__), mart(final))
 
 
 def test_a_refresh_after_a_stopped_build_does_not_trust_its_tallies(built):
     Path(built.path(marts.TALLY_TABLE).removeprefix("file:")).mkdir()
-    marts.refresh_marts(built, [TUESDAY])
+    marts.refresh_marts(built)
     assert rows_of(built.read("mart_index_daily").select("stat_date")) == [(MONDAY,), (TUESDAY,)]
 
 
 def test_a_refresh_after_a_full_load_does_not_trust_older_tallies(spark, built):
     marts.build_marts(built)
     detail.build_detail(built, frame(spark, [reading(TUESDAY), reading(WEDNESDAY)]))
-    marts.refresh_marts(built, [TUESDAY])
+    marts.refresh_marts(built)
     assert rows_of(built.read("mart_index_daily").select("stat_date")) == [(TUESDAY,), (WEDNESDAY,)]
 
 
@@ -133,20 +133,20 @@ class TestCorrections:
 
     @pytest.fixture(autouse=True)
     def stored(self, spark, warehouse):
-        corrections.store_readings(warehouse, frame(spark, TWO_DAYS))
+        detail.build_detail(warehouse, frame(spark, TWO_DAYS))
 
     def merge(self, warehouse: Warehouse, messages: list[dict]) -> MergeCounts:
         return merge_deliveries(warehouse, frame(warehouse.spark, messages, "reading_feed"))
 
     def table(self, warehouse: Warehouse) -> list[tuple]:
-        return rows_of(corrections.read_readings(warehouse).select("dt", "delivery_id", "speed"))
+        return rows_of(detail.settled_detail(warehouse).select("dt", "delivery_id", "speed"))
 
     def test_a_merge_reports_its_keys_and_rewrites_only_touched_days(self, warehouse):
-        untouched = files_of(warehouse, corrections.READINGS_TABLE, TUESDAY)
+        untouched = files_of(warehouse, detail.DETAIL_TABLE, TUESDAY)
         assert self.merge(warehouse, self.FEED) == MergeCounts(inserted=1, replaced=1)
         assert self.merge(warehouse, self.FEED) == MergeCounts(inserted=0, replaced=0)
         assert self.table(warehouse) == self.MERGED
-        assert files_of(warehouse, corrections.READINGS_TABLE, TUESDAY) == untouched
+        assert files_of(warehouse, detail.DETAIL_TABLE, TUESDAY) == untouched
 
     def test_pieces_may_come_in_any_order(self, warehouse):
         self.merge(warehouse, self.FEED[::2])
@@ -155,7 +155,7 @@ class TestCorrections:
 
     def test_a_stop_while_days_are_swapped_loses_nothing(self, warehouse):
         def lose_the_day(*_):
-            for file in files_of(warehouse, corrections.READINGS_TABLE, TUESDAY):
+            for file in files_of(warehouse, detail.DETAIL_TABLE, TUESDAY):
                 file.unlink()
             raise Stopped
 
@@ -169,7 +169,7 @@ class TestCorrections:
     def test_a_stopped_merge_does_not_reach_into_a_table_stored_after_it(self, spark, warehouse):
         with patch.object(warehouse, "overwrite_partitions", side_effect=Stopped), pytest.raises(Stopped):
             self.merge(warehouse, self.FEED)
-        corrections.store_readings(warehouse, frame(spark, [reading(MONDAY)]))
+        detail.build_detail(warehouse, frame(spark, [reading(MONDAY)]))
         assert self.table(warehouse) == [(MONDAY, None, 36)]
 
 
