@@ -6,11 +6,12 @@ to being packed alone.
 """
 
 import math
+import os
+import struct
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from roadmetrics.llm.batches import arrow_schema, other_columns, slices, texts_of
+from roadmetrics.llm.batches import arrow_schema, bytes_of, other_columns, slices
 from roadmetrics.llm.bin_completion import complete_bins
 
 PIECES_PER_SHARD = 8192
@@ -26,8 +27,8 @@ STEPS_PER_PIECE = 12
 
 _MIN_STEPS = 20_000
 _BYTES_PER_TOKEN = 4
-_VOCABULARY_BYTES = 32 * 2**20
-_ENCODED_BYTES = 2**16
+_KNOWN_WORDS, _KNOWN_WORD_BYTES = 690_000, 40
+_TEXTS_AT_ONCE = 256
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -41,27 +42,26 @@ def token_pieces(
     just the end id, the names of special tokens are ordinary text, and rows with null or repeated
     ids are tokenised like any other.
 
-    ``word_by_word`` is for tokenizers that drop white space. It encodes each distinct word of a
-    batch once, which gives the same ids several times faster.
+    ``word_by_word`` is for tokenizers that drop white space. It remembers the words that it has
+    encoded, which gives the same ids several times faster.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     definition = Path(tokenizer_path).read_text("utf-8")
     if word_by_word and not _drops_white_space(Tokenizer.from_str(definition)):
         raise ValueError("this tokenizer keeps white space, so it cannot encode word by word")
-    shared, schema = documents.sparkSession.sparkContext.broadcast(definition), arrow_schema(_PIECE)
-    encode = _encode_by_words if word_by_word else _encode_whole
+    shared, schema = documents.sparkSession.sparkContext.broadcast({"definition": definition}), arrow_schema(_PIECE)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        for rows, encoded in encode(tokenizer, batches):
+        # A worker keeps a broadcast value from task to task, and with it the encoder and the words it knows.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encode = shared.value["encoder"].by_words if word_by_word else shared.value["encoder"].whole
+        for rows in slices(batches, "text"):
             pieces = []
-            for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoded):
-                packed = np.asarray(ids, "<u4").tobytes() + end_id.to_bytes(4, "little")
-                for start in range(0, len(ids) + 1, capacity):
+            for doc_id, ids in zip(rows["doc_id"].to_pylist(), encode(bytes_of(rows["text"]))):
+                packed = ids + end_id.to_bytes(4, "little")
+                for start in range(0, len(packed) // 4, capacity):
                     part = packed[4 * start : 4 * (start + capacity)]
                     pieces.append((doc_id, start // capacity, start, len(part) // 4, part))
             yield pa.record_batch(list(zip(*pieces)), schema=schema)
@@ -119,19 +119,34 @@ def _drops_white_space(tokenizer: Tokenizer) -> bool:
     return whole.ids == [token for word in apart for token in word.ids]
 
 
-def _encode_whole(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list]]:
-    for rows in slices(batches, "text", _ENCODED_BYTES):
-        encodings = tokenizer.encode_batch_fast(list(texts_of(rows["text"])), add_special_tokens=False)
-        yield rows, [encoding.ids for encoding in encodings]
-
-
-def _encode_by_words(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list]]:
-    for batch in slices(batches, "text", _VOCABULARY_BYTES):
-        words = pc.ascii_split_whitespace(batch["text"].fill_null(""))
-        word_ends, words = words.offsets.to_numpy(), words.flatten().dictionary_encode()
-        vocabulary = _encode_whole(tokenizer, [pa.record_batch({"text": words.dictionary})])
-        ids_of_word = pa.concat_arrays([pa.array(ids, pa.list_(pa.uint32())) for _, ids in vocabulary])
-        for rows in slices([batch], "text"):
-            ends, word_ends = word_ends[: len(rows) + 1], word_ends[len(rows) :]
-            ids = ids_of_word.take(words.indices[ends[0] : ends[-1]])
-            yield rows, np.split(ids.flatten().to_numpy(), ids.offsets.to_numpy()[ends[1:-1] - ends[0]])
+class _Encoder:
+    """Turns UTF-8 texts into packed ids."""
+
+    def __init__(self, definition: str):
+        # A task has one core, and the library's threads would each keep a cache of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._known: dict[bytes, bytes] = {}
+
+    def whole(self, texts: Sequence[bytes]) -> Iterator[bytes]:
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            decoded = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_AT_ONCE]]
+            for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
+                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
+
+    def by_words(self, texts: Sequence[bytes]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = split.flatten().dictionary_encode()
+        distinct = bytes_of(words.dictionary)
+        ids = list(map(self._known.get, distinct))
+        unknown = [place for place, known in enumerate(ids) if known is None]
+        for place, found in zip(unknown, self.whole([distinct[place] for place in unknown])):
+            ids[place] = found
+            # Common words come early, so a full memory need not make room for later ones.
+            if len(self._known) < _KNOWN_WORDS and len(distinct[place]) <= _KNOWN_WORD_BYTES:
+                self._known[distinct[place]] = found
+        per_word = pa.array(ids, pa.binary()).take(words.indices)
+        return bytes_of(pc.binary_join(pa.ListArray.from_arrays(split.offsets, per_word), b""))
