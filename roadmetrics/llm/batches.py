@@ -18,9 +18,9 @@ _ROWS_AT_ONCE = 256
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 
-def arrow_schema(ddl: str) -> pa.Schema:
+def arrow_schema(schema: StructType | str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
-    return to_arrow_schema(StructType.fromDDL(ddl))
+    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -55,7 +55,7 @@ def encode_texts(
     on its own, and other columns pass through unless they are called ``ids``.
     """
     shared = documents.sparkSession.sparkContext.broadcast(dict(ranks))
-    rows = documents.select(*other_columns(documents, ["text", "ids"]), "text")
+    rows = documents.select(F.struct(*other_columns(documents, ["text", "ids"])).alias("row"), "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value, pattern, leaf_chars)
@@ -63,7 +63,8 @@ def encode_texts(
             ids = [np.frombuffer(encoder.encode(text), np.int32) for text in texts_of(part["text"])]
             yield part.append_column("ids", pa.array(ids, pa.list_(pa.int32()))).drop_columns("text")
 
-    return rows.mapInArrow(encode, rows.drop("text").withColumn("ids", F.lit(None).cast("array<int>")).schema)
+    schema = rows.select("row", F.lit(None).cast("array<int>").alias("ids")).schema
+    return rows.mapInArrow(encode, schema).select("row.*", "ids")
 
 
 def decode_ids(encoded: DataFrame, ranks: Mapping[bytes, int], name: str = "decoded") -> DataFrame:

@@ -20,7 +20,7 @@ RECORDS_PER_ROW = 1000
 
 
 def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW) -> DataFrame:
-    """One row per capture: ``capture_id``, ``part``, its ``response``, and its ``requests``, ``metadata`` and ``others``.
+    """One row per capture: ``capture_id``, ``part``, ``response``, ``requests``, ``metadata`` and ``others``.
 
     Each record is a struct of all its columns, and the lists are sorted by ``record_id``. A record
     belongs to the nearest response, revisit or resource, between equally near ones to the smallest
@@ -70,8 +70,8 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
 def with_originals(captures: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``original``: the response among ``records`` that a capture revisits, or null if there is none."""
     wanted = records.where("record_type = 'revisit'").select(F.col("refers_to").alias("original_id")).distinct()
-    responses = records.where("record_type = 'response'").selectExpr("record_id AS original_id", "struct(*) AS original")
-    originals = responses.join(wanted, "original_id", "left_semi").dropDuplicates(["original_id"])
+    named = records.where("record_type = 'response'").selectExpr("record_id AS original_id", "struct(*) AS original")
+    originals = named.join(wanted, "original_id", "left_semi").dropDuplicates(["original_id"])
     # Other captures join under their own id, as one null key would send them all to the same task.
     keyed = captures.withColumn("original_id", F.expr("coalesce(response.refers_to, 'none:' || capture_id)"))
     return keyed.join(originals, "original_id", "left").drop("original_id")

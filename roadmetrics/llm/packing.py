@@ -86,6 +86,10 @@ def pack_pieces(
     placed again. A length that is null or outside 1 to ``capacity`` gets a null place. Other
     columns pass through, unless they have one of the two new names.
     """
+    whole_row = F.struct(*other_columns(pieces, ["sequence_id", "offset"])).alias("row")
+    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).alias("shard")
+    dealt = pieces.select("doc_id", "piece", "length", shard, whole_row)
+    schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
 
     def pack(rows: pa.Table) -> pa.Table:
         waiting = defaultdict(list)
@@ -101,13 +105,8 @@ def pack_pieces(
             for length in filled:
                 row = waiting[length].pop()
                 sequences[row], offsets[row], offset = sequence, offset, offset + length
-        places = {"sequence_id": pa.array(sequences, pa.int64()), "offset": pa.array(offsets, pa.int64())}
-        return pa.table({"row": rows["row"], **places})
+        return pa.table([rows["row"], sequences, offsets], schema=arrow_schema(schema))
 
-    whole_row = F.struct(*other_columns(pieces, ["sequence_id", "offset"])).alias("row")
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).alias("shard")
-    dealt = pieces.select("doc_id", "piece", "length", shard, whole_row)
-    schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     # The search is slow for its few bytes, so adaptive execution must not merge the shards into one task.
     packed = dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(pack, schema)
     return packed.select("row.*", "sequence_id", "offset")

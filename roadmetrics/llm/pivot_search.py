@@ -52,7 +52,7 @@ class Annuli:
         by_gap = (norms**2 + self.norm**2 - gap**2) / 2
         by_radius = (queries @ pivots[used].T)[:, column] + norms * self.outer
         margin = _ROUNDING * (norms + self.norm + self.outer) ** 2
-        return np.minimum(np.minimum(by_gap, by_radius), norms * self.norm) + margin
+        return np.maximum(np.minimum(np.minimum(by_gap, by_radius), norms * self.norm) + margin, _LOWEST)
 
 
 @dataclass(frozen=True)
@@ -142,7 +142,7 @@ class Shard:
         greatest_norms = np.maximum.reduceat(norm, self.starts)
         self.annuli = Annuli(pivot[self.starts], distance[self.starts], distance[self.ends - 1], greatest_norms)
 
-    def top(self, queries: np.ndarray, floors: np.ndarray, k: int, own_ids: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    def top(self, queries: np.ndarray, floors: np.ndarray, k: int, own_ids: np.ndarray | None) -> tuple:
         """Each query's best ids and scores. Places that stay empty have the lowest score there is."""
         bounds = self.annuli.score_bounds(queries.astype(float), self.pivots)
         turns = np.argsort(np.argsort(-bounds, axis=1), axis=1)

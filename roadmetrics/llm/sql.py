@@ -18,7 +18,8 @@ shared AS (
 links AS (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * shared.n >= 85 * (a.n + b.n - shared.n)),
-reach(doc_id, one) AS (SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, other FROM reach JOIN links USING (one))
+reach(doc_id, one) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, other FROM reach JOIN links USING (one))
 SELECT doc_id, n AS n_shingles, min(one) AS component_id, min(one) = doc_id AS kept
 FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n"""
 

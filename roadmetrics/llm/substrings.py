@@ -67,18 +67,19 @@ def remove_repeated_passages(
     """
     if min_words < 1 or not 1 <= (first_words := first_words or math.ceil(min_words / 4)) <= min_words:
         raise ValueError("the first window must have between 1 and min_words words")
-    cut_schema = arrow_schema(_CUT)
-    rest = F.struct(*other_columns(documents, cut_schema.names)).alias("rest")
+    added = arrow_schema(_CUT).names
+    rest = F.struct(*other_columns(documents, added)).alias("rest")
     blocks = _store_in_blocks(documents.select("doc_id", "text", rest), block_bytes)
     *_, (level, replies) = _levels(blocks, first_words, min_words, min_words)
+    result = StructType.fromDDL(_CUT).add(blocks.schema["rest"])
+    schema = arrow_schema(result)
 
     def cut(rows: pa.Table, messages: pa.Table) -> pa.Table:
         block = _Block(rows)
         copied = block.settle(level, messages)[1] if level.decides else np.empty(0, np.int64)
-        return pa.table(block.without(copied, min_words), cut_schema).append_column("rest", block.rows["rest"])
+        return pa.table({**block.without(copied, min_words), "rest": block.rows["rest"]}, schema)
 
-    result = _with_messages(blocks, replies).applyInArrow(cut, StructType.fromDDL(_CUT).add(blocks.schema["rest"]))
-    return result.select("rest.*", *cut_schema.names)
+    return _with_messages(blocks, replies).applyInArrow(cut, result).select("rest.*", *added)
 
 
 def longest_repeats(documents: DataFrame, first_words: int = 8, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -231,8 +232,9 @@ class _Block:
         spans = [[] for _ in self.texts]
         for owner, first, last in zip(owners[opens], windows[opens].tolist(), windows[np.roll(opens, -1)].tolist()):
             spans[owner].append((first, last + length))
+        texts = [self._cut(row, own) if self.has_text[row] else None for row, own in enumerate(spans)]
         return {
-            "text": [self._cut(row, own) if self.has_text[row] else None for row, own in enumerate(spans)],
+            "text": pa.array(texts, pa.binary()).view(pa.string()),
             "n_words": words.counts,
             "n_removed": [sum(end - first for first, end in own) for own in spans],
             "removed": [[(first - base, end - first) for first, end in own] for base, own in zip(words.firsts, spans)],

@@ -113,12 +113,13 @@ def write_archives(records: DataFrame, folder: str, level: int = 1) -> None:
     storage.rename_parts(records.sparkSession, folder, ".txt", ".warc.gz")
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, skip_cut_off: bool = False) -> DataFrame:
     """The records of a folder's ``.warc.gz`` and ``.warc`` files, with their ``archive`` and whether ``intact``.
 
     Compressed files are streamed, so they may have any size; plain ones are loaded whole. A record
     whose block does not have its stated length is not intact, and reading goes on at the next
-    header. Field names may have any case, and an empty folder gives no rows.
+    header. Broken compression fails the job, or with ``skip_cut_off`` ends just that file. Field
+    names may have any case, and an empty folder gives no rows.
     """
     schema = arrow_schema(_READ)
 
@@ -134,7 +135,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     records, size = [], 0
         yield pa.RecordBatch.from_pylist(records, schema)
 
-    streamed = spark.read.text(folder, lineSep=_BLANK.decode(), pathGlobFilter="*.warc.gz")
+    reader = spark.read.option("ignoreCorruptFiles", skip_cut_off)
+    streamed = reader.text(folder, lineSep=_BLANK.decode(), pathGlobFilter="*.warc.gz")
     whole = spark.read.text(folder, wholetext=True, pathGlobFilter="*.warc")
     columns = ["_metadata.file_path AS archive", "binary(value) AS value"]
     return streamed.selectExpr(columns).union(whole.selectExpr(columns)).mapInArrow(parse, _READ)

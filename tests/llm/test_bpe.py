@@ -32,7 +32,8 @@ def test_any_leaf_size_gives_the_librarys_ids(ranks, leaf_chars):
 def test_windows_grow_where_a_border_changes_distant_tokens():
     for seed in range(30):
         rng = random.Random(seed)
-        tokens = [bytes([byte]) for byte in range(256)] + [bytes(rng.choices(b"ab", k=rng.randint(2, 5))) for _ in range(25)]
+        tokens = [bytes([byte]) for byte in range(256)]
+        tokens += [bytes(rng.choices(b"ab", k=rng.randint(2, 5))) for _ in range(25)]
         ranks = {token: rank for rank, token in enumerate(dict.fromkeys(tokens))}
         encoder, expected = Encoder(ranks, leaf_chars=rng.randint(1, 9)), library(ranks)
         for _ in range(30):
@@ -58,3 +59,7 @@ def test_unknown_ids_decode_to_null(spark, ranks):
 
 def test_an_empty_table_stays_empty(spark, ranks):
     assert decode_ids(encode_texts(frame(spark, []), ranks), ranks).collect() == []
+
+
+def test_a_text_column_alone_is_enough(spark, ranks):
+    assert encode_texts(frame(spark, [("a",)], "text string"), ranks).collect() == [([ranks[b"a"]],)]

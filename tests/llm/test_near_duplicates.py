@@ -18,7 +18,7 @@ def groups_by_brute_force(rows: list[tuple], width: int, percent: int) -> list[t
     for doc_id, own in sets.items():
         near = (other for other in component if own and percent <= 100 * len(sets[other]) / len(own) <= 1e4 / percent)
         shared = {other: len(own & sets[other]) for other in near}
-        joined = {component[o] for o, both in shared.items() if 100 * both >= percent * (len(own) + len(sets[o]) - both)}
+        joined = {component[o] for o, n in shared.items() if 100 * n >= percent * (len(own) + len(sets[o]) - n)}
         root = min(joined, default=doc_id)
         component = {other: root if label in joined else label for other, label in component.items()} | {doc_id: root}
     return [(doc_id, len(own), component[doc_id], component[doc_id] == doc_id) for doc_id, own in sets.items()]
@@ -58,8 +58,8 @@ def test_a_hot_group_is_split_without_losing_the_links_of_its_strays(spark):
 
 def test_odd_rows_ties_at_the_threshold_and_clashing_columns(spark):
     long, counted = prose(random.Random(3), 150_000), [str(number) for number in range(22)]
-    rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "Two WORDS"), (6, "two\twords "), (7, "two"), (8, "É"), (9, "é")]
-    rows += [(10, long), (11, f"{long} more"), (12, long[: len(long) // 2])]
+    rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "Two WORDS"), (6, "two\twords "), (7, "two")]
+    rows += [(8, "É"), (9, "é"), (10, long), (11, f"{long} more"), (12, long[: len(long) // 2])]
     rows += [(13, " ".join(counted)), (14, " ".join(counted[:19])), (15, " ".join(counted[4:]))]
     documents = frame(spark, [*rows, (6, "two\twords "), (None, "two words")])
     result = rows_of(near_duplicate_groups(with_clashes(documents, "node", "root", "pivot", "kept"), 3, 0.85))

@@ -20,7 +20,7 @@ def fewest_by_brute_force(lengths: list[int], capacity: int) -> int:
     best = [(1, 0)]
     for packed in range(1, 2 ** len(lengths)):
         before = [(*best[packed ^ 1 << item], length) for item, length in enumerate(lengths) if packed >> item & 1]
-        best.append(min((bins, used + new) if used + new <= capacity else (bins + 1, new) for bins, used, new in before))
+        best.append(min((n, used + new) if used + new <= capacity else (n + 1, new) for n, used, new in before))
     return best[-1][0]
 
 
@@ -80,7 +80,8 @@ def test_odd_pieces_are_placed_alike_in_any_order(spark):
     rows += [(None, 0, 50), (None, 0, 50), (40, 0, None), (41, 0, 0), (42, 0, 101)]
     packed = pack_pieces(with_clashes(frame(spark, rows, PIECES), "shard", "row", "offset"), 1, 100)
     assert sequence_lengths(packed.where("offset >= 0").collect(), 100) == [100] * 10
-    assert rows_of(packed.where("sequence_id IS NULL").select("doc_id", "shard")) == [(n, "extra") for n in (40, 41, 42)]
+    unplaced = packed.where("sequence_id IS NULL")
+    assert rows_of(unplaced.select("doc_id", "shard")) == [(n, "extra") for n in (40, 41, 42)]
     assert rows_of(pack_pieces(frame(spark, rows[::-1], PIECES), 1, 100)) == rows_of(packed.drop("shard", "row"))
 
 

@@ -47,7 +47,8 @@ def test_bounds_stop_the_expansion_early(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    usable = [(1, [1.0, -0.001]), (2, [0.5]), (2, [0.5]), (3, []), (4, [2.0**22, 1 / 256]), (5, [2.0**22, 3 / 256, 9.0])]
+    usable = [(1, [1.0, -0.001]), (2, [0.5]), (2, [0.5]), (3, [])]
+    usable += [(4, [2.0**22, 1 / 256]), (5, [2.0**22, 3 / 256, 9.0])]
     unusable = [(6, None), (7, [1.0, None]), (8, [math.nan, 1.0]), (9, [-math.inf, 1.0]), (None, [1.0, 1.0])]
     embeddings = with_clashes(frame(spark, usable + unusable, "vec_id bigint, embedding array<float>"), "vector")
     vectors = with_clashes(quantize(embeddings), "pivot", "shard", "score", "floor")
@@ -55,6 +56,11 @@ def test_odd_rows_and_clashing_columns(spark):
     assert rows_of(search(build_index(vectors), vectors, k=9)) == top_by_brute_force(rows, list(dict(rows).items()), 9)
 
 
+def test_scores_beyond_64_bits_saturate(spark):
+    vectors = quantize(frame(spark, [(1, [3e38]), (2, [-3e38]), (3, [0.0])], "vec_id bigint, embedding array<float>"))
+    assert rows_of(search(build_index(vectors), vectors.where("vec_id = 1"))) == [(1, 1, 3, 0), (1, 2, 2, 1 - 2**63)]
+
+
 def test_an_empty_index_or_no_queries_find_nothing(spark):
     nothing, one = frame(spark, [], VECTORS), frame(spark, [(1, [2])], VECTORS)
     assert search(build_index(nothing), one).collect() == search(build_index(one), nothing).collect() == []

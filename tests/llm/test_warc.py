@@ -6,6 +6,7 @@ import hashlib
 import random
 import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadmetrics.llm.captures import assemble_captures, with_originals
@@ -61,6 +62,14 @@ def test_foreign_and_deliberately_damaged_archives(spark, tmp_path):
     assert read.where("intact").select("concurrent_to", "other_fields", "http_head", "payload").first() == expected
 
 
+def test_an_archive_that_is_cut_off_fails_unless_its_end_may_be_skipped(spark, tmp_path):
+    first, second = (b"WARC/1.1\r\nContent-Length: 99999\r\n\r\n%s\r\n\r\n" % (byte * 99_999) for byte in (b"a", b"b"))
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(first) + gzip.compress(second)[:-20])
+    with pytest.raises(Exception, match="cut.warc.gz"):
+        read_archives(spark, str(tmp_path)).collect()
+    assert rows_of(read_archives(spark, str(tmp_path), True).where("intact").select("payload")) == [(b"a" * 99_999,)]
+
+
 def test_repeated_payloads_become_revisits_of_the_first(spark):
     rows = [("c", "response", b"same"), ("a", "response", b"same"), ("b", "request", b"same")]
     rows += [("d", "response", None), ("e", "response", b"")]
