@@ -49,18 +49,23 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_WRAPPER = re.compile(r"(article|div|form|section)\b(?!.*(banner|header|masthead))", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(slots=True)
 class Node:
-    """A container. ``key`` names its place in the site's tree, and ``style`` lists its children without runs."""
+    """A container. ``key`` names its place in the site's tree, and ``style`` lists its children without runs.
+
+    ``continues`` is the number of the first sibling with the same name and paragraphs, else its own.
+    """
 
     key: int
     parent: int
-    label: str
+    name: str
     role: int
+    continues: int = 0
     heading: int = NO_HEADING
     style: list[str] = field(default_factory=list)
 
@@ -105,6 +110,7 @@ class Page:
                 self._add_text(text)
         self._end_block()
         self._excuse_wrappers()
+        self._find_continuations()
 
     def _add_text(self, text: str) -> None:
         if not self._open[-1].unseen:
@@ -159,7 +165,7 @@ class Page:
             key = signed_hash(f"{self.nodes[parent].key} {ordinal} {label}")
             number = self._numbers.setdefault(key, len(self.nodes))
             if number == len(self.nodes):
-                self.nodes.append(Node(key, parent, label, self._role(tag, names)))
+                self.nodes.append(Node(key, parent, " ".join([tag, *names]), self._role(tag, names), number))
         if tag in HEADINGS:
             self.nodes[number].heading = min(self.nodes[number].heading, HEADINGS[tag])
         return number
@@ -176,15 +182,22 @@ class Page:
         return ARTICLE if tag == "article" else MAIN if "main" in (tag, *names) else PLAIN
 
     def _excuse_wrappers(self) -> None:
-        """A container around ``<main>``, or around a title with its paragraphs, is no furniture whatever its name."""
-        wraps = [False] * len(self.nodes)
+        """A container with ``<main>``, or with a title and paragraphs, is no furniture unless named as a header."""
+        titled = [node.heading == 1 or node.role == MAIN for node in self.nodes]
+        written = ["p" in node.style or node.role == MAIN for node in self.nodes]
         for number in reversed(range(1, len(self.nodes))):
             node = self.nodes[number]
-            tag = node.label.partition(" ")[0]
-            if wraps[number] and node.role == FURNITURE and tag in ("div", "form", "section"):
-                node.role = PLAIN
-            if node.role != FURNITURE and (wraps[number] or tag == "main" or node.heading == 1 and "p" in node.style):
-                wraps[node.parent] = True
+            if node.role == FURNITURE and titled[number] and written[number] and _WRAPPER.match(node.name):
+                node.role = ARTICLE if node.name.startswith("article") else PLAIN
+            if node.role != FURNITURE:
+                titled[node.parent] |= titled[number]
+                written[node.parent] |= written[number]
+
+    def _find_continuations(self) -> None:
+        firsts = {}
+        for number, node in enumerate(self.nodes):
+            if (" " in node.name or node.name == "section") and "p" in node.style:
+                node.continues = firsts.setdefault((node.parent, node.name), number)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -32,9 +32,9 @@ TEMPLATE_PAGES = 16
 # How much more likely text is to be the article if the markup says so.
 MARKED_ODDS = 8
 
-_SURVEYED = (
+_COUNTED = (
     "key bigint, feature bigint, chars int, plain_chars int, pages int, layout bigint, "
-    "nodes array<struct<key: bigint, parent: int, label: string, role: int, heading: int>>"
+    "nodes array<struct<key: bigint, parent: int, continues: int, role: int, heading: int>>"
 )
 _PARSED = "page_id bigint, url string, layout bigint, blocks array<struct<node: int, text: string>>"
 
@@ -51,8 +51,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.35) -> DataFrame:
     through, and other columns are ignored.
     """
     sited = pages.select(F.col("page_id").cast("bigint"), "url", "html", host_of("url").alias("host"))
-    surveyed = checkpoint(_survey(sited.select("host", "html")))
-    verdicts = _judge_layouts(surveyed.where("layout IS NOT NULL"), _merge(surveyed.where("layout IS NULL")), threshold)
+    counted = checkpoint(_count_features(sited.select("host", "html")))
+    verdicts = _judge_layouts(counted.where("layout IS NOT NULL"), _merge(counted.where("layout IS NULL")), threshold)
 
     def parse(rows: pa.RecordBatch) -> Columns:
         parsed = list(_pages(rows))
@@ -74,13 +74,13 @@ def _pages(rows: pa.RecordBatch) -> Iterator[Page]:
 
 
 def _layout(page: Page) -> tuple[int, list[tuple]]:
-    nodes = [(node.key, node.parent, node.label, node.role, node.heading) for node in page.nodes]
+    nodes = [(node.key, node.parent, node.continues, node.role, node.heading) for node in page.nodes]
     return signed_hash(repr(nodes)), nodes
 
 
-def _survey(pages: DataFrame) -> DataFrame:
+def _count_features(pages: DataFrame) -> DataFrame:
     """Per slice of pages, how many have each text and each style (``chars`` 0) at a node, and their layouts."""
-    names = arrow_schema(_SURVEYED).names
+    names = arrow_schema(_COUNTED).names
 
     def count(rows: pa.RecordBatch) -> Columns:
         features, layouts = Counter(), {}
@@ -92,7 +92,7 @@ def _survey(pages: DataFrame) -> DataFrame:
         counted = [(*feature, number, None, None) for feature, number in features.items()]
         return dict(zip(names, zip(*counted, *((None,) * 5 + layout for layout in layouts.items()))))
 
-    return map_slices(pages, "html", count, _SURVEYED)
+    return map_slices(pages, "html", count, _COUNTED)
 
 
 def _merge(features: DataFrame) -> DataFrame:
@@ -124,10 +124,10 @@ def _judge_layouts(layouts: DataFrame, tree: DataFrame, threshold: float) -> Dat
     return (
         layouts.dropDuplicates(["layout"])
         .select("layout", F.posexplode("nodes").alias("number", "node"))
-        .select("layout", "number", "node.*")
+        .withColumn("key", F.col("node.key"))
         .join(tree, "key")
         .groupBy("layout")
-        .agg(F.collect_list(F.struct("number", "parent", "label", "role", "heading", *tree.columns)).alias("nodes"))
+        .agg(F.collect_list(F.struct("number", "node.*", *tree.columns[1:])).alias("nodes"))
         .select("layout", judge(F.sort_array("nodes")).alias("kept"))
     )
 
@@ -179,8 +179,7 @@ def _article(nodes: Sequence[dict], parents: list[int], spine: set[int], kept: l
     articles, mains = ([at for at in spine if nodes[at]["role"] == role] for role in (ARTICLE, MAIN))
     root = min(articles, default=max([min((forks[at] for at in titles), default=0), *mains]))
     # An article may go on in further containers of the same name.
-    name = nodes[root]["label"] if " " in nodes[root]["label"] or nodes[root]["label"] == "section" else None
-    parts = [at == root or (parents[at], node["label"]) == (parents[root], name) for at, node in enumerate(nodes)]
+    parts = [node["continues"] == nodes[root]["continues"] for node in nodes]
     return [inside or top == 1 and at in titles for at, inside in enumerate(_below(parents, parts))]
 
 

@@ -58,6 +58,19 @@ def test_markup_decides_where_there_is_nothing_to_compare(spark):
     assert extracted(spark, pages) == [(1, article), (2, article), (3, article)]
 
 
+def test_a_wrapper_with_an_unlucky_name_keeps_its_article(spark):
+    markup = "<div id=header><h1>Site</h1><p>Motto</div><div class='page sidebar-left'><h1>Title</h1><div><p>Text"
+    assert extracted(spark, [(1, None, markup)]) == [(1, "Title\nText")]
+
+
+def test_an_article_goes_on_in_containers_of_the_same_name_only(spark):
+    markup = (
+        "<div class='c8'><h1>Title</h1><p>The first and longer part.</div><div class='promo'>Buy</div>"
+        "<div class='c8'><p>The rest.</div><div class='c4'><p>Beside it.</div>"
+    )
+    assert extracted(spark, [(1, None, markup)]) == [(1, "Title\nThe first and longer part.\nThe rest.")]
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
