@@ -55,7 +55,9 @@ class LanguageModel:
         positive = np.maximum(values, 0).astype(float)
         share = positive.max(axis=1) / np.maximum(positive.sum(axis=1), np.finfo(float).tiny)
         best = [self.languages[column] if size else UNDETERMINED for column, size in zip(values.argmax(axis=1), sizes)]
-        return best, share * present.sum(axis=1) / np.maximum(sizes, 1)
+        # Even a foreign n-gram may share its hash with a known one.
+        unknown = (1 - present.sum(axis=1) / np.maximum(sizes, 1)) / max(1 - len(self.grams) / 2**GRAM_BITS, 0.01)
+        return best, share * np.maximum(1 - unknown, 0)
 
 
 def spectrum(text: str, max_gram: int) -> np.ndarray:
@@ -134,10 +136,11 @@ def identify_language(documents: DataFrame, model: LanguageModel, name: str = "l
     return documents.withColumn(name, predict.asNondeterministic()("text"))
 
 
-def keep_known_languages(documents: DataFrame, model: LanguageModel, min_score: float = 0.35) -> DataFrame:
+def keep_known_languages(documents: DataFrame, model: LanguageModel, min_score: float = 0.2) -> DataFrame:
     """The documents that are recognisably in one of the model's languages, with all their columns.
 
-    Texts that are null or have no letter go. A model that knows no language rejects nothing else.
+    Texts that are null or have no letter go. The default score lets a mix of a few known languages
+    stay. A model that knows no language rejects nothing else.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(_HAS_LETTER))
