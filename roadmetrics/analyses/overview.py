@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmetrics.analyses.distributions import congestion_dist
@@ -99,12 +99,15 @@ def measure_correlations(detail: DataFrame) -> DataFrame:
 
 
 def rolled_up_correlations(rollups: Rollups) -> DataFrame:
-    """Those of ``measure_correlations`` that the rollups were made with, without another scan."""
+    """Those of ``measure_correlations`` that the rollups were made with.
+
+    The detail rows are read again only if a measure is so nearly constant that its sums cannot be trusted.
+    """
     names = [name for name in CORRELATED_MEASURES if name in rollups.by_speed.columns]
-    # The speed steps bound the rows of this window.
-    origins = {f"{name}_origin": F.max(name).over(Window.partitionBy()) for name in names}
-    merged = (F.round(merged_correlation(name, f"{name}_origin"), 4).alias(name) for name in names)
-    return rollups.by_speed.withColumns(origins).agg(*merged)
+    merged = rollups.by_speed.agg(*(F.round(merged_correlation(name), 4) for name in names)).first()
+    if None in tuple(merged):
+        return measure_correlations(rollups.detail).select(names)
+    return rollups.detail.sparkSession.range(0, 1, 1, 1).select(*map(F.lit, merged)).toDF(*names)
 
 
 def anomaly_rates(traffic: DataFrame) -> DataFrame:

@@ -18,22 +18,17 @@ def correlation(x: str, y: str) -> Column:
 
 
 def co_moments(x: str, y: str) -> Column:
-    """What ``merged_correlation`` needs of a group: its pairs, their means and their centred sums."""
-    parts = {"n": "count", "x": "avgx", "y": "avgy", "xx": "sxx", "yy": "syy", "xy": "sxy"}
-    return F.expr(f"struct({', '.join(f'regr_{kind}({y}, {x}) AS {name}' for name, kind in parts.items())})")
-
+    """What ``merged_correlation`` needs of a group: sums over the rows that have both values."""
+    a, b = f"IF({y} IS NULL, NULL, {x})", f"IF({x} IS NULL, NULL, {y})"
+    sums = {"x": a, "y": b, "xx": f"{a} * {x}", "yy": f"{b} * {y}", "xy": f"{x} * {y}"}
+    return F.struct(F.expr(f"count({x} * {y}) AS n"), *(F.expr(f"sum({of}) AS {name}") for name, of in sums.items()))
 
-def merged_correlation(moments: str, origin: str) -> Column:
-    """The correlation over groups with ``co_moments``; null if a side is constant up to rounding.
 
-    ``origin`` holds the moments of one of the groups on every row. Means are taken from there, so
-    that values far from zero lose no digits.
-    """
+def merged_correlation(moments: str) -> Column:
+    """The correlation over groups with ``co_moments``; null if a side varies too little for plain sums to tell."""
 
     def scatter(a: str, b: str) -> str:
-        n, off_a, off_b = f"{moments}.n", f"({moments}.{a} - {origin}.{a})", f"({moments}.{b} - {origin}.{b})"
-        between = f"sum({n} * {off_a} * {off_b}) - try_divide(sum({n} * {off_a}) * sum({n} * {off_b}), sum({n}))"
-        return f"(sum({moments}.{a}{b}) + {between})"
+        return f"(sum({moments}.{a}{b}) - try_divide(sum({moments}.{a}) * sum({moments}.{b}), sum({moments}.n)))"
 
-    varies = " AND ".join(f"{scatter(a, a)} > 1e-26 * sum({moments}.n * pow({moments}.{a}, 2))" for a in "xy")
-    return F.expr(f"IF({varies}, {scatter('x', 'y')} / sqrt({scatter('x', 'x')} * {scatter('y', 'y')}), NULL)")
+    varies = " AND ".join(f"nanvl({scatter(a, a)}, 0) > 1e-4 * sum({moments}.{a}{a})" for a in "xy")
+    return F.expr(f"IF({varies}, {scatter('x', 'y')} / sqrt({scatter('x', 'x')}) / sqrt({scatter('y', 'y')}), NULL)")

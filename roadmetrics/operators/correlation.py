@@ -99,6 +99,7 @@ def tile_pairs(tiled: DataFrame, rule: LinkRule) -> DataFrame:
     overlapping = "one.times[0] <= element_at(other.times, -1) AND other.times[0] <= element_at(one.times, -1)"
     return (
         outlines.toDF("one")
+        .hint("shuffle_replicate_nl")
         .join(outlines.toDF("other"), F.expr(f"one.tile <= other.tile AND {overlapping}"))
         .select("one.tile", "other.tile", needed.asNondeterministic()("one", "other"))
         .toDF("left_tile", "right_tile", "needed")

@@ -32,7 +32,8 @@ def test_watched_rows_reach_the_marts_once_despite_a_replay(spark, warehouse, tm
     kill_before_commit(ingest.csv_landing(warehouse, ingest.read_landing_folder(spark, str(landing))))
     later = reopened(warehouse)
     loading.with_current_marts(ingest.csv_landing(later, ingest.read_landing_folder(spark, str(landing)))).drain()
-    assert rows_of(later.read("mart_monthly_trend").select("month", "total_records")) == [("2024-03", 5), ("2024-04", 1)]
+    months = later.read("mart_monthly_trend").select("month", "total_records")
+    assert rows_of(months) == [("2024-03", 5), ("2024-04", 1)]
     marts.build_marts(later)
     assert later.read("mart_block_comprehensive").where("block_id = 'watched'").first().total_records == 2
     assert files_of(warehouse, "detail", MONDAY) == monday_files
@@ -94,7 +95,8 @@ def test_expiry_survives_a_stop_and_takes_in_late_rows_and_reloads(spark, wareho
     assert retention.expire_days(later, WEDNESDAY) == []
     assert [files_of(later, "detail", day) for day in (MONDAY, TUESDAY, WEDNESDAY)] == [[], [], kept_files]
     detail.reload_days(later, frame(spark, refetched), 1)
-    assert rows_of(retention.monthly_retention(retention.whole_history(later))) == [("1", "2024-03", 3, 1, 2, 31.2, 3, 3)]
+    history = retention.whole_history(later)
+    assert rows_of(retention.monthly_retention(history)) == [("1", "2024-03", 3, 1, 2, 31.2, 3, 3)]
     marts.refresh_marts(later)
     everything = detail.stored_rows(later, frame(spark, [*TWO_DAYS[:2], *late, *refetched, reading(WEDNESDAY)]))
     for mart in marts.MART_KEYS:

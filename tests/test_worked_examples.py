@@ -87,7 +87,8 @@ def test_peaks_include_their_last_hour_and_weekends(run):
     rows = [at("06:59"), at("07:00"), at("07:30"), at("09:59", speed=0.0), reading("2024-03-09 19:59", exponent=None)]
     periods = [(OFF_PEAK, 1, 1, 36, 3), (MORNING, 2, 1.5, 34, 3), (EVENING, 1, 1, 36, None)]
     assert run("peak_period_table", rows) == periods
-    assert run("time_slot_dist", rows) == [(OFF_PEAK, 1, 20, 36, 3), (MORNING, 3, 60, 34, 3), (EVENING, 1, 20, 36, None)]
+    slots = [(OFF_PEAK, 1, 20, 36, 3), (MORNING, 3, 60, 34, 3), (EVENING, 1, 20, 36, None)]
+    assert run("time_slot_dist", rows) == slots
 
 
 def test_quarters_cover_the_whole_day_with_unpadded_hours(run):
@@ -102,7 +103,8 @@ def test_zero_and_ten_are_not_ultra_slow_and_ties_compare_as_text(run):
 
 
 def test_the_fit_is_null_where_a_side_is_constant(run):
-    points = {"line": [(10, 12), (20, 6), (30, 5), (0, 0)], "one index": [(10, 3), (20, 3)], "one speed": [(9, 1), (9, 2)]}
+    points = {"line": [(10, 12), (20, 6), (30, 5), (0, 0)], "one index": [(10, 3), (20, 3)]}
+    points["one speed"] = [(9, 1), (9, 2)]
     rows = [reading(block_id=name, speed=x, exponent=y) for name, own in points.items() for x, y in own]
     assert run("index_speed_fit", rows) == [
         ("line", 3, -0.25, 12, round(25 / 28, 9)),
