@@ -4,7 +4,7 @@ A root covers sections, a section paragraphs, and a paragraph sentences, so that
 placed even in a text without line breaks. A section ends at a blank line or after a paragraph that
 its own hash picks, so an insertion moves no other section's borders.
 
-Both functions are column expressions and shuffle nothing. Stored trees can be compared without
+The functions are column expressions and shuffle nothing. Stored trees can be compared without
 their texts.
 """
 
@@ -29,7 +29,9 @@ PARAGRAPHS_PER_SECTION = 4
 _LEVELS = 3
 _SENTENCE_END = re.compile(r"[\n.!?。！？](?:(?<=\n)(?:\r?\n)*|(?<=[.!?]) +(?![ \r\n])|(?<=[。！？])(?![\r\n]))")
 _TREE = "root string, nodes binary"
-_COMPARISON = "likeness double, edits array<struct<start: int, end: int, other_start: int, other_end: int>>"
+_EDITS = "array<struct<start: int, end: int, other_start: int, other_end: int>>"
+_COMPARISON = f"likeness double, edits {_EDITS}"
+_VERSIONS = f"root string, others array<struct<root: string, likeness: double, edits: {_EDITS}>>"
 
 Edit = tuple[int, int, int, int]
 
@@ -72,6 +74,25 @@ def compare_trees(tree: Column | str, other: Column | str) -> Column:
     return compare(tree, other)
 
 
+def compare_texts(text: Column | str, *others: Column | str) -> Column:
+    """The trees of some texts built and compared in one step, for when they need not be stored.
+
+    Gives a struct of the first text's ``root`` and a list ``others``, with each further text's
+    ``root`` and its ``likeness`` and ``edits`` as in ``compare_trees``. Null counts as empty.
+    """
+    kind = pa.struct(arrow_schema(_VERSIONS))
+
+    def compare_row(texts: Sequence[str]) -> tuple:
+        tree, *trees = (dict(zip(("root", "nodes"), _build(text))) for text in texts)
+        return tree["root"], [(other["root"], *_compare(tree, other)) for other in trees]
+
+    @F.arrow_udf(_VERSIONS)
+    def compare(*columns: pa.Array) -> pa.Array:
+        return pa.array([compare_row(texts) for texts in zip(*map(texts_of, columns))], kind)
+
+    return compare(text, *others)
+
+
 def _digest(height: bytes, content: bytes) -> bytes:
     return blake2b(height + content, digest_size=DIGEST_BYTES).digest()
 

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from roadmetrics.llm.merkle import compare_trees, merkle_tree
+from roadmetrics.llm.merkle import compare_texts, compare_trees, merkle_tree
 from tests.llm.corpora import frame, prose, with_clashes
 
 
@@ -12,6 +12,8 @@ def compared(spark, pairs: list[tuple]) -> list:
     texts = with_clashes(frame(spark, pairs, "text string, other string"), "root", "nodes", "likeness")
     trees = texts.withColumns({"one": merkle_tree("text"), "two": merkle_tree("other")})
     result = trees.withColumn("found", compare_trees("one", "two"))
+    at_once = result.withColumn("both", compare_texts("text", "other"))
+    assert all(row.both == (row.one.root, [(row.two.root, *row.found)]) for row in at_once.collect())
     return result.select("text", "other", F.expr("one.root = two.root AS same_root"), "found.*").collect()
 
 
