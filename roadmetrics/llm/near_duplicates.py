@@ -152,13 +152,22 @@ def _leaves(sets: DataFrame, forest: Forest, leaf_size: int) -> DataFrame:
         nodes = children.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot"))
         is_leaf = f"size <= {leaf_size} OR {forest.branches} * pow(size / parent_size, 2) >= 1"
         level = checkpoint(look_up(children, nodes.where("size > 1"), ["node"]).withColumn("is_leaf", F.expr(is_leaf)))
-        leaves.append(level.where("is_leaf").select("pivot", "doc_id", "n_shingles"))
+        leaves.append(level.where("is_leaf").selectExpr("pivot", "doc_id", "n_shingles", f"size > {leaf_size} dense"))
         inner = level.where("NOT is_leaf").select("doc_id", "n_shingles", "node", "size")
         if inner.isEmpty():
-            return checkpoint(reduce(DataFrame.union, leaves).distinct())
+            return _merge_dense(checkpoint(reduce(DataFrame.union, leaves).distinct()))
         paths = inner.join(sets, ["doc_id", "n_shingles"])
 
 
+def _merge_dense(leaves: DataFrame) -> DataFrame:
+    """Merge a dense leaf into another that holds its pivot, as both are mostly the same large group of near copies."""
+    homes = leaves.where("dense").groupBy("doc_id").agg(F.min("pivot").alias("home"))
+    # Only a leaf that stays where it is can take others in, so every leaf keeps its own pivot.
+    moves = homes.join(homes.where("doc_id = home").select("home"), "home").selectExpr("doc_id AS pivot", "home")
+    moved = look_up(leaves, moves.where("pivot != home"), ["pivot"], "left")
+    return checkpoint(moved.selectExpr("IF(dense, nvl(home, pivot), pivot) pivot", "doc_id", "n_shingles").distinct())
+
+
 def _branch(paths: DataFrame, forest: Forest) -> DataFrame:
     places = (f"int(pmod(xxhash64(node, branch, {pick}), {MINWISE_TOKENS}))" for pick in range(forest.tokens))
     chosen = ", ".join(f"substring(tokens, 1 + {TOKEN_BYTES} * {place}, {TOKEN_BYTES})" for place in places)
@@ -191,7 +200,7 @@ def _compare_in_parts(texts: DataFrame, leaves: DataFrame, width: int, threshold
 
     parts = leaves.groupBy("pivot").agg(F.ceil(F.sum(F.col("n_shingles") + ROW_SHINGLES) / tile).alias("parts"))
     own_parts = "IF(doc_id = pivot, sequence(0L, parts - 1), array(pmod(xxhash64(pivot, doc_id), parts)))"
-    seats = leaves.join(parts, "pivot").selectExpr("doc_id", "pivot", "parts", f"explode({own_parts}) AS part")
+    seats = look_up(leaves, parts, ["pivot"]).selectExpr("doc_id", "pivot", "parts", f"explode({own_parts}) AS part")
     return look_up(texts, seats, ["doc_id"]).groupBy("pivot", "part").applyInArrow(compare, _COMPARED)
 
 
