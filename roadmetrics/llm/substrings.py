@@ -150,7 +150,7 @@ def _offer(blocks: DataFrame, previous: _Level | None, replies: DataFrame, level
             repeated = np.zeros_like(candidates)
             repeated[block.settle(previous, messages)[0]] = True
             candidates &= repeated & np.roll(repeated, previous.length - level.length)
-        return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in block.offers(level, candidates)], schema)
+        return pa.table(block.offers(level, candidates), schema=schema) if candidates.any() else schema.empty_table()
 
     return _with_messages(blocks, replies).applyInArrow(offer, _MESSAGE)
 
@@ -161,14 +161,16 @@ def _reply(offers: DataFrame, level: _Level) -> DataFrame:
     def reply(rows: pa.Table) -> pa.Table:
         if rows["bucket"][0].as_py() < 0:
             return rows
-        entries = np.frombuffer(b"".join(rows["payload"].to_pylist()), level.entry)
+        entries = np.frombuffer(b"".join(bytes_of(rows["payload"])), level.entry)
         _, kinds, counts = np.unique(entries["key"], return_inverse=True, return_counts=True)
         verdicts = np.zeros((len(entries), 2), bool)
         verdicts[:, 0] = counts[kinds] > 1
         if level.decides:
             verdicts[:, 1] = _least(kinds, entries["first_id"])[kinds] < entries["first_id"]
-        parts = np.split(verdicts, np.cumsum(rows["entries"].to_numpy())[:-1])
-        return rows.drop("payload").append_column("payload", pa.array([np.packbits(part).tobytes() for part in parts]))
+        places, sizes = _bit_places(rows["entries"].to_numpy())
+        bits = np.zeros((4 * sizes.sum(), 2), bool)
+        bits[places] = verdicts
+        return rows.drop("payload").append_column("payload", _cut_up(np.packbits(bits).tobytes(), sizes))
 
     return offers.groupBy("bucket").applyInArrow(reply, _MESSAGE)
 
@@ -194,12 +196,9 @@ class _Block:
     def text_of(self, words: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.words.firsts, words, side="right") - 1
 
-    def offers(self, level: _Level, candidates: np.ndarray) -> Iterator[tuple]:
-        """The messages for a mask of candidate windows."""
-        windows = np.flatnonzero(candidates)
-        if not len(windows):
-            return
-        yield self.number, -1 - self.number, len(candidates), np.packbits(candidates).tobytes()
+    def offers(self, level: _Level, candidates: np.ndarray) -> list:
+        """The columns of the messages for a mask of candidate windows, the block's note first."""
+        windows, note = np.flatnonzero(candidates), np.packbits(candidates).tobytes()
         hashes, kinds = self._distinct(level, windows)
         entries = np.empty(len(hashes), level.entry)
         if level.decides:
@@ -207,19 +206,23 @@ class _Block:
             entries["first_id"] = _least(kinds, self.ids[windows])
         else:
             entries["key"] = hashes
-        sizes = np.bincount(((hashes >> 32) * level.buckets >> 32).astype(np.int64))
-        buckets = np.flatnonzero(sizes)
-        for bucket, part in zip(buckets.tolist(), np.split(entries, np.cumsum(sizes[buckets]))):
-            yield self.number, bucket, len(part), part.tobytes()
+        bucket_of = ((hashes >> 32) * level.buckets >> 32).astype(np.int64)
+        firsts = np.flatnonzero(np.diff(bucket_of, prepend=-1))
+        buckets, sizes = bucket_of[firsts], np.diff(firsts, append=len(hashes))
+        return [
+            np.full(1 + len(buckets), self.number),
+            np.append(-1 - self.number, buckets),
+            np.append(len(candidates), sizes),
+            _cut_up(note + entries.tobytes(), np.append(len(note), sizes * entries.itemsize)),
+        ]
 
     def settle(self, level: _Level, messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """From a level's replies: the windows that another document has, and those that an earlier one has."""
         if not len(messages):
             return np.empty(0, np.int64), np.empty(0, np.int64)
-        note, *replies = messages.sort_by("bucket").to_pylist()
-        windows = np.flatnonzero(_bits(note["payload"], note["entries"]))
-        verdicts = np.concatenate([_bits(reply["payload"], 2 * reply["entries"]) for reply in replies])
-        shared, earlier = verdicts[::2], verdicts[1::2]
+        messages = messages.sort_by("bucket")
+        windows, replies = np.flatnonzero(_bits(messages[:1])), messages[1:]
+        shared, earlier = _bits(replies).reshape(-1, 2)[_bit_places(replies["entries"].to_numpy())[0]].T
         _, kinds = self._distinct(level, windows)
         later_in_block = self.ids[windows] > _least(kinds, self.ids[windows])[kinds]
         shared[kinds[later_in_block]] = True
@@ -251,5 +254,17 @@ class _Block:
         return np.unique(self.words.windows(level.length)[windows], return_inverse=True)
 
 
-def _bits(packed: bytes, count: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(packed, np.uint8), count=count).view(bool)
+def _bit_places(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each entry's pair of bits lies when every reply is filled up to whole bytes, and each reply's bytes."""
+    sizes = (entries + 3) // 4
+    padding = 4 * sizes - entries
+    return np.arange(entries.sum()) + np.repeat(np.cumsum(padding) - padding, entries), sizes
+
+
+def _bits(messages: pa.Table) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(b"".join(bytes_of(messages["payload"])), np.uint8)).view(bool)
+
+
+def _cut_up(data: bytes, sizes: np.ndarray) -> pa.Array:
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
