@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadmetrics.llm.captures import assemble_captures, with_originals
+from roadmetrics.llm.style_tree import extract_main_text
 from roadmetrics.llm.warc import read_archives, with_revisits, write_archives
 from tests.comparing import rows_of
 from tests.llm.corpora import frame, with_clashes
@@ -110,6 +111,15 @@ def test_a_crowded_capture_is_dealt_over_parts(spark):
     assert sum(len(part.metadata) for part in parts) == 499 and max(len(part.metadata) for part in parts) < 150
 
 
+def test_articles_come_out_of_archived_captures(spark, tmp_path):
+    rows = [("a", "response", "<nav>Menu</nav><p>Café".encode()), ("b", "request", b"")]
+    write_archives(frame(spark, rows, PAYLOADS), str(tmp_path / "out"))
+    pages = assemble_captures(read_archives(spark, str(tmp_path / "out"))).selectExpr(
+        "xxhash64(capture_id) AS page_id", "response.target_uri AS url", "string(response.payload) AS html"
+    )
+    assert rows_of(extract_main_text(pages).select("text")) == [("",), ("Café",)]
+
+
 def test_an_empty_table_stays_empty(spark, tmp_path):
     write_archives(with_revisits(frame(spark, [], PAYLOADS), "record_id"), str(tmp_path / "out"))
     assert assemble_captures(read_archives(spark, str(tmp_path / "out"))).collect() == []
