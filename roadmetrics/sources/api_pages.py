@@ -41,10 +41,12 @@ QUOTED_OBJECT = r'([\[,]\s*+")(?=(?:\s|\\[nrt]|\\u00(?:20|0[9aAdD]))*+(?:\{|\\u0
 
 def decode(responses: DataFrame) -> DataFrame:
     """Add each response's announced ``total`` and its ``items``; both are null if it is unusable."""
+    # An object inside a string needs escaped quotes, so most bodies need no search.
+    marked = F.when(F.col("body").contains("\\"), F.regexp_replace("body", QUOTED_OBJECT, "$1text "))
+    marked = marked.otherwise(F.col("body"))
     # Spark stops parsing at the end of the first value. Inside an envelope, anything that trails
     # the page breaks the document or lengthens the list.
-    body = F.regexp_replace(F.expr("IF(status_code = 200, body, NULL)"), RESPELLED_ID, '$1"$2"')
-    body = F.regexp_replace(body, QUOTED_OBJECT, "$1text ")
+    body = F.regexp_replace(F.when(F.col("status_code") == 200, marked), RESPELLED_ID, '$1"$2"')
     enveloped = F.concat(F.lit('{"pages":['), body, F.lit('],"closed":true}'))
     envelope = F.from_json(enveloped, f"pages array<{PAGE}>, closed boolean", STRICT_JSON)
     # Unpacking through a generator makes Spark parse once, not once for every field that is used.
