@@ -156,6 +156,7 @@ def _leaves(sets: DataFrame, forest: Forest, leaf_size: int) -> DataFrame:
         inner = level.where("NOT is_leaf").select("doc_id", "n_shingles", "node", "size")
         if inner.isEmpty():
             return _merge_dense(checkpoint(reduce(DataFrame.union, leaves).distinct()))
+        sets = checkpoint(look_up(sets, inner.select("doc_id").distinct(), ["doc_id"], "left_semi"))
         paths = inner.join(sets, ["doc_id", "n_shingles"])
 
 
