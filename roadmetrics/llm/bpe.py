@@ -12,9 +12,12 @@ neighbours are such pairs, so nothing outside can change.
 
 import base64
 import heapq
+import re
+import sys
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cache
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -23,6 +26,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from roadmetrics.llm.batches import other_columns, slices, texts_of
 
@@ -99,10 +103,16 @@ class Encoder:
 
     def encode(self, text: str) -> array:
         """The ids of a text."""
-        pieces = self._pattern.findall(text)
+        pieces = self._split(text)
         starts = list(accumulate(map(len, pieces), initial=0))
         return self._encode(pieces, starts, 0, starts[-1]) if starts[-1] else array("i")
 
+    def _split(self, text: str) -> list[str]:
+        """The matches of the pattern. Letters and digits that tokenizer libraries do not know yet count as signs."""
+        if text.isascii() or not _too_new().search(text):
+            return self._pattern.findall(text)
+        return [text[slice(*match.span())] for match in self._pattern.finditer(_too_new().sub("\ufffd", text))]
+
     def _encode(self, pieces: list[str], starts: list[int], start: int, end: int) -> array:
         if end - start <= self._leaf_chars:
             return self._leaf(pieces, starts, start, end)
@@ -166,6 +176,21 @@ class _WholePieces(dict):
         return ids
 
 
+@cache
+def _too_new() -> re.Pattern:
+    """Matches the letters and digits that ``regex`` has from a later Unicode version than ``tokenizers``."""
+    known = r"[\p{L}\p{N}]+"
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    newer = normalizers.Replace(Regex(known), "").normalize_str("".join(regex.findall(known, everything)))
+    if not newer:
+        return re.compile("(?!)")
+    codes = np.frombuffer(newer.encode("utf-32-le"), "<u4")
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    ranges = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+    # One wide range comes first, so that most characters are never tried against the many narrow ones.
+    return re.compile(f"[{newer[0]}-{newer[-1]}](?<=[{ranges}])")
+
+
 def _merge(ranks: Mapping[bytes, int], data: bytes) -> bytes:
     """Merge the neighbours of lowest rank until none have one, and return the packed ids."""
     parts = _merge_by_scans(ranks, data) if len(data) <= _SHORT_BYTES else _merge_by_heap(ranks, data)

@@ -1,8 +1,11 @@
 """The tree reduction gives the ids of the tiktoken library wherever it cuts, and decoding undoes it."""
 
 import random
+import sys
+import unicodedata
 
 import pytest
+import regex
 import tiktoken
 
 from roadmetrics.llm.bpe import SPLIT_PATTERN, Encoder, decode_ids, encode_texts, load_ranks
@@ -29,6 +32,12 @@ def test_any_leaf_size_gives_the_librarys_ids(ranks, leaf_chars):
         assert encoder.encode(text).tolist() == expected.encode_ordinary(text), text
 
 
+def test_letters_and_digits_of_recent_unicode_versions_are_split_as_by_the_library(ranks):
+    unassigned = "".join(chr(code) for code in range(sys.maxunicode) if unicodedata.category(chr(code)) == "Cn")
+    text = "".join(f" a{sign}'s 1{sign}'ll" for sign in regex.findall(r"[\p{L}\p{N}]", unassigned))
+    assert Encoder(ranks).encode(text).tolist() == library(ranks).encode_ordinary(text)
+
+
 def test_windows_grow_where_a_border_changes_distant_tokens():
     for seed in range(30):
         rng = random.Random(seed)
