@@ -111,7 +111,8 @@ def near_duplicate_groups(
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The documents that ``near_duplicate_groups`` keeps, with all their columns.
 
-    Of rows that repeat a kept id, one stays. Rows with a null id or without words all stay.
+    Rows with one id share their verdict, and a kept id stays once with each text that it has. Rows
+    with a null id all stay, and a text without words is nobody's near copy.
     """
     verdicts = checkpoint(
         near_duplicate_groups(documents, shingle_words, threshold)
@@ -123,7 +124,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     repeated = verdicts.where("kept").select("doc_id")
     if repeated.isEmpty():
         return single
-    return single.unionByName(look_up(documents, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id"]))
+    return single.unionByName(look_up(documents, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _sketch(texts: DataFrame, width: int) -> DataFrame:

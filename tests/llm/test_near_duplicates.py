@@ -74,6 +74,11 @@ def test_dropping_keeps_one_row_of_each_group(spark):
     assert rows_of(kept) == [(*row, "extra", "extra") for row in expected]
 
 
+def test_dropping_loses_no_text_that_merely_shares_an_id(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, "something else"), (1, None), (2, "A B")]
+    assert rows_of(drop_near_duplicates(frame(spark, rows))) == [(1, None), (1, "a b"), (1, "something else")]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_groups(frame(spark, [])).collect() == []
 
