@@ -1,12 +1,13 @@
 """Connected components, by joins and aggregations alone.
 
 The number of steps grows with the logarithm of a component's size, not with the length of its
-chains, and no step gathers a component or a node's neighbours in one place.
+chains, and the edges to the root of a huge component are dealt over many tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadmetrics.operators.joins import salted_left_join
 from roadmetrics.storage import checkpoint
 
 
@@ -21,18 +22,17 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return edges
 
 
-def _with_least_root(edges: DataFrame, end: str) -> DataFrame:
-    """Add ``least``: the smallest root of one end of each edge, or that end itself if it has none."""
-    least = edges.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("least"))
-    return edges.join(least, end, "left").withColumn("least", F.coalesce("least", end))
+def _least_roots(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    return _with_least_root(edges, "root").selectExpr("node", "least AS root").distinct()
+    with_least = salted_left_join(edges, _least_roots(edges).toDF("root", "least"), "root", spread_by="node")
+    return with_least.selectExpr("node", "coalesce(least, root) AS root").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    with_least = _with_least_root(edges, "node")
+    with_least = edges.join(_least_roots(edges), "node")
     return with_least.selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
 
 

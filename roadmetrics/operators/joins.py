@@ -1,4 +1,4 @@
-"""Joining readings to per-block tables, and putting one-row results side by side."""
+"""Joining many rows to a lookup despite hot keys, and putting one-row results side by side."""
 
 from collections.abc import Sequence
 
@@ -20,6 +20,17 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "i
     return rows.join(broadcast_if_small(stored), list(on), how)
 
 
+def salted_left_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join stored rows to a lookup of any size, dealing each key's rows over all partitions by ``spread_by``.
+
+    A lookup row is copied only for the salts that its key has, so rare keys cost no copies.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies.toDF(*copies.columns), [key, "_salt"], "left").drop("_salt")
+
+
 def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames."""
     packed = {f"_row{number}": other.select(F.struct("*")).scalar() for number, other in enumerate(others)}
