@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from roadmetrics.llm.batches import Columns, arrow_schema, bytes_of, map_slices
 from roadmetrics.llm.shingles import MINWISE_TOKENS, TOKEN_BYTES, Comparison, minwise_tokens, shingle_sets
 from roadmetrics.operators.graphs import component_roots
-from roadmetrics.operators.joins import look_up
+from roadmetrics.operators.joins import look_up, salted_left_join
 from roadmetrics.storage import checkpoint
 
 # A comparison holds about this many shingles on each side; a document counts as ROW_SHINGLES more than it has.
@@ -102,7 +102,7 @@ def near_duplicate_groups(
         .selectExpr("set_digest", "coalesce(root, node) AS root")
     )
     return (
-        sketches.join(components, "set_digest", "left")
+        salted_left_join(sketches, components, "set_digest", spread_by="doc_id")
         .selectExpr("doc_id", "n_shingles", "nvl2(doc_id, coalesce(root, doc_id), NULL) AS component_id")
         .withColumn("kept", F.expr("doc_id <=> component_id"))
     )
