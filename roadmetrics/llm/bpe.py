@@ -11,33 +11,32 @@ neighbours are such pairs, so nothing outside can change.
 """
 
 import base64
-import heapq
 import re
 import sys
 from array import array
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from functools import cache
-from itertools import accumulate, pairwise
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from roadmetrics.llm.batches import other_columns, slices, texts_of
+from roadmetrics.llm.merges import PairTable, merge
 
 # The usual split of byte-level vocabularies: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 LEAF_CHARS = 1024
 
-_CACHED_PIECES = 500_000
-_SHORT_BYTES = 48
-_NO_RANK = 2**31
+_TEXTS_AT_ONCE = 512
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -64,7 +63,7 @@ def encode_texts(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value, pattern, leaf_chars)
         for part in slices(batches, "text"):
-            ids = [np.frombuffer(encoder.encode(text), np.int32) for text in texts_of(part["text"])]
+            ids = [np.frombuffer(own, np.int32) for own in encoder.encode(texts_of(part["text"]))]
             yield part.append_column("ids", pa.array(ids, pa.list_(pa.int32()))).drop_columns("text")
 
     schema = rows.select("row", F.lit(None).cast("array<int>").alias("ids")).schema
@@ -76,36 +75,47 @@ def decode_ids(encoded: DataFrame, ranks: Mapping[bytes, int], name: str = "deco
 
     It is null where the list is null or holds a null or unknown id.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    shared = encoded.sparkSession.sparkContext.broadcast((pa.array(ranks.values()), pa.array(ranks.keys())))
 
     @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        def bytes_or_none(ids: np.ndarray | None) -> bytes | None:
-            try:
-                return None if ids is None else _concatenate(shared.value, ids.tolist())
-            except KeyError:
-                return None
-
-        return pa.array([bytes_or_none(ids) for ids in lists.to_numpy(zero_copy_only=False)], pa.binary())
+    def decode(column: pa.Array) -> pa.Array:
+        (known, tokens), decoded = shared.value, [pa.array([], pa.binary())]
+        for start in range(0, len(column), _TEXTS_AT_ONCE):
+            lists = column.slice(start, _TEXTS_AT_ONCE)
+            found = tokens.take(pc.index_in(lists.flatten().cast(known.type), known))
+            decoded.append(_concatenate(found, lists.value_lengths().fill_null(0).to_numpy()))
+        return pc.if_else(column.is_valid(), pa.concat_arrays(decoded), None)
 
     return encoded.withColumn(name, decode("ids"))
 
 
 class Encoder:
-    """Encodes one text at a time, and remembers the short pieces that it has seen."""
+    """Encodes one batch of texts at a time, merging each distinct piece of the batch once."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, leaf_chars: int = LEAF_CHARS):
         self._ranks, self._pattern, self._leaf_chars = ranks, regex.compile(pattern), max(leaf_chars, 1)
         if self._pattern.groups:
             raise ValueError("the split pattern must not have capturing groups")
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._whole = _WholePieces(ranks)
-
-    def encode(self, text: str) -> array:
-        """The ids of a text."""
-        pieces = self._split(text)
-        starts = list(accumulate(map(len, pieces), initial=0))
-        return self._encode(pieces, starts, 0, starts[-1]) if starts[-1] else array("i")
+        self._pairs = PairTable(ranks)
+        self._whole: dict[str, bytes] = {}
+
+    def encode(self, texts: Iterable[str]) -> list[array]:
+        """The ids of each text."""
+        split, encoded = [self._split(text) for text in texts], []
+        self._whole = self._encode_whole(list(set().union(*split)))
+        for pieces in split:
+            starts = list(accumulate(map(len, pieces), initial=0))
+            encoded.append(self._encode(pieces, starts, 0, starts[-1]) if starts[-1] else array("i"))
+        return encoded
+
+    def _encode_whole(self, pieces: list[str]) -> dict[str, bytes]:
+        """The packed ids of pieces that no border cuts. A piece that is itself a token is not merged up."""
+        data = list(map(str.encode, pieces))
+        ids = [None if rank is None else rank.to_bytes(4, sys.byteorder) for rank in map(self._ranks.get, data)]
+        for number, merged in self._pairs.merge_all(data):
+            ids[number] = ids[number] or merged
+        return {piece: own or merge(self._ranks, whole) for piece, whole, own in zip(pieces, data, ids)}
 
     def _split(self, text: str) -> list[str]:
         """The matches of the pattern. Letters and digits that tokenizer libraries do not know yet count as signs."""
@@ -132,7 +142,7 @@ class Encoder:
     def _leaf(self, pieces: list[str], starts: list[int], start: int, end: int) -> array:
         def clipped(number: int) -> bytes:
             part = pieces[number][max(start - starts[number], 0) : end - starts[number]]
-            return self._whole[part] if len(part) == len(pieces[number]) else _merge(self._ranks, part.encode())
+            return self._whole[part] if len(part) == len(pieces[number]) else merge(self._ranks, part.encode())
 
         first, last = bisect_right(starts, start) - 1, bisect_right(starts, end - 1) - 1
         inner = b"".join(map(self._whole.__getitem__, pieces[first + 1 : last]))
@@ -144,7 +154,7 @@ class Encoder:
         while True:
             tail = self._window(reversed(left), min(reach, left_bytes))[::-1]
             head = self._window(right, min(reach, right_bytes))
-            window = array("i", _merge(self._ranks, b"".join(tail + head)))
+            window = array("i", merge(self._ranks, b"".join(tail + head)))
             left_is_stable = reach >= left_bytes or window[0] == left[-len(tail)]
             right_is_stable = reach >= right_bytes or window[-1] == right[len(head) - 1]
             if left_is_stable and right_is_stable:
@@ -160,22 +170,6 @@ class Encoder:
         return tokens
 
 
-class _WholePieces(dict):
-    """The packed ids of whole pieces, in bounded memory. A piece that is itself a token is not merged up."""
-
-    def __init__(self, ranks: Mapping[bytes, int]):
-        self._ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        ids = array("i", [self._ranks[data]]).tobytes() if data in self._ranks else _merge(self._ranks, data)
-        if len(self) >= _CACHED_PIECES:
-            self.clear()
-        if len(data) <= _SHORT_BYTES:
-            self[piece] = ids
-        return ids
-
-
 @cache
 def _too_new() -> re.Pattern:
     """Matches the letters and digits that ``regex`` has from a later Unicode version than ``tokenizers``."""
@@ -191,47 +185,14 @@ def _too_new() -> re.Pattern:
     return re.compile(f"[{newer[0]}-{newer[-1]}](?<=[{ranges}])")
 
 
-def _merge(ranks: Mapping[bytes, int], data: bytes) -> bytes:
-    """Merge the neighbours of lowest rank until none have one, and return the packed ids."""
-    parts = _merge_by_scans(ranks, data) if len(data) <= _SHORT_BYTES else _merge_by_heap(ranks, data)
-    return array("i", map(ranks.__getitem__, parts)).tobytes()
-
-
-def _merge_by_scans(ranks: Mapping[bytes, int], data: bytes) -> list[bytes]:
-    rank_of = ranks.get
-    parts = [data[at : at + 1] for at in range(len(data))]
-    with_next = [rank_of(first + second, _NO_RANK) for first, second in pairwise(parts)]
-    while with_next and (lowest := min(with_next)) != _NO_RANK:
-        at = with_next.index(lowest)
-        merged = parts[at] = parts[at] + parts.pop(at + 1)
-        del with_next[at]
-        if at < len(with_next):
-            with_next[at] = rank_of(merged + parts[at + 1], _NO_RANK)
-        if at:
-            with_next[at - 1] = rank_of(parts[at - 1] + merged, _NO_RANK)
-    return parts
-
-
-def _merge_by_heap(ranks: Mapping[bytes, int], data: bytes) -> list[bytes]:
-    end_of, start_before = {at: at + 1 for at in range(len(data))}, list(range(-1, len(data)))
-    pairs = []
-
-    def offer(start: int, middle: int) -> None:
-        if start >= 0 and middle < len(data) and (pair := data[start : end_of[middle]]) in ranks:
-            heapq.heappush(pairs, (ranks[pair], start, middle, end_of[middle]))
-
-    for at in range(len(data)):
-        offer(at, at + 1)
-    while pairs:
-        _, start, middle, end = heapq.heappop(pairs)
-        if end_of.get(start) == middle and end_of.get(middle) == end:
-            end_of[start], start_before[end] = end_of.pop(middle), start
-            offer(start_before[start], start)
-            offer(start, end)
-    return [data[start:end] for start, end in end_of.items()]
-
-
-def _concatenate(tokens: Mapping[int, bytes], ids: Sequence[int]) -> bytes:
-    if len(ids) <= LEAF_CHARS:
-        return b"".join(map(tokens.__getitem__, ids))
-    return _concatenate(tokens, ids[: len(ids) // 2]) + _concatenate(tokens, ids[len(ids) // 2 :])
+def _concatenate(nodes: pa.Array, counts: np.ndarray) -> pa.Array:
+    """Join each text's ``counts`` tokens into leaves, and then neighbours level by level. A null spreads upwards."""
+    children = LEAF_CHARS
+    while True:
+        parents = np.maximum(-(-counts // children), 1)
+        places = np.arange(parents.sum()) - np.repeat(np.cumsum(parents) - parents, parents)
+        firsts = np.repeat(np.cumsum(counts) - counts, parents) + children * places
+        nodes = pc.binary_join(pa.ListArray.from_arrays(np.append(firsts, len(nodes)), nodes), b"")
+        if len(nodes) == len(counts):
+            return nodes
+        counts, children = parents, 2

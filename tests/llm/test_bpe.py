@@ -9,6 +9,7 @@ import regex
 import tiktoken
 
 from roadmetrics.llm.bpe import SPLIT_PATTERN, Encoder, decode_ids, encode_texts, load_ranks
+from roadmetrics.llm.merges import SHORT_BYTES, PairTable, merge
 from roadmetrics.llm.tables import tokenizer_file
 from tests.comparing import rows_of
 from tests.llm.corpora import frame, prose, with_clashes
@@ -28,14 +29,23 @@ def test_any_leaf_size_gives_the_librarys_ids(ranks, leaf_chars):
     rng, encoder, expected = random.Random(leaf_chars), Encoder(ranks, leaf_chars=leaf_chars), library(ranks)
     parts = [*" \n\t\r\x1c\x85\xa0'.-aes0é́的🙂", "'ll", " the", "tion", "   ", "aaaaaaa", "<|endoftext|>", "привет"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(80))) for _ in range(300)]
-    for text in [*texts, "a" * 1001, " " * 777, "ab" * 500, "-" * 999]:
-        assert encoder.encode(text).tolist() == expected.encode_ordinary(text), text
+    texts += ["a" * 1001, " " * 777, "ab" * 500, "-" * 999]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids.tolist() == expected.encode_ordinary(text), text
+
+
+def test_pieces_merged_side_by_side_get_the_ids_that_they_get_alone(ranks):
+    rng = random.Random(1)
+    parts = [b"!", b"\0", b"\xff", b"a", b"aa", b"th", b"e", "й".encode()]
+    pieces = [b"".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(3000)]
+    alone = {number: merge(ranks, piece) for number, piece in enumerate(pieces) if 0 < len(piece) <= SHORT_BYTES}
+    assert dict(PairTable(ranks).merge_all(pieces)) == alone
 
 
 def test_letters_and_digits_of_recent_unicode_versions_are_split_as_by_the_library(ranks):
     unassigned = "".join(chr(code) for code in range(sys.maxunicode) if unicodedata.category(chr(code)) == "Cn")
     text = "".join(f" a{sign}'s 1{sign}'ll" for sign in regex.findall(r"[\p{L}\p{N}]", unassigned))
-    assert Encoder(ranks).encode(text).tolist() == library(ranks).encode_ordinary(text)
+    assert Encoder(ranks).encode([text])[0].tolist() == library(ranks).encode_ordinary(text)
 
 
 def test_windows_grow_where_a_border_changes_distant_tokens():
@@ -45,9 +55,9 @@ def test_windows_grow_where_a_border_changes_distant_tokens():
         tokens += [bytes(rng.choices(b"ab", k=rng.randint(2, 5))) for _ in range(25)]
         ranks = {token: rank for rank, token in enumerate(dict.fromkeys(tokens))}
         encoder, expected = Encoder(ranks, leaf_chars=rng.randint(1, 9)), library(ranks)
-        for _ in range(30):
-            text = "".join(rng.choices(["a", "b", "a" * 30, "ab" * 20], k=rng.randint(1, 9)))
-            assert encoder.encode(text).tolist() == expected.encode_ordinary(text), (seed, text)
+        texts = ["".join(rng.choices(["a", "b", "a" * 30, "ab" * 20], k=rng.randint(1, 9))) for _ in range(30)]
+        for text, ids in zip(texts, encoder.encode(texts), strict=True):
+            assert ids.tolist() == expected.encode_ordinary(text), (seed, text)
 
 
 def test_odd_and_very_long_texts_come_back_exactly(spark, ranks):
@@ -66,6 +76,14 @@ def test_unknown_ids_decode_to_null(spark, ranks):
     assert rows_of(decoded) == [(1, b"\xe7"), (2, None), (3, None), (4, None), (5, b"")]
 
 
+def test_lists_of_any_length_decode_side_by_side_and_a_bad_id_spoils_only_its_own(spark, ranks):
+    rng, tokens = random.Random(1), {rank: token for token, rank in ranks.items()}
+    lists = [rng.choices(range(5000), k=length) for length in [0, 1, 1023, 1024, 1025, 0, 5000, *[2] * 1600, 0]]
+    rows = [(-1, [5] * 3000 + [2**40]), *enumerate(lists)]
+    decoded = decode_ids(frame(spark, rows, "doc_id bigint, ids array<bigint>"), ranks).drop("ids")
+    assert rows_of(decoded) == [(-1, None), *enumerate(b"".join(map(tokens.get, ids)) for ids in lists)]
+
+
 def test_an_empty_table_stays_empty(spark, ranks):
     assert decode_ids(encode_texts(frame(spark, []), ranks), ranks).collect() == []
 
