@@ -49,25 +49,34 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode_texts(
-    documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, leaf_chars: int = LEAF_CHARS
+    documents: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    leaf_chars: int = LEAF_CHARS,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Replace ``text`` by its token ``ids``, each match of ``pattern`` encoded on its own.
 
     A null or empty text gives no ids, and there are no special tokens. Of equal pairs the leftmost
     merges first. Even a text that is one endless word takes near-linear time. Every row is encoded
-    on its own, and other columns pass through unless they are called ``ids``.
+    on its own, and other columns pass through unless they have a new column's name.
+
+    ``round_trip`` also adds ``decoded`` as ``decode_ids`` would, without a second Python worker per task.
     """
     shared = documents.sparkSession.sparkContext.broadcast(dict(ranks))
-    rows = documents.select(F.struct(*other_columns(documents, ["text", "ids"])).alias("row"), "text")
+    added = {"ids": "array<int>", "decoded": "binary"} if round_trip else {"ids": "array<int>"}
+    rows = documents.select(F.struct(*other_columns(documents, ["text", *added])).alias("row"), "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value, pattern, leaf_chars)
+        encoder, decoder = Encoder(shared.value, pattern, leaf_chars), Decoder(shared.value)
         for part in slices(batches, "text"):
-            ids = [np.frombuffer(own, np.int32) for own in encoder.encode(texts_of(part["text"]))]
-            yield part.append_column("ids", pa.array(ids, pa.list_(pa.int32()))).drop_columns("text")
+            encoded = encoder.encode(texts_of(part["text"]))
+            ids = pa.array([np.frombuffer(own, np.int32) for own in encoded], pa.list_(pa.int32()))
+            result = part.drop_columns("text").append_column("ids", ids)
+            yield result.append_column("decoded", decoder.decode(ids)) if round_trip else result
 
-    schema = rows.select("row", F.lit(None).cast("array<int>").alias("ids")).schema
-    return rows.mapInArrow(encode, schema).select("row.*", "ids")
+    schema = rows.select("row", *(F.lit(None).cast(kind).alias(name) for name, kind in added.items())).schema
+    return rows.mapInArrow(encode, schema).select("row.*", *added)
 
 
 def decode_ids(encoded: DataFrame, ranks: Mapping[bytes, int], name: str = "decoded") -> DataFrame:
@@ -75,16 +84,14 @@ def decode_ids(encoded: DataFrame, ranks: Mapping[bytes, int], name: str = "deco
 
     It is null where the list is null or holds a null or unknown id.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast((pa.array(ranks.values()), pa.array(ranks.keys())))
+    shared = encoded.sparkSession.sparkContext.broadcast(dict(ranks))
 
     @F.arrow_udf("binary")
-    def decode(column: pa.Array) -> pa.Array:
-        (known, tokens), decoded = shared.value, [pa.array([], pa.binary())]
-        for start in range(0, len(column), _TEXTS_AT_ONCE):
-            lists = column.slice(start, _TEXTS_AT_ONCE)
-            found = tokens.take(pc.index_in(lists.flatten().cast(known.type), known))
-            decoded.append(_concatenate(found, lists.value_lengths().fill_null(0).to_numpy()))
-        return pc.if_else(column.is_valid(), pa.concat_arrays(decoded), None)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(shared.value)
+        for lists in batches:
+            for start in range(0, len(lists), _TEXTS_AT_ONCE):
+                yield decoder.decode(lists.slice(start, _TEXTS_AT_ONCE))
 
     return encoded.withColumn(name, decode("ids"))
 
@@ -170,6 +177,18 @@ class Encoder:
         return tokens
 
 
+class Decoder:
+    """Decodes one batch of id lists at a time."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._ids, self._tokens = pa.array(ranks.values(), pa.int64()), pa.array(ranks.keys(), pa.binary())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list; null if it is null or holds a null or unknown id."""
+        tokens = self._tokens.take(pc.index_in(lists.flatten().cast(pa.int64()), self._ids))
+        return pc.if_else(lists.is_valid(), _concatenate(tokens, lists.value_lengths().fill_null(0).to_numpy()), None)
+
+
 @cache
 def _too_new() -> re.Pattern:
     """Matches the letters and digits that ``regex`` has from a later Unicode version than ``tokenizers``."""

@@ -57,8 +57,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of their ids and of the bytes they decode to."""
     ranks = bpe.load_ranks(tokenizer_file(BYTE_RANKS))
-    encoded = bpe.encode_texts(load_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
-    return bpe.decode_ids(encoded, ranks).selectExpr(
+    documents = load_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.encode_texts(documents, ranks, round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",

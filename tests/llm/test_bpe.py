@@ -64,10 +64,11 @@ def test_odd_and_very_long_texts_come_back_exactly(spark, ranks):
     rng = random.Random(1)
     rows = [(1, None), (2, ""), (3, prose(rng, 100_000, "cc")), (4, prose(rng, 40_000).replace(" ", ""))]
     rows += [(None, "twice"), (None, "twice")]
-    result = decode_ids(encode_texts(with_clashes(frame(spark, rows), "ids", "decoded", "other"), ranks), ranks)
+    texts = with_clashes(frame(spark, rows), "ids", "decoded", "other")
     encode = library(ranks).encode_ordinary
     expected = [(doc_id, encode(text or ""), (text or "").encode(), "extra") for doc_id, text in rows]
-    assert result.select("doc_id", "ids", "decoded", "other").collect() == expected
+    for result in (decode_ids(encode_texts(texts, ranks), ranks), encode_texts(texts, ranks, round_trip=True)):
+        assert result.select("doc_id", "ids", "decoded", "other").collect() == expected
 
 
 def test_unknown_ids_decode_to_null(spark, ranks):
