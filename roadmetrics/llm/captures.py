@@ -22,30 +22,31 @@ RECORDS_PER_ROW = 1000
 def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW) -> DataFrame:
     """One row per capture: ``capture_id``, ``part``, ``response``, ``requests``, ``metadata`` and ``others``.
 
-    Each record is a struct of all its columns, and the lists are sorted by ``record_id``. A record
+    Each record is a struct of all its columns, and lists are sorted by id, then by content. A record
     belongs to the nearest response, revisit or resource, between equally near ones to the smallest
     id. One that reaches none is a capture of its own, without a response, and one without an id gets
     a ``capture_id`` made from its content. Further responses with the same id go to ``others``.
     Only ``warcinfo`` records, which describe a file, are left out.
 
-    A capture of more than ``records_per_row`` records is dealt over several parts, with the response
-    in part 0, so that no row grows without bound. ``records`` is read twice.
+    A capture of more than ``records_per_row`` records, repeats included, is dealt over several parts
+    with the response in part 0, so that no row grows without bound. ``records`` is read twice, and
+    once more if there is such a capture.
     """
     rows = records.where("record_type IS DISTINCT FROM 'warcinfo'").select(
         F.coalesce("record_id", F.concat(F.lit("unnamed:"), F.md5(F.to_json(F.struct("*"))))).alias("id"),
         F.coalesce("record_type", F.lit("")).isin(RESPONSE_TYPES).alias("is_response"),
         F.struct("*").alias("record"),
     )
-    attached = _attach(checkpoint(rows.select("id", "is_response", "record.concurrent_to")))
-    crowded = attached.groupBy("capture_id").agg(F.ceil((F.count("*") + 1) / records_per_row).alias("parts"))
-    placed = rows.join(attached, "id", "left").withColumn("capture_id", F.coalesce("capture_id", "id"))
-    dealt = look_up(placed, crowded.where("parts > 1"), ["capture_id"], "left").withColumn(
-        "part", F.expr("IF(is_response, 0, int(pmod(xxhash64(id), coalesce(parts, 1))))")
-    )
+    links = checkpoint(rows.select("id", "is_response", "record.concurrent_to"))
+    ids = checkpoint(links.groupBy("id").agg(F.bool_or("is_response").alias("is_response"), F.count("*").alias("size")))
+    responses = ids.where("is_response").selectExpr("id", "size", "id AS capture_id")
+    attached = _attach(ids.where("NOT is_response").select("id", "size"), responses, links)
+    sizes = responses.union(attached).groupBy("capture_id").agg(F.ceil(F.sum("size") / records_per_row).alias("parts"))
+    placed = rows.join(attached, "id", "left").selectExpr("nvl(capture_id, id) AS capture_id", "is_response", "record")
+    dealt = _deal(placed, checkpoint(sizes.where("parts > 1")), records_per_row)
 
     def gathered(condition: Column) -> Column:
-        found = F.collect_list(F.when(condition, F.col("record")))
-        return F.array_sort(found, lambda one, other: _order(one.record_id, other.record_id))
+        return F.array_sort(F.collect_list(F.when(condition, F.col("record"))), _by_id_and_content)
 
     kind = F.coalesce("record.record_type", F.lit(""))
     return (
@@ -59,38 +60,85 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
         .selectExpr(
             "capture_id",
             "part",
-            "get(responses, 0) AS response",
+            "IF(part = 0, get(responses, 0), NULL) AS response",
             "requests",
             "metadata",
-            "concat(slice(responses, 2, size(responses)), others) AS others",
+            "concat(slice(responses, IF(part = 0, 2, 1), size(responses)), others) AS others",
         )
     )
 
 
 def with_originals(captures: DataFrame, records: DataFrame) -> DataFrame:
-    """Add ``original``: the response among ``records`` that a capture revisits, or null if there is none."""
-    wanted = records.where("record_type = 'revisit'").select(F.col("refers_to").alias("original_id")).distinct()
-    named = records.where("record_type = 'response'").selectExpr("record_id AS original_id", "struct(*) AS original")
-    originals = named.join(wanted, "original_id", "left_semi").dropDuplicates(["original_id"])
-    # Other captures join under their own id, as one null key would send them all to the same task.
-    keyed = captures.withColumn("original_id", F.expr("coalesce(response.refers_to, 'none:' || capture_id)"))
-    return keyed.join(originals, "original_id", "left").drop("original_id")
-
+    """Add ``original``: the response among ``records`` that a capture revisits, or null if there is none.
 
-def _attach(links: DataFrame) -> DataFrame:
-    """The ``capture_id`` of every ``id`` that is no response but reaches one, found one hop at a time."""
+    The revisits of one response are dealt over all partitions, and it is copied to those that get any.
+    """
+    salts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = (
+        records.where("refers_to IS NOT NULL")
+        .groupBy(F.col("refers_to").alias("_original_id"))
+        .agg(F.expr(f"collect_set(pmod(xxhash64(record_id), {salts})) AS salts"))
+    )
+    named = records.where("record_type = 'response'").selectExpr("record_id AS _original_id", "struct(*) AS original")
+    originals = named.join(wanted, "_original_id").dropDuplicates(["_original_id"])
+    copies = originals.selectExpr("_original_id", "explode(salts) AS _salt", "original")
+    # Other captures join under their own id, as one null key would send them all to the same tasks.
+    keys = {
+        "_original_id": F.expr("coalesce(response.refers_to, 'none:' || capture_id)"),
+        "_salt": F.expr(f"pmod(xxhash64(response.record_id), {salts})"),
+    }
+    return captures.withColumns(keys).join(copies, list(keys), "left").drop(*keys)
+
+
+def _attach(waiting: DataFrame, responses: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to each waiting ``id`` the ``capture_id`` of the response that it reaches hop by hop, or else its own."""
     pairs = links.select("id", F.explode("concurrent_to").alias("neighbour"))
     neighbours = pairs.union(pairs.select("neighbour", "id"))
-    frontier = links.where("is_response").selectExpr("id", "id AS capture_id")
-    waiting, found = links.where("NOT is_response").select("id").distinct(), []
+    frontier, found = responses, []
     while True:
         reached = neighbours.join(frontier.withColumnRenamed("id", "neighbour"), "neighbour")
         hop = checkpoint(waiting.join(reached.groupBy("id").agg(F.min("capture_id").alias("capture_id")), "id", "left"))
-        frontier, waiting = hop.where("capture_id IS NOT NULL"), hop.where("capture_id IS NULL").select("id")
+        frontier, waiting = hop.where("capture_id IS NOT NULL"), hop.where("capture_id IS NULL").drop("capture_id")
         found.append(frontier)
         if waiting.isEmpty() or frontier.isEmpty():
-            return reduce(DataFrame.union, found)
+            return reduce(DataFrame.union, found, waiting.withColumn("capture_id", F.col("id")))
+
+
+def _deal(placed: DataFrame, crowded: DataFrame, records_per_row: int) -> DataFrame:
+    """Add each record's ``part``, which is 0 unless its capture is one of the ``crowded``.
+
+    Nothing tells equal records apart, and numbering them as they come would not survive a lost
+    executor. They are counted instead, and made again in runs, each in the part after the last.
+    """
+    if crowded.isEmpty():
+        return placed.withColumn("part", F.lit(0))
+    distinct = checkpoint(
+        look_up(placed, crowded, ["capture_id"])
+        .groupBy("capture_id", "parts", "is_response", F.sha2(_content("record"), 256).alias("digest"))
+        .agg(F.first("record").alias("record"), F.count("*").alias("copies"))
+    )
+    leading = distinct.where("is_response").groupBy("capture_id").agg(F.min("digest").alias("first_digest"))
+    first_part = "IF(digest = first_digest, 0, pmod(xxhash64(digest), parts))"
+    spread = (
+        look_up(distinct, leading, ["capture_id"], "left")
+        .withColumn("run", F.expr(f"explode(sequence(0L, (copies - 1) DIV {records_per_row}))"))
+        .withColumn("part", F.expr(f"int(({first_part} + run) % parts)"))
+        .repartition(int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions")), "capture_id", "part")
+        .withColumn("copy", F.expr(f"explode(sequence(1, least({records_per_row}, copies - run * {records_per_row})))"))
+    )
+    ordinary = look_up(placed, crowded, ["capture_id"], "left_anti").withColumn("part", F.lit(0))
+    return ordinary.union(spread.select(ordinary.columns))
+
+
+def _content(record: Column | str) -> Column:
+    """A record as text, whatever its columns' types. By default JSON would cut times to milliseconds."""
+    time = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    return F.to_json(record, {"timestampFormat": f"{time}XXX", "timestampNTZFormat": time})
+
+
+def _by_id_and_content(one: Column, other: Column) -> Column:
+    return F.coalesce(_order(one.record_id, other.record_id), _order(_content(one), _content(other)), F.lit(0))
 
 
 def _order(one: Column, other: Column) -> Column:
-    return F.when(one < other, -1).when(one > other, 1).otherwise(0)
+    return F.when(one < other, -1).when(one > other, 1)

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import random
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,6 +112,35 @@ def test_a_crowded_capture_is_dealt_over_parts(spark):
     assert sum(len(part.metadata) for part in parts) == 499 and max(len(part.metadata) for part in parts) < 150
 
 
+@pytest.mark.parametrize("huge", [False, True])
+def test_mass_repeats_of_an_id_are_dealt_over_parts_and_none_is_lost(request, spark, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    rows = [("a", "response", [], 0)] * 950 + [("a1", "request", ["a"], 0)] * 730 + [(None, "metadata", [], 0)] * 401
+    rows += [("b", "response", [], version) for version in range(600)] + [("c", "response", [], 0)]
+    parts = assemble_captures(frame(spark, rows, f"{LINKS}, version int"), records_per_row=100).collect()
+    held = [list(filter(None, [part.response, *part.requests, *part.metadata, *part.others])) for part in parts]
+    found = Counter((record.record_id, record.version) for records in held for record in records)
+    assert found == Counter((row[0], row[-1]) for row in rows) and max(map(len, held)) <= 200
+    assert sorted((part.capture_id, part.part) for part in parts if part.response) == [("a", 0), ("b", 0), ("c", 0)]
+
+
+def test_responses_that_share_an_id_are_ordered_by_content(spark):
+    rows = [("a", "response", ["one"]), ("a", "response", ["two"])]
+    for given in (rows, rows[::-1]):
+        assert assemble_captures(frame(spark, given, LINKS)).first().response.concurrent_to == ["one"]
+
+
+def test_revisits_of_one_payload_are_dealt_over_all_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [(f"{number:03}", "response", b"same") for number in range(800)]
+    stored = with_revisits(frame(spark, rows, PAYLOADS), "record_id")
+    resolved = with_originals(assemble_captures(stored), stored).select(F.spark_partition_id(), "original.record_id")
+    tasks, originals = map(Counter, zip(*resolved.collect()))
+    assert originals == {None: 1, "000": 799} and max(tasks.values()) < 400
+
+
 def test_articles_come_out_of_archived_captures(spark, tmp_path):
     rows = [("a", "response", "<nav>Menu</nav><p>Café".encode()), ("b", "request", b"")]
     write_archives(frame(spark, rows, PAYLOADS), str(tmp_path / "out"))
