@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from roadmetrics.llm.batches import Columns, arrow_schema, map_slices, texts_of
 from roadmetrics.llm.dom import ARTICLE, FURNITURE, MAIN, NO_HEADING, Page, signed_hash
 from roadmetrics.llm.url_filter import host_of
-from roadmetrics.operators.joins import look_up
+from roadmetrics.operators.joins import look_up, salted_left_join
 from roadmetrics.storage import checkpoint
 
 # With l styles, presentation makes up 1 - ATTENUATION ** l of a node's importance, and content the rest.
@@ -121,11 +121,14 @@ def _judge_layouts(layouts: DataFrame, tree: DataFrame, threshold: float) -> Dat
         verdicts = (_kept_nodes(nodes.as_py(), threshold) for nodes in column)
         return pa.array(["".join("01"[stays] for stays in kept) for kept in verdicts], pa.string())
 
-    return (
+    nodes = (
         layouts.dropDuplicates(["layout"])
         .select("layout", F.posexplode("nodes").alias("number", "node"))
         .withColumn("key", F.col("node.key"))
-        .join(tree, "key")
+    )
+    # Every layout of a host has its top nodes, and a huge host may have as many layouts as pages.
+    return (
+        salted_left_join(nodes, tree, "key", spread_by="layout")
         .groupBy("layout")
         .agg(F.collect_list(F.struct("number", "node.*", *tree.columns[1:])).alias("nodes"))
         .select("layout", judge(F.sort_array("nodes")).alias("kept"))
