@@ -6,10 +6,11 @@ the span of some landmark texts, so training only sums small matrices over the e
 one regression per language, each against all the others.
 """
 
+import math
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ UNDETERMINED = "und"
 GRAM_BITS = 17
 MAX_LANDMARKS = 1024
 
+# A text is scored in pieces of at most this length, whose n-grams leave most of the hashes free.
+PIECE_CHARS = 4096
+
 _FIT_TASKS = 8
 _TEXTS_AT_ONCE = 64
 _HAS_LETTER = r"\p{L}"
@@ -47,31 +51,35 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, texts: Sequence[str]) -> tuple[list[str], np.ndarray]:
-        """The language and score of each text of a batch."""
+        """The language and score of each text of a batch, from all its pieces weighted by their lengths."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        present, sizes = _presence([spectrum(text, self.max_gram) for text in texts], self.grams)
+        values, scores = np.zeros((2, len(texts), len(self.languages)))
+        has_letter = np.zeros(len(texts), bool)
+        pieces = ((row, *piece) for row, text in enumerate(texts) for piece in _pieces(text, self.max_gram))
+        while batch := list(islice(pieces, _TEXTS_AT_ONCE)):
+            rows, parts, spectra = map(list, zip(*batch))
+            has_letter[rows] = True
+            for total, per_piece in zip((values, scores), self._judge(spectra)):
+                np.add.at(total, rows, np.array(parts)[:, None] * per_piece)
+        winners = values.argmax(axis=1)
+        best = [self.languages[column] if judged else UNDETERMINED for column, judged in zip(winners, has_letter)]
+        return best, np.minimum(scores[np.arange(len(texts)), winners], 1)
+
+    def _judge(self, spectra: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The regression values and the scores, by spectrum and language."""
+        present, sizes = _presence(spectra, self.grams)
         values = present @ self.weights
         positive = np.maximum(values, 0).astype(float)
-        share = positive.max(axis=1) / np.maximum(positive.sum(axis=1), np.finfo(float).tiny)
-        best = [self.languages[column] if size else UNDETERMINED for column, size in zip(values.argmax(axis=1), sizes)]
+        shares = positive / np.maximum(positive.sum(axis=1, keepdims=True), np.finfo(float).tiny)
         # Even a foreign n-gram may share its hash with a known one.
-        unknown = (1 - present.sum(axis=1) / np.maximum(sizes, 1)) / max(1 - len(self.grams) / 2**GRAM_BITS, 0.01)
-        return best, share * np.maximum(1 - unknown, 0)
+        unknown = (1 - present.sum(axis=1) / sizes) / max(1 - len(self.grams) / 2**GRAM_BITS, 0.01)
+        return values / np.sqrt(sizes)[:, None], shares * np.maximum(1 - unknown, 0)[:, None]
 
 
 def spectrum(text: str, max_gram: int) -> np.ndarray:
     """Which hashed n-grams a whole text has, in lower case and with a space for every run of non-letters."""
-    codes = np.frombuffer(f" {unicodedata.normalize('NFC', text).lower()} ".encode("utf-32-le"), "<u4")
-    is_letter = np.strings.isalpha(codes.view("<U1"))
-    present = np.zeros(2**GRAM_BITS, bool)
-    if is_letter.any():
-        codes = np.where(is_letter, codes, ord(" "))[np.concatenate([[True], is_letter[1:] | is_letter[:-1]])]
-        grams = np.zeros(len(codes) + 1, np.uint32)
-        for offset in range(max_gram):
-            grams = (grams[:-1] + codes[offset:]) * _ODD
-            present[(grams >> (32 - GRAM_BITS)).astype(np.intp)] = True
-    return present
+    return _hashed_grams(_codes(text), max_gram)
 
 
 def fit_language_model(
@@ -119,6 +127,9 @@ def identify_language(documents: DataFrame, model: LanguageModel, name: str = "l
     the text's n-grams that the landmarks know, so mixed and foreign texts score low. Ties go to the
     first language by name. A text that is null or has no letter gets ``und`` and 0, as does every
     text if the model knows no language. Every row is judged on its own.
+
+    A long text is judged in pieces that cover all of it. Their values and scores are averaged by
+    length, so that the score does not fall as a text grows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 
@@ -164,6 +175,28 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     )
 
 
+def _codes(text: str) -> np.ndarray:
+    """The code points of a text's words in lower case, with one space around each. Without letters there are none."""
+    codes = np.frombuffer(f" {unicodedata.normalize('NFC', text).lower()} ".encode("utf-32-le"), "<u4")
+    is_letter = np.strings.isalpha(codes.view("<U1"))
+    return np.where(is_letter, codes, ord(" "))[np.concatenate([[is_letter.any()], is_letter[1:] | is_letter[:-1]])]
+
+
+def _hashed_grams(codes: np.ndarray, max_gram: int) -> np.ndarray:
+    present, grams = np.zeros(2**GRAM_BITS, bool), np.zeros(len(codes) + 1, np.uint32)
+    for offset in range(max_gram):
+        grams = (grams[:-1] + codes[offset:]) * _ODD
+        present[(grams >> (32 - GRAM_BITS)).astype(np.intp)] = True
+    return present
+
+
+def _pieces(text: str, max_gram: int) -> Iterator[tuple[float, np.ndarray]]:
+    """Even pieces of a text, each as its part of the length and its spectrum. They overlap, so no n-gram is lost."""
+    codes = _codes(text)
+    for start, end in pairwise(np.linspace(0, len(codes), math.ceil(len(codes) / PIECE_CHARS) + 1, dtype=int)):
+        yield (end - start) / len(codes), _hashed_grams(codes[start : end + max_gram - 1], max_gram)
+
+
 def _presence(spectra: Sequence[np.ndarray], grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The 0/1 matrix of texts by ``grams``, and how many n-grams each text has in all."""
     present = np.array([row.take(grams) for row in spectra], np.float32)

@@ -58,6 +58,24 @@ def test_odd_rows_are_judged_whole_and_rejected_ones_go(spark, model):
     assert plan_of(kept).count(") ArrowEvalPython") == 1
 
 
+def test_a_book_in_a_large_alphabet_scores_like_its_pages_and_is_read_to_the_end(spark):
+    # The words are made up for the test, from Han characters and, as the foreign script, from Hangul.
+    rng = random.Random(6)
+
+    def writer(first_letter: int):
+        letters = [chr(first_letter + number) for number in range(3000)]
+        vocabulary = ["".join(rng.choices(letters, k=rng.randint(2, 4))) for _ in range(1500)]
+        return lambda count: "".join(rng.choices(vocabulary, k=count))
+
+    known, foreign = writer(0x4E00), writer(0xAC00)
+    fitted = fit_language_model(frame(spark, labelled(7, 20) + [(None, known(200), "dd") for _ in range(20)], LABELLED))
+    texts = [known(1000), known(150_000), known(5000) + foreign(145_000)]
+    languages, (page, book, _) = fitted.predict(texts)
+    assert languages[:2] == ["dd", "dd"] and book == pytest.approx(page, abs=0.05)
+    kept = keep_known_languages(frame(spark, list(enumerate(texts))), fitted)
+    assert rows_of(kept.select("doc_id")) == [(0,), (1,)]
+
+
 def test_without_examples_no_language_is_known_and_none_rejected(spark):
     nothing, documents = frame(spark, [], LABELLED), frame(spark, [(1, "text"), (2, "12")])
     blank = fit_language_model(nothing)
