@@ -10,7 +10,7 @@ out once per *layout*, the set of nodes that a page has, and then joined to the
 """
 
 import math
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -26,14 +26,11 @@ from roadmetrics.storage import checkpoint
 # With l styles, presentation makes up 1 - ATTENUATION ** l of a node's importance, and content the rest.
 ATTENUATION = 0.9
 
-# A text that so many pages share in one place carries no information, however large the site.
-TEMPLATE_PAGES = 16
-
 # How much more likely text is to be the article if the markup says so.
 MARKED_ODDS = 8
 
 _COUNTED = (
-    "key bigint, feature bigint, chars int, plain_chars int, pages int, layout bigint, "
+    "key bigint, feature bigint, chars int, plain_chars int, pages double, layout bigint, "
     "nodes array<struct<key: bigint, parent: int, continues: int, role: int, heading: int>>"
 )
 _PARSED = "page_id bigint, url string, layout bigint, blocks array<struct<node: int, text: string>>"
@@ -47,11 +44,11 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.35) -> DataFrame:
     one space, and blocks are joined by line feeds. Pages of any length are read whole.
 
     Null HTML, or a page that is all furniture, gives empty text. A page without a host is a site of
-    its own. Copies of a page keep their article, as the threshold is relative. Ids are only passed
-    through, and other columns are ignored.
+    its own. Pages of a host with the same HTML count as one, and each gets the article. Ids are only
+    passed through, and other columns are ignored.
     """
     sited = pages.select(F.col("page_id").cast("bigint"), "url", "html", host_of("url").alias("host"))
-    counted = checkpoint(_count_features(sited.select("host", "html")))
+    counted = checkpoint(_count_features(_with_weights(sited.select("host", "html"))))
     verdicts = _judge_layouts(counted.where("layout IS NOT NULL"), _merge(counted.where("layout IS NULL")), threshold)
 
     def parse(rows: pa.RecordBatch) -> Columns:
@@ -78,16 +75,24 @@ def _layout(page: Page) -> tuple[int, list[tuple]]:
     return signed_hash(repr(nodes)), nodes
 
 
+def _with_weights(pages: DataFrame) -> DataFrame:
+    """Add a ``weight`` that sums to 1 over the copies of a page. They are found by hash, so no HTML is grouped."""
+    hashed = pages.withColumn("digest", F.xxhash64("host", "html"))
+    copied = hashed.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1")
+    return look_up(hashed, copied, ["digest"], "left").selectExpr("host", "html", "1 / coalesce(copies, 1) AS weight")
+
+
 def _count_features(pages: DataFrame) -> DataFrame:
     """Per slice of pages, how many have each text and each style (``chars`` 0) at a node, and their layouts."""
     names = arrow_schema(_COUNTED).names
 
     def count(rows: pa.RecordBatch) -> Columns:
-        features, layouts = Counter(), {}
-        for page in _pages(rows):
-            features.update((node.key, signed_hash(repr(node.style)), 0, 0) for node in page.nodes)
+        features, layouts = defaultdict(float), {}
+        for page, weight in zip(_pages(rows), rows["weight"].to_pylist()):
+            styles = [(node.key, signed_hash(repr(node.style)), 0, 0) for node in page.nodes]
             texts = {(page.nodes[node].key, signed_hash(text), len(text), plain) for node, text, plain in page.blocks}
-            features.update(texts)
+            for feature in (*styles, *texts):
+                features[feature] += weight
             layouts.update([_layout(page)])
         counted = [(*feature, number, None, None) for feature, number in features.items()]
         return dict(zip(names, zip(*counted, *((None,) * 5 + layout for layout in layouts.items()))))
@@ -99,7 +104,7 @@ def _merge(features: DataFrame) -> DataFrame:
     """The site style trees: one row per node, with the sums that its two entropies follow from."""
     return (
         features.groupBy("key", "feature", "chars")
-        .agg(F.sum("pages").alias("pages"), F.max("plain_chars").alias("plain_chars"))
+        .agg(F.expr("greatest(bigint(round(sum(pages))), 1) AS pages"), F.max("plain_chars").alias("plain_chars"))
         .groupBy("key")
         .agg(
             F.expr("count_if(chars = 0) AS styles"),
@@ -107,7 +112,7 @@ def _merge(features: DataFrame) -> DataFrame:
             F.expr("sum(pages * ln(pages)) FILTER (WHERE chars = 0) AS style_order"),
             F.expr("sum(chars) AS chars"),
             F.expr("sum(plain_chars) AS plain_chars"),
-            F.expr(f"sum(plain_chars * ln(least(pages, {TEMPLATE_PAGES}))) AS text_spread"),
+            F.expr("sum(plain_chars * ln(pages)) AS text_spread"),
             F.expr("sum(chars * pages) AS chars_on_pages"),
         )
     )
@@ -137,7 +142,7 @@ def _judge_layouts(layouts: DataFrame, tree: DataFrame, threshold: float) -> Dat
 
 def _content_importance(node: dict, site_pages: int) -> float:
     """One less the mean entropy of the node's texts over the site's pages. Links count as uninformative."""
-    spread = node["text_spread"] / math.log(min(site_pages, TEMPLATE_PAGES)) if site_pages > 1 else 0
+    spread = node["text_spread"] / math.log(site_pages) if site_pages > 1 else 0
     return max(round((node["plain_chars"] - spread) / max(node["chars"], 1), 9), 0)
 
 

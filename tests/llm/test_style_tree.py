@@ -44,6 +44,18 @@ def test_entropy_alone_removes_each_sites_template(request, spark, huge):
     assert set(unlearned.split("\n")) > set(article.split("\n"))
 
 
+def test_copies_of_an_article_keep_a_list_that_no_other_page_of_a_large_host_has(spark):
+    pages, articles = unmarked_site("a.example", 300)
+    # Six copies that differ in their markup, and so many equal ones that they would pass for the template.
+    for original, tag, marks in [(0, "ol", range(6)), (1, "dl", [0] * 200)]:
+        (_, url, markup), (_, article) = pages[original], articles[original]
+        listed = markup.replace("<p>Thanks", f"<{tag}><li>First step<li>Second step</{tag}><p>Thanks")
+        for mark in marks:
+            pages.append((len(pages), url, f"{listed}<!-- {mark} -->"))
+            articles.append((len(articles), article.replace("Thanks", "First step\nSecond step\nThanks")))
+    assert extracted(spark, pages) == articles
+
+
 def test_markup_decides_where_there_is_nothing_to_compare(spark):
     markup = (
         "<html><head><title>Tab</title><script>let p = '</p>'</script></head><body class='sidebar'><form>"
