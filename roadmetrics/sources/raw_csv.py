@@ -42,9 +42,10 @@ VALIDATION_TABLE = "file_validation"
 def lay_out_files(lines: DataFrame, folder: str, piece_lines: int = LINES_PER_PIECE) -> None:
     """Write numbered lines unchanged as one text file per ``file_id``, under ``file_id=N``.
 
-    A long file is written by several tasks in pieces, which the store then joins. On a store that
-    cannot, each file has one writer. Readers skip a file's first line, so line 1 comes first, and
-    is empty where it is missing. Other files in the folder stay as they are.
+    A long file is written by several tasks in pieces, which the store then joins, or on a shared
+    disk the executors. On a store that allows neither, each file has one writer. Readers skip a
+    file's first line, so line 1 comes first, and is empty where it is missing. Other files in the
+    folder stay as they are.
     """
     spark = lines.sparkSession
     traits = [F.expr(f"max(line_no) > {piece_lines} AS is_long"), F.expr("every(line_no != 1) AS lacks_first")]

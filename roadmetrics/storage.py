@@ -3,10 +3,13 @@
 Everything goes through Hadoop's file system layer, so a path may be local, HDFS or an object store.
 """
 
+import os
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,19 +97,27 @@ def can_join_parts(spark: SparkSession, folder: str) -> bool:
 
 
 def join_parts(spark: SparkSession, folder: str) -> None:
-    """Join the part files that Spark has just written into ``folder``, in the order of their names."""
+    """Join the part files that Spark has just written into ``folder``, in the order of their names.
+
+    The store concatenates them, or on a shared disk the executors do. No bytes pass through this process.
+    """
     system, _ = _locate(spark, folder)
-    first, *rest = (_locate(spark, part)[1] for part in _parts(spark, folder))
-    if rest and system.getUri().getScheme() != "file":
+    first, *rest = parts = [_locate(spark, part)[1] for part in _parts(spark, folder)]
+    if not rest:
+        return
+    if system.getUri().getScheme() != "file":
         sources = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(rest))
         sources[:] = rest
         system.concat(first, sources)
         return
-    for part in rest:
-        disk = system.getRawFileSystem()
-        spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(disk.open(part), disk.append(first), 2**20, True)
-        disk.delete(system.getChecksumFile(first), False)
+    # Readers skip a name that starts with an underscore, so none sees the file half-written.
+    joined = f"{folder}/_joined-{uuid.uuid4().hex}"
+    target, *files = (system.pathToFile(path) for path in [_locate(spark, joined)[1], *parts])
+    target.createNewFile()
+    _write_at_offsets(spark, {file.getPath(): file.length() for file in files}, target.getPath())
+    for part in parts:
         system.delete(part, False)
+    _rename(spark, joined, first.toString())
 
 
 def rename_parts(spark: SparkSession, folder: str, suffix: str, new_suffix: str) -> None:
@@ -141,6 +152,21 @@ def _parts(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in names_in(spark, folder) if name.startswith("part-")]
 
 
+def _write_at_offsets(spark: SparkSession, sizes: dict[str, int], target: str) -> None:
+    """Copy files of known sizes end to end into ``target``, with a task each. A repeated task writes the same bytes."""
+
+    def write(piece: tuple[str, int]) -> None:
+        path, offset = piece
+        with open(path, "rb") as source, open(target, "r+b") as whole:
+            whole.seek(offset)
+            shutil.copyfileobj(source, whole, 2**20)
+            whole.flush()
+            os.fsync(whole.fileno())
+
+    pieces = list(zip(sizes, accumulate(sizes.values(), initial=0)))
+    spark.sparkContext.parallelize(pieces, len(pieces)).foreach(write)
+
+
 def _rename(spark: SparkSession, location: str, new_location: str) -> None:
     system, path = _locate(spark, location)
     if not system.rename(path, _locate(spark, new_location)[1]):

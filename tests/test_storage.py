@@ -34,6 +34,21 @@ def test_markers_round_trip(spark, tmp_path):
         assert storage.read_marker(spark, marker) == text
 
 
+def test_parts_are_joined_in_order_without_passing_through_the_sessions_jvm(spark, tmp_path):
+    def bytes_read() -> int:
+        return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+    folder, pieces = tmp_path / "two words", [b"first\n", "完成\r\n".encode() * 300_000, b"", b"last\n"]
+    storage.make_folder(spark, str(folder))
+    for number, piece in enumerate(pieces):
+        (folder / f"part-{number}").write_bytes(piece)
+    before = bytes_read()
+    storage.join_parts(spark, f"file:{folder}")
+    assert bytes_read() - before == 0
+    assert list(folder.iterdir()) == [folder / "part-0"]
+    assert (folder / "part-0").read_bytes() == b"".join(pieces)
+
+
 def test_a_work_folder_is_removed_only_on_success_and_alone(spark, tmp_path):
     (tmp_path / "bystander").touch()
     with storage.folder_kept_on_failure(spark, str(tmp_path)):
