@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB statements and with each other, and looking at plans and files."""
 
 import io
+import uuid
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from importlib import import_module
 from pathlib import Path
@@ -8,7 +10,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roadmetrics.registry import ready_queries
 from roadmetrics.schemas import INPUT_TABLES
@@ -64,6 +66,20 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Run an action and return Spark's own record of each of its stages, with what they read and wrote."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [store.lastStageAttempt(stage) for stage in sorted(stages) if tracker.getStageInfo(stage)]
+
+
 def data_files(folder: str | Path) -> list[Path]:
     """The files that Spark wrote under a local folder."""
     return sorted(Path(str(folder).removeprefix("file:")).rglob("part-*"))
