@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadmetrics.functions import clock, labels
 from roadmetrics.operators.sizes import broadcast_if_small, checkpoint_summary
 from roadmetrics.storage import checkpoint
-from roadmetrics.timeseries.series import index_series
+from roadmetrics.timeseries.series import slots_by_block
 from roadmetrics.warehouse.catalog import Warehouse
 
 HABIT_TABLE = "jam_onset_habits"
@@ -37,7 +37,7 @@ def jam_cases(raw: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("block_id").orderBy("slot_no")
     coming_peak = F.max("exponent").over(in_order.rangeBetween(1, HORIZON_SLOTS))
     cases = (
-        index_series(raw, "slot_no")
+        slots_by_block(raw)
         .withColumns(
             {
                 "jam_followed": coming_peak > labels.CONGESTED_INDEX,
