@@ -12,6 +12,7 @@ from roadmetrics.quality.block_ids import block_id_variants
 from roadmetrics.quality.versions import dedupe_readings
 from roadmetrics.schemas import RAW_COLUMNS
 from roadmetrics.session import run_together
+from roadmetrics.storage import checkpoint
 from roadmetrics.warehouse.catalog import Warehouse
 
 REPAIRED_TABLE = "repaired_readings"
@@ -19,6 +20,7 @@ QUARANTINE_TABLE = "unplaced_readings"
 COUNT_TABLE = "repair_counts"
 
 REPAIRS = ["respelled_id", "stamp_in_seconds", "date_only_stamp"]
+IS_REPAIRED = " OR ".join(REPAIRS)
 
 
 def mend(raw: DataFrame, first_day: str, last_day: str) -> DataFrame:
@@ -30,6 +32,7 @@ def mend(raw: DataFrame, first_day: str, last_day: str) -> DataFrame:
     spellings = block_id_variants(raw.where(has_key())).select("block_id", "usual_id")
     in_seconds = f"time_stamp BETWEEN {10**9} AND {10**10 - 1}"
     at_midnight = f"pmod(millis, {clock.DAY * 1000}) = {(clock.DAY - clock.UTC_OFFSET) * 1000}"
+    restored = f"IF(date_only_stamp, millis + (period - 1) * {clock.SLOT * 1000}L, millis)"
     first, last = clock.midnight_stamp(first_day), clock.midnight_stamp(last_day) + clock.DAY * 1000 - 1
     return (
         look_up(raw, spellings, ["block_id"], "left")
@@ -41,8 +44,9 @@ def mend(raw: DataFrame, first_day: str, last_day: str) -> DataFrame:
             "IF(stamp_in_seconds, time_stamp * 1000, time_stamp) AS millis",
             f"coalesce({at_midnight} AND period BETWEEN 2 AND {clock.SLOTS_PER_DAY}, false) AS date_only_stamp",
             "coalesce(usual_id, block_id) AS block_id",
-            f"IF(date_only_stamp, millis + (period - 1) * {clock.SLOT * 1000}L, millis) AS time_stamp",
         )
+        # Through a generator, or every filter on the stamp would repeat its whole repair, in code too long to compile.
+        .selectExpr("*", f"explode(array({restored})) AS time_stamp")
         .selectExpr(
             "* EXCEPT (millis)",
             f"""CASE WHEN coalesce(trim(block_id), '') = '' THEN 'no_block'
@@ -58,12 +62,13 @@ def store_repaired_readings(warehouse: Warehouse, raw: DataFrame, first_day: str
     The repaired table has the raw columns, so the detail table can be built from it.
     """
     mended = mend(raw, first_day, last_day)
-    placed = mended.where("reason IS NULL").withColumn("repaired_copies", F.expr(f"int({' OR '.join(REPAIRS)})"))
+    placed = mended.where("reason IS NULL").withColumn("repaired_copies", F.expr(f"int({IS_REPAIRED})"))
     repairs = (f"count_if({name} AND reason IS NULL) AS {name}" for name in REPAIRS)
-    counts = mended.selectExpr(*repairs, "count(reason) AS quarantined")
+    unusual = checkpoint(mended.select("original", "reason", *REPAIRS).where(f"reason IS NOT NULL OR {IS_REPAIRED}"))
+    counts = unusual.selectExpr(*repairs, "count(reason) AS quarantined")
     tables = {
         REPAIRED_TABLE: dedupe_readings(placed, summed=["repaired_copies"]).drop("versions"),
-        QUARANTINE_TABLE: mended.where("reason IS NOT NULL").select("original.*", "reason"),
+        QUARANTINE_TABLE: unusual.where("reason IS NOT NULL").select("original.*", "reason"),
         COUNT_TABLE: counts.unpivot([], counts.columns, "repair", "row_count"),
     }
     return run_together(warehouse.spark, [partial(warehouse.replace, *table) for table in tables.items()])[-1]

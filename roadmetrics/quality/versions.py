@@ -1,18 +1,23 @@
 """Several rows for one reading: repeats, conflicts, and revisions in refetched days."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmetrics.cleaning import keyed
 from roadmetrics.functions import clock
 from roadmetrics.operators.joins import look_up
+from roadmetrics.operators.sizes import partitions_for
 from roadmetrics.schemas import MEASURES, RAW_COLUMNS, READING_KEY
 from roadmetrics.storage import checkpoint
 
 # Among equally complete versions the greatest values win, compared in this order.
 TIE_ORDER = ["speed", "exponent", "golen", "go_time"]
+FILLED = " + ".join(f"int({name} IS NOT NULL)" for name in MEASURES)
 
 # A key with about this many rows is hot, and a sample meets it this often.
 HOT_KEY_ROWS, HOT_KEY_HITS = 200_000, 20
@@ -23,14 +28,18 @@ def dedupe_readings(raw: DataFrame, summed: Sequence[str] = (), hot_key_rows: in
 
     Nearly every key has one row, so aggregating early would save nothing and rows are shuffled just
     once. Keys that a sample proves hot go apart, through two steps that aggregate before shuffling.
+    The sample also tells how many tasks it takes for each to sort its rows in memory.
     """
     rows = keyed(raw).select(*RAW_COLUMNS, *summed, F.xxhash64(*READING_KEY).alias("key_hash"))
-    hits = rows.select("key_hash").sample(min(HOT_KEY_HITS / hot_key_rows, 1.0), seed=0).groupBy("key_hash").count()
-    hot = checkpoint(hits.where(F.col("count") >= HOT_KEY_HITS).select("key_hash"))
-    if hot.isEmpty():
-        return _best_versions(rows.repartition(*READING_KEY), summed)
+    share = min(HOT_KEY_HITS / hot_key_rows, 1.0)
+    hits = checkpoint(rows.select("key_hash").sample(share, seed=0).groupBy("key_hash").count())
+    sampled, most = hits.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    tasks = partitions_for(raw.sparkSession, sampled / share)
+    if most < HOT_KEY_HITS:
+        return _best_by_sorting(rows, summed, tasks)
+    hot = hits.where(F.col("count") >= HOT_KEY_HITS).select("key_hash")
     ordinary, crowded = (look_up(rows, hot, ["key_hash"], how) for how in ("left_anti", "left_semi"))
-    return _best_versions(ordinary.repartition(*READING_KEY), summed).union(_best_versions(crowded, summed))
+    return _best_by_sorting(ordinary, summed, tasks).union(_best_versions(crowded, summed))
 
 
 def refetch_changes(raw: DataFrame, refetched: DataFrame) -> DataFrame:
@@ -65,8 +74,53 @@ def refetch_changes(raw: DataFrame, refetched: DataFrame) -> DataFrame:
     )
 
 
+def _best_by_sorting(rows: DataFrame, summed: Sequence[str], tasks: int) -> DataFrame:
+    """``_best_versions`` for keys with few rows: each key's rows are sorted best first, and the first one stays."""
+
+    def firsts(run: pa.Table, is_first: np.ndarray) -> list[pa.RecordBatch]:
+        starts = np.flatnonzero(is_first)
+        counts = {
+            "copies": np.diff(starts, append=len(run)),
+            "versions": np.add.reduceat(is_first | _differs_from_previous(run, MEASURES), starts, dtype=np.int64),
+        }
+        for name in summed:
+            by_key = pa.table({"key": is_first.cumsum(), "value": run[name]}).group_by("key", use_threads=False)
+            counts[name] = by_key.aggregate([("value", "sum")]).sort_by("key")["value_sum"]
+        return pa.table({name: run[name].take(starts) for name in RAW_COLUMNS} | counts).combine_chunks().to_batches()
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last key of a batch may go on in the next one.
+        held = []
+        for batch in filter(len, batches):
+            run = pa.Table.from_batches([*held, batch]).combine_chunks()
+            is_first = _differs_from_previous(run, READING_KEY)
+            last = int(np.flatnonzero(is_first)[-1])
+            held = run[last:].to_batches()
+            if last:
+                yield from firsts(run[:last], is_first[:last])
+        if held:
+            yield from firsts(run[last:], is_first[last:])
+
+    # Adding 0 turns -0.0 into 0.0, as grouping does.
+    plain = rows.select(*READING_KEY, *((F.col(name) + 0).alias(name) for name in MEASURES), *summed)
+    return (
+        plain.repartition(tasks, *READING_KEY)
+        .sortWithinPartitions(*READING_KEY, F.expr(FILLED).desc(), *map(F.desc_nulls_last, TIE_ORDER))
+        .mapInArrow(collapse, _best_versions(rows, summed).schema)
+    )
+
+
+def _differs_from_previous(rows: pa.Table, names: Sequence[str]) -> np.ndarray:
+    """Whether each row differs from the one before in any of some columns, nulls being equal. The first row does."""
+    differs = np.arange(len(rows)) == 0
+    for name in names if len(rows) > 1 else ():
+        this, previous = rows[name][1:], rows[name][:-1]
+        differs[1:] |= pc.coalesce(pc.not_equal(this, previous), pc.xor(this.is_null(), previous.is_null())).to_numpy()
+    return differs
+
+
 def _best_versions(rows: DataFrame, summed: Sequence[str]) -> DataFrame:
-    filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in MEASURES)).alias("filled")
+    filled = F.expr(FILLED).alias("filled")
     sums = [F.sum(name).alias(name) for name in summed]
     values = [name if name in READING_KEY else f"best.{name}" for name in RAW_COLUMNS]
     return (

@@ -5,9 +5,9 @@ from datetime import datetime
 import pytest
 
 from roadmetrics.cleaning import to_detail
-from roadmetrics.quality import block_ids, clock_repair, profile, sensors, versions
+from roadmetrics.quality import block_ids, clock_repair, profile, repair, sensors, versions
 from tests.builders import SLOT, frame, reading, stamp
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 LATE_EVENING = stamp("2024-03-04 23:00")
 
@@ -48,6 +48,23 @@ def test_the_fullest_version_of_a_reading_wins_whole(spark):
     assert rows_of(best) == [(40, 5, 4, 3)]
 
 
+@pytest.mark.parametrize("batch_rows", [1, 3, 10_000])
+def test_a_key_is_one_row_wherever_a_batch_ends(spark, configure, batch_rows):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    keys = [(f"{block:02}", period) for block in range(20) for period in (None, 7)]
+    speeds = [None, -0.0, None, 0.0, -5.0]
+    rows = [reading(block_id=block, period=period, speed=speed) for speed in speeds for block, period in keys]
+    best = versions.dedupe_readings(frame(spark, rows).selectExpr("*", "speed AS total"), summed=["total"])
+    found = rows_of(best.selectExpr("block_id", "period", "string(speed)", "copies", "versions", "total"))
+    assert found == [(*key, "0.0", 5, 3, -5) for key in keys]
+
+
+def test_filters_do_not_repeat_the_repair_of_the_stamp(spark):
+    raw = frame(spark, [reading()]).checkpoint()
+    placed = repair.mend(raw, "2024-01-01", "2024-12-31").where("reason IS NULL")
+    assert plan_of(versions.dedupe_readings(placed)).count("pmod(") == 1
+
+
 def test_refetched_days_are_compared_key_by_key(spark):
     stored = [reading(block_id=block_id) for block_id in ("same", "same", "revised", "lost")] + [reading("2024-01-01")]
     again = [reading(block_id="same"), reading(block_id="revised", speed=None), reading(block_id="new")]

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 
 from roadmetrics.models.jam_onset import jam_cases
 from roadmetrics.operators import sizes
+from roadmetrics.quality.versions import dedupe_readings
 from tests.builders import SLOT, stamp
 
 
@@ -32,3 +33,7 @@ def test_jam_cases_are_sorted_in_tasks_of_level_size(spark, blocks):
     cases = jam_cases(readings(spark, blocks))
     assert cases.count() == 19 * blocks
     assert largest_task(cases) < 2000
+
+
+def test_repeats_are_dropped_in_tasks_of_level_size(spark):
+    assert largest_task(dedupe_readings(readings(spark, 2000), hot_key_rows=200)) < 2000
