@@ -5,6 +5,7 @@ Beyond these limits it takes a distributed plan with the same result.
 """
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 # A task that sorts or hashes all its rows gets about so many.
 ROWS_PER_SORT = 500_000
 
+# A day is cut into files of the first size while there are idle cores, and of the second in any case.
+SMALL_FILE_ROWS, LARGE_FILE_ROWS = 250_000, 2_000_000
+
 
 def fits_one_task(frame: DataFrame) -> bool:
     """Whether a stored or checkpointed frame has so few rows that splitting it would only cost time."""
@@ -45,7 +49,25 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     Text is measured too, as block ids can be thousands of characters long. A frame that does not
     fit is marked for a shuffle join, in which adaptive execution splits hot keys.
     """
+    size = frame.selectExpr(_total_bytes(frame)).first()[0]
+    return frame.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
+
+
+def files_for(spark: SparkSession, rows: int) -> int:
+    """How many files to write for a day's rows, so that a load of a few long days does not wait for one task each."""
+    side_by_side = min(math.ceil(rows / SMALL_FILE_ROWS), spark.sparkContext.defaultParallelism)
+    return max(side_by_side, math.ceil(rows / LARGE_FILE_ROWS))
+
+
+def groups_to_broadcast(frame: DataFrame, group: str) -> list:
+    """The values of ``group``, a column with few of them, whose rows fit one broadcast together: the smallest first."""
+    groups = frame.groupBy(group).agg(F.expr(_total_bytes(frame.drop(group)))).collect()
+    groups.sort(key=lambda row: row[1])
+    totals = accumulate(size for _, size in groups)
+    return [value for (value, _), total in zip(groups, totals) if total <= MAX_BROADCAST_BYTES]
+
+
+def _total_bytes(frame: DataFrame) -> str:
     fixed_bytes = 8 * (len(frame.columns) + 2)
     text_bytes = "".join(f" + coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string")
-    size = frame.selectExpr(f"coalesce(sum({fixed_bytes}{text_bytes}), 0)").first()[0]
-    return frame.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
+    return f"coalesce(sum({fixed_bytes}{text_bytes}), 0)"

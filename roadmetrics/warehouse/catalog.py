@@ -3,7 +3,7 @@
 import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,12 +104,15 @@ class Warehouse:
         """Define a view anew and return it. In the query, ``{source}`` stands for the table ``source``."""
         return self._define(view, {"query": query, "source": source})
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Drop a table, build it again from ``rows`` and return it. It reappears in the catalog once it is whole."""
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), dealt: bool = False) -> DataFrame:
+        """Drop a table, build it again from ``rows`` and return it. It reappears in the catalog once it is whole.
+
+        Rows that are already ``dealt`` by partition are not shuffled again.
+        """
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         if self.has(table):
             self.note(f"_catalog/{table}", {})
-        writer = _balanced(rows, partition_by).write.option("partitionOverwriteMode", "static")
+        writer = (rows if dealt else _balanced(rows, partition_by)).write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path(table), mode="overwrite", partitionBy=list(partition_by), compression="snappy")
         return self._create(table, rows.schema, partition_by)
 
@@ -152,22 +155,31 @@ class Warehouse:
         rows: DataFrame,
         files: Mapping[str, int] | None = None,
         then_clear: Mapping[str, Sequence[str]] | None = None,
+        kept: DataFrame | None = None,
     ) -> None:
         """Replace days by rows computed from those same days, and then empty some days of the tables named.
 
         The new rows are saved beside the table first. If the job stops while the days are being
-        swapped or emptied, ``finish_rewrite`` completes both from that copy.
+        swapped or emptied, ``finish_rewrite`` completes both from that copy. ``kept`` holds further
+        rows for the days of ``rows``. They are written just once, as they are dealt, and then moved in.
         """
         with storage.folder_kept_on_failure(self.spark, self.path(f"_staging/{table}")) as staged:
             rows.write.parquet(f"{staged}/rows")
+            if kept is not None:
+                kept.write.parquet(f"{staged}/kept/rows", partitionBy=BY_DAY, compression="snappy")
             self.note(_pending(table), {"staged": staged, "files": files, "clear": then_clear or {}})
             self.finish_rewrite(table)
 
     def finish_rewrite(self, table: str) -> None:
         """Complete a stopped ``rewrite_days``, if there is one. Call it before writing to the table again."""
         if pending := self.recall(_pending(table)):
-            rows = self.spark.read.schema(self.read(table).schema).parquet(f"{pending['staged']}/rows")
-            self.overwrite_partitions(table, rows, BY_DAY, pending["files"])
+            staged = pending["staged"]
+            # Once kept files may have been moved in, replacing their days again would lose them.
+            if not storage.exists(self.spark, f"{staged}/_replaced"):
+                rows = self.spark.read.schema(self.read(table).schema).parquet(f"{staged}/rows")
+                self.overwrite_partitions(table, rows, BY_DAY, pending["files"])
+                storage.write_marker(self.spark, f"{staged}/_replaced")
+            self._move_in(table, f"{staged}/kept")
             for other, days in pending["clear"].items():
                 self.clear_days(other, days)
             self.note(_pending(table), {})
@@ -223,6 +235,15 @@ def on_days(rows: DataFrame, days: Iterable[str]) -> DataFrame:
     return rows.where(F.col("dt").isin(list(days)))
 
 
+def in_files(table: DataFrame, files: Mapping[str, Collection[str]]) -> DataFrame:
+    """The rows that a table partitioned by ``dt`` has in the files named for each day."""
+    name = F.col("_metadata.file_name")
+    places = [f"{day}/{file}" for day, own in files.items() for file in own]
+    # Spark skips files by name alone, but one write uses a name on several days.
+    named = on_days(table, files).where(name.isin(sorted(set().union(*files.values()))))
+    return named.where(F.concat_ws("/", "dt", name).isin(places))
+
+
 def _pending(table: str) -> str:
     # Inside the table's folder, so that replacing the table also calls off a stopped rewrite.
     return f"{table}/_pending_rewrite"

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmetrics.cleaning import has_key
-from roadmetrics.operators.sizes import broadcast_if_small
+from roadmetrics.operators.sizes import SMALL_FILE_ROWS, files_for, groups_to_broadcast
 from roadmetrics.schemas import MEASURES, READING_KEY
 from roadmetrics.storage import checkpoint
 from roadmetrics.warehouse.catalog import Warehouse, days_in, on_days
@@ -20,6 +20,9 @@ from roadmetrics.warehouse.detail import DETAIL_TABLE, open_detail, stored_rows
 
 log = logging.getLogger(__name__)
 
+# Every merge adds files to its days. Once they have so many more than their rows call for, it gathers them too.
+SPARE_FILES_PER_DAY = 4
+
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -46,8 +49,12 @@ def merge_deliveries(warehouse: Warehouse, feed: DataFrame) -> MergeCounts:
     changes = checkpoint(_newer_than_stored(offers, on_days(stored, days_in(offers))))
     per_day = changes.groupBy("dt").agg(F.count("*").alias("keys"), F.count_if("is_new").alias("new_keys")).collect()
     if per_day:
-        unchanged = _filter_by_key(on_days(stored, [day.dt for day in per_day]), changes, "left_anti")
-        warehouse.rewrite_days(DETAIL_TABLE, unchanged.unionByName(changes.drop("is_new")))
+        touched = on_days(stored, [day.dt for day in per_day])
+        unchanged = _filter_by_key(touched, changes, "left_anti")
+        if len(touched.inputFiles()) > SPARE_FILES_PER_DAY * len(per_day) + touched.count() / SMALL_FILE_ROWS:
+            unchanged = unchanged.hint("rebalance", "dt")
+        files = {day.dt: files_for(warehouse.spark, day.keys) for day in per_day}
+        warehouse.rewrite_days(DETAIL_TABLE, changes.drop("is_new"), files, kept=unchanged)
     inserted = sum(day.new_keys for day in per_day)
     counts = MergeCounts(inserted=inserted, replaced=sum(day.keys for day in per_day) - inserted)
     log.info("inserted %d keys and replaced %d, on %d days", counts.inserted, counts.replaced, len(per_day))
@@ -67,7 +74,14 @@ def _newer_than_stored(offers: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _filter_by_key(stored: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
-    return stored.join(broadcast_if_small(_with_other_key(keyed.select(READING_KEY))), _same_key(), how)
+    """Days with few keys are filtered where they lie, however many keys other days have."""
+
+    def joined(on_these_days: Column, method: str) -> DataFrame:
+        keys = _with_other_key(keyed.where(on_these_days).select(READING_KEY))
+        return stored.where(on_these_days).join(keys.hint(method), _same_key(), how)
+
+    is_quiet = F.col("dt").isin(groups_to_broadcast(keyed.select(*READING_KEY, "dt"), "dt"))
+    return joined(is_quiet, "broadcast").union(joined(~is_quiet, "merge"))
 
 
 def _with_other_key(frame: DataFrame) -> DataFrame:

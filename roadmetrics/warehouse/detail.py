@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmetrics import storage
-from roadmetrics.cleaning import enrich
+from roadmetrics.cleaning import enrich, has_key
 from roadmetrics.functions import clock
+from roadmetrics.operators.sizes import files_for
 from roadmetrics.schemas import DETAIL, DETAIL_COLUMNS, RAW
-from roadmetrics.warehouse.catalog import BY_DAY, Warehouse, days_in
+from roadmetrics.warehouse.catalog import BY_DAY, Warehouse
 
 DETAIL_TABLE = "detail"
 ARCHIVE_TABLE = "archived_hours"
@@ -30,16 +31,25 @@ def build_detail(warehouse: Warehouse, raw: DataFrame, zone: str | None = None)
     """Replace the whole history by the cleaned ``raw`` rows. A ``zone`` is kept for all later loads too."""
     if zone:
         warehouse.zone = zone
-    warehouse.replace(DETAIL_TABLE, stored_rows(warehouse, raw), BY_DAY)
+    warehouse.replace(DETAIL_TABLE, stored_rows(warehouse, raw, by_day=True), BY_DAY, dealt=True)
     if warehouse.has(ARCHIVE_TABLE):
         nothing = warehouse.spark.createDataFrame([], warehouse.read(ARCHIVE_TABLE).schema)
         warehouse.replace(ARCHIVE_TABLE, nothing, BY_DAY)
     storage.write_marker(warehouse.spark, warehouse.path(BUILD_MARKER))
 
 
-def stored_rows(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Raw rows or feed messages as the warehouse's detail table stores them."""
-    rows = enrich(raw, zone=warehouse.zone)
+def stored_rows(warehouse: Warehouse, raw: DataFrame, by_day: bool = False) -> DataFrame:
+    """Raw rows or feed messages as the warehouse's detail table stores them.
+
+    ``by_day`` deals and sorts them for writing while they are still raw, and under half as wide.
+    """
+    zone = warehouse.zone
+    if by_day:
+        dated = clock.with_calendar(raw.where(has_key(zone)), clock.local_second("time_stamp", zone))
+        dealt = dated.select(*raw.columns, F.col("dt").alias("_day")).hint("rebalance", "_day")
+        rows = enrich(dealt.sortWithinPartitions("_day"), zone=zone).withColumn("dt", F.col("_day"))
+    else:
+        rows = enrich(raw, zone=zone)
     if "arrived_at" in raw.columns:
         rows = rows.withColumn("arrival_hour_no", clock.arrival_hour_number())
     known = rows.columns
@@ -92,9 +102,10 @@ def reload_days(warehouse: Warehouse, raw: DataFrame, batch_no: int) -> None:
     """Replace every day on which ``raw`` has a usable row. Loading a batch again changes nothing."""
     settled_detail(warehouse)
     rows = stored_rows(warehouse, raw.withColumn("source_batch", F.lit(batch_no).cast("int")))
-    warehouse.overwrite_partitions(DETAIL_TABLE, rows, BY_DAY)
+    files = {day: files_for(warehouse.spark, count) for day, count in rows.groupBy("dt").count().collect()}
+    warehouse.overwrite_partitions(DETAIL_TABLE, rows, BY_DAY, files)
     if warehouse.has(ARCHIVE_TABLE):
-        warehouse.clear_days(ARCHIVE_TABLE, days_in(rows))
+        warehouse.clear_days(ARCHIVE_TABLE, files)
 
 
 def batches(refetched: DataFrame) -> Iterator[tuple[int, DataFrame]]:

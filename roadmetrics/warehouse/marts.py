@@ -1,10 +1,9 @@
 """The marts: small tables that answer the standing questions without touching the detail table.
 
 All marts derive from daily tallies, which hold one row per hour and one per day and block. The
-tallies remember which files they were made from, so after any load only changed days are read.
+tallies remember which files they were made from, so after any load only new files are read.
 """
 
-import hashlib
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -19,6 +18,7 @@ from roadmetrics.operators.ordering import with_rank
 from roadmetrics.operators.sizes import checkpoint_summary
 from roadmetrics.session import run_together
 from roadmetrics.sources.text_files import TAB, read_delimited, write_delimited
+from roadmetrics.storage import checkpoint
 from roadmetrics.warehouse.catalog import BY_DAY, Warehouse, on_days
 from roadmetrics.warehouse.detail import batches, reload_days, settled_detail
 from roadmetrics.warehouse.retention import whole_history
@@ -26,7 +26,7 @@ from roadmetrics.warehouse.retention import whole_history
 TALLY_TABLE = "daily_tallies"
 PREVIEW_ROWS = 20
 
-# For each day, a digest of the files that its tallies and the marts were last made from.
+# For each day, the names of the files that its tallies and the marts were last made from.
 TALLIED_FILES = f"{TALLY_TABLE}/_tallied_files"
 
 Mart = Callable[[DataFrame], DataFrame]
@@ -108,7 +108,7 @@ def build_marts(warehouse: Warehouse, monthly: bool = False) -> None:
     """
     settled_detail(warehouse)
     history = whole_history(warehouse)
-    files = _file_digests(history)
+    files = _file_names(history)
     tallies = checkpoint_summary(_daily_tallies(history))
     keep_tallies = partial(warehouse.replace, TALLY_TABLE, tallies, BY_DAY)
     run_together(warehouse.spark, [keep_tallies, *_mart_writes(warehouse, tallies, monthly)])
@@ -122,9 +122,10 @@ def build_mart(warehouse: Warehouse, name: str) -> None:
 
 
 def refresh_marts(warehouse: Warehouse) -> None:
-    """Bring all stored marts up to date, reading only the days whose files have changed, by whatever load.
+    """Bring all stored marts up to date, reading only the files that are new, by whatever load.
 
-    A day's tallies are replaced rather than added to, so a repeated refresh counts nothing twice.
+    A day that has only gained files has them added to its tallies. Any other changed day, and any
+    day of a stopped refresh, is tallied anew, so a repeated refresh counts nothing twice.
     Without whole tallies, the marts are rebuilt instead.
     """
     tallied_files = warehouse.recall(TALLIED_FILES)
@@ -133,13 +134,19 @@ def refresh_marts(warehouse: Warehouse) -> None:
         return
     settled_detail(warehouse)
     history = whole_history(warehouse)
-    files = _file_digests(history)
+    files = _file_names(history)
     if files == tallied_files:
         return
-    changed = [day for day, digest in files.items() if digest != tallied_files.get(day)]
+    changed = [day for day, names in files.items() if names != tallied_files.get(day)]
+    grown = {day for day in changed if tallied_files.get(day) and set(tallied_files[day]) < set(files[day])}
+    tallies = _daily_tallies(on_days(history, set(changed) - grown))
+    if grown:
+        added = whole_history(warehouse, {day: set(files[day]) - set(tallied_files[day]) for day in grown})
+        parts = tallies.unionByName(_daily_tallies(added)).unionByName(on_days(warehouse.read(TALLY_TABLE), grown))
+        tallies = checkpoint(tally_by(parts, ["dt", "hour", "block_id"]))
     # Noted first, so that after a stop these days are tallied again even if they have changed back or gone.
     warehouse.note(TALLIED_FILES, tallied_files | dict.fromkeys(changed))
-    warehouse.overwrite_partitions(TALLY_TABLE, _daily_tallies(on_days(history, changed)), BY_DAY)
+    warehouse.overwrite_partitions(TALLY_TABLE, tallies, BY_DAY)
     warehouse.clear_days(TALLY_TABLE, tallied_files.keys() - files.keys())
     run_together(warehouse.spark, _mart_writes(warehouse, checkpoint_summary(warehouse.read(TALLY_TABLE))))
     warehouse.note(TALLIED_FILES, files)
@@ -187,13 +194,13 @@ def _daily_tallies(history: DataFrame) -> DataFrame:
     return tally_by(history, ["dt", "hour"], ["dt", "block_id"])
 
 
-def _file_digests(history: DataFrame) -> dict[str, str]:
-    """A digest of each day's file names. Spark never uses a name twice, so it changes with every write."""
+def _file_names(history: DataFrame) -> dict[str, list[str]]:
+    """Each day's file names. Spark never uses a name twice, so they change with every write."""
     names = defaultdict(list)
     for file in history.inputFiles():
         _, folder, name = file.rsplit("/", 2)
         names[folder.removeprefix("dt=")].append(name)
-    return {day: hashlib.sha256(" ".join(sorted(own)).encode()).hexdigest()[:24] for day, own in names.items()}
+    return {day: sorted(own) for day, own in names.items()}
 
 
 def _mart_writes(warehouse: Warehouse, tallies: DataFrame, monthly: bool = False) -> list[Callable[[], DataFrame]]:

@@ -1,5 +1,6 @@
 """Keeping the detail table to a retention period, while hourly tallies keep all history for the marts."""
 
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadmetrics.analyses.tallies import TALLIES, count, speed_and_index, tallied, tally_by
 from roadmetrics.functions import clock
-from roadmetrics.warehouse.catalog import BY_DAY, Warehouse, days_in, on_days
+from roadmetrics.warehouse.catalog import BY_DAY, Warehouse, days_in, in_files, on_days
 from roadmetrics.warehouse.detail import ARCHIVE_TABLE, DETAIL_TABLE, open_detail, read_detail
 
 ARCHIVE_GRAIN = ["dt", "hour", "block_id"]
@@ -27,12 +28,19 @@ def expire_days(warehouse: Warehouse, before_day: str) -> list[str]:
     return days
 
 
-def whole_history(warehouse: Warehouse) -> DataFrame:
-    """Detail rows and archived hours alike as tallies by day, hour and block, marked ``is_archived``."""
-    kept = tallied(read_detail(warehouse)).select(*ARCHIVE_GRAIN, *TALLIES, F.lit(False).alias("is_archived"))
+def whole_history(warehouse: Warehouse, files: Mapping[str, Collection[str]] | None = None) -> DataFrame:
+    """Detail rows and archived hours alike as tallies by day, hour and block, marked ``is_archived``.
+
+    Given ``files``, the names of some files for each day, no others are read.
+    """
+
+    def chosen(table: DataFrame) -> DataFrame:
+        return table if files is None else in_files(table, files)
+
+    kept = tallied(chosen(read_detail(warehouse))).select(*ARCHIVE_GRAIN, *TALLIES, F.lit(False).alias("is_archived"))
     if not warehouse.has(ARCHIVE_TABLE):
         return kept
-    return kept.unionByName(warehouse.read(ARCHIVE_TABLE).withColumn("is_archived", F.lit(True)))
+    return kept.unionByName(chosen(warehouse.read(ARCHIVE_TABLE)).withColumn("is_archived", F.lit(True)))
 
 
 def monthly_retention(history: DataFrame) -> DataFrame:

@@ -10,13 +10,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from roadmetrics import storage
 from roadmetrics.analyses.blocks import date_range_report
+from roadmetrics.operators import sizes
 from roadmetrics.sources.tables import load_detail
 from roadmetrics.warehouse import detail, marts, queries, sketches
 from roadmetrics.warehouse.catalog import Warehouse
 from roadmetrics.warehouse.corrections import MergeCounts, merge_deliveries
 from tests.builders import HOUR, Stopped, frame, message, reading, reopened
-from tests.comparing import assert_same, data_files, rows_of
+from tests.comparing import assert_same, data_files, rows_of, stages_of
 
 MONDAY, TUESDAY, WEDNESDAY = "2024-03-04", "2024-03-05", "2024-03-06"
 TWO_DAYS = [reading(MONDAY), reading(MONDAY), reading(TUESDAY, block_id="gone"), reading(TUESDAY, exponent=9.0)]
@@ -166,6 +168,30 @@ class TestCorrections:
         self.merge(later, correction)
         assert self.table(later) == [(MONDAY, None, 36), (MONDAY, None, 36), (TUESDAY, None, 36), (TUESDAY, 9, 70)]
 
+    def test_a_stop_while_kept_files_are_moved_in_loses_nothing(self, warehouse):
+        def move_and_stop(*arguments, move=storage.move_parts):
+            move(*arguments)
+            raise Stopped
+
+        with patch.object(storage, "move_parts", move_and_stop), pytest.raises(Stopped):
+            self.merge(warehouse, [message(9, TUESDAY, speed=70.0)])
+        assert self.table(reopened(warehouse))[2:] == [(TUESDAY, None, 36), (TUESDAY, 9, 70)]
+
+    def test_a_quiet_day_beside_a_busy_one_is_written_once_and_not_shuffled(self, spark, warehouse, monkeypatch):
+        monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 200)
+        detail.build_detail(warehouse, frame(spark, [reading(MONDAY, block_id=str(block)) for block in range(2000)]))
+        feed = [message(0, MONDAY), *(message(block, TUESDAY, block_id=str(block)) for block in range(1, 21))]
+        stages = stages_of(spark, lambda: self.merge(warehouse, feed))
+        assert sum(stage.shuffleWriteRecords() for stage in stages) < 1000
+        assert sum(stage.outputRecords() for stage in stages) < 2100
+        assert len(self.table(warehouse)) == 2020
+
+    def test_repeated_merges_do_not_pile_up_files(self, warehouse):
+        for block in range(2, 8):
+            self.merge(warehouse, [message(block, MONDAY, block_id=str(block))])
+        assert len(files_of(warehouse, detail.DETAIL_TABLE, MONDAY)) <= 5
+        assert len(self.table(warehouse)) == 10
+
     def test_a_stopped_merge_does_not_reach_into_a_table_stored_after_it(self, spark, warehouse):
         with patch.object(warehouse, "overwrite_partitions", side_effect=Stopped), pytest.raises(Stopped):
             self.merge(warehouse, self.FEED)
@@ -192,3 +218,31 @@ def test_a_daily_summary_stays_small(spark):
     day = spark.range(500_000).selectExpr(f"'{MONDAY}' AS dt", "string(id) AS block_id", "double(id) AS speed")
     (summary,) = sketches.daily_sketches(day).collect()
     assert len(summary.blocks) + len(summary.speeds) < 50_000
+
+
+def test_a_refresh_after_an_append_reads_only_the_new_files(spark, built):
+    marts.build_marts(built, monthly=True)
+    make_unreadable(files_of(built, detail.DETAIL_TABLE, TUESDAY))
+    late = [reading(TUESDAY, speed=12.0, exponent=None), reading(TUESDAY, block_id="new"), reading(WEDNESDAY)]
+    detail.append_readings(built, frame(spark, late), "late")
+    marts.refresh_marts(built)
+    everything = detail.stored_rows(built, frame(spark, [*TWO_DAYS, *late]))
+    for mart in marts.MART_KEYS:
+        assert_same(built.read(mart.__name__), mart(everything))
+
+
+def test_a_stopped_refresh_adds_new_files_only_once(spark, built):
+    marts.build_marts(built, monthly=True)
+    detail.append_readings(built, frame(spark, [reading(TUESDAY)]), "late")
+    with patch.object(marts, "store_mart", side_effect=Stopped), pytest.raises(Stopped):
+        marts.refresh_marts(built)
+    marts.refresh_marts(built)
+    assert built.read("mart_monthly_trend").first().total_records == 5
+
+
+def test_a_long_day_is_reloaded_by_several_tasks(spark, built, monkeypatch, configure):
+    monkeypatch.setattr(sizes, "LARGE_FILE_ROWS", 100)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    detail.reload_days(built, frame(spark, [reading(MONDAY, block_id=str(block)) for block in range(800)]), 1)
+    rows = [pq.read_metadata(file).num_rows for file in files_of(built, detail.DETAIL_TABLE, MONDAY)]
+    assert len(rows) > 1 and sum(rows) == 800
