@@ -6,7 +6,7 @@ import pytest
 
 from roadmetrics.timeseries import habits, jams, series
 from tests.builders import DAY, HOUR, SLOT, frame, reading, stamp
-from tests.comparing import rows_of
+from tests.comparing import rows_of, stages_of
 
 MIDNIGHT = stamp("2024-03-05")
 
@@ -30,6 +30,29 @@ def test_a_reading_leaves_the_trailing_hour_after_exactly_an_hour(spark):
     assert [row[2:] for row in rows_of(trailing)] == [(1, 10, 9), (2, 20, 9), (3, 50, None)]
 
 
+@pytest.mark.parametrize("midnight", [MIDNIGHT, stamp("1970-01-01"), stamp("1969-12-30")])
+def test_the_trailing_hour_crosses_midnight_despite_odd_rows(spark, midnight):
+    rows = [reading(midnight - HOUR, speed=90.0, exponent=12.0), reading(midnight - HOUR + 1000, speed=20.0)]
+    rows += [reading(midnight - 1000, speed=10.0, exponent=1.0), reading(midnight - 1000, block_id="")]
+    rows += [reading(midnight, speed=None, exponent=None)] * 2 + [reading(midnight + HOUR - 1000, exponent=None)]
+    rows += [reading(midnight, block_id=None), reading(None)]
+    trailing = rows_of(series.rolling_hour_speed(frame(spark, rows)))
+    assert [(row[0], *row[2:]) for row in trailing] == [
+        ("", 1, 36, 3),
+        ("1", 1, 90, 10),
+        ("1", 2, 55, 10),
+        ("1", 3, 40, 10),
+        ("1", 4, 22.5, 3),
+        ("1", 3, 32, None),
+    ]
+
+
+def test_only_the_last_hour_of_a_day_is_shuffled_into_the_next(spark):
+    trailing = series.rolling_hour_speed(frame(spark, slots_from(MIDNIGHT, "speed", [40.0] * 288)))
+    stages = stages_of(spark, trailing.collect)
+    assert [count for stage in stages if (count := stage.shuffleWriteRecords())] == [288, 288 + 12]
+
+
 def test_a_jam_crosses_midnight_but_not_a_slot_without_an_index(spark):
     rows = slots_from(MIDNIGHT - 2 * SLOT, "exponent", [6.0, 7.0, 9.0, 6.25, None, 8.0, 8.0])
     episodes = jams.congestion_episodes(frame(spark, rows))
