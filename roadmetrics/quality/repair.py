@@ -9,7 +9,7 @@ from roadmetrics.cleaning import has_key
 from roadmetrics.functions import clock
 from roadmetrics.operators.joins import look_up
 from roadmetrics.quality.block_ids import block_id_variants
-from roadmetrics.quality.versions import dedupe_readings
+from roadmetrics.quality.versions import dedupe_readings, sampled_key_hash
 from roadmetrics.schemas import RAW_COLUMNS
 from roadmetrics.session import run_together
 from roadmetrics.storage import checkpoint
@@ -59,16 +59,23 @@ def mend(raw: DataFrame, first_day: str, last_day: str) -> DataFrame:
 def store_repaired_readings(warehouse: Warehouse, raw: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """Replace the repaired readings and the quarantine, and return the stored number of rows per kind of repair.
 
-    The repaired table has the raw columns, so the detail table can be built from it.
+    The repaired table has the raw columns, so the detail table can be built from it. One scan
+    serves the quarantine, the counts and the sample that finds hot keys.
     """
     mended = mend(raw, first_day, last_day)
     placed = mended.where("reason IS NULL").withColumn("repaired_copies", F.expr(f"int({IS_REPAIRED})"))
-    repairs = (f"count_if({name} AND reason IS NULL) AS {name}" for name in REPAIRS)
-    unusual = checkpoint(mended.select("original", "reason", *REPAIRS).where(f"reason IS NOT NULL OR {IS_REPAIRED}"))
-    counts = unusual.selectExpr(*repairs, "count(reason) AS quarantined")
+    drawn = F.when(F.isnull("reason"), sampled_key_hash()).alias("key_hash")
+    flagged = mended.select("original", "reason", *REPAIRS, drawn)
+    noted = checkpoint(flagged.where(f"reason IS NOT NULL OR {IS_REPAIRED} OR key_hash IS NOT NULL"))
+
+    kinds = {name: f"{name} AND reason IS NULL" for name in REPAIRS} | {"quarantined": "reason IS NOT NULL"}
+    per_kind = (F.expr(f"count_if({applies}) AS {name}") for name, applies in kinds.items())
+    tallies = checkpoint(noted.groupBy("key_hash").agg(F.count("*").alias("count"), *per_kind))
+    hits = tallies.where("key_hash IS NOT NULL")
+    counts = tallies.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in kinds))
     tables = {
-        REPAIRED_TABLE: dedupe_readings(placed, summed=["repaired_copies"]).drop("versions"),
-        QUARANTINE_TABLE: unusual.where("reason IS NOT NULL").select("original.*", "reason"),
+        REPAIRED_TABLE: dedupe_readings(placed, summed=["repaired_copies"], hits=hits).drop("versions"),
+        QUARANTINE_TABLE: noted.where("reason IS NOT NULL").select("original.*", "reason"),
         COUNT_TABLE: counts.unpivot([], counts.columns, "repair", "row_count"),
     }
     return run_together(warehouse.spark, [partial(warehouse.replace, *table) for table in tables.items()])[-1]

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmetrics.cleaning import keyed
@@ -23,16 +23,27 @@ FILLED = " + ".join(f"int({name} IS NOT NULL)" for name in MEASURES)
 HOT_KEY_ROWS, HOT_KEY_HITS = 200_000, 20
 
 
-def dedupe_readings(raw: DataFrame, summed: Sequence[str] = (), hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def sampled_key_hash(hot_key_rows: int = HOT_KEY_ROWS) -> Column:
+    """The hash of a row's key if the row falls into the sample that finds hot keys, and null otherwise."""
+    return F.when(F.rand(seed=0) < _sample_share(hot_key_rows), _key_hash())
+
+
+def dedupe_readings(
+    raw: DataFrame, summed: Sequence[str] = (), hot_key_rows: int = HOT_KEY_ROWS, hits: DataFrame | None = None
+) -> DataFrame:
     """The most complete version of each reading, its ``copies`` and ``versions``, and the sums of ``summed``.
 
     Nearly every key has one row, so aggregating early would save nothing and rows are shuffled just
     once. Keys that a sample proves hot go apart, through two steps that aggregate before shuffling.
     The sample also tells how many tasks it takes for each to sort its rows in memory.
+
+    A caller that reads the rows anyway can spare the sample its scan by passing ``hits``: the stored
+    ``count`` of each ``key_hash`` that ``sampled_key_hash`` drew for the same ``hot_key_rows``.
     """
-    rows = keyed(raw).select(*RAW_COLUMNS, *summed, F.xxhash64(*READING_KEY).alias("key_hash"))
-    share = min(HOT_KEY_HITS / hot_key_rows, 1.0)
-    hits = checkpoint(rows.select("key_hash").sample(share, seed=0).groupBy("key_hash").count())
+    rows = keyed(raw).select(*RAW_COLUMNS, *summed, _key_hash().alias("key_hash"))
+    share = _sample_share(hot_key_rows)
+    if hits is None:
+        hits = checkpoint(rows.select("key_hash").sample(share, seed=0).groupBy("key_hash").count())
     sampled, most = hits.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
     tasks = partitions_for(raw.sparkSession, sampled / share)
     if most < HOT_KEY_HITS:
@@ -74,6 +85,14 @@ def refetch_changes(raw: DataFrame, refetched: DataFrame) -> DataFrame:
     )
 
 
+def _key_hash() -> Column:
+    return F.xxhash64(*READING_KEY)
+
+
+def _sample_share(hot_key_rows: int) -> float:
+    return min(HOT_KEY_HITS / hot_key_rows, 1.0)
+
+
 def _best_by_sorting(rows: DataFrame, summed: Sequence[str], tasks: int) -> DataFrame:
     """``_best_versions`` for keys with few rows: each key's rows are sorted best first, and the first one stays."""
 

@@ -8,15 +8,15 @@ import pytest
 from pyspark.errors import PySparkException
 
 from roadmetrics.plans import loading
-from roadmetrics.quality import repair
+from roadmetrics.quality import repair, versions
 from roadmetrics.quality.versions import dedupe_readings
 from roadmetrics.schemas import RAW_COLUMNS
 from roadmetrics.sources.tables import load_readings
 from roadmetrics.streaming import ingest
 from roadmetrics.warehouse import compaction, detail, marts, queries, retention
 from roadmetrics.warehouse.corrections import merge_deliveries
-from tests.builders import HEADER, HOUR, Stopped, frame, message, reading, reopened, stamp
-from tests.comparing import assert_same, plan_of, rows_of, run_sql, statement_of
+from tests.builders import HEADER, HOUR, Stopped, frame, message, reading, reopened, stamp, write_tables
+from tests.comparing import assert_same, plan_of, rows_of, run_sql, stages_of, statement_of
 from tests.test_streaming import Feed, kill_before_commit
 from tests.test_warehouse import MONDAY, TUESDAY, TWO_DAYS, WEDNESDAY, files_of
 
@@ -120,6 +120,38 @@ def test_repairs_are_counted_and_repairing_again_changes_nothing(spark, warehous
     assert warehouse.read(repair.QUARANTINE_TABLE).isEmpty()
 
 
+def test_repairing_spends_no_scan_on_the_search_for_hot_keys(spark, warehouse, tmp_path):
+    rows = [reading(block_id=str(number % 5), speed=float(number)) for number in range(5000)]
+    raw = load_readings(spark, write_tables(tmp_path / "input", readings=rows))
+    stages = stages_of(spark, lambda: repair.store_repaired_readings(warehouse, raw, "2024-01-01", "2024-12-31"))
+    assert sum(stage.inputRecords() for stage in stages) // len(rows) == 3
+
+
+@pytest.mark.parametrize("share", [0.000001, 0.5, 1.0])
+def test_the_sample_finds_a_key_that_repairs_made_hot_and_changes_no_table(spark, warehouse, share):
+    at, midnight = stamp("2024-03-04 00:10"), stamp("2024-03-04")
+    rows = [reading(at, block_id="7"), reading(at, block_id="07"), reading(at, block_id="7", time_stamp=midnight)] * 19
+    rows += [reading(at, block_id="7", time_stamp=at // 1000)] * 19
+    rows += [reading(at, period=None, speed=None), reading(at, block_id=None), reading(None, block_id="07")] * 2
+    with (
+        patch.object(versions, "_sample_share", return_value=share),
+        patch.object(versions, "look_up", wraps=versions.look_up) as set_apart,
+    ):
+        counts = repair.store_repaired_readings(warehouse, frame(spark, rows), "2024-01-01", "2024-12-31")
+    assert set_apart.called == (share >= 0.5)
+    assert dict(counts.collect()) == dict.fromkeys(repair.REPAIRS, 19) | {"quarantined": 4}
+    repaired = rows_of(warehouse.read(repair.REPAIRED_TABLE))
+    assert repaired == [("1", None, 1000, at, None, 3, 100, 2, 0), ("7", 36, 1000, at, 3, 3, 100, 76, 57)]
+    set_aside = warehouse.read(repair.QUARANTINE_TABLE).select("block_id", "time_stamp", "reason")
+    assert rows_of(set_aside) == [(None, at, "no_block")] * 2 + [("07", None, "no_stamp")] * 2
+
+
+def test_repairing_no_readings_counts_zero_of_each_kind(spark, warehouse):
+    counts = repair.store_repaired_readings(warehouse, frame(spark, []), "2024-01-01", "2024-12-31")
+    assert dict(counts.collect()) == dict.fromkeys([*repair.REPAIRS, "quarantined"], 0)
+    assert warehouse.read(repair.REPAIRED_TABLE).isEmpty()
+
+
 def test_a_hot_key_is_deduplicated_apart_with_the_same_result(spark, odd_dir):
     raw = load_readings(spark, odd_dir).union(frame(spark, [reading(speed=float(n % 900)) for n in range(2000)]))
     apart = dedupe_readings(raw, hot_key_rows=500)
