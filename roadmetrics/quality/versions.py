@@ -22,6 +22,9 @@ FILLED = " + ".join(f"int({name} IS NOT NULL)" for name in MEASURES)
 # A key with about this many rows is hot, and a sample meets it this often.
 HOT_KEY_ROWS, HOT_KEY_HITS = 200_000, 20
 
+# A sample may meet a key with a few repeats twice by chance. A key that it meets this often has many rows.
+BUSY_KEY_HITS = 3
+
 
 def sampled_key_hash(hot_key_rows: int = HOT_KEY_ROWS) -> Column:
     """The hash of a row's key if the row falls into the sample that finds hot keys, and null otherwise."""
@@ -37,6 +40,9 @@ def dedupe_readings(
     once. Keys that a sample proves hot go apart, through two steps that aggregate before shuffling.
     The sample also tells how many tasks it takes for each to sort its rows in memory.
 
+    A block's readings of one hour are alike and travel together, as they then compress better. If
+    some keys are busy without being hot, their hours could crowd a task, and keys are dealt singly.
+
     A caller that reads the rows anyway can spare the sample its scan by passing ``hits``: the stored
     ``count`` of each ``key_hash`` that ``sampled_key_hash`` drew for the same ``hot_key_rows``.
     """
@@ -44,13 +50,18 @@ def dedupe_readings(
     share = _sample_share(hot_key_rows)
     if hits is None:
         hits = checkpoint(rows.select("key_hash").sample(share, seed=0).groupBy("key_hash").count())
-    sampled, most = hits.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    sampled, most, busy_keys = hits.selectExpr(
+        "coalesce(sum(count), 0)",
+        "coalesce(max(count), 0)",
+        f"count_if(count >= {BUSY_KEY_HITS} AND count < {HOT_KEY_HITS})",
+    ).first()
     tasks = partitions_for(raw.sparkSession, sampled / share)
+    deal_by = READING_KEY if busy_keys else _hour_run()
     if most < HOT_KEY_HITS:
-        return _best_by_sorting(rows, summed, tasks)
+        return _best_by_sorting(rows, summed, tasks, deal_by)
     hot = hits.where(F.col("count") >= HOT_KEY_HITS).select("key_hash")
     ordinary, crowded = (look_up(rows, hot, ["key_hash"], how) for how in ("left_anti", "left_semi"))
-    return _best_by_sorting(ordinary, summed, tasks).union(_best_versions(crowded, summed))
+    return _best_by_sorting(ordinary, summed, tasks, deal_by).union(_best_versions(crowded, summed))
 
 
 def refetch_changes(raw: DataFrame, refetched: DataFrame) -> DataFrame:
@@ -93,7 +104,16 @@ def _sample_share(hot_key_rows: int) -> float:
     return min(HOT_KEY_HITS / hot_key_rows, 1.0)
 
 
-def _best_by_sorting(rows: DataFrame, summed: Sequence[str], tasks: int) -> DataFrame:
+def _hour_run() -> list[Column]:
+    """What the keys of a block's hour share if their stamps and periods advance in step: twelve keys at most.
+
+    A block that reports at any millisecond, or stamps a whole day with midnight, is still spread key by key.
+    """
+    start = F.expr(f"time_stamp - coalesce(period, 0) * {clock.SLOT * 1000}L")
+    return [F.col("block_id"), clock.interval_number("time_stamp", clock.HOUR * 1000), start]
+
+
+def _best_by_sorting(rows: DataFrame, summed: Sequence[str], tasks: int, deal_by: Sequence[Column | str]) -> DataFrame:
     """``_best_versions`` for keys with few rows: each key's rows are sorted best first, and the first one stays."""
 
     def firsts(run: pa.Table, is_first: np.ndarray) -> list[pa.RecordBatch]:
@@ -121,9 +141,9 @@ def _best_by_sorting(rows: DataFrame, summed: Sequence[str], tasks: int) -> Data
             yield from firsts(run[last:], is_first[last:])
 
     # Adding 0 turns -0.0 into 0.0, as grouping does.
-    plain = rows.select(*READING_KEY, *((F.col(name) + 0).alias(name) for name in MEASURES), *summed)
+    plain = rows.select(*RAW_COLUMNS, *summed).withColumns({name: F.col(name) + 0 for name in MEASURES})
     return (
-        plain.repartition(tasks, *READING_KEY)
+        plain.repartition(tasks, *deal_by)
         .sortWithinPartitions(*READING_KEY, F.expr(FILLED).desc(), *map(F.desc_nulls_last, TIE_ORDER))
         .mapInArrow(collapse, _best_versions(rows, summed).schema)
     )

@@ -59,6 +59,16 @@ def test_a_key_is_one_row_wherever_a_batch_ends(spark, configure, batch_rows):
     assert found == [(*key, "0.0", 5, 3, -5) for key in keys]
 
 
+def test_repeats_of_odd_keys_meet_and_rows_without_a_key_are_dropped(spark):
+    periods = [None, -(2**31), 0, 1, 2, 2**31 - 1]
+    keys = [(block, at, period) for block in ("", "1") for at in (-1, 0, SLOT) for period in periods]
+    rows = [reading(at, block_id=block, period=period) for block, at, period in keys]
+    keyless = [reading(None), reading(block_id=None)]
+    best = versions.dedupe_readings(frame(spark, (rows + keyless) * 2))
+    assert rows_of(best.select("block_id", "time_stamp", "period", "copies")) == [(*key, 2) for key in keys]
+    assert versions.dedupe_readings(frame(spark, keyless)).isEmpty()
+
+
 def test_filters_do_not_repeat_the_repair_of_the_stamp(spark):
     raw = frame(spark, [reading()]).checkpoint()
     placed = repair.mend(raw, "2024-01-01", "2024-12-31").where("reason IS NULL")

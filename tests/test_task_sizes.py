@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from roadmetrics.models.jam_onset import jam_cases
 from roadmetrics.operators import sizes
 from roadmetrics.quality.versions import dedupe_readings
-from tests.builders import SLOT, stamp
+from roadmetrics.schemas import MEASURES
+from tests.builders import HOUR, SLOT, stamp
 
 
 @pytest.fixture(autouse=True)
@@ -37,3 +38,20 @@ def test_jam_cases_are_sorted_in_tasks_of_level_size(spark, blocks):
 
 def test_repeats_are_dropped_in_tasks_of_level_size(spark):
     assert largest_task(dedupe_readings(readings(spark, 2000), hot_key_rows=200)) < 2000
+
+
+def test_a_blocks_hour_goes_to_one_task_to_drop_repeats(spark):
+    best = dedupe_readings(readings(spark, 50)).checkpoint()
+    assert best.selectExpr("block_id", f"time_stamp DIV {HOUR}", "spark_partition_id()").distinct().count() == 2 * 50
+
+
+@pytest.mark.parametrize("millis, period", [("id", "1"), ("id", "NULL"), ("0", "id")])
+def test_a_blocks_hour_of_many_keys_is_spread_to_drop_repeats(spark, millis, period):
+    keys = ["'1' AS block_id", f"bigint({millis}) AS time_stamp", f"int({period}) AS period"]
+    raw = spark.range(20_000).selectExpr(*keys, *(f"3D AS {name}" for name in MEASURES))
+    assert largest_task(dedupe_readings(raw, hot_key_rows=200)) < 2000
+
+
+def test_a_blocks_hour_of_busy_keys_is_spread_to_drop_repeats(spark):
+    raw = readings(spark, 1).crossJoin(spark.range(2000)).drop("id")
+    assert largest_task(dedupe_readings(raw, hot_key_rows=8000)) < 6
